@@ -1,0 +1,67 @@
+"""Looking back along each key's rows without ever sorting a whole key in one task.
+
+A plain window over a hot key runs on a single core. These operators cut the order into *blocks*, such as hours or
+offset ranges, do the work within each block, and let only a block's first and last row meet those of the key's
+other blocks. ``order`` must be unique within a key, and a block must be an unbroken stretch of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import span_start
+
+_MARKERS = ("_block", "_opens_block", "_lane")
+
+
+def hourly(instant: str) -> Column:
+    """Blocks for event time. A year has 8,760 of them, which bounds the rows of a key that meet in one task."""
+    return span_start(instant, timedelta(hours=1))
+
+
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str | Column,
+    block: Column,
+    columns: Sequence[str],
+    where: str = "true",
+) -> DataFrame:
+    """Add the struct ``previous``: the ``columns`` of the row before, or null in a key's first row.
+
+    Only rows that satisfy ``where``, which may use ``previous``, are returned. Filtering here rather than
+    afterwards keeps the other rows out of the second shuffle.
+    """
+    in_block, in_lane = _windows(keys, order)
+    row_before = F.lag(F.struct(*columns))
+    marked = _mark_edges(rows, block, in_block).withColumn("previous", row_before.over(in_block))
+    remaining = marked.where(f"_lane IS NULL OR ({where})")
+    previous = F.when(F.col("_opens_block"), row_before.over(in_lane)).otherwise(F.col("previous"))
+    return remaining.withColumn("previous", previous).where(where).drop(*_MARKERS)
+
+
+def fill_forward(rows: DataFrame, keys: Sequence[str], order: str | Column, block: Column, column: str) -> DataFrame:
+    """Replace each null in ``column`` by the key's last value before it, however far back that lies."""
+    in_block, in_lane = _windows(keys, order)
+    filled = _mark_edges(rows, block, in_block)
+    # Values travel to the end of their block, from there to the starts of later blocks, and then through those.
+    for window in (in_block, in_lane, in_block):
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled = filled.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+    return filled.drop(*_MARKERS)
+
+
+def _windows(keys: Sequence[str], order: str | Column) -> tuple[WindowSpec, WindowSpec]:
+    return Window.partitionBy(*keys, "_block").orderBy(order), Window.partitionBy(*keys, "_lane").orderBy(order)
+
+
+def _mark_edges(rows: DataFrame, block: Column, in_block: WindowSpec) -> DataFrame:
+    """Put the first and last row of every block in the shared lane null. Inner rows keep their block as lane."""
+    opens = F.isnull(F.lag("_block").over(in_block))
+    closes = F.isnull(F.lead("_block").over(in_block))
+    lane = F.when(~opens & ~closes, F.col("_block"))
+    return rows.withColumn("_block", block).withColumns({"_opens_block": opens, "_lane": lane})

@@ -1,0 +1,87 @@
+"""The customers' history, and the changes between their snapshots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import names_where
+from tillhouse.functions.lineage import INGESTED_AT, SOURCE
+from tillhouse.lake.audit import record_rule_counts
+from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.scratch import named_metrics
+from tillhouse.operators import history
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.rows import latest
+from tillhouse.operators.rules import pass_counters
+from tillhouse.operators.sequences import hourly, with_previous
+from tillhouse.streaming.runs import for_each_load
+
+HISTORY = "silver_customers_scd2"
+
+_KEYS = ["customer_id"]
+# Documents that fail this cannot enter the history. They are counted like the failures of any other rule.
+_KEY_RULE = {"has_customer_id": "customer_id IS NOT NULL"}
+
+
+def merge_into_history(lake: Lakehouse, bronze: DataFrame, load: str) -> None:
+    """Merge customer documents into the stored history. Their load time tells when each state was seen.
+
+    Deliveries may come in any order or twice. Of a customer's documents in one snapshot, the greatest ``_id``
+    counts.
+    """
+    metrics = named_metrics(earliest=F.unix_micros(F.min(INGESTED_AT)), **pass_counters(_KEY_RULE))
+    counts = bronze.agg(*metrics).first().asDict()
+    earliest = F.timestamp_micros(F.lit(counts.pop("earliest")))
+
+    def to_versions(states: DataFrame) -> DataFrame:
+        return history.versions(history.reopened(states, earliest), _KEYS, tie_break=["_id"])
+
+    seen = history.sightings(bronze.drop(SOURCE), _KEYS, INGESTED_AT)
+    lake.table(HISTORY).merge(load, seen, to_versions, lake.by_key(*_KEYS))
+    record_rule_counts(lake, "customers", load, _KEY_RULE, counts)
+
+
+def update_history(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Merge the snapshots that a stream of bronze customers has not delivered yet."""
+    for_each_load(bronze, lake.table(HISTORY), lambda batch, load: merge_into_history(lake, batch, load))
+
+
+def read_history(lake: Lakehouse) -> DataFrame:
+    """Return the stored versions without their bookkeeping."""
+    return lake.read(HISTORY).drop(history.SEEN_AT)
+
+
+def change_feed(snapshots: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Derive inserts, updates and deletes from consecutive full snapshots, naming the fields that an update changes.
+
+    Each document learns when the next snapshot was taken. If its key is not in that one, it was deleted then, so
+    no grid of all keys and snapshots is ever built.
+    """
+    fields = sorted(name for name in snapshots.columns if name != "snapshot_at")
+    times = snapshots.select("snapshot_at").distinct()
+    backwards = with_previous(times, [], F.desc("snapshot_at"), hourly("snapshot_at"), ["snapshot_at"])
+    schedule = backwards.selectExpr("snapshot_at", "previous.snapshot_at AS next_snapshot")
+    documents = latest(snapshots.where(f"{key} IS NOT NULL"), [key, "snapshot_at"], ["_id"])
+
+    in_order = Window.partitionBy(key).orderBy("snapshot_at")
+    compared = lookup(documents, schedule, ["snapshot_at"]).withColumns(
+        {
+            "before": F.lag(F.struct(*fields, "next_snapshot")).over(in_order),
+            "next_seen": F.lead("snapshot_at").over(in_order),
+        }
+    )
+    differing = names_where({name: F.expr(f"NOT {name} <=> before.{name}") for name in fields})
+    possible_changes = """
+        stack(3,
+            snapshot_at,   'insert', NULL,      NOT stayed,
+            snapshot_at,   'update', differing, stayed AND differing <> '',
+            next_snapshot, 'delete', NULL,      NOT next_seen <=> next_snapshot
+        ) AS (snapshot_at, change_type, changed_fields, happened)
+    """
+    return (
+        compared.withColumns({"differing": differing, "stayed": F.expr("before.next_snapshot <=> snapshot_at")})
+        .selectExpr(key, possible_changes)
+        .where("happened")
+        .drop("happened")
+    )

@@ -1,0 +1,65 @@
+"""The chain's raw tables in a folder, with the views of them that many reports share."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.lineage import INGESTED_AT
+from tillhouse.plans import dimensions, sales, stock
+from tillhouse.sources.parquet import TableFolder
+from tillhouse.sources.topics import FolderBroker
+
+# The raw table that stands for each bronze table.
+BRONZE_TABLES = {
+    "bronze_transactions": "pos_transactions",
+    "bronze_orders": "order_events",
+    "bronze_inventory": "inventory_events",
+    "bronze_stores": "stores",
+    "bronze_calendar": "calendar_days",
+    "bronze_customers": "customer_snapshots",
+    "bronze_products": "product_snapshots",
+}
+
+
+class RawData(TableFolder):
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in names}
+
+    def sale_lines(self) -> DataFrame:
+        return sales.sale_lines(self.read("pos_transactions"), self.read("order_events"))
+
+    def purchases(self) -> DataFrame:
+        return sales.purchases(self.sale_lines())
+
+    def stock_readings(self) -> DataFrame:
+        return stock.usable_readings(self.read("inventory_events"))
+
+    def latest_products(self, *columns: str) -> DataFrame:
+        return dimensions.latest_documents(self.read("product_snapshots"), "product_id", *columns)
+
+    def latest_customers(self, *columns: str) -> DataFrame:
+        return dimensions.latest_documents(self.read("customer_snapshots"), "customer_id", *columns)
+
+    def latest_stores(self) -> DataFrame:
+        return dimensions.latest_stores(self.read("stores"))
+
+    def broker(self) -> FolderBroker:
+        return FolderBroker(self.path("topic_messages"))
+
+    def bronze(self) -> RawBronze:
+        return RawBronze(self)
+
+
+@dataclass(frozen=True)
+class RawBronze:
+    """The raw tables, read in place as the bronze layer of a refresh. A snapshot's time serves as its load time."""
+
+    folder: TableFolder
+
+    def read(self, key: str) -> DataFrame:
+        return self.folder.read(BRONZE_TABLES[key]).withColumnRenamed("snapshot_at", INGESTED_AT)
+
+    def stream(self, key: str) -> DataFrame:
+        return self.folder.stream(BRONZE_TABLES[key]).withColumnRenamed("snapshot_at", INGESTED_AT)

@@ -1,0 +1,72 @@
+"""Made-up order and stock events, for trying out or load-testing a deployment.
+
+Every value is a hash of the seed, the field and the row number. The rows are therefore the same however they are
+partitioned and however often a task is retried, which ``rand`` and ``uuid`` would not give.
+"""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The least and greatest value of each whole-number field.
+RANGES = {
+    "product_id": (1, 1559),
+    "customer_id": (1, 10280),
+    "store_id": (1, 500),
+    "quantity": (1, 10),
+    "days_in_stock": (0, 9),
+    "stock_level": (0, 499),
+    "reorder_threshold": (10, 59),
+    "restock_flag": (0, 1),
+}
+PRICE_LIMIT = 100.0
+
+
+def sample_orders(spark: SparkSession, count: int, seed: int, now: datetime) -> DataFrame:
+    """Return ``count`` order events placed at ``now``."""
+    today = F.lit(now.astimezone(UTC).date())
+    return spark.range(count).select(
+        _identifier("order_id", seed),
+        today.cast("string").alias("transaction_date"),
+        F.date_sub(today, _whole("days_in_stock", seed, "int")).cast("string").alias("stock_date"),
+        _whole("product_id", seed, "long"),
+        _whole("customer_id", seed, "long"),
+        _whole("store_id", seed, "long"),
+        _whole("quantity", seed, "int"),
+        (_below("unit_price", seed, 1 << 40) * (PRICE_LIMIT / (1 << 40))).alias("unit_price"),
+        _event_time(now),
+    )
+
+
+def sample_inventory(spark: SparkSession, count: int, seed: int, now: datetime) -> DataFrame:
+    """Return ``count`` stock events reported at ``now``."""
+    return spark.range(count).select(
+        _identifier("event_id", seed),
+        _whole("store_id", seed, "long"),
+        _whole("product_id", seed, "long"),
+        _whole("stock_level", seed, "int"),
+        _whole("reorder_threshold", seed, "int"),
+        _whole("restock_flag", seed, "boolean"),
+        _event_time(now),
+    )
+
+
+def _below(field: str, seed: int, limit: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), "id"), F.lit(limit))
+
+
+def _whole(field: str, seed: int, sql_type: str) -> Column:
+    least, greatest = RANGES[field]
+    return (least + _below(field, seed, greatest - least + 1)).cast(sql_type).alias(field)
+
+
+def _identifier(field: str, seed: int) -> Column:
+    digest = F.md5(F.concat_ws(":", F.lit(seed), F.lit(field), "id"))
+    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias(field)
+
+
+def _event_time(now: datetime) -> Column:
+    return F.lit(now.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).alias("event_timestamp")
