@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.rows import union_all
 from tillhouse.operators.running_totals import with_totals_before
 from tillhouse.plans.fact import MEASURES, measures_of_facts, measures_of_lines
 from tillhouse.plans.sales import REVENUE
@@ -24,9 +25,12 @@ def star_rollup(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
     sold = lines.select(month_of("transaction_date").alias("sales_month"), "store_id", "product_id", "quantity", "unit_price")
     sold = lookup(sold, stores.select("store_id", "store_region"), ["store_id"])
     sold = lookup(sold, products.select("product_id", "product_brand"), ["product_id"])
-    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'brand' WHEN 1 THEN 'region' WHEN 3 THEN 'month' ELSE 'total' END")
     finest = sold.groupBy(*levels).agg(*measures_of_lines())
-    return finest.rollup(*levels).agg(grain.alias("grain"), *measures_of_facts()).select("grain", *levels, *MEASURES)
+    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'brand' WHEN 1 THEN 'region' ELSE 'month' END AS grain")
+    subtotals = finest.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(grain, *measures_of_facts())
+    # Unlike a grouping set, a plain aggregate gives its row even when there are no sales.
+    total = finest.agg(F.lit("total").alias("grain"), *measures_of_facts()).fillna({"transaction_count": 0})
+    return union_all([subtotals, total]).select("grain", *levels, *MEASURES)
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:

@@ -23,6 +23,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._path).isFile()
+
     def qualified(self) -> SharedPath:
         """Return the absolute form of this path, with its scheme."""
         return SharedPath(self._spark, self._file_system.makeQualified(self._path).toString())

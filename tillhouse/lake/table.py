@@ -155,19 +155,16 @@ class Table:
         if (progress / "applied" / _file_name(load)).exists():
             return
         partitioning = Partitioning(*definition["partitioning"])
-        partition = F.col(partitioning.column)
         stored = self.spark.table(self.name)
-        partitions = touched(stored.drop(partitioning.column)).selectExpr(partitioning.expression).distinct()
-        values = [row[0] for row in partitions.collect()]
-        wanted = partition.isin(values) | partition.isNull() if None in values else partition.isin(values)
+        partitions = touched(stored.drop(partitioning.column)).select(_folder_value(partitioning.expression))
+        replaced = {row[0] for row in partitions.distinct().collect()}
 
-        rows = rebuild(stored.where(wanted).drop(partitioning.column))
-        folder_name = F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
-        rows, observation = observed(_partitioned(rows, partitioning), filled=F.collect_set(folder_name))
+        folder_value = _folder_value(partitioning.column)
+        rows = rebuild(stored.where(folder_value.isin(replaced)).drop(partitioning.column))
+        rows, observation = observed(_partitioned(rows, partitioning), filled=F.collect_set(folder_value))
         rows.write.parquet((self.state / "staged").uri, mode="overwrite")
 
-        folder_names = {NULL_PARTITION if value is None else str(value) for value in values}
-        emptied = sorted(folder_names - set(observation.get["filled"]))
+        emptied = sorted(replaced - set(observation.get["filled"]))
         (progress / "staged.json").write_json({"load": load, "emptied": emptied})
         self._publish_staged(definition)
 
@@ -247,6 +244,11 @@ def _partitioned(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     return rows.withColumn(partitioning.column, F.expr(partitioning.expression)).hint("rebalance", partitioning.column)
 
 
+def _folder_value(partition: str) -> Column:
+    """Spell a partition's value as the name of its folder does."""
+    return F.expr(f"coalesce(CAST({partition} AS STRING), '{NULL_PARTITION}')")
+
+
 def _file_name(load: str) -> str:
     return f"load-{quote(load, safe='')}"
 

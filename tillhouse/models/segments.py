@@ -19,7 +19,8 @@ _FEATURES = ("ln(purchase_days)", "ln(lines_per_day)", "online_share")
 def segment_customers(purchases: DataFrame, year: int, segments: int = 4, starts: int = 3) -> DataFrame:
     """Assign each of the year's customers to a segment, on features scaled to mean 0 and variance 1.
 
-    K-means can settle in a poor optimum, so it is run from several seeded ``starts`` and the tightest fit is kept.
+    A constant feature tells no customers apart and is left out. K-means can settle in a poor optimum, so it is run
+    from several seeded ``starts`` and the tightest fit is kept.
     """
     habits = (
         purchases.where("customer_id IS NOT NULL")
@@ -37,13 +38,13 @@ def segment_customers(purchases: DataFrame, year: int, segments: int = 4, starts
     customers, moments = materialize_measured(
         habits, means=F.array(*map(F.avg, features)), deviations=F.array(*map(F.stddev_pop, features))
     )
-    if moments["rows"] == 0:
-        return customers.withColumn("segment", F.lit(0))
-
     scaled = [
-        (feature - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (feature - mean) / deviation
         for feature, mean, deviation in zip(features, moments["means"], moments["deviations"])
+        if (deviation or 0) > 1e-12
     ]
+    if not scaled:
+        return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:

@@ -15,12 +15,14 @@ from tillhouse.streaming.runs import for_each_load
 # The datasets whose bronze table only grows.
 APPENDED_DATASETS = ("transactions", "orders", "inventory", "stores", "calendar")
 
+# The columns of a file feed come from its headers. These are there in silver even if no file has had them yet.
+_REQUIRED_COLUMNS = {"transactions": ["quantity"], "stores": ["store_id"], "calendar": ["calendar_date"]}
+
 
 def update_silver(lake: Lakehouse, dataset: str, bronze: DataFrame) -> int:
     """Append a stream's new bronze rows to ``silver_<dataset>`` and return how many they were.
 
     The dataset's rules drop nothing. They are counted during the write, at no extra pass, and recorded per load.
-    The calendar's columns are not declared anywhere, so they stay as they are.
     """
     table = lake.table(f"silver_{dataset}")
     rules = lake.settings.rules_for(dataset)
@@ -30,8 +32,14 @@ def update_silver(lake: Lakehouse, dataset: str, bronze: DataFrame) -> int:
         record_rule_counts(lake, dataset, load, rules, counts)
         return counts["rows"]
 
-    rows = without_lineage(bronze)
-    return sum(for_each_load(rows if dataset == "calendar" else typed(rows), table, store))
+    return sum(for_each_load(clean(bronze, dataset), table, store))
+
+
+def clean(bronze: DataFrame, dataset: str) -> DataFrame:
+    """Drop lineage and type the known columns. The calendar's columns are not declared, so they stay as they are."""
+    missing = [name for name in _REQUIRED_COLUMNS.get(dataset, []) if name not in map(str.lower, bronze.columns)]
+    rows = without_lineage(bronze).withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
+    return rows if dataset == "calendar" else typed(rows)
 
 
 def replace_silver_products(lake: Lakehouse, bronze: DataFrame) -> int:

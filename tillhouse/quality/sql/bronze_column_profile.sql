@@ -1,12 +1,20 @@
+-- The outer joins give an empty table one row of nulls, which names its columns but is not counted.
 WITH documents AS (
-    SELECT 'pos_transactions' AS table_name, to_json(t) AS document FROM pos_transactions t
-    UNION ALL SELECT 'order_events', to_json(t) FROM order_events t
-    UNION ALL SELECT 'inventory_events', to_json(t) FROM inventory_events t
-    UNION ALL SELECT 'store_returns', to_json(t) FROM store_returns t
+    SELECT table_name, to_json(t) AS document
+    FROM (SELECT * FROM (SELECT 'pos_transactions' AS table_name) LEFT JOIN pos_transactions ON true) t
+    UNION ALL SELECT table_name, to_json(t)
+    FROM (SELECT * FROM (SELECT 'inventory_events' AS table_name) LEFT JOIN inventory_events ON true) t
+    UNION ALL SELECT table_name, to_json(t)
+    FROM (SELECT * FROM (SELECT 'store_returns' AS table_name) LEFT JOIN store_returns ON true) t
+    UNION ALL SELECT table_name, to_json(t)
+    FROM (
+        SELECT * REPLACE (IF(unit_price = 0, 0, unit_price) AS unit_price)
+        FROM (SELECT 'order_events' AS table_name) LEFT JOIN order_events ON true
+    ) t
 ), cells AS (
-    SELECT table_name, column_name, json_extract_string(document, column_name) AS cell, count(*) AS n
+    SELECT table_name, column_name, document ->> column_name AS cell, count(document ->> '_ingested_at') AS n
     FROM (SELECT *, unnest(json_keys(document)) AS column_name FROM documents)
-    WHERE column_name NOT IN ('_source', '_source_file', '_ingested_at')
+    WHERE column_name NOT IN ('table_name', '_source', '_source_file', '_ingested_at')
     GROUP BY ALL
 ), judged AS (
     SELECT *, CASE

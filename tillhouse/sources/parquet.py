@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.lake.paths import SharedPath
 from tillhouse.lake.table import file_stream_options
 from tillhouse.schemas import INSTANT, TEXT, struct_of
+from tillhouse.settings import Settings
 
 # Declaring these spares a job that reads file footers. Other tables are taken with whatever columns they have.
 DECLARED = {
@@ -43,7 +45,11 @@ class TableFolder:
         return stream_parquet(self.spark, self.path(table), DECLARED.get(table) or self.read(table).schema)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = Settings.batch_bytes
+) -> DataFrame:
     """Stream a Parquet folder or a single file. Spark accepts the latter only if it is written as a pattern."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**file_stream_options()).parquet(f"{parent}{slash}{{{name}}}")
+    if SharedPath(spark, path).is_file():
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**file_stream_options(batch_bytes)).parquet(path)

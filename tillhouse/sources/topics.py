@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import MESSAGE
+from tillhouse.settings import Settings
 from tillhouse.sources.parquet import stream_parquet
 
 
@@ -52,13 +53,14 @@ class FolderBroker:
     """
 
     path: str
+    batch_bytes: int = Settings.batch_bytes
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return all messages of all topics."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE).where(F.col("topic") == topic)
+        return stream_parquet(spark, self.path, MESSAGE, self.batch_bytes).where(F.col("topic") == topic)
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         stamped = messages.withColumn("msg_timestamp", F.current_timestamp())

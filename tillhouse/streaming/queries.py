@@ -56,5 +56,5 @@ def stream_orders_low_stock_join(spark: SparkSession, data_dir: str) -> DataFram
 def stream_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule failures per load day on the sales and stock streams, with bad days flagged."""
     bronze = RawData(spark, data_dir).bronze()
-    streams = {dataset: bronze.stream(f"bronze_{dataset}") for dataset in ("transactions", "orders", "inventory")}
+    streams = {dataset: bronze.stream(f"bronze_{dataset}") for dataset in rule_monitor.MONITORED_DATASETS}
     return rule_monitor.monitor_rules(Lakehouse.temporary(spark), streams)

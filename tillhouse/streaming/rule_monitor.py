@@ -15,6 +15,8 @@ from tillhouse.operators.rows import union_labelled
 from tillhouse.settings import Rules
 from tillhouse.streaming.runs import merge_stream
 
+MONITORED_DATASETS = ("transactions", "orders", "inventory")
+
 
 def monitor_rules(lake: Lakehouse, streams: Mapping[str, DataFrame], alert_percent: float = 5) -> DataFrame:
     """Keep passes and failures per dataset, rule and load day, and return the table.
