@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.raw_data import RawData
+from tillhouse.retail_data import RawData
 from tillhouse.sources.parquet import DECLARED
 
 

@@ -6,22 +6,23 @@ import pytest
 
 from tests.odd_rows import write_empty_tables, write_odd_tables
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.operators import lookup
+from tillhouse.operators import lookup, skew
 from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC on purpose, since no result may depend on it."""
+    """A local session that retries a failed task once. Its zone is far from UTC, since no result may depend on it."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tillhouse tests", "local[*]", conf)
+    session = build_session("tillhouse tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -63,8 +64,9 @@ def session_conf(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, session_conf):
-    """Make small inputs take the paths of large ones: no broadcast, salted hot keys and several partitions."""
+    """Make small inputs take the paths of large ones: no broadcast, many hot keys and several partitions."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.06)
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 6)
     session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

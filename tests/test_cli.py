@@ -5,11 +5,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import write_files
 from tests.comparing import assert_rows
 from tillhouse import cli
 from tillhouse.deployment import Deployment
+from tillhouse.jobs import STREAMS
 from tillhouse.lake.lakehouse import LAYERS, Lakehouse
 from tillhouse.plans.sales import MissingPriceWarning
 from tillhouse.settings import DEFAULT_RULES, Settings
@@ -25,6 +27,16 @@ def test_names_follow_the_catalog_and_environment():
     assert settings.rules_for("orders") == DEFAULT_RULES["orders"] and settings.rules_for("stores") == {}
 
 
+def test_the_file_can_configure_the_session():
+    conf = Deployment.load(CONF / "cluster.toml", environment="dev").spark_conf()
+    assert conf["spark.checkpoint.dir"] == "hdfs:///retail/dev/scratch"
+
+
+def test_a_period_that_ends_before_it_begins_is_refused():
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["repair-fact", "2025-07-31..2025-07-01", "--config", "lake.toml"])
+
+
 def test_a_job_needs_only_the_secrets_of_its_own_source(monkeypatch):
     # The address is made up.
     monkeypatch.setenv("MONGODB_URI", "mongodb://db.example")
@@ -80,14 +92,20 @@ def test_a_lakehouse_from_empty_to_repaired(spark, tmp_path, monkeypatch):
     assert_rows(lake.read("silver_customers_scd2").select("member_card"), [("Normal",), ("Golden",)])
     assert_rows(lake.read("gold_dim_customers").select("member_card"), [("Golden",)])
 
-    run("repair-fact", "2020-01-01", "2020-01-01")
+    run("repair-fact", "2020-01-01..2020-01-01")
     assert_rows(till_fact(), [(date(2020, 1, 1), 2, None), (date(2020, 1, 2), 1, 3.5)])
 
     for job in ("merge-products", "archive-topics", "dead-letters", "status"):
         run(job)
-    run("stream", *cli.STREAMS)
+    run("stream", *STREAMS)
     sizes = {"silver_orders": 30, "silver_enriched_orders": 30, "bronze_inventory_raw": 20, "bronze_dead_letters": 0}
     assert_rows(lake.row_counts(list(sizes)), sizes.items())
+
+    run("report", "store_demand_forecast", "--period", "2020-01-01..2020-01-07")
+    assert_rows(lake.read("gold_store_demand_forecast").agg(F.min("forecast_date")), [(date(2020, 1, 8),)])
+    run("show", "gold_store_demand_forecast", "--rows", "1")
+    with pytest.raises(ValueError, match="takes no period"):
+        run("report", "sales_by_store", "--period", "2020-01-01..2020-01-07")
     assert lake.read("audit_log").where("status = 'FAILED'").isEmpty()
 
 

@@ -1,3 +1,5 @@
+"""The row-level expressions: parsing, times, lineage, messages and sample events."""
+
 from datetime import date, timedelta
 
 import pytest
@@ -7,7 +9,7 @@ from tests.building import frame
 from tests.comparing import assert_rows, at, rows_of
 from tillhouse import schemas
 from tillhouse.functions import lineage, messages, parsing, times
-from tillhouse.raw_data import RawData
+from tillhouse.retail_data import RawData
 from tillhouse.sources import samples
 
 READINGS = {
@@ -21,7 +23,12 @@ READINGS = {
         "2025-03-07T00:15:00.000001+02:00": at("2025-03-06 22:15:00.000001"),
         **dict.fromkeys(["2025-03-07", "2025-03-07 10:15", "2025-03-07 10:15:60", "2025-03-07 10:15:00 UTC", None]),
     },
-    parsing.parse_quantity: {" +04 ": 4, "-2147483648": -(2**31), **dict.fromkeys(["2147483648", "2.5", "1x", "", None])},
+    parsing.parse_quantity: {
+        "7": 7,
+        " +04 ": 4,
+        "-2147483648": -(2**31),
+        **dict.fromkeys(["2147483648", "2.5", "1x", "", None, *" +-.x\t"]),
+    },
     parsing.parse_id: {"9223372036854775807": 2**63 - 1, **dict.fromkeys(["9223372036854775808", "S-1"])},
     parsing.parse_price: {" 2.75 ": 2.75, "-1": -1.0, **dict.fromkeys(["4,95", "NaN", "1e3", "$3.20", "2d", ".5"])},
 }
@@ -42,8 +49,9 @@ def test_typing_twice_changes_nothing(spark):
 
 def test_days_and_spans_are_utc_across_a_clock_change(spark):
     instants = frame(spark, "t timestamp", [(at("2025-03-09 00:45"),), (at("1969-12-31 23:59:59.5"),)])
+    hour, day = timedelta(hours=1), timedelta(days=1)
     assert_rows(
-        instants.select(times.utc_day("t"), times.span_start("t", timedelta(hours=1)), times.shifted("t", timedelta(1))),
+        instants.select(times.utc_day("t"), times.span_start("t", hour), times.shifted("t", day)),
         [
             (date(2025, 3, 9), at("2025-03-09 00:00"), at("2025-03-10 00:45")),
             (date(1969, 12, 31), at("1969-12-31 23:00"), at("1970-01-01 23:59:59.5")),
@@ -71,6 +79,11 @@ def test_a_message_is_faulty_exactly_when_decoding_loses_something(spark):
         b'{"n": 1, "n": 2}': ((2, None), None),
         b'{"n": "1", "s": [1, 2]}': ((None, "[1,2]"), ("wrong_type", "n")),
         b'{"n": 1, "s": "a': ((None, None), ("not_object", None)),
+        b'{"s": "}", "other": {}} ': ((None, "}"), None),
+        b'{"n": 1} x': ((None, None), ("not_object", None)),
+        b'{"n": 1,}': ((None, None), ("not_object", None)),
+        b"{": ((None, None), ("not_object", None)),
+        b"": ((None, None), ("not_object", None)),
         b'{"n": 1}}': ((None, None), ("not_object", None)),
         b'{"n": 1, "s": "raw\nnewline"}': ((None, None), ("not_object", None)),
         b"\xff\xfe": ((None, None), ("not_object", None)),
@@ -82,7 +95,9 @@ def test_a_message_is_faulty_exactly_when_decoding_loses_something(spark):
     assert_rows(messages.faulty(values, schema), [(value, *fault) for value, (_, fault) in cases.items() if fault])
 
 
-@pytest.mark.parametrize(("sample", "topic"), [(samples.sample_orders, "orders"), (samples.sample_inventory, "inventory")])
+@pytest.mark.parametrize(
+    ("sample", "topic"), [(samples.sample_orders, "orders"), (samples.sample_inventory, "inventory")]
+)
 def test_sample_events_are_valid_and_depend_only_on_the_seed(spark, sample, topic):
     now = at("2026-01-05 01:00")
     events = sample(spark, 20_000, 7, now)

@@ -25,7 +25,8 @@ def outcomes(lake):
 
 
 def message(offset, value=b"{}", topic="orders"):
-    return {"topic": topic, "msg_partition": 0, "msg_offset": offset, "msg_timestamp": at("2026-01-01"), "msg_value": value}
+    position = {"topic": topic, "msg_partition": 0, "msg_offset": offset}
+    return {**position, "msg_timestamp": at("2026-01-01"), "msg_value": value}
 
 
 def test_each_file_loads_once_and_the_schema_only_grows(lake, tmp_path):
@@ -39,7 +40,12 @@ def test_each_file_loads_once_and_the_schema_only_grows(lake, tmp_path):
     assert csv_landing.stored_header(lake.table("bronze_stores")).read_json() == ["id", "region", "area"]
     assert_rows(
         csv_landing.read_cells(lake, "stores", ["id", "region", "area"]),
-        [("a.csv", "1", "NA", None), ("b.csv", "2", None, "40"), ("b.csv", None, None, "50"), ("c.csv", "3", "EU", None)],
+        [
+            ("a.csv", "1", "NA", None),
+            ("b.csv", "2", None, "40"),
+            ("b.csv", None, None, "50"),
+            ("c.csv", "3", "EU", None),
+        ],
     )
     assert lake.read("bronze_stores").where("_ingested_at IS NULL").isEmpty()
 
@@ -79,7 +85,8 @@ def test_a_missing_landing_folder_is_an_error_rather_than_an_empty_load(lake, tm
 
 
 def test_the_strict_load_remembers_the_first_header(spark, lake, tmp_path):
-    for landed in ({"z.csv": "a,b\n1,2\n"}, {"same.csv": "a,b\n3,4\n\n5\n", "swap.csv": "b,a\n1,2\n", "new.csv": "d,a,c\n"}):
+    later = {"same.csv": "a,b\n3,4\n\n5\n", "swap.csv": "b,a\n1,2\n", "new.csv": "d,a,c\n"}
+    for landed in ({"z.csv": "a,b\n1,2\n"}, later):
         csv_strict.ingest_csv_strictly(lake, files.stream_landed_files(spark, "things", write_files(tmp_path, landed)))
     assert_rows(
         csv_strict.header_report(lake).drop("entity"),
@@ -121,8 +128,8 @@ def test_a_snapshot_replaces_the_one_before(lake, tmp_path):
 
 def test_topic_jobs_resume_where_they_stopped(spark, lake, tmp_path):
     data = GrowingData(spark, str(tmp_path))
-    deliveries = [message(1, b'{"quantity": 1}'), message(2, b"cut")], [message(3, None), message(1, topic="inventory")], []
-    for delivery in deliveries:
+    first = [message(1, b'{"quantity": 1}'), message(2, b"cut")]
+    for delivery in (first, [message(3, None), message(1, topic="inventory")], []):
         broker = data.deliver("topic_messages", delivery).broker()
         assert topics.ingest_topics(lake, broker) == len(delivery)
         assert topics.archive_topics(lake, broker, schemas.EVENT_SCHEMAS) == (len(delivery), True)
@@ -169,7 +176,8 @@ def test_kafka_is_asked_for_the_right_topic_and_columns(spark):
     with mock.patch.object(DataStreamReader, "load", return_value=records) as load:
         received = broker.stream(spark, "orders")
     assert received.schema == schemas.MESSAGE
-    assert {"format": "kafka", "subscribe": "dev.orders", "startingOffsets": "earliest"}.items() <= load.call_args.kwargs.items()
+    subscription = {"format": "kafka", "subscribe": "dev.orders", "startingOffsets": "earliest"}
+    assert subscription.items() <= load.call_args.kwargs.items()
 
     with mock.patch.object(DataFrameWriter, "save") as save:
         broker.publish("orders", received)
@@ -180,4 +188,6 @@ def test_mongodb_is_asked_for_the_right_collection(spark):
     """The connector itself is replaced, so this covers only what is handed to it."""
     with mock.patch.object(DataFrameReader, "load") as load:
         MongoStore({"database": "retail"}).read(spark, "notes", None)
-    load.assert_called_once_with(format="mongodb", schema=None, database="retail", collection="notes", sampleSize=10_000)
+    load.assert_called_once_with(
+        format="mongodb", schema=None, database="retail", collection="notes", sampleSize=10_000
+    )

@@ -12,11 +12,11 @@ from tests.building import frame
 from tests.comparing import assert_rows
 from tillhouse.lake import scratch
 from tillhouse.lake.audit import audited
+from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.paths import SharedPath
-from tillhouse.lake.table import Partitioning
 from tillhouse.quality.loads import run_history
-from tillhouse.session import side_by_side
+from tillhouse.session import preferring, side_by_side
 
 BY_TENS = Partitioning("tens", "k DIV 10")
 
@@ -97,6 +97,16 @@ def test_a_merge_can_empty_a_partition(lake):
     assert_rows(table.read(), [(1, 1)])
 
 
+def test_writes_clean_up_their_own_staging_and_nothing_else(spark, lake):
+    merged, appended = lake.table("gold_sums"), lake.table("bronze_things")
+    (merged.state / "staged-by-another-run").make_folder()
+    for load in "ab":
+        add(merged, load, (1, 1))
+        appended.append(load, amounts(spark, (1, 1)))
+    assert [name for name in merged.state.child_names() if name.startswith("staged")] == ["staged-by-another-run"]
+    assert appended.state.child_names() == ["definition.json"]
+
+
 @pytest.mark.parametrize("next_load", ["b", "c"])
 def test_a_merge_that_crashed_while_publishing_is_finished_by_the_next(lake, next_load):
     table = lake.table("gold_sums")
@@ -145,6 +155,15 @@ def test_side_by_side_waits_for_all_jobs_before_raising(spark):
     assert finished == [10]
 
 
+def test_a_preferred_setting_yields_to_the_owner_and_leaves_no_trace(spark):
+    name = "spark.sql.files.openCostInBytes"
+    with preferring(spark, name, 1), preferring(spark, "spark.sql.shuffle.partitions", 3):
+        with preferring(spark, name, 1):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get(name) == "1"
+    assert spark.conf.get(name, None) is None
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(spark.conf, "get", {scratch.CHECKPOINT_SETTING: str(tmp_path)}.get)
     assert scratch.scratch_folder(spark).uri.startswith(f"file:{tmp_path}/")

@@ -55,7 +55,7 @@ def test_receipt_quantiles_are_close_in_rank(spark, any_dir):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
-    sold = frame_of(data_dir, "SELECT store_id, transaction_date, sum(quantity)::BIGINT AS n FROM purchases GROUP BY ALL")
+    sold = frame_of(data_dir, "SELECT store_id, transaction_date, sum(quantity)::BIGINT FROM purchases GROUP BY ALL")
     units = {(store, day): n for store, day, n in sold.itertuples(index=False)}
     forecast = result(models.store_demand_forecast, spark, data_dir)
     days = list(zip(forecast.store_id, forecast.forecast_date))
@@ -72,8 +72,8 @@ def test_segments_are_tighter_than_quartiles_of_any_feature(spark, data_dir):
     customers = result(models.customer_segments, spark, data_dir).sort_values("customer_id", ignore_index=True)
     habits = frame_of(
         data_dir,
-        """SELECT customer_id, count(DISTINCT transaction_date) AS purchase_days, count(*) / purchase_days AS lines_per_day,
-            avg((channel = 'online')::INT) AS online_share
+        """SELECT customer_id, count(DISTINCT transaction_date) AS purchase_days,
+            count(*) / purchase_days AS lines_per_day, avg((channel = 'online')::INT) AS online_share
         FROM purchases WHERE customer_id IS NOT NULL AND year(transaction_date) = 2025 GROUP BY 1 ORDER BY 1""",
     )
     pd.testing.assert_frame_equal(customers.drop(columns="segment"), habits)
@@ -87,7 +87,8 @@ def test_segments_are_tighter_than_quartiles_of_any_feature(spark, data_dir):
     means = features.groupby(customers.segment).mean()
     nearest = np.linalg.norm(features.values[:, None] - means.values, axis=2).argmin(axis=1)
     assert list(means.index) == [0, 1, 2, 3] and (nearest == customers.segment).mean() >= 0.97
-    assert all(spread(customers.segment) < spread(pd.qcut(features[f].rank(method="first"), 4, False)) for f in features)
+    for name in features:
+        assert spread(customers.segment) < spread(pd.qcut(features[name].rank(method="first"), 4, labels=False))
 
 
 def test_churn_scores_rank_like_recency_and_are_calibrated(spark, data_dir):
@@ -110,7 +111,7 @@ def test_churn_scores_rank_like_recency_and_are_calibrated(spark, data_dir):
 
 
 def products_by_customer(data_dir, period):
-    pairs = frame_of(data_dir, f"SELECT customer_id, product_id FROM purchases WHERE product_id IS NOT NULL AND {period}")
+    pairs = frame_of(data_dir, f"SELECT * FROM purchases WHERE product_id IS NOT NULL AND {period}")
     return pairs.groupby("customer_id").product_id.agg(set).to_dict()
 
 
@@ -151,7 +152,8 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
 def test_later_purchases_do_not_affect_a_model(spark, odd_dir, tmp_path, model, last_day):
     earlier = GrowingData(spark, str(tmp_path))
     for table in ("pos_transactions", "order_events"):
-        earlier.deliver(table, pq.read_table(f"{odd_dir}/{table}.parquet").filter(pc.field("transaction_date") <= last_day))
+        rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+        earlier.deliver(table, rows.filter(pc.field("transaction_date") <= last_day))
     on_everything = rows_of(model(spark, odd_dir))
     assert_rows(model(spark, earlier.folder), on_everything)
     assert all(np.isfinite(value) and value >= 0 for row in on_everything for value in row if isinstance(value, float))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import accumulate, combinations, pairwise
 
 import pytest
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import assert_rows, at, rows_of
 from tillhouse.operators import history, itemsets, rules
-from tillhouse.operators.as_of import as_of_time
+from tillhouse.operators.as_of import as_of_day, as_of_time
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.rows import latest
 from tillhouse.operators.running_totals import with_totals_before
-from tillhouse.operators.sequences import fill_forward, with_previous
+from tillhouse.operators.skew import HotKeys
+from tillhouse.operators.timelines import BlockedTimeline, Timeline, along_timelines
 from tillhouse.settings import DEFAULT_RULES
 
 
@@ -29,6 +30,23 @@ def skewed_key(rng):
     return rng.choice([0, rng.randrange(30), rng.choice([None, rng.randrange(30)])])
 
 
+def largest_partition(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_a_third_of_the_rows_is_hot_and_takes_few_others_along(spark, hot_key):
+    rows = spark.range(90_000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS k")
+    ordinary, hot = HotKeys(rows, ["k"]).separate(rows)
+    assert ordinary.where(f"k <=> {hot_key}").isEmpty()
+    assert 30_000 <= hot.count() == 90_000 - ordinary.count() < 31_000
+
+
+def test_even_small_and_empty_tables_have_no_hot_keys(spark):
+    for rows in (spark.range(90_000), spark.range(100).selectExpr("1 AS id"), spark.range(0)):
+        assert not HotKeys(rows, ["id"])
+
+
 def test_latest_takes_a_whole_row_and_ranks_null_lowest(spark):
     rows = frame(spark, "k int, v string, t int", [(1, "old", 1), (1, None, 2), (1, "timeless", None), (None, "x", 1)])
     assert_rows(latest(rows, ["k"], ["t"]), [(1, None, 2), (None, "x", 1)])
@@ -45,8 +63,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, rng, how):
 def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, hot_key):
     rows = spark.range(3000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS k", "id")
     joined = lookup(rows, spark.range(3000).toDF("k").withColumn("v", F.lit(1)), ["k"])
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 700
+    assert largest_partition(joined) < 700
 
 
 def test_a_table_is_broadcast_by_its_measured_bytes(spark):
@@ -60,29 +77,55 @@ def series(rng):
     return [(skewed_key(rng), t, rng.choice([t, *[None] * 9])) for t in range(600)]
 
 
-@pytest.mark.parametrize("block_size", [1, 25, 1000])
-def test_previous_rows_are_found_across_blocks(spark, series, block_size):
+@pytest.fixture(params=[None, 1, 25, 1000], ids="blocks of {}".format)
+def timeline(request, spark):
+    return BlockedTimeline(["k"], "t", F.expr(f"t DIV {request.param}")) if request.param else Timeline(["k"], "t")
+
+
+def test_previous_rows_are_found_across_blocks(spark, series, timeline):
     last, expected = {}, []
     for key, t, _ in series:
         expected.append((t, last.get(key)))
         last[key] = t
-    rows, block = frame(spark, "k int, t int, v int", series), F.expr(f"t DIV {block_size}")
-    assert_rows(with_previous(rows, ["k"], "t", block, ["t"]).selectExpr("t", "previous.t AS p"), expected)
-    far_apart = with_previous(rows, ["k"], "t", block, ["t"], where="t - previous.t > 3")
+    rows = frame(spark, "k int, t int, v int", series)
+    assert_rows(timeline.with_previous(rows, ["t"]).selectExpr("t", "previous.t AS p"), expected)
+    far_apart = timeline.with_previous(rows, ["t"], where="t - previous.t > 3")
     assert_rows(far_apart.select("t"), [(t,) for t, before in expected if before is not None and t - before > 3])
 
 
-@pytest.mark.parametrize("block_size", [1, 25, 1000])
-def test_values_are_carried_across_blocks(spark, series, block_size):
+def test_values_are_carried_across_blocks(spark, series, timeline):
     last, expected = {}, []
     for key, t, value in series:
         last[key] = last.get(key) if value is None else value
         expected.append((key, t, last[key]))
     rows = frame(spark, "k int, t int, v int", series)
-    assert_rows(fill_forward(rows, ["k"], "t", F.expr(f"t DIV {block_size}"), "v"), expected)
+    assert_rows(timeline.fill_forward(rows, "v"), expected)
+
+
+def test_a_hot_timeline_is_spread_over_the_tasks(spark, session_conf):
+    session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id % 999) AS k", "timestamp_seconds(id * 60) AS t", "id")
+    paired = along_timelines(rows, ["k"], "t", lambda part, timeline: timeline.with_previous(part, ["id"]))
+    assert largest_partition(paired.where("previous.id IS NOT NULL")) < 15_000
+    assert_rows(paired.groupBy(F.expr("id - previous.id")).count(), [(None, 667), (3, 29_999), (999, 59_334)])
+
+
+@pytest.fixture(params=["as they are", "as if large"])
+def any_size(request):
+    if request.param == "as if large":
+        request.getfixturevalue("as_if_large")
 
 
-def test_as_of_time_finds_the_last_event_at_or_before(spark, as_if_large, rng):
+def test_as_of_day_takes_the_last_snapshot_of_the_day(spark):
+    prices = [("2025-01-02 01:00", 1.0), ("2025-01-04 01:00", 2.0), ("2025-01-04 23:00", 3.0), ("2025-01-06", None)]
+    snapshots = [(1, "a", at(time), price) for time, price in prices]
+    catalog = frame(spark, "k int, _id string, snapshot_at timestamp, price double", snapshots)
+    days = frame(spark, "k int, day date", [(1, date(2025, 1, day)) for day in range(1, 7)])
+    priced = as_of_day(days, "day", catalog, "k", "price").select(F.day("day"), "price")
+    assert_rows(priced, enumerate([None, 1.0, 1.0, 3.0, 3.0, None], start=1))
+
+
+def test_as_of_time_finds_the_last_event_at_or_before(spark, any_size, rng):
     def instant():
         return at("2025-01-01") + timedelta(minutes=10 * rng.randrange(60))
 
@@ -93,7 +136,8 @@ def test_as_of_time_finds_the_last_event_at_or_before(spark, as_if_large, rng):
         earlier = [(t, n) for k, t, n in events if key is not None and time and k == key and t <= time]
         return max(earlier)[1] if earlier else None
 
-    joined = as_of_time(frame(spark, "k int, t timestamp", probes), frame(spark, "k int, t timestamp, n int", events), ["k"], "t")
+    rows = frame(spark, "k int, t timestamp", probes)
+    joined = as_of_time(rows, frame(spark, "k int, t timestamp, n int", events), ["k"], "t")
     assert_rows(joined, [(*probe, answer(*probe)) for probe in probes])
 
 
@@ -122,7 +166,8 @@ def baskets(rng):
 
 
 def contents_of(spark, baskets):
-    return frame(spark, "basket string, item bigint", [(str(n), item) for n, items in enumerate(baskets) for item in items])
+    rows = [(str(n), item) for n, items in enumerate(baskets) for item in items]
+    return frame(spark, "basket string, item bigint", rows)
 
 
 def test_frequent_itemsets_of_every_size(spark, baskets):
@@ -149,6 +194,19 @@ def test_a_version_opens_only_on_change(spark):
     )
 
 
+def test_a_history_with_many_ties_equals_brute_force(spark, any_size, rng):
+    states = [(skewed_key(rng), rng.randrange(3), rng.choice("AB"), rng.randrange(8)) for _ in range(600)]
+    counted = {(key, t): (rank, value) for key, rank, value, t in sorted(row for row in states if row[0] is not None)}
+    expected = []
+    for (key, t), state in sorted(counted.items()):
+        if not expected or expected[-1][:3] != [key, *state]:
+            if expected and expected[-1][0] == key:
+                expected[-1][-1] = t
+            expected.append([key, *state, t, None])
+    rows = frame(spark, "k int, rank int, v string, t int", states)
+    assert_rows(history.scd2(rows, ["k"], "t", tie_break=["rank"]), map(tuple, expected))
+
+
 def test_rules_count_null_as_failing(spark):
     # The addresses are made up.
     rows = [(1, 5, "a@example.com"), (2, -1, "no_at_sign"), (3, 0, "c@example.com"), (4, None, None)]

@@ -1,5 +1,6 @@
 """Silver and gold stay equal to a full build as bronze grows."""
 
+import random
 from datetime import date
 
 import pyarrow.compute as pc
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.building import GrowingData, frame
 from tests.comparing import assert_rows, at, rows_of, run_sql
+from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.plans import customers, fact, medallion, products, queries, sales
+from tillhouse.plans import fact, medallion, products, queries, sales
+from tillhouse.plans.histories import CollectionHistory
 from tillhouse.quality.queries import expectation_metrics
-from tillhouse.raw_data import BRONZE_TABLES
+from tillhouse.retail_data import RAW_TABLES
 from tillhouse.sources.parquet import DECLARED
-from tillhouse.sql import statement_for
+from tillhouse.sql import statement_for, with_shared_views
 
 
 def test_refreshes_equal_a_full_build_of_what_has_arrived(spark, lake, odd_dir, tmp_path):
@@ -24,7 +27,7 @@ def test_refreshes_equal_a_full_build_of_what_has_arrived(spark, lake, odd_dir,
         return rows_of(run_sql(data.folder, statement_for(query)))
 
     for months in ([1, 2, 3, 9, 10, 11, 12], [4, 5, 6, 7, 8], []):
-        for table in (*BRONZE_TABLES.values(), "store_returns", "customer_contacts") if months else ():
+        for table in RAW_TABLES.values() if months else ():
             rows = pq.read_table(f"{odd_dir}/{table}.parquet")
             for load_time in {"_ingested_at", "snapshot_at"} & set(rows.column_names):
                 rows = rows.filter(pc.month(pc.field(load_time)).isin(months))
@@ -33,21 +36,24 @@ def test_refreshes_equal_a_full_build_of_what_has_arrived(spark, lake, odd_dir,
 
         assert_rows(medallion.table_report(lake), expected(queries.medallion_refresh))
         assert_rows(lake.read(fact.FACT), expected(queries.gold_fact_sales))
-        assert_rows(customers.read_history(lake), expected(queries.customer_scd2_history))
+        assert_rows(lake.read("silver_customers_scd2"), expected(queries.customer_scd2_history))
 
     recorded = lake.read("audit_rule_metrics").where("dataset <> 'customers'").groupBy("dataset", "rule_name")
-    assert_rows(recorded.sum("passed", "failed"), [row for row in expected(expectation_metrics) if row[0] != "customers"])
+    measured = [row for row in expected(expectation_metrics) if row[0] != "customers"]
+    assert_rows(recorded.sum("passed", "failed"), measured)
     assert_rows(medallion.growth_report(lake).where("run_no = 3").select("row_change"), [(0,)] * 11)
     for key in (*medallion.SILVER_TABLES, *medallion.GOLD_TABLES):
         assert spark.catalog.getTable(lake.table(key).name).description == lake.table(key).description
 
 
 def test_late_snapshots_split_and_rejoin_versions(spark, lake):
+    history = CollectionHistory(lake, "customers")
+
     def history_after(load, *documents):
         rows = [(key, _id, card, at(f"2025-01-0{day}")) for key, _id, card, day in documents]
         bronze = frame(spark, "customer_id bigint, _id string, card string, _ingested_at timestamp", rows)
-        customers.merge_into_history(lake, bronze, load)
-        return [(card, start.day, end and end.day) for _, _, card, start, end in rows_of(customers.read_history(lake))]
+        history.merge(bronze, load)
+        return [(card, start.day, end and end.day) for _, _, card, start, end in rows_of(history.read())]
 
     assert history_after("first", (1, "m", "A", 1), (1, "m", "A", 3), (None, "x", "A", 1)) == [("A", 1, None)]
     for load in ("late", "late again"):
@@ -56,9 +62,22 @@ def test_late_snapshots_split_and_rejoin_versions(spark, lake):
     assert_rows(lake.read("audit_rule_metrics").agg(F.sum("failed")), [(1,)])
 
 
+def test_documents_delivered_in_random_parts_give_the_history_of_all(spark, lake, odd_dir, tmp_path, as_if_large):
+    documents = pq.read_table(f"{odd_dir}/customer_snapshots.parquet")
+    order = random.Random(3).sample(range(len(documents)), len(documents))
+    data, history = GrowingData(spark, str(tmp_path)), CollectionHistory(lake, "customers")
+    for part in range(3):
+        data.deliver("customer_snapshots", documents.take(order[part::3]))
+        assert history.update(data.bronze().stream("bronze_customers")) == len(order[part::3])
+        assert_rows(history.read(), rows_of(run_sql(data.folder, statement_for(queries.customer_scd2_history))))
+    counted = run_sql(data.folder, with_shared_views("SELECT * EXCLUDE (document) FROM customer_states"))
+    assert_rows(history.snapshots().select(*counted.column_names), rows_of(counted))
+
+
 def test_products_go_inactive_and_return_but_are_never_lost(spark, lake):
     def master_after(day, *listed):
-        rows = [{"_id": "d", "product_id": key, "product_cost": float(day), "snapshot_at": at(f"2025-01-0{day}")} for key in listed]
+        document = {"_id": "d", "product_cost": float(day), "snapshot_at": at(f"2025-01-0{day}")}
+        rows = [{**document, "product_id": key} for key in listed]
         products.merge_into_master(lake, frame(spark, DECLARED["product_snapshots"], rows), f"day {day}")
         return lake.read(products.MASTER).select("product_id", "product_cost", "is_active")
 
@@ -89,11 +108,12 @@ def test_a_till_feed_without_the_price_column_sells_at_zero_with_a_warning(spark
 @pytest.mark.parametrize("period", ["day", "week", "month"])
 def test_a_repair_removes_copies_only_within_its_range(spark, period):
     lake = Lakehouse.temporary(spark, partition_period=period)
-    lines = [{"transaction_date": day, "quantity": n} for day in ("2025-07-01", "2025-07-02", "x") for n in ("1", "1", "+1")]
+    days = ("2025-07-01", "2025-07-02", "x")
+    lines = [{"transaction_date": day, "quantity": n} for day in days for n in ("1", "1", "+1")]
     tills, orders = frame(spark, DECLARED["pos_transactions"], lines), frame(spark, DECLARED["order_events"], [])
     fact.replace_fact(lake, sales.sale_lines(tills, orders))
     for _ in range(2):
-        fact.repair_fact(lake, tills, orders, date(2025, 7, 2), date(2025, 7, 3))
+        fact.repair_fact(lake, tills, orders, Period(date(2025, 7, 2), date(2025, 7, 3)))
         assert_rows(
             lake.read(fact.FACT).select("transaction_date", "transaction_count"),
             [(date(2025, 7, 1), 3), (date(2025, 7, 2), 2), (None, 3)],

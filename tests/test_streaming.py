@@ -33,7 +33,7 @@ def every_write_replayed(monkeypatch):
     monkeypatch.setattr(Table, "merge", twice(Table.merge))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+@pytest.mark.parametrize("name", ["orders_quarantine", *(name for name in QUERIES if name.startswith("stream_"))])
 def test_shuffled_deliveries_with_restarts(spark, lake, data, odd_dir, monkeypatch, every_write_replayed, name):
     monkeypatch.setattr(Lakehouse, "temporary", lambda _: Lakehouse(spark, lake.settings))
     tables = {table: pq.read_table(f"{odd_dir}/{table}.parquet") for table in odd_rows()}
@@ -60,7 +60,8 @@ def test_late_readings_move_and_restore_an_alert(lake, data):
     def alerts_after(day, level):
         reading = {"store_id": 1, "product_id": 1, "reorder_threshold": 5, "stock_level": level}
         data.deliver("inventory_events", [{**reading, "event_timestamp": f"{day} 00:00:00"}])
-        return inventory.raise_reorder_alerts(lake, data.stream("inventory_events")).select("alert_at", "previous_level")
+        alerts = inventory.raise_reorder_alerts(lake, data.stream("inventory_events"))
+        return alerts.select("alert_at", "previous_level")
 
     assert_rows(alerts_after("2025-03-01", 5), [(at("2025-03-01"), None)])
     assert_rows(alerts_after("2025-01-01", 2), [(at("2025-01-01"), None)])

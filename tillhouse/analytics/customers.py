@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
-from tillhouse.functions.times import dated_in_year, month_of
+from tillhouse.functions.times import Period, month_of, months_apart, seconds_between, utc_day
 from tillhouse.lake.scratch import materialize_measured
 from tillhouse.operators.as_of import as_of_day
+from tillhouse.operators.history import END_AT, START_AT, scd2
 from tillhouse.operators.running_totals import with_totals_before
-from tillhouse.plans.sales import REVENUE
+from tillhouse.plans.histories import TIE_BREAK
+from tillhouse.plans.sales import REVENUE, within
 
 # What each score ranks the customers by. Greater is better.
 _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
@@ -39,15 +41,27 @@ def sales_by_member_card(purchases: DataFrame, customer_snapshots: DataFrame) ->
     )
 
 
-def rfm_scores(purchases: DataFrame, year: int) -> DataFrame:
-    """Score the year's customers from 1 to 5 on recency, frequency and spend, by the exact share who do worse."""
+def member_card_transitions(customer_snapshots: DataFrame) -> DataFrame:
+    """Count the moves between loyalty tiers per month, with the mean time for which the old tier was seen held."""
+    documents = customer_snapshots.select("customer_id", "snapshot_at", "_id", "member_card")
+    tiers = scd2(documents, ["customer_id"], "snapshot_at", TIE_BREAK, tracked=["member_card"])
+    return (
+        tiers.withColumn("to_card", F.lead("member_card").over(Window.partitionBy("customer_id").orderBy(START_AT)))
+        .where(f"{END_AT} IS NOT NULL")
+        .groupBy(month_of(utc_day(END_AT)).alias("change_month"), F.col("member_card").alias("from_card"), "to_card")
+        .agg(F.count("*").alias("moves"), F.avg(seconds_between(START_AT, END_AT) / 86_400).alias("mean_days_held"))
+    )
+
+
+def rfm_scores(purchases: DataFrame, period: Period) -> DataFrame:
+    """Score a period's customers from 1 to 5 on recency, frequency and spend, by the exact share who do worse."""
     measures = (
-        _identified_in(purchases, year)
+        _identified_in(purchases, period)
         .groupBy("customer_id", "transaction_date")
         .agg(F.expr(f"sum({REVENUE}) AS revenue"))
         .groupBy("customer_id")
         .agg(
-            F.expr(f"datediff(make_date({year}, 12, 31), max(transaction_date)) AS recency_days"),
+            F.datediff(F.lit(period.last), F.max("transaction_date")).alias("recency_days"),
             F.count("*").alias("frequency"),
             F.round(sum_or_zero("revenue"), 4).alias("monetary"),
         )
@@ -76,13 +90,13 @@ def _score_thresholds(customers: DataFrame, customer_count: int) -> DataFrame:
     return ranked.groupBy("name", score.alias("score")).agg(F.min("merit").alias("least_merit"))
 
 
-def cohort_retention(purchases: DataFrame, year: int) -> DataFrame:
-    """Show what share of the customers who first bought in each month of the year bought again in later months."""
-    months = _identified_in(purchases, year).groupBy("customer_id", month_of("transaction_date").alias("month"))
+def cohort_retention(purchases: DataFrame, period: Period) -> DataFrame:
+    """Show what share of the customers who first bought in each month of a period bought again in later months."""
+    months = _identified_in(purchases, period).groupBy("customer_id", month_of("transaction_date").alias("month"))
     return (
         months.agg(F.expr(f"sum({REVENUE}) AS revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort_month", F.expr("month(month) - month(cohort_month)").alias("months_since"))
+        .groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), sum_or_zero("revenue").alias("revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.expr("active_customers / cohort_size"))
@@ -90,5 +104,5 @@ def cohort_retention(purchases: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _identified_in(purchases: DataFrame, year: int) -> DataFrame:
-    return purchases.where("customer_id IS NOT NULL").where(dated_in_year(year))
+def _identified_in(purchases: DataFrame, period: Period) -> DataFrame:
+    return within(purchases.where("customer_id IS NOT NULL"), period)

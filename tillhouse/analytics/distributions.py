@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import typed
+from tillhouse.functions.columns import all_present
+from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import month_of
+from tillhouse.lake.scratch import materialize
 from tillhouse.operators.lookup import lookup
 
 
@@ -32,9 +34,9 @@ def distinct_customers(purchases: DataFrame, precision: int = 13) -> DataFrame:
 
 def receipt_value_quantiles(transactions: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Estimate each store's median, 90th and 99th percentile of receipt value, to ``1 / accuracy`` in rank."""
+    lines = typed(transactions).where(all_present("store_id", "transaction_id"))
     return (
-        typed(transactions)
-        .where("store_id IS NOT NULL AND transaction_id IS NOT NULL AND product_price IS NOT NULL AND quantity > 0")
+        where_parsed(lines, "product_price IS NOT NULL AND quantity > 0")
         .groupBy("store_id", "transaction_id")
         .agg(F.expr("sum(quantity * product_price) AS value"))
         .groupBy("store_id")
@@ -50,7 +52,7 @@ def frequent_products(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
     sketches of all tasks would have to merge in a single one per channel.
     """
     identified = lines.where("product_id IS NOT NULL")
-    counts = identified.groupBy("channel", "product_id").agg(F.count("*").alias("lines_estimate"))
-    totals = identified.groupBy("channel").agg(F.count("*").alias("channel_lines"))
+    counts = materialize(identified.groupBy("channel", "product_id").agg(F.count("*").alias("lines_estimate")))
+    totals = counts.groupBy("channel").agg(F.sum("lines_estimate").alias("channel_lines"))
     frequent = lookup(counts, totals, ["channel"], "inner", where=f"lines_estimate >= {min_share} * channel_lines")
     return frequent.select("channel", "product_id", "channel_lines", "lines_estimate")

@@ -1,37 +1,34 @@
-"""Stock over time: its value, how long it lasts, when it ran out and what that cost."""
+"""Stock over time: its value, how long it lasts, when it ran out and how fast it was refilled."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
-from tillhouse.functions.parsing import typed
-from tillhouse.functions.times import dated_within, seconds_between, utc_day, utc_day_sql
-from tillhouse.lake.scratch import materialize
+from tillhouse.functions.parsing import typed, where_parsed
+from tillhouse.functions.times import Period, month_of, months_apart, seconds_between, utc_day
 from tillhouse.operators.as_of import as_of_day, as_of_time
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.rows import union_all
-from tillhouse.operators.sequences import fill_forward, hourly, with_previous
-from tillhouse.plans.sales import REVENUE
-from tillhouse.plans.stock import SHELF, last_reading
+from tillhouse.operators.timelines import Timeline, along_timelines
+from tillhouse.plans.sales import within
+from tillhouse.plans.stock import IS_LOW, SHELF, last_reading
 
 
-def month_end_value(readings: DataFrame, product_snapshots: DataFrame, year: int) -> DataFrame:
-    """Value each store's stock at cost at every month end of a year, carrying each shelf's last reading forward.
+def month_end_value(readings: DataFrame, product_snapshots: DataFrame, period: Period) -> DataFrame:
+    """Value each store's stock at cost at the end of every month of a period, carrying last readings forward.
 
-    Readings from before the year count as January's, so a shelf keeps at most twelve.
+    Older readings count as the first month's, so a shelf keeps at most one per month of the period.
     """
-    month_no = F.expr(f"IF(year(day) < {year}, 1, month(day))")
-    dated = readings.withColumn("day", utc_day("event_timestamp")).where(f"year(day) <= {year}")
-    next_read = F.lead("month_no", default=13).over(Window.partitionBy(*SHELF).orderBy("month_no"))
+    first_day = F.lit(period.first)
+    months = months_apart(first_day, F.lit(period.last)) + 1
+    month_no = F.greatest(months_apart(first_day, utc_day("event_timestamp")), F.lit(0))
+    dated = where_parsed(readings.withColumn("month_no", month_no), F.col("month_no") < months)
+    next_read = F.coalesce(F.lead("month_no").over(Window.partitionBy(*SHELF).orderBy("month_no")), months)
     stock = (
-        last_reading(dated.withColumn("month_no", month_no).drop("day"), "month_no")
+        last_reading(dated, "month_no")
         .withColumn("next_read", next_read)
-        .selectExpr(*SHELF, "stock_level", "explode(sequence(month_no, next_read - 1)) AS month_no")
-        .selectExpr(*SHELF, "greatest(stock_level, 0) AS stock", f"last_day(make_date({year}, month_no, 1)) AS month_end")
+        .selectExpr(*SHELF, "greatest(stock_level, 0) AS stock", "explode(sequence(month_no, next_read - 1)) AS month")
+        .withColumn("month_end", F.last_day(F.add_months(first_day, "month")))
     )
     costed = as_of_day(stock, "month_end", product_snapshots, "product_id", "product_cost")
     return costed.groupBy("store_id", "month_end").agg(
@@ -44,34 +41,34 @@ def month_end_value(readings: DataFrame, product_snapshots: DataFrame, year: int
 
 def stockout_episodes(readings: DataFrame) -> DataFrame:
     """Find each shelf's unbroken runs of readings without stock. An episode ends at the next reading with stock."""
-    counted = last_reading(readings, "event_timestamp").selectExpr(
-        *SHELF, "event_timestamp", "stock_level", "IF(stock_level > 0, event_timestamp, NULL) AS ended_at"
-    )
-    episodes = (
-        fill_forward(counted, SHELF, F.desc("event_timestamp"), hourly("event_timestamp"), "ended_at")
-        .where("stock_level <= 0")
-        .groupBy(*SHELF, "ended_at")
-        .agg(
-            F.min("event_timestamp").alias("started_at"),
-            F.count("*").alias("readings"),
-            F.min("stock_level").alias("lowest_level"),
-        )
+    return _episodes(readings, "stock_level <= 0")
+
+
+def restock_times(readings: DataFrame) -> DataFrame:
+    """Tell per store and month how long stock stayed at or below its reorder threshold, and how often it ran out.
+
+    An episode counts in the month in which it began. One that has not ended has no duration yet.
+    """
+    episodes = _episodes(readings, IS_LOW)
+    return episodes.groupBy("store_id", month_of(utc_day("started_at")).alias("alert_month")).agg(
+        F.count("*").alias("alerts"),
+        F.count("ended_at").alias("restocked"),
+        F.expr("count_if(lowest_level <= 0) AS ran_out"),
+        F.avg("duration_hours").alias("mean_hours"),
+        F.max("duration_hours").alias("longest_hours"),
     )
-    hours = (seconds_between("started_at", "ended_at") / 3600).alias("duration_hours")
-    return episodes.select(*SHELF, "started_at", "ended_at", hours, "readings", "lowest_level")
 
 
-def days_of_cover(readings: DataFrame, purchases: DataFrame, as_of: date, days: int = 28) -> DataFrame:
-    """Tell how long each shelf's stock at the end of a day lasts at its rate of sale over the ``days`` up to then."""
-    stock = last_reading(readings.where(utc_day("event_timestamp") <= as_of))
-    recent = purchases.where(dated_within(as_of - timedelta(days=days - 1), as_of))
-    sold = recent.groupBy(*SHELF).agg(F.sum("quantity").alias("units"))
+def days_of_cover(readings: DataFrame, purchases: DataFrame, period: Period) -> DataFrame:
+    """Tell how long each shelf's stock at the end of a period lasts at its rate of sale in that period."""
+    stock = last_reading(where_parsed(readings, utc_day("event_timestamp") <= period.last))
+    sold = within(purchases, period).groupBy(*SHELF).agg(F.sum("quantity").alias("units"))
     return stock.join(sold, list(SHELF), "left").selectExpr(
         *SHELF,
         "stock_level",
         "event_timestamp AS read_at",
-        f"coalesce(units, 0) AS units_{days}d",
-        f"{days}D * greatest(stock_level, 0) / units AS days_of_cover",
+        f"coalesce(units, 0) AS units_{period.days}d",
+        f"{period.days}D * greatest(stock_level, 0) / units AS days_of_cover",
     )
 
 
@@ -82,70 +79,22 @@ def stock_at_order_time(orders: DataFrame, readings: DataFrame) -> DataFrame:
     return stocked.selectExpr(*placed.columns, "stock_level", "read_at", "quantity > stock_level AS is_short")
 
 
-def lost_sales(readings: DataFrame, purchases: DataFrame, prior_days: float = 28) -> DataFrame:
-    """Estimate the units and revenue that each shelf lost while it was empty.
+def _episodes(readings: DataFrame, condition: str) -> DataFrame:
+    """Find each shelf's unbroken runs of readings that satisfy a SQL condition.
 
-    A shelf's demand is the rate at which it sold while in stock. Few shelves sell enough to tell that alone, so
-    ``prior_days`` at the product's rate over all stores are mixed in. The loss is that demand over the time out of
-    stock, less what was sold anyway on days without any recorded stock, at the product's average price paid.
+    Looking backwards in time, each such reading learns when the next other one came, which identifies its run.
     """
-    shelves = materialize(_exposure(readings, purchases))
-    products = shelves.groupBy("product_id").agg(
-        F.expr("sum(units_in_stock) / greatest(sum(days_in_stock), 1) AS product_rate"),
-        F.expr("try_divide(sum(revenue), sum(priced_units)) AS average_price"),
-    )
-    demand = f"(units_in_stock + {prior_days} * product_rate) / greatest(days_in_stock + {prior_days}, 1)"
-    return (
-        lookup(shelves.where("stockout_days > 0"), products, ["product_id"])
-        .withColumn("daily_demand", F.expr(demand))
-        .withColumn("lost_units", F.expr("greatest(daily_demand * stockout_days - units_out_of_stock, 0)"))
-        .withColumn("lost_revenue", F.expr("IF(lost_units = 0, 0, lost_units * average_price)"))
-        .select(*SHELF, "stockouts", "stockout_days", "daily_demand", "lost_units", "lost_revenue")
-    )
-
 
-def _exposure(readings: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Split each shelf's time and sales into those with stock and those without.
-
-    A shelf is watched from the start of the day of its first reading to the end of the day of its last. Readings
-    and purchases are first reduced to one row per shelf and day.
-    """
-    counted = last_reading(readings, "event_timestamp").selectExpr(
-        *SHELF, "event_timestamp", "IF(stock_level <= 0, 1, 0) AS empty"
-    )
-    steps = with_previous(counted, SHELF, "event_timestamp", hourly("event_timestamp"), ["empty"]).selectExpr(
-        *SHELF,
-        f"{utc_day_sql('event_timestamp')} AS day",
-        "empty - coalesce(previous.empty, 0) AS step",
-        "86400 - pmod(unix_seconds(event_timestamp), 86400) AS seconds_left",
-    )
-    sales = purchases.selectExpr(*SHELF, "transaction_date AS day", "quantity", f"IF(unit_price > 0, {REVENUE}, NULL) AS paid")
-    days = union_all([steps, sales]).groupBy(*SHELF, "day").agg(
-        F.sum("step").alias("step"),
-        F.expr("count_if(step = 1) AS stockouts"),
-        sum_or_zero("step * seconds_left").alias("stepped_seconds"),
-        sum_or_zero("quantity").alias("units"),
-        F.sum("paid").alias("revenue"),
-        F.expr("sum(quantity) FILTER (WHERE paid IS NOT NULL) AS priced_units"),
-    )
+    def find(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        counted = last_reading(rows, "event_timestamp")
+        ends = counted.withColumn("ended_at", F.expr(f"IF({condition}, NULL, event_timestamp)"))
+        runs = timeline.fill_forward(ends.drop("event_id"), "ended_at").where(condition).groupBy(*SHELF, "ended_at")
+        return runs.agg(
+            F.min("event_timestamp").alias("started_at"),
+            F.count("*").alias("readings"),
+            F.min("stock_level").alias("lowest_level"),
+        )
 
-    shelf = Window.partitionBy(*SHELF)
-    earlier_days = shelf.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    read_day = F.expr("IF(step IS NULL, NULL, day)")
-    watched = (
-        days.withColumns({"first_day": F.min(read_day).over(shelf), "last_day": F.max(read_day).over(shelf)})
-        .withColumn("starts_empty", F.coalesce(F.sum("step").over(earlier_days), F.lit(0)))
-        .where("day BETWEEN first_day AND last_day")
-        .withColumn("empty_all_day", F.expr("starts_empty * 86400 + stepped_seconds = 86400"))
-    )
-    # Running out adds all the time left until the watch ends, and being refilled takes it away again.
-    seconds_out = "sum(stepped_seconds + coalesce(step, 0) * 86400 * datediff(last_day, day))"
-    return watched.groupBy(*SHELF).agg(
-        F.sum("stockouts").alias("stockouts"),
-        F.expr(f"{seconds_out} / 86400 AS stockout_days"),
-        F.expr(f"datediff(max(day), min(day)) + 1 - {seconds_out} / 86400 AS days_in_stock"),
-        F.expr("sum(IF(empty_all_day, 0, units)) AS units_in_stock"),
-        F.expr("sum(IF(empty_all_day, units, 0)) AS units_out_of_stock"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("priced_units").alias("priced_units"),
-    )
+    episodes = along_timelines(readings, SHELF, "event_timestamp", find, backwards=True)
+    hours = (seconds_between("started_at", "ended_at") / 3600).alias("duration_hours")
+    return episodes.select(*SHELF, "started_at", "ended_at", hours, "readings", "lowest_level")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import all_present
+from tillhouse.functions.parsing import where_parsed
 from tillhouse.functions.times import month_of
+from tillhouse.operators.as_of import as_of_day
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.running_totals import with_totals_before
@@ -22,7 +25,7 @@ def star_rollup(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
     The subtotals come from the finest groups, so the lines are not multiplied by the number of levels.
     """
     levels = ("sales_month", "store_region", "product_brand")
-    sold = lines.select(month_of("transaction_date").alias("sales_month"), "store_id", "product_id", "quantity", "unit_price")
+    sold = lines.select(_sales_month(), "store_id", "product_id", "quantity", "unit_price")
     sold = lookup(sold, stores.select("store_id", "store_region"), ["store_id"])
     sold = lookup(sold, products.select("product_id", "product_brand"), ["product_id"])
     finest = sold.groupBy(*levels).agg(*measures_of_lines())
@@ -39,8 +42,8 @@ def top_products(lines: DataFrame, products: DataFrame, count: int = 5) -> DataF
     Spark applies the limit on the rank in every task before the shuffle, so a big store sends only its leaders.
     """
     totals = (
-        lines.where("transaction_date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL")
-        .groupBy("store_id", month_of("transaction_date").alias("sales_month"), "product_id")
+        where_parsed(lines, all_present("transaction_date", "store_id", "product_id"))
+        .groupBy("store_id", _sales_month(), "product_id")
         .agg(F.sum("quantity").alias("units"), F.expr(RANKED_REVENUE).alias("revenue"))
         .where("revenue IS NOT NULL")
     )
@@ -69,3 +72,30 @@ def abc_classes(purchases: DataFrame, a_share: float = 0.8, b_share: float = 0.9
         share.alias("share_before"),
         F.when(share < a_share, "A").when(share < b_share, "B").otherwise("C").alias("abc_class"),
     )
+
+
+def discount_depth(purchases: DataFrame, product_snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Compare what was paid with the list price on the day of sale, per brand, month and channel.
+
+    Purchases that lack either price are left out. Free items count, as a discount of the whole price.
+    """
+    sold = (
+        where_parsed(purchases, "unit_price >= 0")
+        .groupBy("product_id", "transaction_date", "channel")
+        .agg(F.sum("quantity").alias("units"), F.expr(f"sum({REVENUE}) AS paid"))
+    )
+    listed = as_of_day(sold, "transaction_date", product_snapshots, "product_id", "product_retail_price")
+    return (
+        lookup(listed.where("product_retail_price > 0"), products.select("product_id", "product_brand"), ["product_id"])
+        .groupBy("product_brand", _sales_month(), "channel")
+        .agg(
+            F.sum("units").alias("units"),
+            F.expr("sum(units * product_retail_price) AS list_value"),
+            F.sum("paid").alias("paid"),
+        )
+        .withColumn("discount", F.expr("1 - paid / list_value"))
+    )
+
+
+def _sales_month() -> Column:
+    return month_of("transaction_date").alias("sales_month")

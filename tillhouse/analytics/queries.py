@@ -1,4 +1,4 @@
-"""The reports, run on a folder of raw tables."""
+"""The business reports. Each runs on a folder of raw tables or on a lakehouse."""
 
 from __future__ import annotations
 
@@ -6,123 +6,140 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, distributions, inventory, products, returns, stores
-from tillhouse.raw_data import RawData
+from tillhouse.analytics import baskets, customers, distributions, inventory, lost_sales, products, returns, stores
+from tillhouse.functions.times import Period
+from tillhouse.retail_data import Source, open_data
 
-REPORTING_YEAR = 2025
-YEAR_END = date(REPORTING_YEAR, 12, 31)
+REPORTING_YEAR = Period.year(2025)
+LAST_FOUR_WEEKS = Period(date(2025, 12, 4), REPORTING_YEAR.last)
 
 
-def sales_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_star_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by month, store region and brand, with subtotals and a grand total."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     return products.star_rollup(data.sale_lines(), data.latest_stores(), data.latest_products("product_brand"))
 
 
-def top_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's five best products of every month."""
-    data = RawData(spark, data_dir)
+def top_products_by_store(spark: SparkSession, source: Source) -> DataFrame:
+    """Each store's five best products of every month, by revenue."""
+    data = open_data(spark, source)
     return products.top_products(data.sale_lines(), data.latest_products("product_name"))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products by revenue, in classes A, B and C."""
-    return products.abc_classes(RawData(spark, data_dir).purchases())
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """All products ranked by revenue, in classes A, B and C by cumulative share."""
+    return products.abc_classes(open_data(spark, source).purchases())
 
 
-def channel_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_discount_depth(spark: SparkSession, source: Source) -> DataFrame:
+    """How far below that day's list price each brand sold, per month and channel."""
+    data = open_data(spark, source)
+    return products.discount_depth(data.purchases(), data.states("products"), data.latest_products("product_brand"))
+
+
+def channel_mix_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Till against web sales and customers, per store and month."""
-    return stores.channel_mix(RawData(spark, data_dir).purchases())
+    return stores.channel_mix(open_data(spark, source).purchases())
 
 
-def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's revenue on every calendar day, with running totals."""
-    data = RawData(spark, data_dir)
+def store_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """Each store's revenue on every calendar day, with seven-day and fiscal-period totals."""
+    data = open_data(spark, source)
     return stores.daily_trend(data.purchases(), data.read("stores"), data.read("calendar_days"))
 
 
-def store_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a store sold far more or less than usual for the weekday."""
-    return stores.sales_anomalies(RawData(spark, data_dir).purchases())
+    return stores.sales_anomalies(open_data(spark, source).purchases())
 
 
-def sales_by_member_card_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_member_card_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly sales by the loyalty tier held on the day of sale."""
-    data = RawData(spark, data_dir)
-    return customers.sales_by_member_card(data.purchases(), data.read("customer_snapshots"))
+    data = open_data(spark, source)
+    return customers.sales_by_member_card(data.purchases(), data.states("customers"))
+
 
+def member_card_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """How many customers moved between loyalty tiers each month, and after how long."""
+    return customers.member_card_transitions(open_data(spark, source).states("customers"))
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
-    """Each customer's scores for recency, frequency and spend."""
-    return customers.rfm_scores(RawData(spark, data_dir).purchases(), year)
 
+def customer_rfm_scores(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
+    """Each customer's scores from 1 to 5 for recency, frequency and spend."""
+    return customers.rfm_scores(open_data(spark, source).purchases(period), period)
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+
+def customer_cohort_retention(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """How many of each month's first-time buyers return in later months."""
-    return customers.cohort_retention(RawData(spark, data_dir).purchases(), year)
+    return customers.cohort_retention(open_data(spark, source).purchases(period), period)
 
 
-def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_product_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of products that share receipts, with confidence and lift."""
-    return baskets.product_pairs(RawData(spark, data_dir).read("pos_transactions"))
+    return baskets.product_pairs(open_data(spark, source).events("transactions"))
 
 
-def basket_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_frequent_itemsets(spark: SparkSession, source: Source) -> DataFrame:
     """The sets of products, of any size, that are often on one receipt."""
-    return baskets.product_sets(RawData(spark, data_dir).read("pos_transactions"))
+    return baskets.product_sets(open_data(spark, source).events("transactions"))
 
 
-def inventory_month_end_value(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
+def inventory_month_end_value(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """The cost of each store's stock at every month end."""
-    data = RawData(spark, data_dir)
-    return inventory.month_end_value(data.stock_readings(), data.read("product_snapshots"), year)
+    data = open_data(spark, source)
+    return inventory.month_end_value(data.stock_readings(), data.states("products"), period)
+
+
+def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods in which a store was out of a product, and how long each lasted."""
+    return inventory.stockout_episodes(open_data(spark, source).stock_readings())
 
 
-def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a store was out of a product."""
-    return inventory.stockout_episodes(RawData(spark, data_dir).stock_readings())
+def store_restock_times(spark: SparkSession, source: Source) -> DataFrame:
+    """How quickly each store refilled low stock, and how often it ran out first."""
+    return inventory.restock_times(open_data(spark, source).stock_readings())
 
 
-def inventory_days_of_cover(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def inventory_days_of_cover(spark: SparkSession, source: Source, period: Period = LAST_FOUR_WEEKS) -> DataFrame:
     """The days that each stock will last at its recent rate of sale."""
-    data = RawData(spark, data_dir)
-    return inventory.days_of_cover(data.stock_readings(), data.purchases(), as_of)
+    data = open_data(spark, source)
+    return inventory.days_of_cover(data.stock_readings(), data.purchases(period), period)
 
 
-def orders_stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web order with the stock last reported before it."""
-    data = RawData(spark, data_dir)
-    return inventory.stock_at_order_time(data.read("order_events"), data.stock_readings())
+def orders_stock_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
+    """Each web order with the stock last reported before it, flagged if it asks for more."""
+    data = open_data(spark, source)
+    return inventory.stock_at_order_time(data.events("orders"), data.stock_readings())
 
 
-def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_sales_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """The units and revenue that each store lost on a product while it was out of stock."""
-    data = RawData(spark, data_dir)
-    return inventory.lost_sales(data.stock_readings(), data.purchases())
+    data = open_data(spark, source)
+    return lost_sales.lost_sales(data.stock_readings(), data.purchases())
 
 
-def net_units_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_units_after_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Net units and the return rate per product and month."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     return returns.net_units(data.purchases(), data.read("store_returns"))
 
 
-def returns_receipt_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_receipt_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each return judged against the receipt that it cites."""
-    data = RawData(spark, data_dir)
-    return returns.receipt_check(data.read("store_returns"), data.read("pos_transactions"))
+    data = open_data(spark, source)
+    return returns.receipt_check(data.read("store_returns"), data.events("transactions"))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated buying customers per store and month and at every coarser level."""
-    return distributions.distinct_customers(RawData(spark, data_dir).purchases())
+    return distributions.distinct_customers(open_data(spark, source).purchases())
 
 
-def approx_receipt_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of receipt value per store."""
-    return distributions.receipt_value_quantiles(RawData(spark, data_dir).read("pos_transactions"))
+def approx_receipt_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """The estimated median and upper quantiles of receipt value per store."""
+    return distributions.receipt_value_quantiles(open_data(spark, source).events("transactions"))
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products that take a large share of each channel's lines."""
-    return distributions.frequent_products(RawData(spark, data_dir).sale_lines())
+    return distributions.frequent_products(open_data(spark, source).sale_lines())

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
-from tillhouse.functions.parsing import typed
+from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import month_of
 from tillhouse.operators.rows import union_all
 
 
 def net_units(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     """Give the units sold, returned and kept per product and month. Each counts in the month of its own date."""
-    returned = typed(returns).where("quantity > 0 AND return_date IS NOT NULL")
+    returned = where_parsed(typed(returns), "quantity > 0 AND return_date IS NOT NULL")
     movements = [
         purchases.selectExpr("product_id", "transaction_date AS day", "quantity AS sold"),
         returned.selectExpr("product_id", "return_date AS day", "quantity AS returned"),
@@ -35,7 +35,7 @@ def receipt_check(returns: DataFrame, transactions: DataFrame) -> DataFrame:
     line = ["transaction_id", "product_id"]
 
     def totals(rows: DataFrame, units: str, day: str, first_day: str) -> DataFrame:
-        positive = typed(rows).where("quantity > 0")
+        positive = where_parsed(typed(rows), "quantity > 0")
         return positive.groupBy(*line).agg(F.sum("quantity").alias(units), F.min(day).alias(first_day))
 
     returned = totals(returns, "units_returned", "return_date", "first_return_date")

@@ -1,186 +1,106 @@
-"""The command line: one subcommand per job that a scheduler runs, and ``query`` for one-off reports."""
+"""The command line: one subcommand per job of ``Jobs``, and ``query`` for one-off runs on raw tables."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-import uuid
-from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse import registry
 from tillhouse.deployment import Deployment
-from tillhouse.functions.lineage import INGESTED_AT
-from tillhouse.functions.parsing import typed
-from tillhouse.ingest import csv_landing, csv_strict, documents, topics
-from tillhouse.lake.audit import audited
-from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.operators.rows import union_all
-from tillhouse.plans import dimensions, fact, medallion, products
-from tillhouse.registry import QUERIES
-from tillhouse.schemas import EVENT_SCHEMAS
-from tillhouse.session import build_session, side_by_side
-from tillhouse.sources import samples
-from tillhouse.sources.files import stream_landed_files
-from tillhouse.streaming import inventory, orders, rule_monitor
-
-STREAMS: dict[str, Callable[[Lakehouse], object]] = {
-    "current-orders": lambda lake: orders.upsert_orders(lake, lake.stream("bronze_orders")),
-    "hourly-sales": lambda lake: orders.total_hourly_sales(lake, lake.stream("bronze_orders")),
-    "sessions": lambda lake: orders.track_sessions(lake, lake.stream("bronze_orders")),
-    "enriched-orders": lambda lake: orders.enrich_orders(
-        lake,
-        lake.stream("bronze_orders"),
-        products=lake.read(products.MASTER),
-        stores=dimensions.latest_stores(typed(lake.read("bronze_stores"))),
-        customers=lake.read("gold_dim_customers"),
-    ),
-    "positions": lambda lake: inventory.track_positions(lake, lake.stream("bronze_inventory")),
-    "reorder-alerts": lambda lake: inventory.raise_reorder_alerts(lake, lake.stream("bronze_inventory")),
-    "low-stock-orders": lambda lake: inventory.match_low_stock(
-        lake, lake.stream("bronze_orders"), lake.stream("bronze_inventory")
-    ),
-    "rule-monitor": lambda lake: rule_monitor.monitor_rules(
-        lake, {dataset: lake.stream(f"bronze_{dataset}") for dataset in rule_monitor.MONITORED_DATASETS}
-    ),
-}
-
-
-def ingest_csv(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Load the new CSV files into bronze."""
-    landing = deployment.landing()
-    if args.strict:
-        files = union_all(stream_landed_files(lake.spark, entity, folder) for entity, folder in landing.items())
-        csv_strict.ingest_csv_strictly(lake, files)
-    else:
-        csv_landing.ingest_csv(lake, landing)
-
-
-def ingest_documents(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Snapshot the document collections into bronze."""
-    documents.ingest_documents(lake, deployment.documents(), deployment.collections())
-
-
-def ingest_topics(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Decode the waiting order and inventory messages into bronze."""
-    topics.ingest_topics(lake, deployment.broker())
-
-
-def archive_topics(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Archive the waiting messages unparsed, for a limited time."""
-    topics.archive_topics(lake, deployment.broker(), args.topics, args.seconds)
-
-
-def dead_letters(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Set aside the messages that cannot be decoded in full."""
-    topics.collect_dead_letters(lake, deployment.broker())
-
-
-def refresh(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Bring silver and gold up to date."""
-    medallion.refresh(lake, record_sizes=args.record_sizes)
-
-
-def load_and_refresh(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Load files, collections and topics into bronze, then bring silver and gold up to date."""
-    medallion.load_and_refresh(lake, deployment.landing(), deployment.documents(), deployment.broker())
-
-
-def merge_products(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Merge the product snapshot in bronze into the product master."""
-    snapshot = lake.read("bronze_products").withColumnRenamed(INGESTED_AT, "snapshot_at")
-    with audited(lake, "product_master_merge") as run:
-        products.merge_into_master(lake, snapshot, run.run_id)
-
+from tillhouse.functions.times import Period
+from tillhouse.jobs import STREAMS, Jobs
+from tillhouse.session import build_session
 
-def repair_fact(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Rebuild a date range of the sales fact without duplicate deliveries."""
-    # The repair reads bronze, so rows that the fact has not merged yet would later be counted a second time.
-    medallion.refresh(lake)
-    with audited(lake, "fact_repair"):
-        fact.repair_fact(lake, lake.read("bronze_transactions"), lake.read("bronze_orders"), args.first, args.last)
-
-
-def stream(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Let the named streaming tables catch up with bronze."""
-
-    def catch_up(name: str) -> None:
-        with audited(lake, f"stream_{name}"):
-            STREAMS[name](lake)
-
-    side_by_side(lake.spark, [partial(catch_up, name) for name in dict.fromkeys(args.names)])
-
-
-def publish_samples(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Publish made-up orders and stock events, to try out a deployment."""
-    now, seed = datetime.now(UTC), uuid.uuid4().int >> 96 if args.seed is None else args.seed
-    events = {
-        "orders": samples.sample_orders(lake.spark, args.orders, seed, now),
-        "inventory": samples.sample_inventory(lake.spark, args.inventory, seed, now),
-    }
-    topics.publish_events(lake, deployment.broker(), events)
-
-
-def status(lake: Lakehouse, deployment: Deployment, args: Namespace) -> None:
-    """Show the size, rule failures and totals of the silver and gold tables."""
-    medallion.table_report(lake).show(truncate=False)
+_PERIOD = {"type": Period.parse, "metavar": "FIRST..LAST", "help": "days to cover, such as 2025-07-01..2025-07-31"}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run the retail lakehouse's jobs and reports.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add_job(job: Callable[[Lakehouse, Deployment, Namespace], None]) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    def add_job(job: Callable[..., None]) -> argparse.ArgumentParser:
+        """Further arguments are passed to the job by name. Those left out take the job's own defaults."""
+        name, purpose = job.__name__.replace("_", "-"), job.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, argument_default=argparse.SUPPRESS)
         command.add_argument("--config", required=True, help="the deployment's TOML file")
         command.add_argument("--env", help="environment to use instead of the file's")
         command.add_argument("--catalog", help="catalog to use instead of the file's")
         command.set_defaults(job=job)
         return command
 
-    for job in (load_and_refresh, ingest_documents, ingest_topics, dead_letters, merge_products, status):
-        add_job(job)
-    add_job(ingest_csv).add_argument("--strict", action="store_true", help="hold back files whose header changed")
-    add_job(refresh).add_argument("--record-sizes", action="store_true", help="log each table's size afterwards")
-    add_job(stream).add_argument("names", nargs="+", choices=STREAMS)
+    add_job(Jobs.load_and_refresh)
+    add_job(Jobs.ingest_csv).add_argument("--strict", action="store_true", help="hold back files whose header changed")
+    add_job(Jobs.ingest_documents)
+    add_job(Jobs.ingest_topics)
+    add_job(Jobs.dead_letters)
 
-    command = add_job(archive_topics)
-    command.add_argument("--topics", nargs="+", default=list(EVENT_SCHEMAS))
-    command.add_argument("--seconds", type=float, default=60)
+    command = add_job(Jobs.archive_topics)
+    command.add_argument("--topics", dest="names", nargs="+", help="by default, orders and inventory")
+    command.add_argument("--seconds", type=float, help="time after which the run stops; by default, 60")
 
-    command = add_job(repair_fact)
-    command.add_argument("first", type=date.fromisoformat)
-    command.add_argument("last", type=date.fromisoformat)
+    add_job(Jobs.refresh).add_argument("--record-sizes", action="store_true", help="log each table's size afterwards")
+    add_job(Jobs.merge_products)
+    add_job(Jobs.repair_fact).add_argument("period", **_PERIOD)
+    add_job(Jobs.stream).add_argument("names", nargs="+", choices=STREAMS)
 
-    command = add_job(publish_samples)
-    command.add_argument("--orders", type=int, default=1000)
-    command.add_argument("--inventory", type=int, default=500)
-    command.add_argument("--seed", type=int, help="repeat an earlier run's events instead of making new ones")
+    command = add_job(Jobs.report)
+    command.add_argument("names", nargs="+", choices=registry.REPORTS, metavar="name", help="see the command 'queries'")
+    command.add_argument("--period", **_PERIOD)
+
+    command = add_job(Jobs.publish_samples)
+    command.add_argument("--orders", dest="order_count", type=int, help="by default, 1000")
+    command.add_argument("--inventory", dest="inventory_count", type=int, help="by default, 500")
+    command.add_argument("--seed", type=int, help="the same seed gives the same ids and amounts")
+
+    add_job(Jobs.status)
+    command = add_job(Jobs.show)
+    command.add_argument("table")
+    command.add_argument("--rows", type=int, help="by default, 20")
 
     command = commands.add_parser("query", help="Run one query on a folder of raw tables.")
-    command.add_argument("name", choices=QUERIES, metavar="name")
+    command.add_argument("name", choices=registry.QUERIES, metavar="name", help="see the command 'queries'")
     command.add_argument("data_dir")
+    command.add_argument("--period", **_PERIOD)
     command.add_argument("--output", help="new folder for the whole result as Parquet; else the first rows are shown")
-    commands.add_parser("queries", help="List the queries.")
+    commands.add_parser("queries", help="List the queries. Those marked * also run on a lakehouse, with 'report'.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    if args.command == "queries":
-        print(*(f"{name:32} {query.__doc__}" for name, query in QUERIES.items()), sep="\n")
-        return
-
+    """Run one command, on a new session unless one is given."""
+    arguments = vars(build_parser().parse_args(argv))
+    command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = spark or build_session(f"tillhouse {args.command}")
-    if args.command != "query":
-        deployment = Deployment.load(args.config, args.env, args.catalog)
-        args.job(Lakehouse(spark, deployment.settings), deployment, args)
-    elif args.output:
-        QUERIES[args.name](spark, args.data_dir).write.parquet(args.output)
+
+    if command == "queries":
+        for name, query in registry.QUERIES.items():
+            print(f"{name:32}{'*' if name in registry.REPORTS else ' '} {query.__doc__}")
+    elif command == "query":
+        _run_query(spark or build_session("tillhouse query"), **arguments)
+    else:
+        _run_job(spark, **arguments)
+
+
+def _run_query(spark: SparkSession, name: str, data_dir: str, period: Period | None, output: str | None) -> None:
+    result = registry.for_period(name, period)(spark, data_dir)
+    if output:
+        result.write.parquet(output)
     else:
-        QUERIES[args.name](spark, args.data_dir).show()
+        result.show()
+
+
+def _run_job(
+    spark: SparkSession | None,
+    job: Callable[..., None],
+    config: str,
+    env: str | None = None,
+    catalog: str | None = None,
+    **options: object,
+) -> None:
+    deployment = Deployment.load(config, env, catalog)
+    spark = spark or build_session(f"tillhouse {job.__name__}", conf=deployment.spark_conf())
+    job(Jobs(spark, deployment), **options)

@@ -15,7 +15,8 @@ from tillhouse.settings import Settings
 from tillhouse.sources.documents import DocumentStore, FolderStore, MongoStore
 from tillhouse.sources.topics import Broker, FolderBroker, KafkaBroker
 
-_SOURCE_SECTIONS = ("landing", "documents", "topics")
+# Everything else in the file belongs to ``Settings``.
+_SECTIONS = ("landing", "documents", "topics", "spark")
 
 
 @dataclass(frozen=True)
@@ -27,40 +28,47 @@ class Deployment:
     """
 
     settings: Settings
-    sources: Mapping[str, Mapping[str, Any]]
+    sections: Mapping[str, Mapping[str, Any]]
 
     @classmethod
     def load(cls, path: str | Path, environment: str | None = None, catalog: str | None = None) -> Deployment:
         """Read a configuration file. ``environment`` and ``catalog`` override the file's own."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        sources = {section: values.pop(section) for section in _SOURCE_SECTIONS if section in values}
+        sections = {section: values.pop(section) for section in _SECTIONS if section in values}
         overrides = {"environment": environment, "catalog": catalog}
         settings = Settings(**values | {name: value for name, value in overrides.items() if value})
-        return cls(replace(settings, root=_filled(settings.root, settings)), sources)
+        return cls(replace(settings, root=_filled(settings.root, settings)), sections)
+
+    def spark_conf(self) -> dict[str, str]:
+        """Return the settings for the Spark session, beyond or instead of the library's defaults."""
+        return self._all_filled(self.sections.get("spark", {}))
 
     def landing(self) -> dict[str, str]:
         """Return each CSV entity's folder."""
         return self._all_filled(self._section("landing"))
 
     def collections(self) -> list[str]:
+        """Return the names of the collections to snapshot."""
         return list(self._section("documents").get("collections", COLLECTION_SCHEMAS))
 
     def documents(self) -> DocumentStore:
+        """Return the folder of exported collections if one is configured, else the MongoDB database."""
         section = self._section("documents")
         if "folder" in section:
             return FolderStore(_filled(section["folder"], self.settings))
         return MongoStore(self._all_filled(section["mongodb"]))
 
     def broker(self) -> Broker:
+        """Return the folder of messages if one is configured, else the Kafka cluster."""
         section = self._section("topics")
         if "folder" in section:
             return FolderBroker(_filled(section["folder"], self.settings), self.settings.batch_bytes)
         return KafkaBroker(self._all_filled(section["kafka"]), self._all_filled(section.get("names", {})))
 
     def _section(self, name: str) -> Mapping[str, Any]:
-        if name not in self.sources:
+        if name not in self.sections:
             raise ValueError(f"the configuration has no [{name}] section")
-        return self.sources[name]
+        return self.sections[name]
 
     def _all_filled(self, values: Mapping[str, Any]) -> dict[str, str]:
         return {name: _filled(str(value), self.settings) for name, value in values.items()}

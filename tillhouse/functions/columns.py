@@ -20,6 +20,16 @@ def conformed(rows: DataFrame, schema: StructType) -> list[Column]:
     return [present.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
 
 
+def all_present(*names: str) -> str:
+    """Return the SQL condition that none of the columns is null."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+
+
+def map_of(entries: Mapping[str | int, str | Column], sql_type: str) -> Column:
+    """Build a map column from constant keys. The type is stated because an empty map cannot tell it."""
+    return F.create_map(*(part for key, value in entries.items() for part in (F.lit(key), value))).cast(sql_type)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """Join the names whose condition is true with commas, in the mapping's order."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import names_where
+from tillhouse.functions.parsing import where_parsed
 from tillhouse.schemas import TEXT, struct_of
 
 # Turns off the extensions of JSON that Spark accepts by default.
@@ -29,35 +30,36 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
 
     A missing or wrongly typed field is null on its own. A value that is no complete JSON object gives all nulls.
     """
-    event = F.when(_is_one_object(), _parse(schema))
-    return messages.select(event.alias("event")).select("event.*").drop(_UNPARSED)
+    return (
+        messages.withColumn("_event", _parse(schema))
+        .withColumn("_is_object", _is_plainly_sound(F.col("_event")) | _is_one_object())
+        .selectExpr(*(f"IF(_is_object, _event.{name}, NULL) AS {name}" for name in schema.names))
+    )
 
 
 def unparsed(messages: DataFrame, key_name: str) -> DataFrame:
-    """Return each message's key and value as text, with its position. The bytes stay as they are."""
-    return messages.selectExpr(
-        f"CAST(msg_key AS STRING) AS {key_name}", f"{_PAYLOAD} AS payload", "topic", "msg_partition", "msg_offset"
-    )
+    """Return each message's key and value as text, with its position and time. The bytes stay as they are."""
+    position = ("topic", "msg_partition", "msg_offset", "msg_timestamp")
+    return messages.selectExpr(f"CAST(msg_key AS STRING) AS {key_name}", f"{_PAYLOAD} AS payload", *position)
 
 
 def faulty(messages: DataFrame, schema: StructType) -> DataFrame:
     """Keep the messages of which ``decode`` loses something, adding the ``reason`` and the ``bad_fields``.
 
     A field is bad if it has a value when read as text but none when read as its own type. Only the few messages
-    that fail the first parse are parsed that second time.
+    that are not plainly sound are parsed that second time.
     """
-    suspects = messages.where(~_is_one_object() | _parse(schema)[_UNPARSED].isNotNull())
-    parsed = suspects.withColumns(
+    suspects = messages.where(~_is_plainly_sound(_parse(schema))).withColumns(
         {"as_typed": _parse(schema), "as_text": _parse(struct_of(**dict.fromkeys(schema.names, TEXT)))}
     )
     reason = (
         F.when(F.isnull("msg_value"), "no_value")
         .when(~_is_one_object() | F.expr(f"as_text.{_UNPARSED} IS NOT NULL"), "not_object")
-        .otherwise("wrong_type")
+        .when(F.expr(f"as_typed.{_UNPARSED} IS NOT NULL"), "wrong_type")
     )
     lost = {name: F.expr(f"as_typed.{name} IS NULL AND as_text.{name} IS NOT NULL") for name in sorted(schema.names)}
     return (
-        parsed.withColumn("reason", reason)
+        where_parsed(suspects.withColumn("reason", reason), "reason IS NOT NULL")
         .withColumn("bad_fields", F.when(F.expr("reason = 'wrong_type'"), names_where(lost)))
         .drop("as_typed", "as_text")
     )
@@ -69,10 +71,17 @@ def _parse(schema: StructType) -> Column:
     return F.from_json(F.expr(_PAYLOAD), struct_of(schema, **{_UNPARSED: TEXT}), options)
 
 
+def _is_plainly_sound(parsed: Column) -> Column:
+    """Recognise the usual message without a second parse: a flat object that was read in full. Never null."""
+    all_but_last_byte = "CAST(substr(msg_value, 1, length(msg_value) - 1) AS STRING)"
+    is_flat = F.expr(f"(startswith({_PAYLOAD}, '{{') AND NOT contains({all_but_last_byte}, '}}')) IS TRUE")
+    return is_flat & parsed[_UNPARSED].isNull()
+
+
 def _is_one_object() -> Column:
-    """Test that the value is a JSON object with nothing after it.
+    """Test that the value is a JSON object with nothing after it. Never null.
 
-    ``from_json`` stops at the first closing brace. Inside an array, any rest of the text becomes a syntax error.
+    ``from_json`` stops where the object ends. Inside an array, any rest of the text becomes a syntax error.
     """
     is_one_value = f"json_array_length(concat('[', {_PAYLOAD}, ',0]')) <=> 2"
     return F.expr(rf"{is_one_value} AND {_PAYLOAD} RLIKE r'\A\s*\{{'")

@@ -11,51 +11,54 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
+
 Parser = Callable[[str], Column]
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_LOCAL_TIME = _DAY + r"[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_LOCAL_TIME = _DAY + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _WHOLE_NUMBER = r" *[+-]?\d+ *"
-_DECIMAL_NUMBER = r" *[+-]?\d+(\.\d+)? *"
+_DECIMAL_NUMBER = r" *[+-]?\d+(?:\.\d+)? *"
 
 
 def parse_date(column: str) -> Column:
     """Read exactly ``yyyy-MM-dd``, if that is a real day."""
-    return _read(column, _DAY, "DATE")
+    return _cast_if(_spelled(column, _DAY), quoted(column), "DATE")
 
 
 def parse_time(column: str) -> Column:
     """Read a date, a space or T, ``HH:mm:ss``, up to six decimals and a Z or offset. Without one it is UTC."""
-    as_utc = f"try_cast(concat(`{column}`, 'Z') AS TIMESTAMP_LTZ)"
-    local = F.expr(f"CASE WHEN {_spelled(column, _LOCAL_TIME)} THEN {as_utc} END")
-    return F.coalesce(local, _read(column, _LOCAL_TIME + _ZONE, "TIMESTAMP_LTZ"))
+    return F.coalesce(
+        _cast_if(_spelled(column, _LOCAL_TIME), f"concat({quoted(column)}, 'Z')", "TIMESTAMP_LTZ"),
+        _cast_if(_spelled(column, _LOCAL_TIME + _ZONE), quoted(column), "TIMESTAMP_LTZ"),
+    )
 
 
 def parse_quantity(column: str) -> Column:
     """Read digits with an optional sign and outer spaces, if they fit 32 bits."""
-    return _read(column, _WHOLE_NUMBER, "INT")
+    # Most quantities are one character long. The cast takes that only if it is a digit, so the pattern is spared.
+    return _cast_if(f"octet_length({quoted(column)}) = 1 OR {_spelled(column, _WHOLE_NUMBER)}", quoted(column), "INT")
 
 
 def parse_id(column: str) -> Column:
     """Read digits with an optional sign and outer spaces, if they fit 64 bits."""
-    return _read(column, _WHOLE_NUMBER, "BIGINT")
+    return _cast_if(_spelled(column, _WHOLE_NUMBER), quoted(column), "BIGINT")
 
 
 def parse_price(column: str) -> Column:
     """Read digits with an optional sign, decimals and outer spaces."""
-    return _read(column, _DECIMAL_NUMBER, "DOUBLE")
+    return _cast_if(_spelled(column, _DECIMAL_NUMBER), quoted(column), "DOUBLE")
 
 
 # A column of one of these names means the same in every feed.
+ID_PARSERS: Mapping[str, Parser] = dict.fromkeys(("store_id", "product_id", "customer_id"), parse_id)
 PARSERS: Mapping[str, Parser] = {
+    **ID_PARSERS,
     "transaction_date": parse_date,
     "stock_date": parse_date,
     "return_date": parse_date,
     "event_timestamp": parse_time,
-    "store_id": parse_id,
-    "product_id": parse_id,
-    "customer_id": parse_id,
     "quantity": parse_quantity,
     "product_price": parse_price,
 }
@@ -71,9 +74,20 @@ def typed(rows: DataFrame, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame
     return rows.withColumns({name: parse(name) for name, parse in parsers_for(rows, parsers).items()})
 
 
+def where_parsed(rows: DataFrame, condition: str | Column) -> DataFrame:
+    """Filter on typed columns without having them parsed again.
+
+    Spark moves a plain filter below the parsing by copying the parser into every mention of a column, where it
+    can skip no file anyway. A generator that emits a row once or not at all stays in its place, while columns are
+    still pruned and other filters still pushed past it.
+    """
+    keep = F.expr(condition) if isinstance(condition, str) else condition
+    return rows.withColumn("_kept", F.explode(F.when(keep, F.expr("array(true)")))).drop("_kept")
+
+
 def _spelled(column: str, pattern: str) -> str:
-    return rf"`{column}` RLIKE r'\A{pattern}\z'"
+    return rf"{quoted(column)} RLIKE r'\A{pattern}\z'"
 
 
-def _read(column: str, pattern: str, sql_type: str) -> Column:
-    return F.expr(f"CASE WHEN {_spelled(column, pattern)} THEN try_cast(`{column}` AS {sql_type}) END")
+def _cast_if(condition: str, text: str, sql_type: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN try_cast({text} AS {sql_type}) END")

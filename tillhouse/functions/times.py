@@ -2,12 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Period:
+    """A range of days that includes both ends."""
+
+    first: date
+    last: date
+
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"a period cannot begin on {self.first} and end on {self.last}")
+
+    @classmethod
+    def year(cls, year: int) -> Period:
+        return cls(date(year, 1, 1), date(year, 12, 31))
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read two ISO dates joined by two dots, such as ``2025-07-01..2025-07-31``."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
+    @property
+    def days(self) -> int:
+        return (self.last - self.first).days + 1
+
+    def contains(self, day: str = "transaction_date") -> Column:
+        """Test whether a date lies in the period.
+
+        Valid dates sort as text, so on a column that is not parsed yet this keeps every row dated in the period,
+        along with some invalid ones. Either way it is a filter with which Parquet can skip data.
+        """
+        return F.expr(f"{day} >= '{self.first}' AND {day} <= '{self.last}'")
+
+    def each_day(self) -> Column:
+        """Generate one row per day."""
+        return F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))
+
+
 def utc_day_sql(instant: str) -> str:
     """Return SQL for the UTC day of a timestamp column."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))"
@@ -22,6 +61,11 @@ def month_of(day: str | Column) -> Column:
     return F.trunc(day, "month")
 
 
+def months_apart(earlier: str | Column, later: str | Column) -> Column:
+    """Count the calendar months from one date's month to another's."""
+    return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
+
+
 def span_start(instant: str, span: timedelta) -> Column:
     """Cut time into equal spans, counted from 1970, and return the start of the one that holds the instant."""
     seconds = int(span.total_seconds())
@@ -36,12 +80,3 @@ def shifted(instant: str, by: timedelta) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Return the elapsed seconds, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
-
-
-def dated_within(first: date, last: date, day: str = "transaction_date") -> Column:
-    """Test whether a date lies in a range that includes both ends."""
-    return F.expr(f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'")
-
-
-def dated_in_year(year: int) -> Column:
-    return dated_within(date(year, 1, 1), date(year, 12, 31))

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.columns import map_of, quoted
 from tillhouse.functions.lineage import SOURCE_FILE, file_name, with_load_time
 from tillhouse.lake.audit import audited
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.listing import file_stream_options
 from tillhouse.lake.paths import SharedPath
-from tillhouse.lake.table import Table, file_stream_options
+from tillhouse.lake.table import Table
 from tillhouse.operators.rows import union_labelled
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CsvFiles, column_names, file_lines
@@ -69,8 +70,8 @@ def file_column_report(lake: Lakehouse, entities: Iterable[str]) -> DataFrame:
     def cells(entity: str) -> DataFrame:
         table = lake.table(f"bronze_{entity}")
         columns = column_names(stored_header(table).read_json([]))
-        by_name = F.create_map(*(part for name, column in columns.items() for part in (F.lit(name), quoted(column))))
-        return table.read().select(SOURCE_FILE, F.explode(by_name.cast("map<string,string>")).alias("column_name", "cell"))
+        by_name = map_of({name: quoted(column) for name, column in columns.items()}, "map<string,string>")
+        return table.read().select(SOURCE_FILE, F.explode(by_name).alias("column_name", "cell"))
 
     column = ("entity", SOURCE_FILE, "column_name")
     values = union_labelled("entity", {entity: cells(entity) for entity in entities}).groupBy(*column, "cell").count()

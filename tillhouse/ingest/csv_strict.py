@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import map_of
 from tillhouse.functions.lineage import SOURCE_FILE, with_load_time
 from tillhouse.ingest.csv_landing import stored_header
 from tillhouse.lake.audit import audited
@@ -62,8 +63,8 @@ def _store(lake: Lakehouse, files: DataFrame, load: str) -> int:
         schemas[entity] = stored.read_json(default=first_header)
         stored.write_json(schemas[entity])
 
-    by_entity = F.create_map(*(part for entity, names in schemas.items() for part in (F.lit(entity), _names(names))))
-    compared = files.withColumn("schema", by_entity.cast("map<string,array<string>>")[F.col("entity")])
+    by_entity = map_of({entity: _names(names) for entity, names in schemas.items()}, "map<string,array<string>>")
+    compared = files.withColumn("schema", by_entity[F.col("entity")])
     verdicts = _verdicts(compared)
     matching = compared.where("header = schema")
     writes = [
@@ -78,8 +79,8 @@ def _store(lake: Lakehouse, files: DataFrame, load: str) -> int:
 
 
 def _verdicts(files: DataFrame) -> DataFrame:
-    differences = files.selectExpr("*", "array_except(header, schema) AS added", "array_except(schema, header) AS missing")
-    return differences.selectExpr(
+    differences = {"added": F.array_except("header", "schema"), "missing": F.array_except("schema", "header")}
+    return files.withColumns(differences).selectExpr(
         "file_name",
         "entity",
         """CASE WHEN header = schema THEN 'same'

@@ -35,8 +35,10 @@ def ingest_documents(lake: Lakehouse, store: DocumentStore, collections: Iterabl
 
 def field_report(documents: DataFrame) -> DataFrame:
     """List the top-level fields that some stored document fills, with their JSON type and how many do."""
-    fields = without_lineage(documents).schema
-    entries = [F.struct(F.lit(field.name), F.lit(_json_type(field.dataType)), F.count(quoted(field.name))) for field in fields]
+    entries = [
+        F.struct(F.lit(field.name), F.lit(_json_type(field.dataType)), F.count(quoted(field.name)))
+        for field in without_lineage(documents).schema
+    ]
     listing = F.array(*entries).cast("array<struct<field_name:string,field_type:string,filled_count:bigint>>")
     return documents.agg(listing.alias("fields")).select(F.inline("fields")).where("filled_count > 0")
 

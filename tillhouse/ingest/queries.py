@@ -9,7 +9,7 @@ from tillhouse.ingest import csv_strict, topics
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.scratch import scratch_folder
 from tillhouse.operators.rows import union_all
-from tillhouse.raw_data import RawData
+from tillhouse.retail_data import RawData
 from tillhouse.sources.topics import FolderBroker
 
 

@@ -14,7 +14,7 @@ from tillhouse.lake.audit import audited, with_run_numbers
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.scratch import observed
 from tillhouse.operators.rows import union_all
-from tillhouse.schemas import EVENT_SCHEMAS
+from tillhouse.schemas import EVENT_SCHEMAS, MESSAGE
 from tillhouse.session import side_by_side
 from tillhouse.sources.topics import Broker
 from tillhouse.streaming.runs import StreamRun, append_stream
@@ -43,7 +43,7 @@ def archive_topics(lake: Lakehouse, broker: Broker, topics: Iterable[str], max_s
     with audited(lake, "raw_topic_ingestion") as run:
 
         def archive(topic: str) -> StreamRun:
-            raw = messages.unparsed(broker.stream(lake.spark, topic), KEY_COLUMNS.get(topic, "message_key"))
+            raw = messages.unparsed(broker.stream(lake.spark, topic), _key_column(topic))
             rows = with_source_lineage(raw, ARCHIVE_SOURCE).withColumn("_run_id", F.lit(run.run_id))
             return append_stream(rows, lake.table(f"bronze_{topic}_raw"), max_seconds)
 
@@ -52,6 +52,16 @@ def archive_topics(lake: Lakehouse, broker: Broker, topics: Iterable[str], max_s
     return StreamRun(run.records_processed, all(outcome.caught_up for outcome in outcomes))
 
 
+def archived_messages(lake: Lakehouse, topics: Iterable[str] = EVENT_SCHEMAS) -> DataFrame:
+    """Return the archives in the columns in which a broker delivers messages."""
+
+    def restored(topic: str) -> DataFrame:
+        as_bytes = {"msg_key": F.col(_key_column(topic)).cast("binary"), "msg_value": F.col("payload").cast("binary")}
+        return lake.read(f"bronze_{topic}_raw").withColumns(as_bytes).select(*MESSAGE.names)
+
+    return union_all(map(restored, topics))
+
+
 def archive_report(lake: Lakehouse, topics: Iterable[str]) -> DataFrame:
     """Tell which offsets of each partition every archiving run stored. Runs are numbered by the audit log."""
     archived = union_all(lake.read(f"bronze_{topic}_raw") for topic in topics).withColumnRenamed("_run_id", "run_id")
@@ -88,3 +98,7 @@ def publish_events(lake: Lakehouse, broker: Broker, events: Mapping[str, DataFra
     with audited(lake, f"event_publishing_{lake.settings.environment}") as run:
         run.records_processed = sum(side_by_side(lake.spark, [partial(publish, topic) for topic in events]))
     return run.records_processed
+
+
+def _key_column(topic: str) -> str:
+    return KEY_COLUMNS.get(topic, "message_key")

@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.scratch import scratch_folder
-from tillhouse.lake.table import Partitioning, Table
+from tillhouse.lake.table import Table
 from tillhouse.operators.rows import union_all
 from tillhouse.settings import Settings
 
@@ -39,6 +40,9 @@ DESCRIPTIONS = {
     "silver_calendar": "Every delivered calendar row, without lineage.",
     "silver_products": "The newest product snapshot, without lineage.",
     "silver_customers_scd2": "One row per version of a customer, valid from __start_at until before __end_at.",
+    "silver_customers_sightings": "When each customer was seen in a snapshot, which places late snapshots.",
+    "silver_products_scd2": "One row per version of a product, valid from __start_at until before __end_at.",
+    "silver_products_sightings": "When each product was seen in a snapshot, which places late snapshots.",
     "silver_product_master": "The last known state of every product ever listed, discontinued ones included.",
     "silver_valid_orders": "Typed order events that satisfy every quality rule.",
     "silver_quarantined_orders": "Typed order events that break a quality rule, with the rules they break.",
@@ -78,11 +82,12 @@ class Lakehouse:
         schemas = dict.fromkeys(LAYERS, f"tillhouse_{uuid.uuid4().hex}")
         return cls(spark, Settings(root=scratch_folder(spark).uri, schemas=schemas, **settings))
 
-    def table(self, key: str) -> Table:
+    def table(self, key: str, description: str | None = None) -> Table:
+        """Return the table with a key such as ``silver_orders``. The standard tables have a description already."""
         with self._tables_lock:
             if key not in self._tables:
                 layer, _, subject = key.partition("_")
-                description = DESCRIPTIONS.get(key, f"The {layer} table of {subject}.")
+                description = description or DESCRIPTIONS.get(key, f"The {layer} table of {subject}.")
                 self._tables[key] = Table(self.spark, self.settings, key, description)
             return self._tables[key]
 

@@ -38,13 +38,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a new subfolder that lasts until the Spark application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._file_system.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: SharedPath) -> None:
         """Rename this path to one that does not exist yet."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
@@ -91,3 +84,19 @@ class SharedPath:
     @cached_property
     def _file_system(self) -> Any:
         return self._path.getFileSystem(self._configuration)
+
+
+class OwnFolder(SharedPath):
+    """A new folder with a unique name. Nothing else can be in it, so it is the only kind of path ever removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, f"{parent.uri}/{self.name}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Let the folder last until the Spark application ends."""
+        self._file_system.deleteOnExit(self._path)

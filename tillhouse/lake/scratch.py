@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.lake.paths import SharedPath
+from tillhouse.lake.paths import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,7 +20,9 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return SharedPath(spark, shared).qualified().make_temporary_folder("tillhouse")
+    folder = OwnFolder(SharedPath(spark, shared).qualified(), "tillhouse")
+    folder.remove_at_exit()
+    return folder
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -7,37 +7,34 @@ load that the table already holds is skipped.
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable
-from typing import Any, NamedTuple
+from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.lake.paths import SharedPath
+from tillhouse.lake import catalog
+from tillhouse.lake.catalog import Definition, Partitioning
+from tillhouse.lake.listing import file_stream_options
+from tillhouse.lake.paths import OwnFolder, SharedPath
 from tillhouse.lake.scratch import named_metrics, observed
 from tillhouse.settings import Settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The folder name that Spark gives to the partition of null values.
+# Stands for the partition of null values, as it does in the names of Spark's folders.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Partitioning(NamedTuple):
-    """A partition column that the table adds to its rows, and the SQL expression that computes it."""
-
-    column: str
-    expression: str
-
-
 class Table:
-    """An external Parquet table in the catalog.
+    """An external Parquet table in the catalog. Any number of jobs may ``append``; other writes expect just one.
 
-    Its schema is also kept under ``state``, so a session whose catalog starts empty finds the table again.
-    Any number of jobs may ``append``; the other writes expect one job at a time.
+    Attributes:
+        name: The full name in the catalog.
+        location: The folder of the rows.
+        state: The folder of everything else: the definition, the applied loads and the checkpoints of streams.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings, key: str, description: str) -> None:
@@ -48,53 +45,67 @@ class Table:
         self._root = SharedPath(spark, settings.root).qualified()
         self.location = self._root / "tables" / key
         self.state = self._root / "state" / key
-        self._definition = self.state / "definition.json"
+        self._definition_file = self.state / "definition.json"
         self._catalog_lock = threading.RLock()
 
     def exists(self) -> bool:
-        return self._definition.exists()
+        return self._definition_file.exists()
+
+    def register(self) -> Definition:
+        """Bring the catalog in line with storage and return the table's definition."""
+        with self._catalog_lock:
+            definition = self._definition()
+            if self.spark.catalog.tableExists(self.name):
+                catalog.refresh_table(self.spark, self.name, definition.schema)
+            else:
+                self._create_schema()
+                catalog.create_table(self.spark, self.name, definition, self.location.uri, self.description)
+            return definition
 
     def read(self) -> DataFrame:
         """Return the current rows, without the partition column."""
-        partitioning = self._register()["partitioning"]
+        partitioning = self.register().partitioning
         rows = self.spark.table(self.name)
-        return rows.drop(Partitioning(*partitioning).column) if partitioning else rows
+        return rows.drop(partitioning.column) if partitioning else rows
 
     def stream(self) -> DataFrame:
         """Return the rows as a stream that delivers each stored file once."""
-        self._register()
+        self.register()
         return self.spark.readStream.options(**file_stream_options(self._settings.batch_bytes)).table(self.name)
 
     def ensure_columns(self, schema: StructType) -> None:
         """Create the table if it is missing, and add the columns that it lacks. Older rows read as null."""
         with self._catalog_lock:
-            if not self.exists():
+            stored = self._definition().schema if self.exists() else StructType()
+            if added := [column for column in schema if column.name not in stored.names]:
                 self.location.make_folder()
-                self._define(schema)
-            stored = StructType.fromJson(self._register()["schema"])
-            added = [field for field in schema if field.name not in stored.names]
-            if added:
-                self._define(StructType([*stored, *added]))
-                self._register()
+                self._definition_file.write_json(Definition(StructType([*stored, *added])).to_json())
+                self.register()
 
     def append(self, load: str, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
-        """Add a load's rows, unless it is already there. Return its row count and the named aggregates.
+        """Add a load's rows, unless it is already there. Return its count, as ``rows``, and the named aggregates.
 
         The files are written aside and moved in as one folder, so readers see all of a load or none of it.
         """
         self.ensure_columns(rows.schema)
         folder = self.location / _file_name(load)
         if folder.exists():
-            stored = self.spark.read.schema(rows.schema).parquet(folder.uri)
-            return stored.agg(*named_metrics(**metrics)).first().asDict()
-        incoming = self.state / "incoming" / _file_name(load)
+            return self.read_load(load).agg(*named_metrics(**metrics)).first().asDict()
         rows, observation = observed(rows, **metrics)
-        rows.write.parquet(incoming.uri, mode="overwrite")
-        incoming.move_to(folder)
+        incoming = OwnFolder(self.state, "incoming")
+        try:
+            rows.write.parquet((incoming / "rows").uri)
+            (incoming / "rows").move_to(folder)
+        finally:
+            incoming.remove()
         return observation.get
 
+    def read_load(self, load: str) -> DataFrame:
+        """Return the rows that one ``append`` added."""
+        return self.spark.read.schema(self._definition().schema).parquet((self.location / _file_name(load)).uri)
+
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None, load: str | None = None) -> int:
-        """Replace both the rows and the schema, and return the new row count."""
+        """Replace both the rows and the schema, and return the new row count. ``load`` then counts as merged."""
         self._create_schema()
         rows, observation = observed(_partitioned(rows, partitioning) if partitioning else rows)
         rows.write.saveAsTable(
@@ -106,8 +117,11 @@ class Table:
             partitionOverwriteMode="static",
             recursiveFileLookup=partitioning is None,
         )
-        self.spark.sql(f"COMMENT ON TABLE {self.name} IS {_sql_text(self.description)}")
-        self._define(rows.schema, partitioning, load)
+        catalog.describe_table(self.spark, self.name, self.description)
+        definition = Definition(rows.schema, partitioning)
+        if load is not None:
+            self._applied_marker(definition, load).touch()
+        self._definition_file.write_json(definition.to_json())
         return observation.get["rows"]
 
     def merge(
@@ -149,94 +163,67 @@ class Table:
         The new rows are staged in full before any stored one is overwritten. After a crash, the next rewrite
         first publishes the staged rows again, so nothing is ever computed from a half-written table.
         """
-        definition = self._register()
+        definition = self.register()
         self._publish_staged(definition)
-        progress = self.state / definition["generation"]
-        if (progress / "applied" / _file_name(load)).exists():
+        if self._applied_marker(definition, load).exists():
             return
-        partitioning = Partitioning(*definition["partitioning"])
+        column, expression = definition.partitioning
         stored = self.spark.table(self.name)
-        partitions = touched(stored.drop(partitioning.column)).select(_folder_value(partitioning.expression))
-        replaced = {row[0] for row in partitions.distinct().collect()}
-
-        folder_value = _folder_value(partitioning.column)
-        rows = rebuild(stored.where(folder_value.isin(replaced)).drop(partitioning.column))
-        rows, observation = observed(_partitioned(rows, partitioning), filled=F.collect_set(folder_value))
-        rows.write.parquet((self.state / "staged").uri, mode="overwrite")
+        partitions = touched(stored.drop(column)).select(_partition_name(expression)).distinct()
+        replaced = {row[0] for row in partitions.collect()}
+        if not replaced:
+            self._applied_marker(definition, load).touch()
+            return
 
+        rows = rebuild(stored.where(_partition_name(column).isin(replaced)).drop(column))
+        rows = _partitioned(rows, definition.partitioning)
+        rows, observation = observed(rows, filled=F.collect_set(_partition_name(column)))
+        staged = OwnFolder(self.state, "staged")
+        try:
+            rows.write.parquet(staged.uri, mode="append")
+        except Exception:
+            staged.remove()
+            raise
         emptied = sorted(replaced - set(observation.get["filled"]))
-        (progress / "staged.json").write_json({"load": load, "emptied": emptied})
+        self._staged_note(definition).write_json({"load": load, "folder": staged.name, "emptied": emptied})
         self._publish_staged(definition)
+        staged.remove()
 
     def applied_loads(self) -> list[str]:
         """List the loads merged since the table was last replaced."""
-        applied = self.state / self._register()["generation"] / "applied"
+        applied = self.state / self._definition().generation / "applied"
         return [unquote(name).removeprefix("load-") for name in applied.child_names()]
 
-    def _publish_staged(self, definition: dict[str, Any]) -> None:
-        """Overwrite the stored partitions with the staged ones, unless that has been done."""
-        progress = self.state / definition["generation"]
-        staged = (progress / "staged.json").read_json()
-        if staged is None or (applied := progress / "applied" / _file_name(staged["load"])).exists():
+    def _publish_staged(self, definition: Definition) -> None:
+        """Overwrite the stored partitions with those staged last, unless that has been done."""
+        staged = self._staged_note(definition).read_json()
+        if staged is None or (applied := self._applied_marker(definition, staged["load"])).exists():
             return
-        column = Partitioning(*definition["partitioning"]).column
-        schema = StructType.fromJson(definition["schema"])
-        rows = self.spark.read.schema(schema).parquet((self.state / "staged").uri)
+        column = definition.partitioning.column
+        rows = self.spark.read.schema(definition.schema).parquet((self.state / staged["folder"]).uri)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.uri, mode="overwrite", partitionBy=column)
-        for value in staged["emptied"]:
-            rows.drop(column).limit(0).write.parquet((self.location / f"{column}={value}").uri, mode="overwrite")
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        for name in staged["emptied"]:
+            rows.drop(column).limit(0).write.parquet((self.location / f"{column}={name}").uri, mode="overwrite")
         self.spark.catalog.recoverPartitions(self.name)
         applied.touch()
 
-    def _define(self, schema: StructType, partitioning: Partitioning | None = None, load: str | None = None) -> None:
-        """Store the table's definition. It begins a new generation, in which only ``load`` is applied."""
-        generation = uuid.uuid4().hex
-        if load is not None:
-            (self.state / generation / "applied" / _file_name(load)).touch()
-        self._definition.write_json(
-            {"schema": schema.toNullable().jsonValue(), "partitioning": partitioning, "generation": generation}
-        )
+    def _definition(self) -> Definition:
+        stored = self._definition_file.read_json()
+        if stored is None:
+            raise LookupError(f"table {self.name} has not been written yet")
+        return Definition.from_json(stored)
 
-    def _register(self) -> dict[str, Any]:
-        """Bring the catalog in line with storage and return the table's definition."""
-        with self._catalog_lock:
-            definition = self._definition.read_json()
-            if definition is None:
-                raise LookupError(f"table {self.name} has not been written yet")
-            schema = StructType.fromJson(definition["schema"])
-            partitioning = definition["partitioning"] and Partitioning(*definition["partitioning"])
-            if self.spark.catalog.tableExists(self.name):
-                self._refresh(schema)
-            else:
-                self._create(schema, partitioning)
-            return definition
+    def _applied_marker(self, definition: Definition, load: str) -> SharedPath:
+        return self.state / definition.generation / "applied" / _file_name(load)
 
-    def _create(self, schema: StructType, partitioning: Partitioning | None) -> None:
-        layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else "OPTIONS (recursiveFileLookup true)"
-        self._create_schema()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING parquet {layout}"
-            f" LOCATION {_sql_text(self.location.uri)} COMMENT {_sql_text(self.description)}"
-        )
-        if partitioning:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _refresh(self, schema: StructType) -> None:
-        self.spark.catalog.refreshTable(self.name)
-        known = self.spark.table(self.name).columns
-        if added := [field for field in schema if field.name not in known]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+    def _staged_note(self, definition: Definition) -> SharedPath:
+        return self.state / definition.generation / "staged.json"
 
     def _create_schema(self) -> None:
         schema = self.name.rpartition(".")[0]
-        location = self._root / "schemas" / schema
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_sql_text(location.uri)}")
-
-
-def file_stream_options(batch_bytes: int = Settings.batch_bytes) -> dict[str, str]:
-    """Options for a stream over files: bounded batches, and no file is passed over for being old."""
-    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}
+        catalog.create_schema(self.spark, schema, (self._root / "schemas" / schema).uri)
 
 
 def _partitioned(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
@@ -244,14 +231,9 @@ def _partitioned(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     return rows.withColumn(partitioning.column, F.expr(partitioning.expression)).hint("rebalance", partitioning.column)
 
 
-def _folder_value(partition: str) -> Column:
-    """Spell a partition's value as the name of its folder does."""
-    return F.expr(f"coalesce(CAST({partition} AS STRING), '{NULL_PARTITION}')")
+def _partition_name(value: str) -> Column:
+    return F.expr(f"coalesce(CAST({value} AS STRING), '{NULL_PARTITION}')")
 
 
 def _file_name(load: str) -> str:
     return f"load-{quote(load, safe='')}"
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1 +1 @@
-"""Models learned from purchases. Each takes the end of its training period and ignores everything after it."""
+"""Models learned from purchases. Each takes its training period and ignores the purchases outside it."""

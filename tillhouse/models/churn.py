@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import dated_within
+from tillhouse.functions.times import Period
 from tillhouse.lake.scratch import materialize_measured
+from tillhouse.plans.sales import within
 
 # Visits per day while the customer was active. The added days keep a single visit from looking like a daily habit.
 _RATE = "purchase_days / (active_days + 60)"
@@ -19,20 +20,20 @@ _RATE = "purchase_days / (active_days + 60)"
 _FEATURES = ("sqrt(recency_days)", f"ln({_RATE})", f"log1p(recency_days * {_RATE})")
 
 
-def churn_scores(purchases: DataFrame, first: date, last: date, horizon_days: int = 92) -> DataFrame:
-    """Score the customers who bought from ``first`` to ``last`` by their chance to stay away for ``horizon_days``.
+def churn_scores(purchases: DataFrame, period: Period, horizon_days: int = 92) -> DataFrame:
+    """Score the customers who bought in a period by their chance to stay away for ``horizon_days``.
 
-    A logistic regression learns from how the customers looked one horizon before ``last`` and whether they came
-    back by then. It is applied to how they look at ``last``. Where history shows only one outcome, there is
+    A logistic regression learns from how the customers looked one horizon before the period's end and whether they
+    came back by then. It is applied to how they look at the end. Where history shows only one outcome, there is
     nothing to learn, and all get its smoothed rate.
     """
-    rehearsal = last - timedelta(days=horizon_days)
-    history = purchases.where("customer_id IS NOT NULL").where(dated_within(first, last))
+    rehearsal = period.last - timedelta(days=horizon_days)
+    history = within(purchases.where("customer_id IS NOT NULL"), period)
     profiles = (
         history.select("customer_id", "transaction_date")
         .distinct()
         .groupBy("customer_id")
-        .agg(_profile(rehearsal).alias("earlier"), _profile(last).alias("now"))
+        .agg(_profile(rehearsal).alias("earlier"), _profile(period.last).alias("now"))
         .withColumn("label", F.expr(f"IF(earlier.purchase_days > 0, INT(now.recency_days >= {horizon_days}), NULL)"))
     )
     customers, seen = materialize_measured(profiles, labelled=F.count("label"), churned=F.expr("count_if(label = 1)"))

@@ -2,57 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import dated_within
+from tillhouse.functions.parsing import where_parsed
+from tillhouse.functions.times import Period
 from tillhouse.lake.scratch import materialize_measured
+from tillhouse.plans.sales import within
 
 _WEEKDAYS = range(7)
 
 
 def forecast_store_demand(
-    purchases: DataFrame,
-    first: date,
-    last: date,
-    horizon_days: int = 28,
-    half_life_days: float = 35,
-    prior_units: float = 2000,
+    purchases: DataFrame, period: Period, horizon_days: int = 28, half_life_days: float = 35, prior_units: float = 2000
 ) -> DataFrame:
-    """Learn from ``first`` to ``last`` and forecast each store's units on the days that follow.
+    """Learn from a period and forecast each store's units on the days that follow.
 
     A forecast is the store's level times its weekday factor. The level is an exponentially weighted mean, so it
     follows a trend. The factors are the store's own, mixed with ``prior_units`` of the chain's weekly pattern, so a
     small store borrows what it cannot tell from its own sales. ``baseline_units`` repeats the last week.
     """
-    daily = (
-        purchases.where("store_id IS NOT NULL")
-        .where(dated_within(first, last))
-        .groupBy("store_id", "transaction_date")
-        .agg(F.sum("quantity").alias("units"))
-        .withColumns({"weekday": F.weekday("transaction_date"), "age": F.datediff(F.lit(last), "transaction_date")})
-    )
-    per_store = daily.groupBy("store_id").agg(
-        F.array(*(F.expr(f"sum(IF(weekday = {day}, units, 0))") for day in _WEEKDAYS)).alias("by_weekday"),
-        F.array(*(F.expr(f"sum(IF(weekday = {day} AND age < 7, units, 0))") for day in _WEEKDAYS)).alias("last_week"),
-        F.expr(f"sum(units * pow(0.5, age / {half_life_days})) AS weighted_units"),
-    )
     stores, chain = materialize_measured(
-        per_store, units=F.array(*(F.expr(f"coalesce(sum(by_weekday[{day}]), 0)") for day in _WEEKDAYS))
+        _store_summaries(purchases, period, half_life_days), units=_per_weekday("coalesce(sum(by_weekday[{day}]), 0)")
     )
+    factors, weighted_days = [], F.lit(0)
+    for day in _WEEKDAYS:
+        ages = range((period.last.weekday() - day) % 7, period.days, 7)
+        borrowed_units = prior_units * chain["units"][day] / max(sum(chain["units"]), 1)
+        factors.append((F.col("by_weekday")[day] + borrowed_units) / max(len(ages), 1))
+        weighted_days += factors[day] * sum(0.5 ** (age / half_life_days) for age in ages)
 
-    ages = [range((last.weekday() - day) % 7, (last - first).days + 1, 7) for day in _WEEKDAYS]
-    weights = [sum(0.5 ** (age / half_life_days) for age in ages[day]) for day in _WEEKDAYS]
-    borrowed = [prior_units * units / max(sum(chain["units"]), 1) for units in chain["units"]]
-    factors = [f"(by_weekday[{day}] + {borrowed[day]}D) / {max(len(ages[day]), 1)}" for day in _WEEKDAYS]
-    weighted_days = " + ".join(f"factors[{day}] * {weights[day]}D" for day in _WEEKDAYS)
-    horizon = F.sequence(F.lit(last + timedelta(days=1)), F.lit(last + timedelta(days=horizon_days)))
+    horizon = Period(period.last + timedelta(days=1), period.last + timedelta(days=horizon_days))
     return (
-        stores.withColumn("factors", F.array(*map(F.expr, factors)))
-        .withColumn("level", F.expr(f"weighted_units / ({weighted_days})"))
-        .withColumn("forecast_date", F.explode(horizon))
+        stores.withColumns({"factors": F.array(*factors), "level": F.col("weighted_units") / weighted_days})
+        .withColumn("forecast_date", horizon.each_day())
         .selectExpr(
             "store_id",
             "forecast_date",
@@ -69,7 +54,7 @@ def brand_elasticity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     and only one row per product is joined to its brand. The slope is null where prices never vary.
     """
     per_product = (
-        purchases.where("unit_price > 0")
+        where_parsed(purchases, "unit_price > 0")
         .selectExpr("product_id", "ln(unit_price) AS x", "ln(quantity) AS y")
         .groupBy("product_id")
         .agg(F.count("*").alias("lines"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"))
@@ -80,3 +65,24 @@ def brand_elasticity(purchases: DataFrame, products: DataFrame) -> DataFrame:
         F.count("*").alias("products"),
         F.expr("IF(sum(sxx) < 1e-9, NULL, sum(sxy) / sum(sxx)) AS elasticity"),
     )
+
+
+def _store_summaries(purchases: DataFrame, period: Period, half_life_days: float) -> DataFrame:
+    """Reduce each store to its units per weekday, overall and in the last week, and its units weighted by age."""
+    daily = (
+        within(purchases.where("store_id IS NOT NULL"), period)
+        .groupBy("store_id", "transaction_date")
+        .agg(F.sum("quantity").alias("units"))
+        .withColumn("weekday", F.weekday("transaction_date"))
+        .withColumn("age", F.datediff(F.lit(period.last), "transaction_date"))
+    )
+    return daily.groupBy("store_id").agg(
+        _per_weekday("sum(IF(weekday = {day}, units, 0))").alias("by_weekday"),
+        _per_weekday("sum(IF(weekday = {day} AND age < 7, units, 0))").alias("last_week"),
+        F.expr(f"sum(units * pow(0.5, age / {half_life_days})) AS weighted_units"),
+    )
+
+
+def _per_weekday(aggregate: str) -> Column:
+    """Return an array of a SQL aggregate for each ``{day}``, from Monday as 0."""
+    return F.array(*(F.expr(aggregate.format(day=day)) for day in _WEEKDAYS))

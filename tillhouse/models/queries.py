@@ -1,4 +1,4 @@
-"""The models, trained on a folder of raw tables. The default periods leave the end of 2025 for checking them."""
+"""The models. Each learns from the purchases of a period; the default ones leave the end of 2025 for checking."""
 
 from __future__ import annotations
 
@@ -6,35 +6,36 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import Period
 from tillhouse.models import churn, demand, recommendations, segments
-from tillhouse.raw_data import RawData
+from tillhouse.retail_data import Source, open_data
 
-HISTORY_START = date(2025, 1, 1)
-END_OF_SEPTEMBER = date(2025, 9, 30)
-END_OF_OCTOBER = date(2025, 10, 31)
+WHOLE_YEAR = Period.year(2025)
+UNTIL_SEPTEMBER = Period(WHOLE_YEAR.first, date(2025, 9, 30))
+UNTIL_OCTOBER = Period(WHOLE_YEAR.first, date(2025, 10, 31))
 
 
-def store_demand_forecast(spark: SparkSession, data_dir: str, last: date = END_OF_OCTOBER) -> DataFrame:
+def store_demand_forecast(spark: SparkSession, source: Source, period: Period = UNTIL_OCTOBER) -> DataFrame:
     """Each store's expected units on the 28 days after the training period."""
-    return demand.forecast_store_demand(RawData(spark, data_dir).purchases(), HISTORY_START, last)
+    return demand.forecast_store_demand(open_data(spark, source).purchases(period), period)
 
 
-def brand_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly the quantity bought of each brand responds to the price paid."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     return demand.brand_elasticity(data.purchases(), data.latest_products("product_brand"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, year: int = HISTORY_START.year) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, period: Period = WHOLE_YEAR) -> DataFrame:
     """Each customer's buying habits and which of four segments they put the customer in."""
-    return segments.segment_customers(RawData(spark, data_dir).purchases(), year)
+    return segments.segment_customers(open_data(spark, source).purchases(period), period)
 
 
-def customer_churn_scores(spark: SparkSession, data_dir: str, last: date = END_OF_SEPTEMBER) -> DataFrame:
+def customer_churn_scores(spark: SparkSession, source: Source, period: Period = UNTIL_SEPTEMBER) -> DataFrame:
     """Each customer's chance of buying nothing in the quarter after the training period."""
-    return churn.churn_scores(RawData(spark, data_dir).purchases(), HISTORY_START, last)
+    return churn.churn_scores(open_data(spark, source).purchases(period), period)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, last: date = END_OF_SEPTEMBER) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source, period: Period = UNTIL_SEPTEMBER) -> DataFrame:
     """The ten products, new to them, that each customer is most likely to buy."""
-    return recommendations.recommend(RawData(spark, data_dir).purchases(), HISTORY_START, last)
+    return recommendations.recommend(open_data(spark, source).purchases(period), period)

@@ -7,16 +7,15 @@ step pairs products with products or all customers with all products, so the wor
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import dated_within
+from tillhouse.functions.times import Period
 from tillhouse.lake.scratch import materialize_measured
 from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.running_totals import with_totals_before
+from tillhouse.plans.sales import within
 
 # Every customer is taken to have also bought this many lines spread like everybody's, and this many in each aisle.
 # That keeps a single purchase in a tiny aisle from looking like a passion for it.
@@ -25,48 +24,55 @@ _PRIOR_LINES_PER_AISLE = 0.3
 
 # Each product is ranked on two lists: that of its aisle, and that of the whole range.
 _BOTH_LISTS = "explode(array(CAST(label AS STRING), 'range')) AS list"
+# A customer who owns much of a list has its candidates listed in stretches of this length, by separate tasks.
+_STRETCH = 1000
 
 
-def recommend(purchases: DataFrame, first: date, last: date, count: int = 10) -> DataFrame:
-    """Return the ``count`` best-scoring new products of every customer who bought from ``first`` to ``last``.
-
-    Within an aisle the scores follow popularity. A customer's best products are therefore among the first
-    ``count`` new ones of each aisle they have bought from and of the whole range, and scoring just those is exact.
-    """
-    history = purchases.where("customer_id IS NOT NULL AND product_id IS NOT NULL").where(dated_within(first, last))
+def recommend(purchases: DataFrame, period: Period, count: int = 10) -> DataFrame:
+    """Return the ``count`` best-scoring new products of every customer who bought in a period."""
+    history = within(purchases.where("customer_id IS NOT NULL AND product_id IS NOT NULL"), period)
     pairs = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
     bought, totals = materialize_measured(pairs.withColumn("weight", F.log1p("lines")), weight=F.sum("weight"))
     aisles = _learn_aisles(bought, totals["weight"] or 1)
+    new = (
+        union_all([_candidates(bought, totals["rows"], aisles, count), bought.drop("weight")])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.count("lines").alias("owned"))
+        .where("owned = 0")
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    numbered = new.withColumn("product_rank", F.row_number().over(best_first))
+    return numbered.where(f"product_rank <= {count}").select("customer_id", "product_rank", "product_id", "score")
+
 
+def _candidates(bought: DataFrame, pair_count: int, aisles: Lookup, count: int) -> DataFrame:
+    """Score, for each customer, enough products from the top of their lists that ``count`` of each are new.
+
+    Within an aisle the scores follow popularity. A customer's best products are therefore among the first
+    ``count`` new ones of each aisle they have bought from and of the whole range, and scoring just those is exact.
+    """
     listed = aisles.table.selectExpr(_BOTH_LISTS, "product_id", "partners AS buyers")
     ranked, _ = with_totals_before(listed, ["list", F.desc("buyers"), "product_id"], position=F.lit(1))
     positions = Lookup(ranked, ["position"])
     lists = positions.table.groupBy("list").agg(
         F.min("position").alias("top"), F.max("position").alias("bottom"), F.sum("buyers").alias("list_buyers")
     )
-
     interests = (
         aisles.attach(bought)
         .selectExpr("customer_id", _BOTH_LISTS, "lines")
         .groupBy("customer_id", "list")
         .agg(F.count("*").alias("owned"), F.sum("lines").alias("lines"))
     )
-    usual_lines = f"{_PRIOR_LINES} * list_buyers / {totals['rows']} + {_PRIOR_LINES_PER_AISLE}"
-    wanted = lookup(interests, lists, ["list"]).selectExpr(
-        "customer_id",
-        f"IF(list = 'range', 1, 1 + lines / ({usual_lines})) AS boost",
-        f"explode(sequence(top, least(top + owned + {count - 1}, bottom))) AS position",
+    usual_lines = f"{_PRIOR_LINES} * list_buyers / {pair_count} + {_PRIOR_LINES_PER_AISLE}"
+    wanted = (
+        lookup(interests, lists, ["list"])
+        .withColumn("boost", F.expr(f"IF(list = 'range', 1, 1 + lines / ({usual_lines}))"))
+        .withColumn("deepest", F.expr(f"least(top + owned + {count - 1}, bottom)"))
+        .selectExpr("customer_id", "boost", "deepest", f"explode(sequence(top, deepest, {_STRETCH})) AS top")
+        .hint("rebalance", "customer_id", "top")
+        .selectExpr("customer_id", "boost", f"explode(sequence(top, least(top + {_STRETCH - 1}, deepest))) AS position")
     )
-    candidates = positions.attach(wanted).selectExpr("customer_id", "product_id", "buyers * boost AS score")
-    new = (
-        union_all([candidates, bought.drop("weight")])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.count("lines").alias("owned"))
-        .where("owned = 0")
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    numbered = new.withColumn("product_rank", F.row_number().over(best_first))
-    return numbered.where(f"product_rank <= {count}").select("customer_id", "product_rank", "product_id", "score")
+    return positions.attach(wanted).selectExpr("customer_id", "product_id", "buyers * boost AS score")
 
 
 def _learn_aisles(bought: DataFrame, total_weight: float, passes: int = 2) -> Lookup:

@@ -9,22 +9,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import dated_in_year
+from tillhouse.functions.times import Period
 from tillhouse.lake.scratch import materialize_measured
+from tillhouse.plans.sales import within
 from tillhouse.session import side_by_side
 
 _FEATURES = ("ln(purchase_days)", "ln(lines_per_day)", "online_share")
 
 
-def segment_customers(purchases: DataFrame, year: int, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Assign each of the year's customers to a segment, on features scaled to mean 0 and variance 1.
+def segment_customers(purchases: DataFrame, period: Period, segments: int = 4, starts: int = 3) -> DataFrame:
+    """Assign each of a period's customers to a segment, on features scaled to mean 0 and variance 1.
 
     A constant feature tells no customers apart and is left out. K-means can settle in a poor optimum, so it is run
     from several seeded ``starts`` and the tightest fit is kept.
     """
     habits = (
-        purchases.where("customer_id IS NOT NULL")
-        .where(dated_in_year(year))
+        within(purchases.where("customer_id IS NOT NULL"), period)
         .groupBy("customer_id", "transaction_date")
         .agg(F.count("*").alias("lines"), F.expr("count_if(channel = 'online') AS orders"))
         .groupBy("customer_id")

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import all_present
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.history import END_AT, START_AT, scd2
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.rows import latest, union_all
-from tillhouse.operators.sequences import fill_forward, hourly
+from tillhouse.operators.rows import union_all
+from tillhouse.operators.skew import HotKeys
+from tillhouse.operators.timelines import BlockedTimeline, hourly
 
 
 def as_of_day(rows: DataFrame, day: str, snapshots: DataFrame, key: str, column: str) -> DataFrame:
@@ -19,35 +22,42 @@ def as_of_day(rows: DataFrame, day: str, snapshots: DataFrame, key: str, column:
     Also adds ``valid_from``, the first day of that value, which is null if the key had no document yet. The
     snapshots shrink to one period per change, so a key has at most one period per day and usually just a few.
     """
-    documents = snapshots.where(f"{key} IS NOT NULL").select(
-        key, utc_day("snapshot_at").alias("valid_from"), "snapshot_at", "_id", column
-    )
-    by_day = Window.partitionBy(key).orderBy("valid_from")
-    value = F.struct(column)
-    periods = (
-        latest(documents, [key, "valid_from"], ["snapshot_at", "_id"])
-        .withColumn("unchanged", value.eqNullSafe(F.lag(value).over(by_day)))
-        .where("NOT unchanged")
-        .select(key, column, "valid_from", F.lead("valid_from").over(by_day).alias("_valid_to"))
-    )
+    documents = snapshots.select(key, "snapshot_at", "_id", column)
+    versions = scd2(documents, [key], "snapshot_at", tie_break=["_id"], tracked=[column])
+    periods = versions.select(key, column, utc_day(START_AT).alias("valid_from"), utc_day(END_AT).alias("_valid_to"))
     in_period = f"{day} >= valid_from AND ({day} < _valid_to OR _valid_to IS NULL)"
-    return lookup(rows, periods, [key], where=in_period).drop("_valid_to")
+    return lookup(rows, periods.where("NOT valid_from <=> _valid_to"), [key], where=in_period).drop("_valid_to")
 
 
 def as_of_time(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add the other columns of the key's last event at or before each row's ``time``, or nulls without one.
 
-    Both sides may be large and have the same hot keys. They meet on one timeline of distinct instants, so the
-    work grows with their sum and not their product.
+    Of events at the same time, the greatest in those columns counts. Both sides may be large and have the same hot
+    keys. They meet on one timeline, so the work grows with their sum and not their product.
     """
     instant = [*keys, time]
-    values = F.struct(*(name for name in events.columns if name not in instant)).alias("_event")
-    timeline = (
-        union_all([rows.select(*instant, F.lit(True).alias("_asked")), events.select(*instant, values)])
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in instant))
-        .groupBy(*instant)
-        .agg(F.max("_asked").alias("_asked"), F.max("_event").alias("_event"))
+    values = F.struct(*(name for name in events.columns if name not in instant))
+    events = events.where(all_present(*instant)).select(*instant, values.alias("_event"))
+    hot_keys = HotKeys(union_all([rows, events]), keys)
+    (ordinary_rows, hot_rows), (ordinary_events, hot_events) = hot_keys.separate(rows), hot_keys.separate(events)
+    answered = _in_one_window(ordinary_rows, ordinary_events, keys, time)
+    return answered.unionByName(_by_instant(hot_rows, hot_events, keys, time)) if hot_keys else answered
+
+
+def _in_one_window(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Sort the rows in among their key's events, after those of the same time."""
+    in_order = Window.partitionBy(*keys).orderBy(time, F.asc_nulls_last("_event"))
+    last_event = F.last("_event", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    timeline = union_all([rows, events]).withColumn("_answer", last_event)
+    return timeline.where("_event IS NULL").select(*rows.columns, "_answer.*")
+
+
+def _by_instant(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Answer each distinct instant once, so that not even many copies of one row can pile up in a task."""
+    instant = [*keys, time]
+    asked = rows.where(all_present(*instant)).select(*instant, F.lit(True).alias("_asked"))
+    instants = union_all([asked, events]).groupBy(*instant).agg(
+        F.max("_asked").alias("_asked"), F.max("_event").alias("_event")
     )
-    filled = fill_forward(timeline, keys, time, hourly(time), "_event")
-    answers = filled.where("_asked AND _event IS NOT NULL").select(*instant, "_event.*")
-    return lookup(rows, answers, instant)
+    filled = BlockedTimeline(keys, time, hourly(time)).fill_forward(instants, "_event")
+    return lookup(rows, filled.where("_asked AND _event IS NOT NULL").select(*instant, "_event.*"), instant)

@@ -1,21 +1,18 @@
-"""Type 2 histories: one row per version of an entity, from rows that show its state at certain times.
-
-Each version remembers the times at which it was seen. That is all the state a late row needs: a B that turns up
-between two sightings of A splits their version into A, B, A, with no need to keep the snapshots themselves.
-"""
+"""Type 2 histories: one row per version of an entity, from rows that show its state at certain times."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import all_present, quoted
 from tillhouse.operators.rows import latest
+from tillhouse.operators.skew import HotKeys
 
 START_AT = "__start_at"
 END_AT = "__end_at"
-SEEN_AT = "__seen_at"
 
 
 def scd2(
@@ -25,54 +22,65 @@ def scd2(
     tie_break: Sequence[str] = (),
     tracked: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Build a history in one go. See ``sightings`` and ``versions``."""
-    return versions(sightings(rows, keys, sequence_by), keys, tie_break, tracked).drop(SEEN_AT)
+    """Turn states into versions that are valid from ``__start_at`` until before ``__end_at``.
+
+    Args:
+        rows: The states. Those with a null key or sequence value are left out.
+        keys: The columns that identify an entity.
+        sequence_by: The column that orders an entity's states. The order of the rows does not matter.
+        tie_break: Of an entity's states with the same sequence value, the greatest in these columns counts.
+        tracked: The columns whose change opens a version, null being equal to null. By default, all.
+    """
+    thinned = without_hot_ties(rows, keys, sequence_by, tie_break)
+    return versions(counted_states(thinned, keys, sequence_by, tie_break), keys, sequence_by, tracked)
 
 
-def sightings(rows: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
-    """Turn each row into a state that was seen once. Rows with a null key or sequence value are left out."""
-    identified = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, sequence_by)))
-    return identified.withColumn(SEEN_AT, F.array(sequence_by)).drop(sequence_by)
+def without_hot_ties(rows: DataFrame, keys: Sequence[str], sequence_by: str, tie_break: Sequence[str]) -> DataFrame:
+    """Make states safe to shuffle by key, and leave out those with a null key or sequence value.
 
+    A key can only be hot if many of its rows tie, as when documents share a placeholder id. An aggregation settles
+    those ties first, which leaves the key one row per snapshot like any other.
+    """
+    identified = rows.where(all_present(*keys, sequence_by))
+    hot_keys = HotKeys(identified, keys)
+    ordinary, hot = hot_keys.separate(identified)
+    return ordinary.unionByName(latest(hot, [*keys, sequence_by], tie_break)) if hot_keys else identified
 
-def reopened(states: DataFrame, since: Column) -> DataFrame:
-    """Split stored versions back into single sightings from ``since`` on, so that new ones can go between them.
 
-    The sightings before ``since`` stay together in one row, so a delivery that is not late splits nothing.
-    """
-    earlier = F.filter(SEEN_AT, lambda seen: seen < since)
-    later = F.transform(F.filter(SEEN_AT, lambda seen: seen >= since), lambda seen: F.array(seen))
-    pieces = states.drop(START_AT, END_AT).withColumn(SEEN_AT, F.explode(F.concat(F.array(earlier), later)))
-    return pieces.where(f"size({SEEN_AT}) > 0")
+def counted_states(rows: DataFrame, keys: Sequence[str], sequence_by: str, tie_break: Sequence[str]) -> DataFrame:
+    """Keep one state per key and sequence value. Later windows in the same order reuse this shuffle and sort."""
+    others = [quoted(name) for name in rows.columns if name not in (*keys, sequence_by, *tie_break)]
+    in_order = Window.partitionBy(*keys).orderBy(sequence_by, *tie_break, *others)
+    outranked = F.lead(sequence_by).over(in_order).eqNullSafe(F.col(sequence_by))
+    return rows.withColumn("_outranked", outranked).where("NOT _outranked").drop("_outranked")
 
 
 def versions(
-    states: DataFrame, keys: Sequence[str], tie_break: Sequence[str] = (), tracked: Sequence[str] | None = None
+    states: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str] | None = None
 ) -> DataFrame:
-    """Join each key's consecutive equal states into versions, valid from ``__start_at`` until ``__end_at``.
-
-    Of states seen at the same time, the greatest ``tie_break`` counts. That is settled by an aggregation first,
-    so the windows see at most one row per key and snapshot, however many documents share the key.
+    """Join each key's consecutive equal ``counted_states`` into versions.
 
-    A version opens when a ``tracked`` column (by default, any) changes, null being equal to null. It takes all
-    its values from the row that opens it. Absence from a snapshot closes nothing.
+    A version takes all its values from the state that opens it. Absence from a snapshot closes nothing.
     """
-    columns = [name for name in states.columns if name != SEEN_AT]
-    attributes = [name for name in columns if name not in keys]
-    counted = latest(states.withColumn("_at", F.get(SEEN_AT, 0)), [*keys, "_at"], [*tie_break])
-
-    in_order = Window.partitionBy(*keys).orderBy("_at")
-    state = F.struct(*(tracked or attributes))
-    opened = counted.withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_order)))
-    numbered = opened.withColumn(START_AT, F.max(F.expr("IF(_opens, _at, NULL)")).over(in_order))
-    joined = numbered.groupBy(*keys, START_AT).agg(
-        F.min_by(F.struct(*attributes), "_at").alias("_opening"),
-        F.sort_array(F.flatten(F.collect_list(SEEN_AT))).alias(SEEN_AT),
-    )
-    end_at = F.lead(START_AT).over(Window.partitionBy(*keys).orderBy(START_AT)).alias(END_AT)
-    return joined.select("*", "_opening.*").select(*columns, START_AT, end_at, SEEN_AT)
+    columns = [name for name in states.columns if name != sequence_by]
+    in_order = Window.partitionBy(*keys).orderBy(sequence_by)
+    state = F.struct(*map(quoted, tracked or columns))
+    opening = states.withColumn("_repeats", state.eqNullSafe(F.lag(state).over(in_order))).where("NOT _repeats")
+    validity = F.col(sequence_by).alias(START_AT), F.lead(sequence_by).over(in_order).alias(END_AT)
+    return opening.select(*map(quoted, columns), *validity)
+
+
+def states_at(history: DataFrame, instants: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
+    """Return the state that a history shows at each of the ``instants``, which are rows of keys and a time."""
+    is_valid = f"{sequence_by} >= {START_AT} AND ({sequence_by} < {END_AT} OR {END_AT} IS NULL)"
+    return history.join(instants.distinct(), list(keys)).where(is_valid).drop(START_AT, END_AT)
+
+
+def opening_states(history: DataFrame, sequence_by: str) -> DataFrame:
+    """Turn versions back into the states that opened them."""
+    return history.drop(END_AT).withColumnRenamed(START_AT, sequence_by)
 
 
 def open_versions(history: DataFrame) -> DataFrame:
     """Keep each key's current version."""
-    return history.where(f"{END_AT} IS NULL").drop(SEEN_AT)
+    return history.where(f"{END_AT} IS NULL")

@@ -25,7 +25,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     singles = Lookup(counts.where(f"baskets >= {min_baskets}"), ["item"])
     found = [singles.table.select(F.array("item").alias("itemset"), "baskets")]
 
-    tails = singles.attach(contents, "left_semi").groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS tail"))
+    frequent = singles.attach(contents, "left_semi")
+    tails = frequent.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS tail"))
     working = tails.selectExpr("slice(tail, 1, 0) AS itemset", "tail", "1L AS baskets")
     while True:
         merged = working.where("size(tail) > 1").groupBy("itemset", "tail").agg(F.sum("baskets").alias("baskets"))

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.lake.scratch import materialize_measured
+from tillhouse.operators.skew import HotKeys
 
 # The largest table, in uncompressed bytes, that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
-# In a shuffle join, a key is split over one task for every so many of its rows.
-ROWS_PER_SALT = 2_000_000
 
 
 class Lookup:
     """A table that is computed and measured once and can then be joined any number of times.
 
     If it proves small it is broadcast. Otherwise the join shuffles, with the hot keys salted.
+
+    Attributes:
+        table: The stored rows.
+        row_count: Their number.
+        fits_broadcast: Whether their measured size is within ``BROADCAST_BYTES``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -42,18 +46,18 @@ class Lookup:
         row_keys = list(on or self.keys)
         table_keys = [f"_table_{key}" for key in self.keys]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, table_keys)))
-        condition = " AND ".join([f"({where})", *(f"{a} = {b}" for a, b in zip(row_keys, table_keys))])
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(table), F.expr(condition), how).drop(*table_keys)
+        conditions = [f"({where})", *(f"{a} = {b}" for a, b in zip(row_keys, table_keys))]
+
+        if not self.fits_broadcast and (hot := HotKeys(rows, row_keys)):
+            # Neither input of the hash changes when a lost task is run again, so a row keeps its salt.
+            row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+            rows = rows.withColumn("_salt", F.pmod(row_hash, hot.splits(row_keys)))
+            table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), hot.splits(table_keys) - 1)))
+            conditions.append("_salt = _table_salt")
 
-        hot = _salts_of_hot_keys(rows, row_keys)
-        # Neither input of the hash changes when a lost task is run again, so a row keeps its salt.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), "_salts")
-        rows = _with_salts(rows, row_keys, hot).withColumn("_salt", salt).drop("_salts")
-        every_salt = F.expr("explode(sequence(0, _salts - 1))")
-        table = _with_salts(table, table_keys, hot).withColumn("_table_salt", every_salt).drop("_salts")
-        joined = rows.join(table, F.expr(f"{condition} AND _salt = _table_salt"), how)
-        return joined.drop("_salt", "_table_salt", *table_keys)
+        # Without a hint, Spark would go by the size of the compressed files.
+        table = table.hint("broadcast" if self.fits_broadcast else "merge")
+        return rows.join(table, F.expr(" AND ".join(conditions)), how).drop("_salt", "_table_salt", *table_keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
@@ -61,26 +65,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).attach(rows, how, where=where)
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the number of salts per hot key, the null key included.
-
-    A key needs over ``ROWS_PER_SALT`` rows to be listed, so even a trillion rows give only half a million entries.
-    """
-    counts = rows.groupBy(_key_hash(keys).alias("_hot_key")).count()
-    hot = counts.where(f"count > {ROWS_PER_SALT}")
-    return hot.selectExpr("_hot_key", f"ceil(count / {ROWS_PER_SALT}) AS _salts")
-
-
-def _with_salts(side: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    marked = side.withColumn("_hot_key", _key_hash(keys)).join(F.broadcast(hot), "_hot_key", "left")
-    return marked.withColumn("_salts", F.expr("coalesce(_salts, 1)")).drop("_hot_key")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Hash the keys as text, so that both sides agree even if one holds an id as INT and the other as BIGINT."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
-
-
 def _row_bytes(table: DataFrame) -> Column:
     """Measure a row in memory: a word per column, plus the contents of those that vary in length."""
     sizes = [str(8 * (len(table.columns) + 1))]

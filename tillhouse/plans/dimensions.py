@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.history import open_versions
 from tillhouse.operators.rows import latest
-from tillhouse.plans.customers import HISTORY
+
+CUSTOMER_HISTORY = "silver_customers_scd2"
 
 
 def publish_customers(lake: Lakehouse) -> int:
     """Replace the customer dimension by the open versions of the stored history."""
-    return lake.table("gold_dim_customers").replace(open_versions(lake.read(HISTORY)))
+    return lake.table("gold_dim_customers").replace(open_versions(lake.read(CUSTOMER_HISTORY)))
 
 
 def publish_products(lake: Lakehouse) -> int:
+    """Replace the product dimension by the silver products."""
     return lake.table("gold_dim_products").replace(lake.read("silver_products"))
 
 
 def publish_stores(lake: Lakehouse) -> int:
+    """Replace the store dimension by the silver stores. A store that was delivered twice appears twice."""
     return lake.table("gold_dim_stores").replace(lake.read("silver_stores"))
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import INGESTED_AT, without_lineage
-from tillhouse.functions.times import dated_within
+from tillhouse.functions.parsing import where_parsed
+from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.as_of import as_of_day
 from tillhouse.plans.sales import REVENUE, sale_lines
@@ -67,22 +67,21 @@ def update_fact(lake: Lakehouse) -> None:
     for_each_load(lines, lake.table(FACT), store, flow)
 
 
-def repair_fact(lake: Lakehouse, transactions: DataFrame, orders: DataFrame, first: date, last: date) -> None:
-    """Rebuild a date range of the stored fact from bronze, counting rows that were delivered twice only once."""
-    in_range = dated_within(first, last)
+def repair_fact(lake: Lakehouse, transactions: DataFrame, orders: DataFrame, period: Period) -> None:
+    """Rebuild a period of the stored fact from bronze, counting rows that were delivered twice only once."""
 
     def delivered_once(bronze: DataFrame) -> DataFrame:
-        # Valid dates sort as text. Unlike a filter on the parsed date, this one reaches the scan.
-        candidates = bronze.where(F.col("transaction_date").between(first.isoformat(), last.isoformat()))
-        return without_lineage(candidates).distinct()
+        return without_lineage(bronze.where(period.contains())).distinct()
 
-    rebuilt = fact_sales(sale_lines(delivered_once(transactions), delivered_once(orders)).where(in_range))
-    days = lake.spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("transaction_date"))
+    lines = sale_lines(delivered_once(transactions), delivered_once(orders))
+    rebuilt = fact_sales(where_parsed(lines, period.contains()))
 
-    def with_range_replaced(stored: DataFrame) -> DataFrame:
-        return stored.where(~in_range).unionByName(rebuilt, allowMissingColumns=True)
+    def with_period_replaced(stored: DataFrame) -> DataFrame:
+        return stored.where(~period.contains()).unionByName(rebuilt, allowMissingColumns=True)
 
-    lake.table(FACT).rewrite(f"repair-{first}-{last}-{uuid.uuid4().hex}", lambda _: days, with_range_replaced)
+    days = lake.spark.range(1, numPartitions=1).select(period.each_day().alias("transaction_date"))
+    load = f"repair-{period.first}-{period.last}-{uuid.uuid4().hex}"
+    lake.table(FACT).rewrite(load, lambda _: days, with_period_replaced)
 
 
 def catalog_priced_fact(lines: DataFrame, product_snapshots: DataFrame) -> DataFrame:

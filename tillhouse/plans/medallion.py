@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Protocol
 
@@ -17,14 +17,16 @@ from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.rows import union_labelled
 from tillhouse.operators.rules import passes_all
 from tillhouse.plans import dimensions
-from tillhouse.plans.customers import HISTORY, update_history
 from tillhouse.plans.fact import FACT, update_fact
+from tillhouse.plans.histories import CollectionHistory
 from tillhouse.plans.silver import APPENDED_DATASETS, replace_silver_products, update_silver
+from tillhouse.schemas import COLLECTION_SCHEMAS
 from tillhouse.session import side_by_side
 from tillhouse.sources.documents import DocumentStore
 from tillhouse.sources.topics import Broker
 
-SILVER_TABLES = (*(f"silver_{dataset}" for dataset in APPENDED_DATASETS), "silver_products", HISTORY)
+BRONZE_TABLES = tuple(f"bronze_{dataset}" for dataset in (*APPENDED_DATASETS, "products", "customers"))
+SILVER_TABLES = (*(f"silver_{dataset}" for dataset in (*APPENDED_DATASETS, "products")), dimensions.CUSTOMER_HISTORY)
 GOLD_TABLES = ("gold_dim_customers", "gold_dim_products", "gold_dim_stores", FACT)
 
 # The units and the revenue in one row of the tables that have any.
@@ -70,7 +72,7 @@ def refresh(lake: Lakehouse, bronze: Bronze | None = None, record_sizes: bool =
         dimensions.publish_products(lake)
 
     def customers() -> None:
-        update_history(lake, bronze.stream("bronze_customers"))
+        CollectionHistory(lake, "customers").update(bronze.stream("bronze_customers"))
         dimensions.publish_customers(lake)
 
     with audited(lake, "medallion_refresh") as run:
@@ -81,9 +83,19 @@ def refresh(lake: Lakehouse, bronze: Bronze | None = None, record_sizes: bool =
             lake.table("audit_table_sizes").append(run.run_id, sizes)
 
 
-def load_and_refresh(lake: Lakehouse, landing: Mapping[str, str], documents: DocumentStore, broker: Broker) -> None:
+def load_and_refresh(
+    lake: Lakehouse,
+    landing: Mapping[str, str],
+    documents: DocumentStore,
+    broker: Broker,
+    collections: Iterable[str] = COLLECTION_SCHEMAS,
+) -> None:
     """Load the landing folders, the collections and the topics into bronze, then refresh silver and gold."""
-    loads = [partial(ingest_csv, lake, landing), partial(ingest_documents, lake, documents), partial(ingest_topics, lake, broker)]
+    loads = [
+        partial(ingest_csv, lake, landing),
+        partial(ingest_documents, lake, documents, collections),
+        partial(ingest_topics, lake, broker),
+    ]
     side_by_side(lake.spark, loads)
     refresh(lake)
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.lineage import INGESTED_AT
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.table import Table
 from tillhouse.operators.history import END_AT, START_AT, scd2
+from tillhouse.plans.histories import TIE_BREAK
 from tillhouse.schemas import PRODUCT
+from tillhouse.streaming.runs import for_each_load
 
 MASTER = "silver_product_master"
 
@@ -18,17 +22,16 @@ def merge_into_master(lake: Lakehouse, snapshots: DataFrame, load: str) -> None:
     No product is deleted, so old sales still find theirs. Those missing from the newest snapshot become inactive.
     """
     master = lake.table(MASTER)
-    # Kept beside the table because the newest snapshot need not leave a row in it.
-    newest_file = master.state / "newest_snapshot.json"
-    times = (newest_file.read_json(), snapshots.agg(F.unix_micros(F.max("snapshot_at"))).first()[0])
-    newest = max((time for time in times if time is not None), default=None)
-    newest_file.write_json(newest)
-    is_active = F.unix_micros("last_seen") == F.lit(newest)
+    is_active = F.unix_micros("last_seen") == F.lit(_note_newest_snapshot(master, snapshots))
 
     def newest_documents(rows: DataFrame) -> DataFrame:
         document = F.struct("last_seen", *(name for name in PRODUCT.names if name != "product_id"))
-        products = rows.groupBy("product_id").agg(F.max(document).alias("newest"), F.min("first_seen").alias("first_seen"))
-        return products.select("*", "newest.*").select(*PRODUCT.names, "first_seen", "last_seen", is_active.alias("is_active"))
+        return (
+            rows.groupBy("product_id")
+            .agg(F.max(document).alias("newest"), F.min("first_seen").alias("first_seen"))
+            .select("*", "newest.*")
+            .select(*PRODUCT.names, "first_seen", "last_seen", is_active.alias("is_active"))
+        )
 
     def going_inactive(stored: DataFrame, _: DataFrame) -> DataFrame:
         return stored.where(F.col("is_active") & ~is_active)
@@ -38,12 +41,30 @@ def merge_into_master(lake: Lakehouse, snapshots: DataFrame, load: str) -> None:
     master.merge(load, changes, newest_documents, lake.by_key("product_id"), going_inactive)
 
 
+def update_master(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Merge the snapshots that a stream of bronze products has not delivered yet."""
+    snapshots = bronze.withColumnRenamed(INGESTED_AT, "snapshot_at")
+    for_each_load(snapshots, lake.table(MASTER), lambda batch, load: merge_into_master(lake, batch, load))
+
+
 def price_history(snapshots: DataFrame) -> DataFrame:
     """Return the periods in which each product's list price and cost stayed the same."""
     tracked = ["product_retail_price", "product_cost"]
     documents = snapshots.select("product_id", "_id", "snapshot_at", *tracked)
-    periods = scd2(documents, ["product_id"], "snapshot_at", tie_break=["_id"], tracked=tracked)
+    periods = scd2(documents, ["product_id"], "snapshot_at", TIE_BREAK, tracked)
     previous_price = F.lag("product_retail_price").over(Window.partitionBy("product_id").orderBy(START_AT))
     return periods.withColumn("previous_price", previous_price).selectExpr(
         "product_id", f"{START_AT} AS valid_from", f"{END_AT} AS valid_to", *tracked, "previous_price"
     )
+
+
+def _note_newest_snapshot(master: Table, snapshots: DataFrame) -> int | None:
+    """Return the time, in microseconds, of the newest snapshot ever delivered.
+
+    It is kept beside the table because that snapshot need not leave a row in it.
+    """
+    note = master.state / "newest_snapshot.json"
+    times = (note.read_json(), snapshots.agg(F.unix_micros(F.max("snapshot_at"))).first()[0])
+    newest = max((time for time in times if time is not None), default=None)
+    note.write_json(newest)
+    return newest

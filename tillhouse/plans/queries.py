@@ -1,4 +1,8 @@
-"""The silver and gold tables, built from a folder of raw tables. Those that store anything use a scratch lakehouse."""
+"""The silver and gold tables and the views of sales behind them.
+
+The queries that take a ``data_dir`` run the real job on a folder of raw tables, into a scratch lakehouse, and
+return what it stored. Those that take a ``source`` store nothing and also run on a lakehouse.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.lineage import without_lineage
 from tillhouse.functions.parsing import typed
-from tillhouse.functions.times import dated_within
+from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.plans import customers, dimensions, fact, medallion, products, sales, silver
-from tillhouse.raw_data import RawData
+from tillhouse.plans import dimensions, fact, histories, medallion, products, sales, silver
+from tillhouse.retail_data import RawData, Source, open_data
 
-JULY_2025 = (date(2025, 7, 1), date(2025, 7, 31))
+JULY_2025 = Period(date(2025, 7, 1), date(2025, 7, 31))
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,28 +28,28 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed till lines."""
+    """The typed till lines, including those that fail a quality rule."""
     return _with_silver(spark, data_dir, "transactions").read("silver_transactions")
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed order events."""
+    """The typed order events, including those that fail a quality rule."""
     return _with_silver(spark, data_dir, "orders").read("silver_orders")
 
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed stock events."""
+    """The typed stock events, including those that fail a quality rule."""
     return _with_silver(spark, data_dir, "inventory").read("silver_inventory")
 
 
 def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar without its lineage."""
+    """The calendar as delivered, without its lineage."""
     return _with_silver(spark, data_dir, "calendar").read("silver_calendar")
 
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per version of a customer."""
-    return customers.read_history(_with_history(spark, data_dir))
+    """One row per version of a customer, with the time from and until which it held."""
+    return _with_history(spark, data_dir).read(dimensions.CUSTOMER_HISTORY)
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension: the newest snapshot."""
+    """The product dimension: the documents of the newest snapshot."""
     lake = Lakehouse.temporary(spark)
     silver.replace_silver_products(lake, RawData(spark, data_dir).bronze().read("bronze_products"))
     dimensions.publish_products(lake)
@@ -76,53 +81,53 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(fact.FACT)
 
 
-def fact_sales_backfill(spark: SparkSession, data_dir: str, days: tuple[date, date] = JULY_2025) -> DataFrame:
+def fact_sales_backfill(spark: SparkSession, data_dir: str, period: Period = JULY_2025) -> DataFrame:
     """The sales fact after a range of days was rebuilt without duplicate deliveries."""
     data, lake = RawData(spark, data_dir), Lakehouse.temporary(spark)
     fact.replace_fact(lake, data.sale_lines())
-    fact.repair_fact(lake, data.read("pos_transactions"), data.read("order_events"), *days)
-    return lake.read(fact.FACT).withColumn("rebuilt", dated_within(*days).eqNullSafe(True))
+    fact.repair_fact(lake, data.read("pos_transactions"), data.read("order_events"), period)
+    return lake.read(fact.FACT).withColumn("rebuilt", period.contains().eqNullSafe(True))
 
 
-def fact_sales_catalog_priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact with missing prices taken from the catalog."""
-    data = RawData(spark, data_dir)
-    return fact.catalog_priced_fact(data.sale_lines(), data.read("product_snapshots"))
+def fact_sales_catalog_priced(spark: SparkSession, source: Source) -> DataFrame:
+    """The sales fact with missing prices filled from the list price on the day of sale."""
+    data = open_data(spark, source)
+    return fact.catalog_priced_fact(data.sale_lines(), data.states("products"))
 
 
-def union_sales_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_sales_channels(spark: SparkSession, source: Source) -> DataFrame:
     """All till lines and web orders in common columns."""
-    return RawData(spark, data_dir).sale_lines().drop("sale_id")
+    return open_data(spark, source).sale_lines().drop("sale_id")
 
 
-def sales_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_line_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, cost, profit and margin of every sale line with a positive quantity."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     lines = data.sale_lines().drop("customer_id").withColumnRenamed("unit_price", "price")
     return sales.line_metrics(sales.with_unit_cost(lines, data.latest_products("product_cost")))
 
 
-def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and profit per store over both channels."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     lines = data.sale_lines().selectExpr("store_id", "product_id", "quantity", "unit_price AS price")
     return sales.store_totals(sales.line_metrics(sales.with_unit_cost(lines, data.latest_products("product_cost"))))
 
 
-def sales_flat_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The till lines with their profit estimated as a flat share of revenue."""
-    lines = typed(RawData(spark, data_dir).read("pos_transactions")).drop("_source_file", "_ingested_at")
+def sales_flat_margin(spark: SparkSession, source: Source) -> DataFrame:
+    """The till lines, which carry no cost, with their profit estimated as a flat share of revenue."""
+    lines = typed(without_lineage(open_data(spark, source).read("pos_transactions")))
     return sales.flat_margin(lines, price="product_price")
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of each product's list price and cost."""
-    return products.price_history(RawData(spark, data_dir).read("product_snapshots"))
+def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The periods in which each product kept its list price and cost."""
+    return products.price_history(open_data(spark, source).states("products"))
 
 
-def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The inserts, updates and deletes between consecutive customer snapshots."""
-    return customers.change_feed(RawData(spark, data_dir).read("customer_snapshots"))
+    return histories.change_feed(open_data(spark, source).read("customer_snapshots"))
 
 
 def _with_silver(spark: SparkSession, data_dir: str, dataset: str) -> Lakehouse:
@@ -133,5 +138,6 @@ def _with_silver(spark: SparkSession, data_dir: str, dataset: str) -> Lakehouse:
 
 def _with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.temporary(spark)
-    customers.merge_into_history(lake, RawData(spark, data_dir).bronze().read("bronze_customers"), "all-snapshots")
+    snapshots = RawData(spark, data_dir).bronze().read("bronze_customers")
+    histories.CollectionHistory(lake, "customers").merge(snapshots, "all-snapshots")
     return lake

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import PARSERS, parse_price, typed
+from tillhouse.functions.parsing import PARSERS, parse_price, typed, where_parsed
+from tillhouse.functions.times import Period
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import union_labelled
 
@@ -60,7 +61,12 @@ def _channel(rows: DataFrame, id_column: str, price_column: str, keep: Sequence[
 
 def purchases(lines: DataFrame) -> DataFrame:
     """Keep the sale lines on which something was bought on a known day."""
-    return lines.where("quantity > 0 AND transaction_date IS NOT NULL")
+    return where_parsed(lines, "quantity > 0 AND transaction_date IS NOT NULL")
+
+
+def within(lines: DataFrame, period: Period) -> DataFrame:
+    """Keep the sale lines that are dated in a period."""
+    return where_parsed(lines, period.contains())
 
 
 def with_unit_cost(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def with_unit_cost(lines: DataFrame, products: DataFrame) -> DataFrame:
 def line_metrics(lines: DataFrame, price: str = "price") -> DataFrame:
     """Add revenue, cost, profit and margin to the lines with a positive quantity. Without revenue the margin is 0."""
     return (
-        lines.where("quantity > 0")
+        where_parsed(lines, "quantity > 0")
         .selectExpr("*", f"quantity * {price} AS total_revenue", "quantity * unit_cost AS total_cost")
         .selectExpr("*", "total_revenue - total_cost AS profit")
         .selectExpr("*", "IF(total_revenue > 0, profit / total_revenue * 100, 0) AS profit_margin_pct")
@@ -80,7 +86,7 @@ def line_metrics(lines: DataFrame, price: str = "price") -> DataFrame:
 
 def flat_margin(lines: DataFrame, price: str = "price", rate: float = 0.4) -> DataFrame:
     """For lines that carry no cost: keep positive quantities, and estimate profit as a share of revenue."""
-    sold = lines.where("quantity > 0").selectExpr("*", f"quantity * {price} AS total_revenue")
+    sold = where_parsed(lines, "quantity > 0").selectExpr("*", f"quantity * {price} AS total_revenue")
     return sold.withColumn("profit", F.col("total_revenue") * rate)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.parsing import typed
+from tillhouse.functions.columns import all_present
+from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.operators.rows import latest
 
 SHELF = ("store_id", "product_id")
@@ -13,8 +14,7 @@ IS_LOW = "(stock_level <= reorder_threshold) IS TRUE"
 
 def usable_readings(inventory: DataFrame) -> DataFrame:
     """Keep the inventory events that have a shelf, a level and a valid time. Resent ones are still among them."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*SHELF, "stock_level", "event_timestamp"))
-    readings = typed(inventory).where(complete)
+    readings = where_parsed(typed(inventory.where(all_present(*SHELF, "stock_level"))), "event_timestamp IS NOT NULL")
     return readings.select(*SHELF, "event_id", "stock_level", "reorder_threshold", "event_timestamp")
 
 

@@ -14,6 +14,7 @@ from tillhouse.operators.rows import union_all, union_labelled
 from tillhouse.operators.rules import keep_invalid, keep_valid, rule_counts
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULT_RULES, Rules
+from tillhouse.streaming.runs import for_each_load
 
 
 def rule_report(datasets: Mapping[str, DataFrame], rules: Mapping[str, Rules] = DEFAULT_RULES) -> DataFrame:
@@ -28,13 +29,18 @@ def valid_rows(datasets: Mapping[str, DataFrame], rules: Mapping[str, Rules] = D
 
 
 def quarantine(lake: Lakehouse, dataset: str, bronze: DataFrame) -> DataFrame:
-    """Split a dataset into ``silver_valid_<dataset>`` and ``silver_quarantined_<dataset>``. Return the latter.
+    """Split a stream's new rows into ``silver_valid_<dataset>`` and ``silver_quarantined_<dataset>``.
 
     Every row ends up in exactly one of them. Rows keep their load time, so a bad one can be traced to its load.
+    Returns the quarantine.
     """
     rules = lake.settings.rules_for(dataset)
-    rows = typed(bronze).drop(SOURCE, SOURCE_FILE)
     valid, quarantined = lake.table(f"silver_valid_{dataset}"), lake.table(f"silver_quarantined_{dataset}")
-    writes = [partial(valid.replace, keep_valid(rows, rules)), partial(quarantined.replace, keep_invalid(rows, rules))]
-    side_by_side(lake.spark, writes)
+
+    def store(batch: DataFrame, load: str) -> None:
+        rows = typed(batch)
+        parts = {valid: keep_valid(rows, rules), quarantined: keep_invalid(rows, rules)}
+        side_by_side(lake.spark, [partial(table.append, load, part) for table, part in parts.items()])
+
+    for_each_load(bronze.drop(SOURCE, SOURCE_FILE), quarantined, store)
     return quarantined.read()

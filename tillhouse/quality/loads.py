@@ -11,7 +11,7 @@ from tillhouse.functions.lineage import INGESTED_AT
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.times import seconds_between, utc_day
 from tillhouse.operators.rows import union_labelled
-from tillhouse.operators.sequences import fill_forward, hourly, with_previous
+from tillhouse.operators.timelines import BlockedTimeline, Timeline, along_timelines
 from tillhouse.schemas import AUDIT_ENTRY
 
 # A topic partition is searched for gaps in ranges of this many offsets, each in a task of its own.
@@ -55,14 +55,10 @@ def late_arrivals(tables: Mapping[str, DataFrame], business_time: Mapping[str, s
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Find the ranges of offsets that are missing between two messages of a topic partition."""
     partition, position = ["topic", "msg_partition"], ["msg_offset", "msg_timestamp"]
-    after_gap = with_previous(
-        messages.select(*partition, *position),
-        partition,
-        order="msg_offset",
-        block=F.expr(f"msg_offset DIV {OFFSETS_PER_BLOCK}"),
-        columns=position,
-        where="msg_offset > previous.msg_offset + 1",
-    )
+    # A topic has few partitions, so all of them are hot keys.
+    offsets = BlockedTimeline(partition, "msg_offset", block=F.expr(f"msg_offset DIV {OFFSETS_PER_BLOCK}"))
+    positions = messages.select(*partition, *position)
+    after_gap = offsets.with_previous(positions, position, where="msg_offset > previous.msg_offset + 1")
     return after_gap.selectExpr(
         *partition,
         "previous.msg_offset + 1 AS first_missing",
@@ -78,19 +74,8 @@ def run_history(audit_log: DataFrame) -> DataFrame:
 
     Any failure makes the run FAILED. A run without an outcome is UNFINISHED. Identical log rows count once.
     """
-    entries = audit_log.where("status IN ('STARTED', 'SUCCESS', 'FAILED')").select(*AUDIT_ENTRY.names).distinct()
-    instants = entries.groupBy("job_name", "logged_at").agg(
-        F.expr("max(logged_at) FILTER (WHERE status = 'STARTED') AS started_at"),
-        F.expr("max(logged_at) FILTER (WHERE status <> 'STARTED') AS ended_at"),
-        F.expr("sum(records_processed) FILTER (WHERE status = 'SUCCESS') AS records"),
-        F.expr("max(struct(logged_at, error_message)) FILTER (WHERE status = 'FAILED') AS failure"),
-    )
-    runs = (
-        fill_forward(instants, ["job_name"], "logged_at", hourly("logged_at"), "started_at")
-        .where("started_at IS NOT NULL")
-        .groupBy("job_name", "started_at")
-        .agg(F.max("ended_at").alias("ended_at"), F.sum("records").alias("records"), F.max("failure").alias("failure"))
-    )
+    entries = audit_log.where("status IN ('STARTED', 'SUCCESS', 'FAILED')").select(*AUDIT_ENTRY.names)
+    runs = along_timelines(entries, ["job_name"], "logged_at", _runs)
     outcome = F.when(F.isnotnull("failure"), "FAILED").when(F.isnotnull("ended_at"), "SUCCESS").otherwise("UNFINISHED")
     return runs.select(
         "job_name",
@@ -101,3 +86,23 @@ def run_history(audit_log: DataFrame) -> DataFrame:
         F.expr("coalesce(records, 0) AS records_processed"),
         "failure.error_message",
     )
+
+
+def _runs(entries: DataFrame, timeline: Timeline) -> DataFrame:
+    """Sum up what each job logged at one instant, then the instants that follow the same start."""
+    instants = (
+        entries.distinct()
+        .groupBy("job_name", "logged_at")
+        .agg(
+            F.expr("max(logged_at) FILTER (WHERE status = 'STARTED') AS started_at"),
+            F.expr("max(logged_at) FILTER (WHERE status <> 'STARTED') AS ended_at"),
+            F.expr("sum(records_processed) FILTER (WHERE status = 'SUCCESS') AS records"),
+            F.expr("max(struct(logged_at, error_message)) FILTER (WHERE status = 'FAILED') AS failure"),
+        )
+    )
+    return (
+        timeline.fill_forward(instants, "started_at")
+        .where("started_at IS NOT NULL")
+        .groupBy("job_name", "started_at")
+        .agg(F.max("ended_at").alias("ended_at"), F.sum("records").alias("records"), F.max("failure").alias("failure"))
+    )

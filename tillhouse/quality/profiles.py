@@ -2,56 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import conformed, quoted
+from tillhouse.functions.columns import quoted, sum_or_zero
 from tillhouse.functions.lineage import INGESTED_AT, without_lineage
-from tillhouse.functions.parsing import parsers_for
-from tillhouse.operators.rows import union_labelled
+from tillhouse.functions.parsing import PARSERS
+from tillhouse.operators.rows import union_all, union_labelled
+
+
+class _Column(NamedTuple):
+    """A column to profile. Its cells carry its number, which is far cheaper to group by than its names."""
+
+    number: int
+    table: str
+    name: str
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, exactly, each column's nulls, distinct values, most frequent value and text that typing would lose.
 
-    Each table is scanned once. Its cells are counted per value before the shuffle, and only distinct values are
-    parsed.
+    Each column is read once. Its cells keep their type and are counted per value before the shuffle, and only
+    distinct values are parsed.
     """
-    return union_labelled("table_name", {name: _profile(without_lineage(rows)) for name, rows in tables.items()})
-
-
-def _profile(rows: DataFrame) -> DataFrame:
-    one_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    # A row that counts for nothing makes every column appear even if the table is empty.
-    placeholder = one_row.select(*conformed(one_row, rows.schema), F.lit(0).alias("_weight"))
-    weighted = rows.withColumn("_weight", F.lit(1)).unionByName(placeholder)
-    values = (
-        weighted.unpivot("_weight", [_as_text(name, kind) for name, kind in rows.dtypes], "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.sum("_weight").alias("occurrences"))
+    columns: list[_Column] = []
+    by_type: dict[str, list[_Column]] = defaultdict(list)
+    for table, rows in tables.items():
+        for name, sql_type in without_lineage(rows).dtypes:
+            columns.append(_Column(len(columns), table, name))
+            by_type[sql_type].append(columns[-1])
+
+    # A row that counts for nothing makes a column appear even if its table is empty.
+    every_column = next(iter(tables.values())).sparkSession.range(len(columns), numPartitions=1).toDF("number")
+    values = union_all([every_column, *(_value_counts(tables, alike) for alike in by_type.values())])
+    profile = values.groupBy("number").agg(
+        sum_or_zero("count").alias("row_count"),
+        sum_or_zero("count - filled").alias("null_count"),
+        F.expr("count_if(filled > 0) AS distinct_count"),
+        F.expr("coalesce(max(filled), 0) AS top_value_count"),
+        sum_or_zero("IF(unreadable, filled, 0)").alias("unreadable_count"),
     )
-    unreadable = F.lit(False)
-    for name, parse in parsers_for(rows).items():
-        unreadable |= (F.col("column_name") == name) & F.isnull(parse("value"))
-    return (
-        values.withColumns({"filled": F.expr("IF(value IS NULL, 0, occurrences)"), "unreadable": unreadable})
-        .groupBy("column_name")
-        .agg(
-            F.sum("occurrences").alias("row_count"),
-            F.expr("sum(occurrences - filled) AS null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max("filled").alias("top_value_count"),
-            F.expr("sum(IF(unreadable, filled, 0)) AS unreadable_count"),
-        )
+    return profile.select(
+        F.get(F.lit([column.table for column in columns]), "number").alias("table_name"),
+        F.get(F.lit([column.name for column in columns]), "number").alias("column_name"),
+        *profile.drop("number").columns,
     )
 
 
-def _as_text(name: str, kind: str) -> Column:
-    # Adding zero turns -0.0 into 0.0, which is the same value but would be different text.
-    value = f"{quoted(name)} + 0" if kind in ("float", "double") else quoted(name)
-    return F.expr(f"CAST({value} AS STRING)").alias(name)
+def _value_counts(tables: Mapping[str, DataFrame], columns: Sequence[_Column]) -> DataFrame:
+    """Return one row per distinct value of some columns that have the same type."""
+    cells = union_all(
+        tables[table].selectExpr(f"{number} AS number", f"{quoted(name)} AS value") for number, table, name in columns
+    )
+    unreadable = F.lit(False)
+    if ("value", "string") in cells.dtypes:
+        for column in columns:
+            if parse := PARSERS.get(column.name):
+                unreadable |= (F.col("number") == column.number) & F.isnull(parse("value"))
+    filled = F.expr("IF(value IS NULL, 0, count) AS filled")
+    return cells.groupBy("number", "value").count().select("number", "count", filled, unreadable.alias("unreadable"))
 
 
 def orphan_keys(tables: Mapping[str, DataFrame], masters: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,12 +1,15 @@
-"""The quality checks, run on a folder of raw tables."""
+"""The checks on the data and its loads. Those that take a ``source`` also run on a lakehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.quality import contacts, expectations, loads, profiles
-from tillhouse.raw_data import RawData
+from tillhouse.quality import contacts, deliveries, expectations, loads, profiles
+from tillhouse.retail_data import RawData, Source, open_data
+
+CHECKED_YEAR = Period.year(2025)
 
 # The tables that grow with trade, and the column that dates their rows.
 TRADE_TABLES = {
@@ -24,62 +27,73 @@ DATASET_TABLES = {
 }
 
 
-def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Passes and failures of every quality rule."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     return expectations.rule_report({dataset: data.read(table) for dataset, table in DATASET_TABLES.items()})
 
 
-def expectation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The till lines and customer contacts that satisfy their rules."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     valid = expectations.valid_rows({name: data.read(DATASET_TABLES[name]) for name in ("transactions", "customers")})
     return valid.selectExpr("dataset", "coalesce(transaction_id, _id) AS row_ref", "customer_id", "quantity", "email")
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were set aside for breaking a rule, with the rules they broke."""
-    return expectations.quarantine(Lakehouse.temporary(spark), "orders", RawData(spark, data_dir).read("order_events"))
+    orders = RawData(spark, data_dir).stream("order_events")
+    return expectations.quarantine(Lakehouse.temporary(spark), "orders", orders)
 
 
-def cleanse_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanse_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """The customer contacts with unusable emails and missing phones marked."""
-    return contacts.cleanse_contacts(RawData(spark, data_dir).read("customer_contacts"))
+    return contacts.cleanse_contacts(open_data(spark, source).read("customer_contacts"))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of accounts that probably belong to one person or household."""
-    return contacts.identity_clusters(RawData(spark, data_dir).read("customer_contacts"))
+    return contacts.identity_clusters(open_data(spark, source).read("customer_contacts"))
 
 
-def bronze_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The rows loaded into each bronze table per day."""
-    return loads.load_counts(RawData(spark, data_dir).tables(*TRADE_TABLES, "stores", "calendar_days"))
+    return loads.load_counts(open_data(spark, source).tables(*TRADE_TABLES, "stores", "calendar_days"))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """How long rows take to arrive, and so how long to wait before reporting a day."""
-    return loads.late_arrivals(RawData(spark, data_dir).tables(*TRADE_TABLES), TRADE_TABLES)
+    return loads.late_arrivals(open_data(spark, source).tables(*TRADE_TABLES), TRADE_TABLES)
+
+
+def duplicate_file_loads(spark: SparkSession, source: Source) -> DataFrame:
+    """The till files whose rows were loaded a second time, with the days of the fact that they inflate."""
+    return deliveries.duplicate_files(open_data(spark, source).read("pos_transactions"), "transaction_date")
+
+
+def store_feed_gaps(spark: SparkSession, source: Source, period: Period = CHECKED_YEAR) -> DataFrame:
+    """The runs of days on which a store sent no till lines although it usually does, as after a lost file."""
+    return deliveries.feed_gaps(open_data(spark, source).events("transactions"), period)
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The offset ranges at which messages may have been lost."""
-    return loads.offset_gaps(RawData(spark, data_dir).read("topic_messages"))
+    return loads.offset_gaps(open_data(spark, source).read("topic_messages"))
 
 
-def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_run_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every job run with its outcome, duration, rows and error."""
-    return loads.run_history(RawData(spark, data_dir).read("audit_log"))
+    return loads.run_history(open_data(spark, source).read("audit_log"))
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values, skew and unreadable text in each column of the large bronze tables."""
-    return profiles.column_profile(RawData(spark, data_dir).tables(*TRADE_TABLES))
+    return profiles.column_profile(open_data(spark, source).tables(*TRADE_TABLES))
 
 
-def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """The store, product and customer ids that are in use but in no master table."""
-    data = RawData(spark, data_dir)
+    data = open_data(spark, source)
     masters = {
         "store_id": data.read("stores"),
         "product_id": data.read("product_snapshots"),

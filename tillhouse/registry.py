@@ -1,22 +1,39 @@
-"""Every query that runs on a folder of raw tables, by name."""
+"""The library's queries by name, for the command line. A public function of a ``queries`` module is one."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.analytics import queries as analytics
+from tillhouse.functions.times import Period
 from tillhouse.ingest import queries as ingest
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+Query = Callable[..., DataFrame]
+
+# Each takes a session and a folder of raw tables.
+QUERIES: dict[str, Query] = {
     name: function
     for module in (ingest, plans, streaming, quality, analytics, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The queries that store no table of their own, and take a lakehouse in place of the folder too.
+REPORTS = {name: query for name, query in QUERIES.items() if "source" in inspect.signature(query).parameters}
+
+
+def for_period(name: str, period: Period | None) -> Query:
+    """Return a query, set to cover ``period`` instead of its default one if that is given."""
+    if period is None:
+        return QUERIES[name]
+    if "period" not in inspect.signature(QUERIES[name]).parameters:
+        raise ValueError(f"{name} always covers all dates and takes no period")
+    return partial(QUERIES[name], period=period)

@@ -90,6 +90,16 @@ TILL_LINE = struct_of(
     product_price=TEXT,
 )
 
+TILL_EXPORT = struct_of(
+    transaction_id=TEXT,
+    store_id=LONG,
+    product_id=LONG,
+    customer_id=LONG,
+    quantity=LONG,
+    price=DOUBLE,
+    transaction_date=TEXT,
+)
+
 RETURN_LINE = struct_of(
     return_date=TEXT, transaction_id=TEXT, store_id=LONG, product_id=LONG, quantity=TEXT, reason=TEXT
 )
@@ -101,9 +111,8 @@ MESSAGE = struct_of(
 
 LANDED_FILE = struct_of(file_name=TEXT, entity=TEXT, landed_at=INSTANT, file_text=TEXT)
 
-AUDIT_ENTRY = struct_of(
-    job_name=TEXT, logged_at=INSTANT, status=TEXT, records_processed=LONG, error_message=TEXT
-)
+AUDIT_ENTRY = struct_of(job_name=TEXT, logged_at=INSTANT, status=TEXT, records_processed=LONG, error_message=TEXT)
 
 COLLECTION_SCHEMAS = {"products": PRODUCT, "customers": CUSTOMER}
+COLLECTION_KEYS = {"products": "product_id", "customers": "customer_id"}
 EVENT_SCHEMAS = {"orders": ORDER_EVENT, "inventory": INVENTORY_EVENT}

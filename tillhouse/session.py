@@ -1,9 +1,12 @@
-"""Starting a Spark session, and running independent jobs on it side by side."""
+"""Starting a Spark session, tuning it for a job, and running independent jobs on it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,8 +23,13 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
+# How many running jobs rely on each setting that ``preferring`` has made.
+_preferences: Counter[tuple[SparkSession, str]] = Counter()
+_preferences_lock = threading.Lock()
+
 
 def build_session(name: str, master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Without ``master``, ``spark-submit`` decides."""
@@ -29,6 +37,28 @@ def build_session(name: str, master: str | None = None, conf: Mapping[str, str]
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Use a performance setting within the block, unless the session's owner has chosen a value.
+
+    Blocks may overlap in several threads. The session is back to how it was when the last of them has ended.
+    """
+    with _preferences_lock:
+        is_ours = _preferences[spark, name] > 0 or spark.conf.get(name, None) is None
+        if is_ours:
+            _preferences[spark, name] += 1
+            spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _preferences_lock:
+                _preferences[spark, name] -= 1
+                if not _preferences[spark, name]:
+                    del _preferences[spark, name]
+                    spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run jobs at the same time and return their results in order.
 

@@ -2,66 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import conformed
 from tillhouse.functions.lineage import SOURCE_FILE, file_name
 from tillhouse.functions.messages import STRICT_JSON
-from tillhouse.lake.table import file_stream_options
-from tillhouse.schemas import DOUBLE, LONG, TEXT, struct_of
+from tillhouse.lake.listing import file_stream_options, many_small_files
 from tillhouse.sources.csv_files import CsvFiles, file_lines
 
-TILL_EXPORT = struct_of(
-    transaction_id=TEXT,
-    store_id=LONG,
-    product_id=LONG,
-    customer_id=LONG,
-    quantity=LONG,
-    price=DOUBLE,
-    transaction_date=TEXT,
-)
+_JSON_FILES = {**STRICT_JSON, "mode": "DROPMALFORMED", "pathGlobFilter": "*.[jJ][sS][oO][nN]"}
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or a pattern such as ``exports/*.json``, in the format that its suffix names."""
-    if path.lower().endswith(".csv"):
-        return read_csv(spark, path)
-    if path.lower().endswith(".json"):
-        return read_json_arrays(spark, path)
-    raise ValueError(f"{path} is neither a CSV nor a JSON file")
+def read_files(
+    spark: SparkSession, path: str, suffix: str | None = None, columns: StructType | None = None
+) -> DataFrame:
+    """Read headered CSV files as text, or JSON arrays of objects with inferred types. Adds ``_source_file``.
 
+    Args:
+        spark: The session.
+        path: A file, a pattern such as ``exports/*.json``, or a folder.
+        suffix: The files to take, in any letter case, which also names their format. By default, that of ``path``.
+        columns: The columns to return, null where the files lack them. By default, all that any file has.
 
-def read_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read the ``.csv`` files at a path as text columns: those named, or else all that any header has."""
-    files = CsvFiles(file_lines(spark.read.text(path, pathGlobFilter="*.[cC][sS][vV]")))
-    return files.records(files.header_names() if names is None else names)
-
-
-def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Read the objects of the JSON arrays in the ``.json`` files at a path, inferring the column types.
-
-    A file that is not valid JSON gives no rows.
+    Raises:
+        ValueError: If the suffix is neither ``.csv`` nor ``.json``.
     """
-    reader = spark.read.options(
-        multiLine=True, mode="DROPMALFORMED", pathGlobFilter="*.[jJ][sS][oO][nN]", **STRICT_JSON
-    )
-    try:
-        objects = reader.json(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        objects = reader.schema(struct_of()).json(path)
-    return objects.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-
-
-def read_till_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Read the tills' JSON exports, with the same columns whichever members the files happen to have."""
-    objects = read_json_arrays(spark, path)
-    return objects.select(file_name(), *conformed(objects, TILL_EXPORT))
+    suffix = (suffix or PurePosixPath(path).suffix).lower()
+    with many_small_files(spark):
+        if suffix == ".csv":
+            return _read_csv(spark, path, columns)
+        if suffix == ".json":
+            return _read_json_arrays(spark, path, columns)
+    raise ValueError(f"cannot read {path} as {suffix!r}: it is neither a CSV nor a JSON file")
 
 
 def stream_landed_files(spark: SparkSession, entity: str, folder: str) -> DataFrame:
@@ -73,3 +50,25 @@ def stream_landed_files(spark: SparkSession, entity: str, folder: str) -> DataFr
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("file_text"),
     )
+
+
+def _read_csv(spark: SparkSession, path: str, columns: StructType | None) -> DataFrame:
+    files = CsvFiles(file_lines(spark.read.text(path, pathGlobFilter="*.[cC][sS][vV]")))
+    return files.records(files.header_names() if columns is None else columns.names)
+
+
+def _read_json_arrays(spark: SparkSession, path: str, columns: StructType | None) -> DataFrame:
+    """A file that is not valid JSON gives no rows."""
+    objects = spark.read.options(multiLine=True, **_JSON_FILES).json(path, _inferred_schema(spark, path))
+    members = ["*"] if columns is None else conformed(objects, columns)
+    return objects.select(*members, F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def _inferred_schema(spark: SparkSession, path: str) -> StructType:
+    """Infer from whole texts, which spreads the files over all cores. With ``multiLine`` Spark uses very few."""
+    try:
+        return spark.read.options(wholetext=True, **_JSON_FILES).json(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.lake.listing import file_stream_options
 from tillhouse.lake.paths import SharedPath
-from tillhouse.lake.table import file_stream_options
 from tillhouse.schemas import INSTANT, TEXT, struct_of
 from tillhouse.settings import Settings
 

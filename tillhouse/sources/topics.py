@@ -13,6 +13,13 @@ from tillhouse.schemas import MESSAGE
 from tillhouse.settings import Settings
 from tillhouse.sources.parquet import stream_parquet
 
+KAFKA_DEFAULTS = {
+    "startingOffsets": "earliest",
+    "maxOffsetsPerTrigger": "100000000",
+    # A hot message key fills one partition of its topic. This has that partition read by many tasks.
+    "maxRecordsPerPartition": "1000000",
+}
+
 
 class Broker(Protocol):
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
@@ -35,8 +42,7 @@ class KafkaBroker:
     names: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "100000000"}
-        options = {**defaults, **self.options, "subscribe": self.names.get(topic, topic)}
+        options = {**KAFKA_DEFAULTS, **self.options, "subscribe": self.names.get(topic, topic)}
         records = spark.readStream.load(format="kafka", **options)
         return records.select(*(F.col(name.removeprefix("msg_")).alias(name) for name in MESSAGE.names))
 

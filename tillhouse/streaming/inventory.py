@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import typed
+from tillhouse.functions.columns import all_present
+from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import utc_day_sql
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.scratch import materialize
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import latest, union_all, union_labelled
-from tillhouse.operators.sequences import hourly, with_previous
+from tillhouse.operators.timelines import Timeline, along_timelines
 from tillhouse.plans.stock import IS_LOW, SHELF, last_reading, usable_readings
 from tillhouse.streaming.runs import for_each_load, load_name, merge_stream
 
@@ -45,7 +46,7 @@ def raise_reorder_alerts(lake: Lakehouse, inventory: DataFrame) -> DataFrame:
     def store(batch: DataFrame, load: str) -> None:
         readings.append(load, batch)
         if alerts.exists():
-            earliest = batch.groupBy(*SHELF).agg(F.min("event_timestamp").alias("since"))
+            earliest = readings.read_load(load).groupBy(*SHELF).agg(F.min("event_timestamp").alias("since"))
             verdicts = materialize(_judge(lookup(readings.read(), earliest, SHELF, "inner")))
         else:
             verdicts = _judge(readings.read().withColumn("since", F.col("event_timestamp")))
@@ -60,19 +61,20 @@ def _judge(readings: DataFrame) -> DataFrame:
 
     One aggregation both settles readings of equal time and reduces all before ``since`` to the last of them.
     """
+
+    def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        counted = last_reading(rows, "alert_at").withColumn("is_low", F.expr(IS_LOW))
+        return timeline.with_previous(counted, ["stock_level", "is_low"], where="alert_at IS NOT NULL").selectExpr(
+            *SHELF,
+            "alert_at",
+            "stock_level",
+            "reorder_threshold",
+            "previous.stock_level AS previous_level",
+            "is_low AND previous.is_low IS NOT TRUE AS is_alert",
+        )
+
     timed = readings.withColumn("alert_at", F.expr("IF(event_timestamp >= since, event_timestamp, NULL)"))
-    counted = last_reading(timed.drop("since"), "alert_at").withColumn("is_low", F.expr(IS_LOW))
-    paired = with_previous(
-        counted, SHELF, "event_timestamp", hourly("event_timestamp"), ["stock_level", "is_low"], "alert_at IS NOT NULL"
-    )
-    return paired.selectExpr(
-        *SHELF,
-        "alert_at",
-        "stock_level",
-        "reorder_threshold",
-        "previous.stock_level AS previous_level",
-        "is_low AND previous.is_low IS NOT TRUE AS is_alert",
-    )
+    return along_timelines(timed.drop("since"), SHELF, "event_timestamp", judge)
 
 
 def match_low_stock(
@@ -101,7 +103,7 @@ def match_low_stock(
         "order": typed(orders).selectExpr(*position, "order_id", "quantity"),
         "report": typed(inventory).where(IS_LOW).selectExpr(*position, "event_id", "stock_level"),
     }
-    for_each_load(union_labelled("kind", sides).dropna(subset=[*SHELF, "micros"]), matches, store)
+    for_each_load(where_parsed(union_labelled("kind", sides), all_present(*SHELF, "micros")), matches, store)
     return matches.read()
 
 

@@ -8,14 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import typed
+from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import shifted, span_start, utc_day_sql
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.lookup import Lookup
+from tillhouse.plans.sales import REVENUE
 from tillhouse.schemas import ORDER_EVENT
 from tillhouse.session import side_by_side
 from tillhouse.streaming.runs import for_each_load, merge_stream
 
+_REVENUE = f"{REVENUE} AS revenue"
+
 # Of an order's events, the one that is greatest in these columns is current.
 _PRECEDENCE = (
     "event_timestamp",
@@ -60,12 +63,8 @@ def total_hourly_sales(lake: Lakehouse, orders: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("order_count", "units", "revenue"))
         return hours.groupBy("store_id", "hour_start").agg(*sums)
 
-    changes = (
-        typed(orders)
-        .where("event_timestamp IS NOT NULL")
-        .withColumn("hour_start", span_start("event_timestamp", timedelta(hours=1)))
-        .selectExpr("store_id", "hour_start", "1L AS order_count", "quantity AS units", "quantity * unit_price AS revenue")
-    )
+    timed = _timed(orders).withColumn("hour_start", span_start("event_timestamp", timedelta(hours=1)))
+    changes = timed.selectExpr("store_id", "hour_start", "1L AS order_count", "quantity AS units", _REVENUE)
     table = lake.table("gold_hourly_store_sales")
     merge_stream(changes, table, add_up, lake.by_period(utc_day_sql("hour_start")))
     return table.read()
@@ -86,16 +85,12 @@ def track_sessions(lake: Lakehouse, orders: DataFrame, gap: timedelta = timedelt
         near = stored.join(reach, "customer_id").where("session_end >= reach_start AND session_start <= reach_end")
         return near.select(*stored.columns)
 
-    changes = (
-        typed(orders)
-        .where("customer_id IS NOT NULL AND event_timestamp IS NOT NULL")
-        .selectExpr(
-            "customer_id",
-            "event_timestamp AS session_start",
-            "event_timestamp AS session_end",
-            "1L AS order_count",
-            "quantity * unit_price AS revenue",
-        )
+    changes = _timed(orders.where("customer_id IS NOT NULL")).selectExpr(
+        "customer_id",
+        "event_timestamp AS session_start",
+        "event_timestamp AS session_end",
+        "1L AS order_count",
+        _REVENUE,
     )
     table = lake.table("gold_customer_sessions")
     layout = lake.by_period(utc_day_sql("session_start"))
@@ -149,6 +144,11 @@ def enrich_orders(
         table.append(load, batch)
 
     ids = ("store_id", "product_id", "customer_id")
-    events = typed(orders).selectExpr("order_id", "event_timestamp", *ids, "quantity", "quantity * unit_price AS revenue")
+    events = typed(orders).selectExpr("order_id", "event_timestamp", *ids, "quantity", _REVENUE)
     for_each_load(events, table, store)
     return table.read()
+
+
+def _timed(orders: DataFrame) -> DataFrame:
+    """Type the orders and keep those with a valid event time."""
+    return where_parsed(typed(orders), "event_timestamp IS NOT NULL")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.raw_data import RawData
+from tillhouse.retail_data import RawData
 from tillhouse.streaming import inventory, orders, rule_monitor
 
 

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import map_of
+from tillhouse.functions.lineage import INGESTED_AT
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.times import utc_day
+from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.lake.table import Partitioning
 from tillhouse.operators.rows import union_labelled
 from tillhouse.settings import Rules
 from tillhouse.streaming.runs import merge_stream
@@ -37,9 +39,7 @@ def monitor_rules(lake: Lakehouse, streams: Mapping[str, DataFrame], alert_perce
 
 def _outcomes(rows: DataFrame, rules: Rules) -> DataFrame:
     """Return one narrow row per input row and rule, which gives all datasets the same columns."""
-    verdicts = F.create_map(*(part for name, condition in rules.items() for part in (F.lit(name), F.expr(condition))))
-    judged = typed(rows).select(
-        utc_day("_ingested_at").alias("load_date"),
-        F.explode(verdicts.cast("map<string,boolean>")).alias("rule_name", "holds"),
-    )
+    verdicts = map_of({name: F.expr(condition) for name, condition in rules.items()}, "map<string,boolean>")
+    load_date = utc_day(INGESTED_AT).alias("load_date")
+    judged = typed(rows).select(load_date, F.explode(verdicts).alias("rule_name", "holds"))
     return judged.selectExpr("rule_name", "load_date", "IF(holds, 1, 0) AS passed", "IF(holds, 0, 1) AS failed")

@@ -8,10 +8,12 @@ from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.columns import conformed
-from tillhouse.lake.table import Partitioning, Table, Transform
+from tillhouse.lake.catalog import Partitioning
+from tillhouse.lake.listing import many_small_files
+from tillhouse.lake.table import Table, Transform
 
 Result = TypeVar("Result")
 
@@ -20,6 +22,8 @@ _POLL_SECONDS = 1
 
 
 class StreamRun(NamedTuple):
+    """How many rows a run stored, and whether it got to the end of those that were waiting."""
+
     rows: int
     caught_up: bool
 
@@ -36,25 +40,10 @@ def append_stream(stream: DataFrame, table: Table, max_seconds: float = float("i
     of runs always gets to the end.
     """
     table.ensure_columns(stream.schema)
-    counted = stream.observe("stored", F.count("*").alias("rows"))
-    query = _until_caught_up(counted, table, "stream").format("parquet").toTable(table.name)
-    deadline = time.monotonic() + max_seconds
-    rows_by_batch: dict[int, int] = {}
-
-    def note_progress() -> None:
-        for progress in query.recentProgress:
-            if "stored" in progress.observedMetrics:
-                rows_by_batch[progress.batchId] = progress.observedMetrics["stored"]["rows"]
-
-    try:
-        while not (caught_up := query.awaitTermination(_POLL_SECONDS)):
-            note_progress()
-            if rows_by_batch and time.monotonic() >= deadline:
-                break
-    finally:
-        query.stop()
-    note_progress()
-    return StreamRun(sum(rows_by_batch.values()), caught_up)
+    table.register()
+    writer = _until_caught_up(stream.observe("stored", F.count("*").alias("rows")), table, "stream")
+    with many_small_files(table.spark):
+        return _follow(writer.format("parquet").toTable(table.name), time.monotonic() + max_seconds)
 
 
 def for_each_load(
@@ -67,11 +56,12 @@ def for_each_load(
     """
     results: list[Result] = []
     writer = _until_caught_up(stream, table, flow)
-    query = writer.foreachBatch(lambda batch, batch_id: results.append(store(batch, load_name(batch_id)))).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with many_small_files(table.spark):
+        query = writer.foreachBatch(lambda batch, batch_id: results.append(store(batch, load_name(batch_id)))).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not table.exists():
         nothing = table.spark.range(0)
         results.append(store(nothing.select(*conformed(nothing, stream.schema)), "empty"))
@@ -93,6 +83,26 @@ def merge_stream(
     for_each_load(changes, table, lambda batch, load: table.merge(load, batch, combine, partitioning, affected))
 
 
+def _follow(query: StreamingQuery, deadline: float) -> StreamRun:
+    """Add up the rows that a query stores, and stop it once it has stored a batch and the deadline has passed."""
+    rows_by_batch: dict[int, int] = {}
+
+    def note_progress() -> None:
+        for progress in query.recentProgress:
+            if "stored" in progress.observedMetrics:
+                rows_by_batch[progress.batchId] = progress.observedMetrics["stored"]["rows"]
+
+    try:
+        while not (caught_up := query.awaitTermination(_POLL_SECONDS)):
+            note_progress()
+            if rows_by_batch and time.monotonic() >= deadline:
+                break
+    finally:
+        query.stop()
+    note_progress()
+    return StreamRun(sum(rows_by_batch.values()), caught_up)
+
+
 def _until_caught_up(stream: DataFrame, table: Table, flow: str) -> DataStreamWriter:
     checkpoint = table.state / "checkpoints" / flow
     return stream.writeStream.option("checkpointLocation", checkpoint.uri).trigger(availableNow=True)
