@@ -114,6 +114,13 @@ def test_files_are_read_by_their_suffix(spark, tmp_path):
         files.read_files(spark, f"{tmp_path}/notes.txt")
 
 
+def test_a_batch_read_does_not_depend_on_how_the_files_are_spread_over_tasks(spark, tmp_path, session_conf):
+    texts = {f"{n}.csv": f"a,b\n{n},x\na,b\n" if n % 2 else f"\nb,a\nx,{n}\nb,a\n" for n in range(60)}
+    records = files.read_files(spark, write_files(tmp_path, texts), ".csv").select("a", "b")
+    session_conf("spark.sql.files.maxPartitionBytes", "7")
+    assert_rows(records, [row for n in range(60) for row in [(str(n), "x"), ("a", "b")]])
+
+
 def test_a_snapshot_replaces_the_one_before(lake, tmp_path):
     first = {"products/a.json": '{"_id": "old"}', "notes/a.json": '{"old": 1}'}
     second = {"products/a.json": '{"_id": "p", "low_fat": 1, "undeclared": 1}', "notes/a.json": '{"n": 1}\n{"n": 1.5}'}

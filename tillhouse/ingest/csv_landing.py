@@ -17,7 +17,7 @@ from tillhouse.lake.paths import SharedPath
 from tillhouse.lake.table import Table
 from tillhouse.operators.rows import union_labelled
 from tillhouse.session import side_by_side
-from tillhouse.sources.csv_files import CsvFiles, column_names, file_lines
+from tillhouse.sources.csv_files import column_names, file_lines, read_micro_batch
 from tillhouse.streaming.runs import for_each_load
 
 JOB_NAME = "batch_csv_ingestion"
@@ -42,10 +42,9 @@ def _ingest_entity(lake: Lakehouse, entity: str, folder: str) -> int:
     schema = stored_header(table)
 
     def store(lines: DataFrame, load: str) -> int:
-        files = CsvFiles(lines)
-        names = files.header_names(known=schema.read_json([]))
+        names, records = read_micro_batch(lines, known_names=schema.read_json([]))
         schema.write_json(names)
-        return table.append(load, with_load_time(files.records(names)))["rows"]
+        return table.append(load, with_load_time(records))["rows"]
 
     reader = lake.spark.readStream.options(**file_stream_options(lake.settings.batch_bytes))
     return sum(for_each_load(file_lines(reader.text(folder, pathGlobFilter="*.csv")), table, store))

@@ -1,8 +1,8 @@
 """Reading CSV files whose headers differ from each other.
 
 Spark's CSV reader binds cells by position under one schema, so it silently misreads a file with reordered
-columns. Here the files are read as lines, which keeps big files splittable, and each line is bound to the header
-of its own file. No cell may span lines.
+columns. Here one pass finds each file's header, and a second binds every record to the header of its own file.
+Big files stay splittable, since no cell may span lines.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import LINEAGE, SOURCE_FILE
@@ -20,55 +20,80 @@ from tillhouse.operators.lookup import lookup
 # More different first lines than this in one read mean that the files have no headers at all.
 MAX_HEADERS = 10_000
 
+# A quote inside a quoted cell is doubled.
+_DIALECT = {"escape": '"'}
+_FILE = f"_metadata.file_path AS {SOURCE_FILE}"
 
-class CsvFiles:
-    """A bounded set of CSV files, given as the rows of ``file_lines``."""
+
+class CsvHeaders:
+    """The header of each of some files, found among their ``numbered_lines``.
+
+    Attributes:
+        width: The number of cells in the longest header.
+    """
 
     def __init__(self, lines: DataFrame) -> None:
-        # These numbers depend only on how the files are split, so both passes and any retried task agree on them.
-        self._lines = lines.withColumn("line_no", F.monotonically_increasing_id())
-        first_lines = self._lines.where("in_first_split").groupBy(SOURCE_FILE)
-        self._headers = materialize(
+        first_lines = lines.where("in_first_split").groupBy(SOURCE_FILE)
+        self._by_file = materialize(
             first_lines.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
         )
-        distinct = self._headers.select("header").distinct().take(MAX_HEADERS + 1)
+        distinct = self._by_file.select("header").distinct().take(MAX_HEADERS + 1)
         if len(distinct) > MAX_HEADERS:
             raise ValueError(f"the files have over {MAX_HEADERS} different first lines; are their headers missing?")
         self._layouts = sorted(csv.reader(row["header"] for row in distinct), key=lambda names: (-len(names), names))
+        self.width = max([1, *map(len, self._layouts)])
 
-    def header_names(self, known: Iterable[str] = ()) -> list[str]:
+    def names(self, known: Iterable[str] = ()) -> list[str]:
         """Return the ``known`` names, followed by the others that occur in any header."""
         return list(dict.fromkeys([*known, *(name for names in self._layouts for name in names if name)]))
 
-    def records(self, names: Sequence[str]) -> DataFrame:
-        """Return each record's text under the given header names, and its ``_source_file``.
+    def bind(self, records: DataFrame, names: Sequence[str], where: str = "true") -> DataFrame:
+        """Turn each record's struct of ``cells`` into columns of the given header names, beside ``_source_file``.
 
-        Empty and missing cells are null. Surplus cells and blank lines are dropped. Nothing is trimmed.
+        Empty and missing cells are null. Surplus cells are dropped. Nothing is trimmed.
         """
-        width = max([1, *map(len, self._layouts)])
-        header = self._headers.withColumn("header", split_cells("header", width))
-        positions = [F.array_position(F.array("header.*"), name).cast("int") for name in names]
-        files = header.select(SOURCE_FILE, "header_no", *(at.alias(f"at_{i}") for i, at in enumerate(positions)))
-        records = (
-            lookup(self._lines, files, [SOURCE_FILE])
-            .where(F.expr("line_no <> header_no") & is_record("line"))
-            .withColumn("cells", split_cells("line", width))
-            .withColumn("cells", F.array("cells.*"))
-        )
-        cells = [F.expr(f"get(cells, at_{i} - 1)").alias(name) for i, name in enumerate(column_names(names).values())]
-        return records.select(*cells, SOURCE_FILE)
+        headers = self._by_file.withColumn("header", split_cells("header", self.width))
+        places = [F.array_position(F.array("header.*"), name).cast("int") - 1 for name in names]
+        files = headers.select(SOURCE_FILE, "header_no", F.array(*places).cast("array<int>").alias("places"))
+        bound = lookup(records, files, [SOURCE_FILE], "inner", where).withColumn("cells", F.array("cells.*"))
+        columns = column_names(names).values()
+        cells = [F.expr(f"get(cells, places[{index}])").alias(column) for index, column in enumerate(columns)]
+        return bound.select(*cells, SOURCE_FILE)
+
+
+def read_csv(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Read the ``.csv`` files at a path, in any letter case, as text: the named columns, or else all there are."""
+    any_case = "*.[cC][sS][vV]"
+    headers = CsvHeaders(numbered_lines(file_lines(spark.read.text(path, pathGlobFilter=any_case))))
+    records = spark.read.csv(path, _positional(headers.width), header=True, pathGlobFilter=any_case, **_DIALECT)
+    return headers.bind(records.selectExpr("struct(*) AS cells", _FILE), headers.names() if names is None else names)
+
+
+def read_micro_batch(batch: DataFrame, known_names: Iterable[str]) -> tuple[list[str], DataFrame]:
+    """Return the known and new header names of a micro-batch of ``file_lines``, and its records under them.
+
+    A micro-batch has fixed partitions, so its lines get the same numbers in both passes and in any retried task.
+    """
+    lines = numbered_lines(batch)
+    headers = CsvHeaders(lines)
+    names = headers.names(known_names)
+    records = lines.withColumn("cells", split_cells("line", headers.width))
+    return names, headers.bind(records, names, where="line_no <> header_no")
 
 
 def file_lines(text: DataFrame) -> DataFrame:
-    """Add to the lines of a batch or streaming text scan what ``CsvFiles`` needs to know of their files."""
-    return text.selectExpr(
-        "value AS line", f"_metadata.file_path AS {SOURCE_FILE}", "_metadata.file_block_start = 0 AS in_first_split"
-    )
+    """Add to the lines of a batch or streaming text scan their file, and whether they lie near its start."""
+    return text.selectExpr("value AS line", _FILE, "_metadata.file_block_start = 0 AS in_first_split")
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Drop blank lines and number the others so that the numbers rise within each split of a file."""
+    return lines.where(is_record("line")).withColumn("line_no", F.monotonically_increasing_id())
 
 
 def split_cells(line: str, width: int) -> Column:
-    """Parse a line into a struct of its first ``width`` cells. A quote inside a quoted cell is doubled."""
-    return F.from_csv(line, ", ".join(f"c{index} STRING" for index in range(width)), {"escape": '"'})
+    """Parse a line into a struct of its first ``width`` cells, named ``c0`` and so on."""
+    return F.from_csv(line, _positional(width), _DIALECT)
 
 
 def is_record(line: str) -> Column:
@@ -90,3 +115,7 @@ def column_names(header_names: Iterable[str]) -> dict[str, str]:
         taken.add(column.lower())
         columns[name] = column
     return columns
+
+
+def _positional(width: int) -> str:
+    return ", ".join(f"c{index} STRING" for index in range(width))

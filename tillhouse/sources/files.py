@@ -13,7 +13,7 @@ from tillhouse.functions.columns import conformed
 from tillhouse.functions.lineage import SOURCE_FILE, file_name
 from tillhouse.functions.messages import STRICT_JSON
 from tillhouse.lake.listing import file_stream_options, many_small_files
-from tillhouse.sources.csv_files import CsvFiles, file_lines
+from tillhouse.sources.csv_files import read_csv
 
 _JSON_FILES = {**STRICT_JSON, "mode": "DROPMALFORMED", "pathGlobFilter": "*.[jJ][sS][oO][nN]"}
 
@@ -35,7 +35,7 @@ def read_files(
     suffix = (suffix or PurePosixPath(path).suffix).lower()
     with many_small_files(spark):
         if suffix == ".csv":
-            return _read_csv(spark, path, columns)
+            return read_csv(spark, path, None if columns is None else columns.names)
         if suffix == ".json":
             return _read_json_arrays(spark, path, columns)
     raise ValueError(f"cannot read {path} as {suffix!r}: it is neither a CSV nor a JSON file")
@@ -52,11 +52,6 @@ def stream_landed_files(spark: SparkSession, entity: str, folder: str) -> DataFr
     )
 
 
-def _read_csv(spark: SparkSession, path: str, columns: StructType | None) -> DataFrame:
-    files = CsvFiles(file_lines(spark.read.text(path, pathGlobFilter="*.[cC][sS][vV]")))
-    return files.records(files.header_names() if columns is None else columns.names)
-
-
 def _read_json_arrays(spark: SparkSession, path: str, columns: StructType | None) -> DataFrame:
     """A file that is not valid JSON gives no rows."""
     objects = spark.read.options(multiLine=True, **_JSON_FILES).json(path, _inferred_schema(spark, path))
