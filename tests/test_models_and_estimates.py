@@ -10,6 +10,7 @@ from tests.building import GrowingData
 from tests.comparing import assert_rows, frame_of, rows_of
 from tillhouse.analytics import queries as analytics
 from tillhouse.models import queries as models
+from tillhouse.retail_data import RAW_TABLES
 
 HISTORY = "customer_id IS NOT NULL AND transaction_date BETWEEN '2025-01-01' AND '2025-09-30'"
 LAST_QUARTER = "customer_id IS NOT NULL AND transaction_date BETWEEN '2025-10-01' AND '2025-12-31'"
@@ -20,6 +21,19 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["as given", "with a backlog"])
+def sales_dir(request, spark, data_dir, tmp_path):
+    """The given tables, or the same with the first half of the year's till lines booked again under one day."""
+    if request.param == "as given":
+        return data_dir
+    data = GrowingData(spark, str(tmp_path))
+    for table in RAW_TABLES.values():
+        data.deliver(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+    first_half = pq.read_table(data.path("pos_transactions")).filter(pc.field("transaction_date") < "2025-07-01")
+    data.deliver("pos_transactions", [{**line, "transaction_date": "2025-07-04"} for line in first_half.to_pylist()])
+    return data.folder
+
+
 def result(query, spark, data_dir):
     return query(spark, data_dir).toArrow().to_pandas()
 
@@ -54,10 +68,10 @@ def test_receipt_quantiles_are_close_in_rank(spark, any_dir):
             assert values.iloc[low - 1] - 1e-6 <= estimates[column][store] <= values.iloc[high - 1] + 1e-6
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
-    sold = frame_of(data_dir, "SELECT store_id, transaction_date, sum(quantity)::BIGINT FROM purchases GROUP BY ALL")
+def test_the_forecast_beats_repeating_the_last_week(spark, sales_dir):
+    sold = frame_of(sales_dir, "SELECT store_id, transaction_date, sum(quantity)::BIGINT FROM purchases GROUP BY ALL")
     units = {(store, day): n for store, day, n in sold.itertuples(index=False)}
-    forecast = result(models.store_demand_forecast, spark, data_dir)
+    forecast = result(models.store_demand_forecast, spark, sales_dir)
     days = list(zip(forecast.store_id, forecast.forecast_date))
     actual = np.array([units.get(day, 0) for day in days])
 
@@ -91,15 +105,15 @@ def test_segments_are_tighter_than_quartiles_of_any_feature(spark, data_dir):
         assert spread(customers.segment) < spread(pd.qcut(features[name].rank(method="first"), 4, labels=False))
 
 
-def test_churn_scores_rank_like_recency_and_are_calibrated(spark, data_dir):
+def test_churn_scores_rank_like_recency_and_are_calibrated(spark, sales_dir):
     truth = frame_of(
-        data_dir,
+        sales_dir,
         f"""SELECT customer_id, DATE '2025-09-30' - max(transaction_date) AS recency_days,
             count(DISTINCT transaction_date) AS purchase_days,
             customer_id NOT IN (SELECT customer_id FROM purchases WHERE {LAST_QUARTER}) AS churned
         FROM purchases WHERE {HISTORY} GROUP BY customer_id""",
     )
-    scored = result(models.customer_churn_scores, spark, data_dir).merge(truth, how="outer")
+    scored = result(models.customer_churn_scores, spark, sales_dir).merge(truth, how="outer")
     assert len(scored) == len(truth) and scored.churn_probability.between(0, 1).all()
 
     def area_under_curve(score):

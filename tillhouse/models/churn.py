@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import Period
-from tillhouse.lake.scratch import materialize_measured
+from tillhouse.lake.scratch import materialize, materialize_measured
 from tillhouse.plans.sales import within
 
 # Visits per day while the customer was active. The added days keep a single visit from looking like a daily habit.
@@ -18,6 +19,8 @@ _RATE = "purchase_days / (active_days + 60)"
 # How long the customer has been away, how often they used to come, and how many visits they have thus missed.
 # None of them grows with the length of the history, which is shorter in training than in scoring.
 _FEATURES = ("sqrt(recency_days)", f"ln({_RATE})", f"log1p(recency_days * {_RATE})")
+# A day with this many times the customers of the median day is a giveaway or a backlog booked under one date.
+_CROWD_FACTOR = 5
 
 
 def churn_scores(purchases: DataFrame, period: Period, horizon_days: int = 92) -> DataFrame:
@@ -26,24 +29,49 @@ def churn_scores(purchases: DataFrame, period: Period, horizon_days: int = 92) -
     A logistic regression learns from how the customers looked one horizon before the period's end and whether they
     came back by then. It is applied to how they look at the end. Where history shows only one outcome, there is
     nothing to learn, and all get its smoothed rate.
+
+    A visit on a day when nearly everybody came is no sign of loyalty, so it counts only for those without any other.
     """
-    rehearsal = period.last - timedelta(days=horizon_days)
     history = within(purchases.where("customer_id IS NOT NULL"), period)
-    profiles = (
-        history.select("customer_id", "transaction_date")
-        .distinct()
-        .groupBy("customer_id")
-        .agg(_profile(rehearsal).alias("earlier"), _profile(period.last).alias("now"))
-        .withColumn("label", F.expr(f"IF(earlier.purchase_days > 0, INT(now.recency_days >= {horizon_days}), NULL)"))
+    visits = materialize(history.selectExpr("customer_id", "transaction_date AS day").distinct())
+    ordinary_day = F.when(~F.col("day").isin(_crowded_days(visits)), F.col("day"))
+    profiles = visits.groupBy("customer_id").agg(
+        _profile(ordinary_day, period.last - timedelta(days=horizon_days)).alias("earlier"),
+        _profile(ordinary_day, period.last).alias("now"),
+        _profile(F.col("day"), period.last).alias("on_all_days"),
+    )
+    label = F.expr(f"IF(earlier.purchase_days > 0, INT(now.recency_days >= {horizon_days}), NULL)")
+    customers, seen = materialize_measured(
+        profiles.withColumn("label", label), labelled=F.count("label"), churned=F.expr("count_if(label = 1)")
     )
-    customers, seen = materialize_measured(profiles, labelled=F.count("label"), churned=F.expr("count_if(label = 1)"))
 
     if 0 < seen["churned"] < seen["labelled"]:
         probability = _fit(customers.where("label IS NOT NULL").select("label", "earlier.*"))
     else:
         probability = F.lit((seen["churned"] + 1) / (seen["labelled"] + 2))
-    current = customers.select("customer_id", "now.*")
-    return current.select("customer_id", "recency_days", "purchase_days", probability.alias("churn_probability"))
+    return (
+        customers.withColumn("judged", F.expr("IF(now.purchase_days > 0, now, on_all_days)"))
+        .select("customer_id", "on_all_days", "judged.*")
+        .withColumn("churn_probability", probability)
+        .select("customer_id", "on_all_days.recency_days", "on_all_days.purchase_days", "churn_probability")
+    )
+
+
+def _crowded_days(visits: DataFrame) -> list[date]:
+    """Return the days with far more customers than usual. One count per day of the period is collected."""
+    customers = dict(visits.groupBy("day").count().collect())
+    usual = statistics.median(customers.values()) if customers else 0
+    return [day for day, count in customers.items() if count > _CROWD_FACTOR * usual]
+
+
+def _profile(visit: Column, until: date) -> Column:
+    """Aggregate the days of a customer's visits into what was known of them at the end of a day."""
+    known = F.when(visit <= until, visit)
+    return F.struct(
+        F.datediff(F.lit(until), F.max(known)).alias("recency_days"),
+        F.count(known).alias("purchase_days"),
+        F.datediff(F.max(known), F.min(known)).alias("active_days"),
+    )
 
 
 def _fit(labelled: DataFrame) -> Column:
@@ -53,13 +81,3 @@ def _fit(labelled: DataFrame) -> Column:
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
     log_odds = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-log_odds))
-
-
-def _profile(day: date) -> Column:
-    """Aggregate a customer's distinct purchase dates into what was known of them at the end of a day."""
-    known = f"FILTER (WHERE transaction_date <= DATE '{day}')"
-    return F.struct(
-        F.expr(f"datediff(DATE '{day}', max(transaction_date) {known}) AS recency_days"),
-        F.expr(f"count(*) {known} AS purchase_days"),
-        F.expr(f"datediff(max(transaction_date) {known}, min(transaction_date)) AS active_days"),
-    )

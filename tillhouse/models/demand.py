@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import where_parsed
@@ -13,6 +13,9 @@ from tillhouse.lake.scratch import materialize_measured
 from tillhouse.plans.sales import within
 
 _WEEKDAYS = range(7)
+# In training, a day counts for at most this multiple of the store's 90th percentile. Anything beyond that is a
+# one-off, such as a bulk order or a backlog booked under one date, and says nothing about the coming weeks.
+_PEAK_FACTOR = 3
 
 
 def forecast_store_demand(
@@ -69,17 +72,19 @@ def brand_elasticity(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def _store_summaries(purchases: DataFrame, period: Period, half_life_days: float) -> DataFrame:
     """Reduce each store to its units per weekday, overall and in the last week, and its units weighted by age."""
+    busy_day = F.percentile_approx("units", 0.9).over(Window.partitionBy("store_id"))
     daily = (
         within(purchases.where("store_id IS NOT NULL"), period)
         .groupBy("store_id", "transaction_date")
         .agg(F.sum("quantity").alias("units"))
+        .withColumn("usual_units", F.least("units", _PEAK_FACTOR * busy_day))
         .withColumn("weekday", F.weekday("transaction_date"))
         .withColumn("age", F.datediff(F.lit(period.last), "transaction_date"))
     )
     return daily.groupBy("store_id").agg(
-        _per_weekday("sum(IF(weekday = {day}, units, 0))").alias("by_weekday"),
+        _per_weekday("sum(IF(weekday = {day}, usual_units, 0))").alias("by_weekday"),
         _per_weekday("sum(IF(weekday = {day} AND age < 7, units, 0))").alias("last_week"),
-        F.expr(f"sum(units * pow(0.5, age / {half_life_days})) AS weighted_units"),
+        F.expr(f"sum(usual_units * pow(0.5, age / {half_life_days})) AS weighted_units"),
     )
 
 

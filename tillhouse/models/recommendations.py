@@ -81,12 +81,16 @@ def _learn_aisles(bought: DataFrame, total_weight: float, passes: int = 2) -> Lo
     Every product starts as an aisle of its own. Customers and products then take turns adopting the label that is
     most over-represented among their partners.
     """
+
+    def sizes_of(side: str) -> Lookup:
+        return Lookup(bought.groupBy(side).agg(F.sum("weight").alias("size"), F.count("*").alias("partners")), [side])
+
+    sizes = {side: sizes_of(side) for side in ("customer_id", "product_id")}
     labelled = bought.withColumn("label", F.col("product_id"))
-    for side in ("customer_id", "product_id") * passes:
+    for side in [*sizes] * passes:
         shares = labelled.groupBy("label").agg((F.sum("weight") / total_weight).alias("share"))
-        sizes = bought.groupBy(side).agg(F.sum("weight").alias("size"), F.count("*").alias("partners"))
         votes = labelled.groupBy(side, "label").agg(F.sum("weight").alias("weight"))
-        weighed = lookup(lookup(votes, shares, ["label"]), sizes, [side])
+        weighed = sizes[side].attach(lookup(votes, shares, ["label"]))
         winner = F.expr("max_by(label, struct(round(weight - size * share, 9), label)) AS label")
         labels = Lookup(weighed.groupBy(side, "partners").agg(winner), [side])
         labelled = labels.attach(bought).drop("partners")

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.lake.scratch import materialize_measured
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.rows import union_all
+from tillhouse.operators.skew import shuffle_tasks
 
 # A basket with more items than this is counted in several tasks.
 TILE_ITEMS = 256
+# The baskets that propose no pairs are told apart by one bit each of a BIGINT.
+_MAX_HELD_OUT = 63
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -65,23 +68,42 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     * Every other wide basket is cut into tiles that separate tasks count.
     """
     wide = Lookup(contents.groupBy("basket").count().where(f"count > {TILE_ITEMS}"), ["basket"])
-    widest = wide.table.orderBy(F.desc("count"), "basket").take(min_baskets - 1) if wide.row_count else []
-    held_out = F.col("basket").isin([row["basket"] for row in widest])
+    held_out_count = min(min_baskets - 1, wide.row_count, _MAX_HELD_OUT)
+    widest = wide.table.orderBy(F.desc("count"), "basket").take(held_out_count)
+    bits = (F.when(F.col("basket") == row["basket"], 1 << place) for place, row in enumerate(widest))
+    marked = contents.withColumn("held_out", F.coalesce(*bits, F.lit(0)).cast("long"))
 
-    per_item = contents.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.collect_list(F.when(held_out, F.col("basket"))).alias("held_out")
-    )
+    per_item = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("held_out").alias("held_out"))
     items = Lookup(per_item.where(f"baskets >= {min_baskets}"), ["item"])
-    proposing = wide.attach(items.attach(contents.where(~held_out), "left_semi"))
-    tiled = proposing.selectExpr("basket", "item", f"coalesce(ceil(count / {TILE_ITEMS}), 1) AS tiles")
-    left = tiled.selectExpr("basket", "item AS item_a", "explode(sequence(0, tiles - 1)) AS tile")
-    right = tiled.selectExpr("basket", "item AS item_b", "pmod(xxhash64(item), tiles) AS tile")
-    pairs = left.join(right, ["basket", "tile"]).where("item_a < item_b").groupBy("item_a", "item_b").count()
+    proposing = items.attach(marked.where("held_out = 0"), "left_semi")
+    proposed = _pairs_of_narrow(wide.attach(proposing, "left_anti"))
+    if wide.row_count > held_out_count:
+        proposed = proposed.unionByName(_pairs_of_wide(wide.attach(proposing, "inner")))
 
-    pairs = pairs.where(f"count >= {min_baskets - len(widest)}")
+    pairs = proposed.groupBy("item_a", "item_b").count().where(f"count >= {min_baskets - held_out_count}")
     for side in "ab":
         renamed = {"baskets": f"baskets_{side}", "held_out": f"held_out_{side}"}
         pairs = items.attach(pairs, on=[f"item_{side}"]).withColumnsRenamed(renamed)
-    together = "count + size(array_intersect(held_out_a, held_out_b)) AS pair_baskets"
+    together = "count + bit_count(held_out_a & held_out_b) AS pair_baskets"
     counted = pairs.selectExpr("item_a", "item_b", together, "baskets_a", "baskets_b")
     return counted.where(f"pair_baskets >= {min_baskets}")
+
+
+def _pairs_of_narrow(contents: DataFrame) -> DataFrame:
+    """Pair the items of baskets that are known to hold at most ``TILE_ITEMS``."""
+    return (
+        contents.groupBy("basket")
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .selectExpr("items", "posexplode(items) AS (position, item_a)")
+        .selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b")
+    )
+
+
+def _pairs_of_wide(contents: DataFrame) -> DataFrame:
+    """Pair the items of baskets whose size is in ``count``. An item lies in one tile and visits all of them."""
+    tiled = contents.selectExpr("basket", "item", f"ceil(count / {TILE_ITEMS}) AS tiles")
+    visiting = tiled.selectExpr("basket", "item AS item_a", "explode(sequence(0, tiles - 1)) AS tile")
+    resident = tiled.selectExpr("basket", "item AS item_b", "pmod(xxhash64(item), tiles) AS tile")
+    # The input is small but the output is not, so the tiles must not be packed into few tasks by their size.
+    spread = visiting.repartition(shuffle_tasks(contents), "basket", "tile")
+    return spread.join(resident.hint("merge"), ["basket", "tile"]).where("item_a < item_b").select("item_a", "item_b")

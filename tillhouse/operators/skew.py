@@ -18,6 +18,11 @@ MIN_TASK_ROWS = 20_000
 _SLOTS_PER_TASK = 32
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Return the number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys:
     """The keys of a table that would overload their task in a shuffle. Null is a key too.
 
@@ -29,7 +34,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows)
         self._key_types = dict(rows.select(*keys).dtypes)
         self._slot_count = tasks * _SLOTS_PER_TASK
         rows_by_slot = dict(rows.groupBy(self._slot(keys)).count().collect())

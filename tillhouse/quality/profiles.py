@@ -73,19 +73,18 @@ def orphan_keys(tables: Mapping[str, DataFrame], masters: Mapping[str, DataFrame
     The uses are counted first, so the join sees each id once per table however hot it is.
     """
 
-    def uses(rows: DataFrame) -> DataFrame:
-        return rows.unpivot(INGESTED_AT, [key for key in masters if key in rows.columns], "column_name", "missing_id")
-
-    used = (
-        union_labelled("table_name", {name: uses(rows) for name, rows in tables.items()})
-        .where("missing_id IS NOT NULL")
-        .groupBy("table_name", "column_name", "missing_id")
-        .agg(
+    def uses(rows: DataFrame, key: str) -> DataFrame:
+        per_id = rows.where(f"{key} IS NOT NULL").groupBy(F.col(key).alias("missing_id"))
+        return per_id.agg(
             F.count("*").alias("row_count"),
             F.min(INGESTED_AT).alias("first_ingested_at"),
             F.max(INGESTED_AT).alias("last_ingested_at"),
         )
-    )
-    ids = {key: master.select(F.col(key).alias("missing_id")) for key, master in masters.items()}
-    known = union_labelled("column_name", ids).distinct()
-    return used.join(known, ["column_name", "missing_id"], "left_anti").select(*used.columns)
+
+    def orphans(key: str) -> DataFrame:
+        by_table = {name: uses(rows, key) for name, rows in tables.items() if key in rows.columns}
+        known = masters[key].select(key).distinct()
+        return union_labelled("table_name", by_table).join(known, F.col("missing_id") == F.col(key), "left_anti")
+
+    found = union_labelled("column_name", {key: orphans(key) for key in masters})
+    return found.select("table_name", *found.drop("table_name").columns)
