@@ -1,5 +1,6 @@
 """The command line and the configuration files that ship with it."""
 
+import re
 import uuid
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,7 @@ from tillhouse.deployment import Deployment
 from tillhouse.jobs import STREAMS
 from tillhouse.lake.lakehouse import LAYERS, Lakehouse
 from tillhouse.plans.sales import MissingPriceWarning
+from tillhouse.registry import QUERIES
 from tillhouse.settings import DEFAULT_RULES, Settings
 
 CONF = Path(__file__).parent.parent / "conf"
@@ -109,6 +111,11 @@ def test_a_lakehouse_from_empty_to_repaired(spark, tmp_path, monkeypatch):
     assert lake.read("audit_log").where("status = 'FAILED'").isEmpty()
 
 
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \| (?:job|report) ", (CONF.parent / "docs/queries.md").read_text(), re.M)
+    assert documented == list(QUERIES)
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     cli.main(["queries"])
     assert "expectation_metrics" in capsys.readouterr().out

@@ -57,6 +57,14 @@ def test_replace_leaves_no_old_row_or_column(spark, lake):
     assert spark.catalog.getTable(table.name).description == "The stores, as delivered."
 
 
+def test_a_replacement_whose_source_fails_keeps_the_old_rows(spark, lake):
+    table = lake.table("bronze_products")
+    table.replace(amounts(spark, (1, 1)))
+    with pytest.raises(Exception, match="connection lost"):
+        table.replace(spark.range(100).selectExpr("IF(id = 99, raise_error('connection lost'), id) AS id"))
+    assert_rows(table.read(), [(1, 1)])
+
+
 def test_a_load_is_appended_once_and_may_add_columns(spark, lake):
     table = lake.table("bronze_things")
     for _ in range(2):

@@ -10,9 +10,11 @@ from tests.comparing import assert_rows, at, rows_of, run_sql
 from tests.odd_rows import odd_rows
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.table import Table
+from tillhouse.plans.silver import update_silver
 from tillhouse.registry import QUERIES
 from tillhouse.sql import statement_for
 from tillhouse.streaming import inventory, orders
+from tillhouse.streaming.runs import load_name
 
 STREAMED_TABLES = ("order_events", "inventory_events", "pos_transactions")
 
@@ -47,6 +49,12 @@ def test_shuffled_deliveries_with_restarts(spark, lake, data, odd_dir, monkeypat
         assert_rows(QUERIES[name](spark, data.folder), rows_of(run_sql(data.folder, statement_for(QUERIES[name]))))
 
 
+def test_a_stream_whose_checkpoint_is_missing_refuses_to_start(spark, lake, data):
+    lake.table("silver_orders").append(load_name(0), spark.range(1))
+    with pytest.raises(RuntimeError, match="checkpoint .* is missing"):
+        update_silver(lake, "orders", data.deliver("order_events", [{"quantity": 1}]).stream("order_events"))
+
+
 def test_a_late_order_joins_sessions_across_a_month_end(lake, data):
     def sessions_after(*times):
         data.deliver("order_events", [{"customer_id": 1, "event_timestamp": time} for time in times])

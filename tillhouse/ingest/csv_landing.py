@@ -65,20 +65,28 @@ def read_cells(lake: Lakehouse, entity: str, names: Sequence[str]) -> DataFrame:
 
 def file_column_report(lake: Lakehouse, entities: Iterable[str]) -> DataFrame:
     """Describe what bronze holds of each file, column by column, for checking a load against its sender."""
+    return union_labelled("entity", {entity: _describe_files(lake.table(f"bronze_{entity}")) for entity in entities})
 
-    def cells(entity: str) -> DataFrame:
-        table = lake.table(f"bronze_{entity}")
-        columns = column_names(stored_header(table).read_json([]))
-        by_name = map_of({name: quoted(column) for name, column in columns.items()}, "map<string,string>")
-        return table.read().select(SOURCE_FILE, F.explode(by_name).alias("column_name", "cell"))
 
-    column = ("entity", SOURCE_FILE, "column_name")
-    values = union_labelled("entity", {entity: cells(entity) for entity in entities}).groupBy(*column, "cell").count()
+def _describe_files(table: Table) -> DataFrame:
+    """Count the cells under short keys, the file's last part and the column's place, and name those afterwards."""
+    columns = column_names(stored_header(table).read_json([]))
+    cells = F.posexplode(F.array(*map(quoted, columns.values())).cast("array<string>")).alias("place", "cell")
     measures = {
         "row_count": "sum(count)",
         "filled_count": "sum(IF(cell IS NULL, 0, count))",
         "distinct_count": "count(cell)",
         "total_chars": "sum(count * length(cell))",
     }
-    report = values.groupBy(*column).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    return report.where("filled_count > 0").select("entity", file_name(), "column_name", *measures)
+    column_name = F.get(F.lit(list(columns)).cast("array<string>"), "place").alias("column_name")
+    return (
+        table.read()
+        .withColumn("file", F.substring_index(SOURCE_FILE, "/", -1))
+        .select("file", cells)
+        .groupBy("file", "place", "cell")
+        .count()
+        .groupBy("file", "place")
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+        .where("filled_count > 0")
+        .select(file_name("file"), column_name, *measures)
+    )

@@ -87,13 +87,22 @@ class SharedPath:
 
 
 class OwnFolder(SharedPath):
-    """A new folder with a unique name. Nothing else can be in it, so it is the only kind of path ever removed."""
+    """A new folder with a unique name. Only this run knows of it, so it is the one kind of path that may be removed.
+
+    Used in a ``with`` statement, it lasts for the block.
+    """
 
     def __init__(self, parent: SharedPath, prefix: str) -> None:
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(parent._spark, f"{parent.uri}/{self.name}")
         self.make_folder()
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 

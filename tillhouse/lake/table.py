@@ -92,12 +92,9 @@ class Table:
         if folder.exists():
             return self.read_load(load).agg(*named_metrics(**metrics)).first().asDict()
         rows, observation = observed(rows, **metrics)
-        incoming = OwnFolder(self.state, "incoming")
-        try:
+        with OwnFolder(self.state, "incoming") as incoming:
             rows.write.parquet((incoming / "rows").uri)
             (incoming / "rows").move_to(folder)
-        finally:
-            incoming.remove()
         return observation.get
 
     def read_load(self, load: str) -> DataFrame:
@@ -105,19 +102,17 @@ class Table:
         return self.spark.read.schema(self._definition().schema).parquet((self.location / _file_name(load)).uri)
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None, load: str | None = None) -> int:
-        """Replace both the rows and the schema, and return the new row count. ``load`` then counts as merged."""
-        self._create_schema()
+        """Replace both the rows and the schema, and return the new row count. ``load`` then counts as merged.
+
+        Stored rows are overwritten only once the new ones are staged in full, so a failing source destroys nothing.
+        """
         rows, observation = observed(_partitioned(rows, partitioning) if partitioning else rows)
-        rows.write.saveAsTable(
-            self.name,
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partitioning.column if partitioning else None,
-            path=self.location.uri,
-            partitionOverwriteMode="static",
-            recursiveFileLookup=partitioning is None,
-        )
-        catalog.describe_table(self.spark, self.name, self.description)
+        if self.exists():
+            with OwnFolder(self.state, "staged") as staged:
+                rows.write.parquet(staged.uri, mode="append")
+                self._overwrite(self.spark.read.schema(rows.schema).parquet(staged.uri), partitioning)
+        else:
+            self._overwrite(rows, partitioning)
         definition = Definition(rows.schema, partitioning)
         if load is not None:
             self._applied_marker(definition, load).touch()
@@ -189,11 +184,30 @@ class Table:
         self._publish_staged(definition)
         staged.remove()
 
+    def holds(self, load: str) -> bool:
+        """Tell whether a load has been appended, or merged since the table was last replaced."""
+        if not self.exists():
+            return False
+        return (self.location / _file_name(load)).exists() or self._applied_marker(self._definition(), load).exists()
+
     def applied_loads(self) -> list[str]:
         """List the loads merged since the table was last replaced."""
         applied = self.state / self._definition().generation / "applied"
         return [unquote(name).removeprefix("load-") for name in applied.child_names()]
 
+    def _overwrite(self, rows: DataFrame, partitioning: Partitioning | None) -> None:
+        self._create_schema()
+        rows.write.saveAsTable(
+            self.name,
+            format="parquet",
+            mode="overwrite",
+            partitionBy=partitioning.column if partitioning else None,
+            path=self.location.uri,
+            partitionOverwriteMode="static",
+            recursiveFileLookup=partitioning is None,
+        )
+        catalog.describe_table(self.spark, self.name, self.description)
+
     def _publish_staged(self, definition: Definition) -> None:
         """Overwrite the stored partitions with those staged last, unless that has been done."""
         staged = self._staged_note(definition).read_json()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import Period
-from tillhouse.lake.scratch import materialize_measured
+from tillhouse.lake.scratch import materialize, materialize_measured
 from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.running_totals import with_totals_before
@@ -46,33 +46,51 @@ def recommend(purchases: DataFrame, period: Period, count: int = 10) -> DataFram
 
 
 def _candidates(bought: DataFrame, pair_count: int, aisles: Lookup, count: int) -> DataFrame:
-    """Score, for each customer, enough products from the top of their lists that ``count`` of each are new.
+    """Score those products that can be among each customer's best ``count`` new ones. Some may be owned already.
 
-    Within an aisle the scores follow popularity. A customer's best products are therefore among the first
-    ``count`` new ones of each aisle they have bought from and of the whole range, and scoring just those is exact.
+    Within a list the scores follow popularity, so the best are among its first ``count`` new products. Those also
+    set a floor: nothing that scores below all of them can make it. Both cuts are exact.
     """
     listed = aisles.table.selectExpr(_BOTH_LISTS, "product_id", "partners AS buyers")
     ranked, _ = with_totals_before(listed, ["list", F.desc("buyers"), "product_id"], position=F.lit(1))
     positions = Lookup(ranked, ["position"])
-    lists = positions.table.groupBy("list").agg(
+    interests = materialize(_interests(aisles.attach(bought), positions.table, pair_count, count))
+
+    at_depth = positions.attach(interests.where("deepest <= bottom"), on=["deepest"])
+    floors = at_depth.groupBy("customer_id").agg(F.expr("max(buyers * boost) AS floor"))
+    wanted = (
+        lookup(interests, floors, ["customer_id"])
+        .withColumn("deepest", F.least("deepest", "bottom"))
+        .withColumn("top", F.expr(f"explode(sequence(top, deepest, {_STRETCH}))"))
+        .hint("rebalance", "customer_id", "top")
+        .withColumn("position", F.expr(f"explode(sequence(top, least(top + {_STRETCH - 1}, deepest)))"))
+    )
+    scored = positions.attach(wanted, "inner", where="buyers * boost >= coalesce(floor, 0)")
+    return scored.selectExpr("customer_id", "product_id", "buyers * boost AS score")
+
+
+def _interests(bought: DataFrame, positions: DataFrame, pair_count: int, count: int) -> DataFrame:
+    """Return a row per customer and list that they bought from.
+
+    It has the ``boost`` of the list's scores, its ``top`` and ``bottom`` position, and the ``deepest`` position that
+    must be looked at to be sure of ``count`` new products.
+    """
+    lists = positions.groupBy("list").agg(
         F.min("position").alias("top"), F.max("position").alias("bottom"), F.sum("buyers").alias("list_buyers")
     )
-    interests = (
-        aisles.attach(bought)
-        .selectExpr("customer_id", _BOTH_LISTS, "lines")
+    per_list = (
+        bought.selectExpr("customer_id", _BOTH_LISTS, "lines")
         .groupBy("customer_id", "list")
         .agg(F.count("*").alias("owned"), F.sum("lines").alias("lines"))
     )
     usual_lines = f"{_PRIOR_LINES} * list_buyers / {pair_count} + {_PRIOR_LINES_PER_AISLE}"
-    wanted = (
-        lookup(interests, lists, ["list"])
-        .withColumn("boost", F.expr(f"IF(list = 'range', 1, 1 + lines / ({usual_lines}))"))
-        .withColumn("deepest", F.expr(f"least(top + owned + {count - 1}, bottom)"))
-        .selectExpr("customer_id", "boost", "deepest", f"explode(sequence(top, deepest, {_STRETCH})) AS top")
-        .hint("rebalance", "customer_id", "top")
-        .selectExpr("customer_id", "boost", f"explode(sequence(top, least(top + {_STRETCH - 1}, deepest))) AS position")
+    return lookup(per_list, lists, ["list"]).selectExpr(
+        "customer_id",
+        f"IF(list = 'range', 1, 1 + lines / ({usual_lines})) AS boost",
+        "top",
+        "bottom",
+        f"top + owned + {count - 1} AS deepest",
     )
-    return positions.attach(wanted).selectExpr("customer_id", "product_id", "buyers * boost AS score")
 
 
 def _learn_aisles(bought: DataFrame, total_weight: float, passes: int = 2) -> Lookup:

@@ -60,7 +60,7 @@ def update_fact(lake: Lakehouse) -> None:
     flow = "priced" if "product_price" in transactions.columns else "unpriced"
 
     def store(lines: DataFrame, load: str) -> None:
-        write = replace_fact if load == load_name(0) else merge_into_fact
+        write = replace_fact if load == load_name(0, flow) else merge_into_fact
         write(lake, lines, load)
 
     lines = sale_lines(transactions, lake.stream("silver_orders")).select(*GRAIN, "quantity", "unit_price")

@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 
 # Spark remembers the progress of the last hundred micro-batches, far more than can finish in this time.
 _POLL_SECONDS = 1
+# Each stream into a table has a name, its *flow*, and a checkpoint under that name. Most tables have just one.
+_MAIN_FLOW = "stream"
 
 
 class StreamRun(NamedTuple):
@@ -28,9 +30,9 @@ class StreamRun(NamedTuple):
     caught_up: bool
 
 
-def load_name(batch_id: int) -> str:
+def load_name(batch_id: int, flow: str = _MAIN_FLOW) -> str:
     """Name a micro-batch. The names sort in the order of the batches."""
-    return f"batch-{batch_id:09d}"
+    return f"{flow}-{batch_id:09d}"
 
 
 def append_stream(stream: DataFrame, table: Table, max_seconds: float = float("inf")) -> StreamRun:
@@ -41,13 +43,13 @@ def append_stream(stream: DataFrame, table: Table, max_seconds: float = float("i
     """
     table.ensure_columns(stream.schema)
     table.register()
-    writer = _until_caught_up(stream.observe("stored", F.count("*").alias("rows")), table, "stream")
+    writer = _until_caught_up(stream.observe("stored", F.count("*").alias("rows")), table, _MAIN_FLOW)
     with many_small_files(table.spark):
         return _follow(writer.format("parquet").toTable(table.name), time.monotonic() + max_seconds)
 
 
 def for_each_load(
-    stream: DataFrame, table: Table, store: Callable[[DataFrame, str], Result], flow: str = "stream"
+    stream: DataFrame, table: Table, store: Callable[[DataFrame, str], Result], flow: str = _MAIN_FLOW
 ) -> list[Result]:
     """Call ``store`` with each waiting micro-batch and its load name, and return what the calls return.
 
@@ -105,4 +107,7 @@ def _follow(query: StreamingQuery, deadline: float) -> StreamRun:
 
 def _until_caught_up(stream: DataFrame, table: Table, flow: str) -> DataStreamWriter:
     checkpoint = table.state / "checkpoints" / flow
+    if not checkpoint.exists() and (table.holds(load_name(0, flow)) or (table.location / "_spark_metadata").exists()):
+        # Batches would be numbered from 0 again, and new rows be skipped as if they were replays.
+        raise RuntimeError(f"{table.name} holds batches, but their checkpoint {checkpoint.uri} is missing")
     return stream.writeStream.option("checkpointLocation", checkpoint.uri).trigger(availableNow=True)
