@@ -65,6 +65,18 @@ def test_a_replacement_whose_source_fails_keeps_the_old_rows(spark, lake):
     assert_rows(table.read(), [(1, 1)])
 
 
+def test_a_derived_table_is_rewritten_only_when_its_source_has_changed(spark, lake):
+    source, derived = lake.table("silver_stores"), lake.table("gold_dim_stores")
+    source.append("a", amounts(spark, (1, 1)))
+    derived.derive(source.read())
+    first_files = data_files(derived)
+    derived.derive(source.read())
+    assert data_files(derived) == first_files
+    source.append("b", amounts(spark, (2, 2)))
+    derived.derive(source.read())
+    assert_rows(derived.read(), [(1, 1), (2, 2)])
+
+
 def test_a_load_is_appended_once_and_may_add_columns(spark, lake):
     table = lake.table("bronze_things")
     for _ in range(2):

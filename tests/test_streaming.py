@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -37,15 +38,18 @@ def every_write_replayed(monkeypatch):
 
 @pytest.mark.parametrize("name", ["orders_quarantine", *(name for name in QUERIES if name.startswith("stream_"))])
 def test_shuffled_deliveries_with_restarts(spark, lake, data, odd_dir, monkeypatch, every_write_replayed, name):
+    """The rows come in three random parts, and then the newest of them once more, which reaches back only a little."""
     monkeypatch.setattr(Lakehouse, "temporary", lambda _: Lakehouse(spark, lake.settings))
     tables = {table: pq.read_table(f"{odd_dir}/{table}.parquet") for table in odd_rows()}
     for table in tables.keys() - STREAMED_TABLES:
         data.deliver(table, tables[table])
 
-    for part in range(3):
+    for part in range(4):
         for table in STREAMED_TABLES:
-            order = random.Random(5).sample(range(len(tables[table])), len(tables[table]))
-            data.deliver(table, tables[table].take(order[part::3]))
+            rows = tables[table]
+            order = random.Random(5).sample(range(len(rows)), len(rows))
+            newest = rows.filter(pc.field("_ingested_at") >= at("2025-11-01"))
+            data.deliver(table, rows.take(order[part::3]) if part < 3 else newest)
         assert_rows(QUERIES[name](spark, data.folder), rows_of(run_sql(data.folder, statement_for(QUERIES[name]))))
 
 
@@ -55,6 +59,18 @@ def test_a_stream_whose_checkpoint_is_missing_refuses_to_start(spark, lake, data
         update_silver(lake, "orders", data.deliver("order_events", [{"quantity": 1}]).stream("order_events"))
 
 
+def test_times_beyond_the_calendars_ends_do_not_stop_a_stream(lake, data):
+    # In UTC these lie in the years 0 and 10000.
+    times = ["0001-01-01 00:00:00+02:00", "9999-12-31 23:30:00-01:00"]
+    reading = {"store_id": 1, "product_id": 1, "reorder_threshold": 5, "stock_level": 1}
+    for delivered in (1, 2):
+        data.deliver("order_events", [{"event_timestamp": time} for time in times])
+        data.deliver("inventory_events", [{**reading, "event_timestamp": time} for time in times])
+        hours = orders.total_hourly_sales(lake, data.stream("order_events"))
+        assert_rows(hours.select("order_count"), [(delivered,)] * 2)
+        assert inventory.raise_reorder_alerts(lake, data.stream("inventory_events")).count() == 1
+
+
 def test_a_late_order_joins_sessions_across_a_month_end(lake, data):
     def sessions_after(*times):
         data.deliver("order_events", [{"customer_id": 1, "event_timestamp": time} for time in times])
@@ -74,3 +90,5 @@ def test_late_readings_move_and_restore_an_alert(lake, data):
     assert_rows(alerts_after("2025-03-01", 5), [(at("2025-03-01"), None)])
     assert_rows(alerts_after("2025-01-01", 2), [(at("2025-01-01"), None)])
     assert_rows(alerts_after("2025-02-01", 9), [(at("2025-01-01"), None), (at("2025-03-01"), 9)])
+    assert alerts_after("2025-06-01", 8).count() == 2
+    assert_rows(alerts_after("2025-09-01", 1).where("alert_at > '2025-08-01'"), [(at("2025-09-01"), 8)])

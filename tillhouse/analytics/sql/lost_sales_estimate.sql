@@ -10,7 +10,9 @@ WITH watched AS (
     QUALIFY stock_level <= 0
 ), sold AS (
     SELECT p.*, 86400 = (
-        SELECT coalesce(sum(greatest(least(until, epoch(transaction_date + 1)) - greatest(since, epoch(transaction_date)), 0)), 0)
+        SELECT coalesce(sum(greatest(
+            least(until, epoch(transaction_date + 1)) - greatest(since, epoch(transaction_date)), 0
+        )), 0)
         FROM outages o
         WHERE o.store_id = p.store_id AND o.product_id = p.product_id
     ) AS empty_all_day
@@ -21,7 +23,8 @@ WITH watched AS (
     SELECT *, last_day - first_day + 1 - coalesce(stockout_days, 0) AS days_in_stock
     FROM watched
     LEFT JOIN (
-        SELECT store_id, product_id, count(*) FILTER (WHERE is_new) AS stockouts, sum(until - since) / 86400 AS stockout_days
+        SELECT store_id, product_id, count(*) FILTER (WHERE is_new) AS stockouts,
+            sum(until - since) / 86400 AS stockout_days
         FROM outages
         GROUP BY ALL
     ) USING (store_id, product_id)
@@ -34,8 +37,10 @@ WITH watched AS (
     ) USING (store_id, product_id)
 )
 SELECT store_id, product_id, stockouts, stockout_days,
-    (coalesce(units_in, 0) + 28 * coalesce(sum(units_in) OVER product, 0) / greatest(sum(days_in_stock) OVER product, 1))
-        / (days_in_stock + 28) AS daily_demand,
+    (
+        coalesce(units_in, 0)
+        + 28 * coalesce(sum(units_in) OVER product, 0) / greatest(sum(days_in_stock) OVER product, 1)
+    ) / (days_in_stock + 28) AS daily_demand,
     greatest(daily_demand * stockout_days - coalesce(units_out, 0), 0) AS lost_units,
     IF(lost_units = 0, 0, lost_units * sum(paid) OVER product / sum(paid_units) OVER product) AS lost_revenue
 FROM shelves

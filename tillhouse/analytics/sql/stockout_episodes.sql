@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT *, count(*) FILTER (WHERE stock_level > 0) OVER shelf AS run_no, lead(event_timestamp) OVER shelf AS next_read
+    SELECT *, count(*) FILTER (WHERE stock_level > 0) OVER shelf AS run_no,
+        lead(event_timestamp) OVER shelf AS next_read
     FROM stock_readings
     WINDOW shelf AS (PARTITION BY store_id, product_id ORDER BY event_timestamp)
 )

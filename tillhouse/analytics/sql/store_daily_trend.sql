@@ -11,7 +11,8 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT s.*,
-    sum(s.revenue) OVER (PARTITION BY s.store_id ORDER BY s.calendar_date RANGE INTERVAL 6 DAYS PRECEDING) AS revenue_7d,
+    sum(s.revenue) OVER (PARTITION BY s.store_id ORDER BY s.calendar_date RANGE INTERVAL 6 DAYS PRECEDING)
+        AS revenue_7d,
     sum(s.revenue) OVER (PARTITION BY s.store_id, s.fiscal_period ORDER BY s.calendar_date) AS period_to_date,
     earlier.revenue AS revenue_week_before
 FROM series s

@@ -18,6 +18,7 @@ _PERIOD = {"type": Period.parse, "metavar": "FIRST..LAST", "help": "days to cove
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Describe the commands. A job's help is its docstring."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run the retail lakehouse's jobs and reports.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 

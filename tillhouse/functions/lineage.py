@@ -24,6 +24,7 @@ def with_load_time(rows: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def without_lineage(rows: DataFrame) -> DataFrame:
+    """Drop whichever lineage columns the rows have."""
     return rows.drop(*LINEAGE)
 
 

@@ -22,6 +22,7 @@ class Period:
 
     @classmethod
     def year(cls, year: int) -> Period:
+        """Return a calendar year."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
     @classmethod
@@ -32,6 +33,7 @@ class Period:
 
     @property
     def days(self) -> int:
+        """The number of days."""
         return (self.last - self.first).days + 1
 
     def contains(self, day: str = "transaction_date") -> Column:
@@ -53,6 +55,7 @@ def utc_day_sql(instant: str) -> str:
 
 
 def utc_day(instant: str) -> Column:
+    """Return the UTC day of a timestamp column."""
     return F.expr(utc_day_sql(instant))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import SOURCE, without_lineage
 from tillhouse.ingest import csv_strict, topics
@@ -27,7 +28,8 @@ def topic_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     caught_up = False
     while not caught_up:
         caught_up = topics.archive_topics(lake, broker, ["orders"]).caught_up
-    return lake.read("bronze_orders_raw").select("order_key", "payload", "topic", "msg_partition", "msg_offset", SOURCE)
+    texts = (F.make_valid_utf8(name).alias(name) for name in ("order_key", "payload"))
+    return lake.read("bronze_orders_raw").select(*texts, "topic", "msg_partition", "msg_offset", SOURCE)
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

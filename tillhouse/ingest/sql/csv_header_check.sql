@@ -8,7 +8,8 @@ WITH files AS (
     FROM (SELECT *, first(header) OVER (PARTITION BY entity ORDER BY landed_at, file_name) AS expected FROM files)
 )
 SELECT file_name, entity,
-    CASE WHEN header = expected THEN 'same' WHEN added = [] AND missing = [] THEN 'reordered' ELSE 'changed' END AS verdict,
+    CASE WHEN header = expected THEN 'same'
+        WHEN added = [] AND missing = [] THEN 'reordered' ELSE 'changed' END AS verdict,
     coalesce(array_to_string(added, ','), '') AS added_columns,
     coalesce(array_to_string(missing, ','), '') AS missing_columns,
     IF(header = expected, len(list_filter(lines[2:], lambda line: trim(line) <> '')), 0) AS loaded_rows

@@ -49,6 +49,7 @@ DESCRIPTIONS = {
     "silver_current_orders": "The newest event of each web order.",
     "silver_enriched_orders": "Order events with the brand, region and loyalty tier current at their load.",
     "silver_alert_readings": "The stock readings from which reorder alerts are derived.",
+    "silver_closing_readings": "The last stock reading of each store, product and month, without the newest batch.",
     "silver_low_stock_events": "The orders and low-stock reports that later arrivals may still match.",
     "gold_dim_customers": "The open version of each customer.",
     "gold_dim_products": "The products of the newest snapshot.",
@@ -92,9 +93,11 @@ class Lakehouse:
             return self._tables[key]
 
     def read(self, key: str) -> DataFrame:
+        """Return a table's current rows."""
         return self.table(key).read()
 
     def stream(self, key: str) -> DataFrame:
+        """Return a table's rows as a stream."""
         return self.table(key).stream()
 
     def row_counts(self, keys: Sequence[str]) -> DataFrame:

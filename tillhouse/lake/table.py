@@ -6,6 +6,7 @@ load that the table already holds is skipped.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Callable
 from typing import Any
@@ -49,6 +50,7 @@ class Table:
         self._catalog_lock = threading.RLock()
 
     def exists(self) -> bool:
+        """Tell whether the table has ever been written, by any session."""
         return self._definition_file.exists()
 
     def register(self) -> Definition:
@@ -119,6 +121,13 @@ class Table:
         self._definition_file.write_json(definition.to_json())
         return observation.get["rows"]
 
+    def derive(self, source: DataFrame, transform: Transform = lambda rows: rows) -> None:
+        """Replace the table by a transform of stored rows, unless it was last derived from the very same files."""
+        files = sorted(source.inputFiles())
+        load = hashlib.sha256("\n".join(files).encode()).hexdigest()
+        if not (files and self.holds(load)):
+            self.replace(transform(source), load=load)
+
     def merge(
         self,
         load: str,
@@ -192,6 +201,8 @@ class Table:
 
     def applied_loads(self) -> list[str]:
         """List the loads merged since the table was last replaced."""
+        if not self.exists():
+            return []
         applied = self.state / self._definition().generation / "applied"
         return [unquote(name).removeprefix("load-") for name in applied.child_names()]
 

@@ -11,19 +11,19 @@ from tillhouse.operators.rows import latest
 CUSTOMER_HISTORY = "silver_customers_scd2"
 
 
-def publish_customers(lake: Lakehouse) -> int:
-    """Replace the customer dimension by the open versions of the stored history."""
-    return lake.table("gold_dim_customers").replace(open_versions(lake.read(CUSTOMER_HISTORY)))
+def publish_customers(lake: Lakehouse) -> None:
+    """Replace the customer dimension by the open versions of the stored history, if that has changed."""
+    lake.table("gold_dim_customers").derive(lake.read(CUSTOMER_HISTORY), open_versions)
 
 
-def publish_products(lake: Lakehouse) -> int:
-    """Replace the product dimension by the silver products."""
-    return lake.table("gold_dim_products").replace(lake.read("silver_products"))
+def publish_products(lake: Lakehouse) -> None:
+    """Replace the product dimension by the silver products, if they have changed."""
+    lake.table("gold_dim_products").derive(lake.read("silver_products"))
 
 
-def publish_stores(lake: Lakehouse) -> int:
-    """Replace the store dimension by the silver stores. A store that was delivered twice appears twice."""
-    return lake.table("gold_dim_stores").replace(lake.read("silver_stores"))
+def publish_stores(lake: Lakehouse) -> None:
+    """Replace the store dimension by the silver stores, if they have changed. Repeated deliveries all appear."""
+    lake.table("gold_dim_stores").derive(lake.read("silver_stores"))
 
 
 def latest_documents(snapshots: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -42,12 +42,12 @@ def clean(bronze: DataFrame, dataset: str) -> DataFrame:
     return rows if dataset == "calendar" else typed(rows)
 
 
-def replace_silver_products(lake: Lakehouse, bronze: DataFrame) -> int:
-    """Replace ``silver_products`` by the newest snapshot in bronze and return its size."""
-    return lake.table("silver_products").replace(without_lineage(newest_snapshot(bronze, INGESTED_AT)))
+def replace_silver_products(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Replace ``silver_products`` by the newest snapshot in bronze, if bronze has changed."""
+    lake.table("silver_products").derive(bronze, _newest_snapshot)
 
 
-def newest_snapshot(snapshots: DataFrame, taken_at: str) -> DataFrame:
-    """Keep the rows of the last snapshot. Its time is fetched first, so that the filter reaches the scan."""
-    newest = snapshots.agg(F.unix_micros(F.max(taken_at))).first()[0]
-    return snapshots.where(F.col(taken_at) == F.timestamp_micros(F.lit(newest)))
+def _newest_snapshot(bronze: DataFrame) -> DataFrame:
+    """Keep the rows of the last load. Its time is fetched first, so that the filter reaches the scan."""
+    newest = bronze.agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
+    return without_lineage(bronze.where(F.col(INGESTED_AT) == F.timestamp_micros(F.lit(newest))))

@@ -1,12 +1,13 @@
 WITH lines AS (
     SELECT transaction_date, store_id, product_id, quantity, product_price AS unit_price, row_number() OVER (
-        PARTITION BY transaction_id, transaction_date, store_id, product_id, customer_id, raw.quantity, raw.product_price
+        PARTITION BY transaction_id, transaction_date, store_id, product_id, customer_id, raw.quantity,
+            raw.product_price
     ) AS copy_no
     FROM typed_transactions
     UNION ALL
     SELECT transaction_date, store_id, product_id, quantity, unit_price, row_number() OVER (
-        PARTITION BY order_id, transaction_date, raw.stock_date, product_id, customer_id, store_id, quantity, unit_price,
-            raw.event_timestamp
+        PARTITION BY order_id, transaction_date, raw.stock_date, product_id, customer_id, store_id, quantity,
+            unit_price, raw.event_timestamp
     )
     FROM typed_orders
 )

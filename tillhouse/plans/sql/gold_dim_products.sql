@@ -1 +1,2 @@
-SELECT * EXCLUDE (snapshot_at) FROM product_snapshots WHERE snapshot_at = (SELECT max(snapshot_at) FROM product_snapshots)
+SELECT * EXCLUDE (snapshot_at) FROM product_snapshots
+WHERE snapshot_at = (SELECT max(snapshot_at) FROM product_snapshots)

@@ -7,7 +7,8 @@ WITH summaries (names, row_count, failed_rows, units, total_revenue) AS (
         sum(quantity), sum(quantity * unit_price)
     FROM order_events
     UNION ALL
-    SELECT ['silver_inventory'], count(*), count(*) FILTER (WHERE (stock_level >= 0) IS NOT TRUE), sum(stock_level), NULL
+    SELECT ['silver_inventory'], count(*), count(*) FILTER (WHERE (stock_level >= 0) IS NOT TRUE), sum(stock_level),
+        NULL
     FROM inventory_events
     UNION ALL SELECT ['silver_calendar'], count(*), 0, NULL, NULL FROM calendar_days
     UNION ALL SELECT ['silver_stores', 'gold_dim_stores'], count(*), 0, NULL, NULL FROM stores

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT job_name, logged_at AS started_at, lead(logged_at) OVER (PARTITION BY job_name ORDER BY logged_at) AS next_start
+    SELECT job_name, logged_at AS started_at, lead(logged_at) OVER (PARTITION BY job_name ORDER BY logged_at)
+        AS next_start
     FROM (SELECT DISTINCT job_name, logged_at FROM audit_log WHERE status = 'STARTED')
 )
 SELECT r.job_name, started_at, coalesce(min(status), 'UNFINISHED') AS outcome, max(logged_at) AS ended_at,

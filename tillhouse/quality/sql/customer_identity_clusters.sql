@@ -1,7 +1,8 @@
 WITH RECURSIVE holdings AS (
     SELECT customer_id, lower(trim(email, ' ')) AS contact FROM customer_contacts WHERE trim(email, ' ') LIKE '_%@%_'
     UNION
-    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM customer_contacts WHERE length(digits) >= 7
+    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM customer_contacts
+    WHERE length(digits) >= 7
 ), shared AS (
     SELECT * FROM holdings WHERE customer_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY contact) <= 20
 ), reachable (customer_id, other) AS (

@@ -4,7 +4,8 @@ WITH dated AS (
     UNION ALL SELECT 'store_returns', return_date, _ingested_at FROM typed_returns
     UNION ALL SELECT 'inventory_events', timezone('UTC', event_timestamp)::DATE, _ingested_at FROM typed_inventory
 ), counts AS (
-    SELECT table_name, (timezone('UTC', _ingested_at)::DATE - business_date)::INTEGER AS days_late, count(*) AS row_count
+    SELECT table_name, (timezone('UTC', _ingested_at)::DATE - business_date)::INTEGER AS days_late,
+        count(*) AS row_count
     FROM dated
     GROUP BY ALL
 )

@@ -38,6 +38,7 @@ _BRONZE_KEYS = {table: key for key, table in RAW_TABLES.items()}
 
 
 def open_data(spark: SparkSession, source: Source) -> RetailData:
+    """Return the view of a folder of raw tables, or of a lakehouse."""
     return LakeData(source) if isinstance(source, Lakehouse) else RawData(spark, source)
 
 
@@ -49,6 +50,7 @@ class RetailData(ABC):
         """Return a table as it was loaded: with its lineage, and with dates and amounts that may still be text."""
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Return several tables by name."""
         return {name: self.read(name) for name in names}
 
     def events(self, dataset: str) -> DataFrame:
@@ -60,6 +62,7 @@ class RetailData(ABC):
         return self.read(RAW_TABLES[f"bronze_{collection}"])
 
     def sale_lines(self) -> DataFrame:
+        """Return all till lines and web orders, typed and in common columns."""
         return sales.sale_lines(self.events("transactions"), self.events("orders"))
 
     def purchases(self, period: Period | None = None) -> DataFrame:
@@ -70,15 +73,19 @@ class RetailData(ABC):
         return sales.purchases(sales.sale_lines(*channels))
 
     def stock_readings(self) -> DataFrame:
+        """Return the inventory events that say how much of a product a store had at a known time."""
         return stock.usable_readings(self.events("inventory"))
 
     def latest_products(self, *columns: str) -> DataFrame:
+        """Return the id and some columns of each product's last document."""
         return dimensions.latest_documents(self.states("products"), "product_id", *columns)
 
     def latest_customers(self, *columns: str) -> DataFrame:
+        """Return the id and some columns of each customer's last document."""
         return dimensions.latest_documents(self.states("customers"), "customer_id", *columns)
 
     def latest_stores(self) -> DataFrame:
+        """Return the last delivered row of each store."""
         return dimensions.latest_stores(self.read("stores"))
 
 
@@ -86,9 +93,11 @@ class RawData(TableFolder, RetailData):
     """A folder of raw Parquet tables, such as an export from another system."""
 
     def broker(self) -> FolderBroker:
+        """Return the table of messages as a source of topics."""
         return FolderBroker(self.path("topic_messages"))
 
     def bronze(self) -> RawBronze:
+        """Return the tables as the input of a refresh."""
         return RawBronze(self)
 
 

@@ -97,6 +97,7 @@ def split_cells(line: str, width: int) -> Column:
 
 
 def is_record(line: str) -> Column:
+    """Test that a line holds more than spaces."""
     return F.expr(f"trim({line}) <> ''")
 
 

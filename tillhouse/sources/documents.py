@@ -14,6 +14,8 @@ SAMPLE_DOCUMENTS = 10_000
 
 
 class DocumentStore(Protocol):
+    """Where the snapshot job finds the collections."""
+
     def read(self, spark: SparkSession, collection: str, schema: StructType | None) -> DataFrame:
         """Read a whole collection under the schema, or under an inferred one if there is none."""
 

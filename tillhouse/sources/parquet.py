@@ -39,9 +39,11 @@ class TableFolder:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """Return a table, under its declared schema if it has one."""
         return self.spark.read.load(self.path(table), format="parquet", schema=DECLARED.get(table))
 
     def stream(self, table: str) -> DataFrame:
+        """Return a table as a stream that delivers each of its files once."""
         return stream_parquet(self.spark, self.path(table), DECLARED.get(table) or self.read(table).schema)
 
 

@@ -22,6 +22,8 @@ KAFKA_DEFAULTS = {
 
 
 class Broker(Protocol):
+    """Where the topic jobs find and put messages."""
+
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """Stream a topic from its earliest message."""
 

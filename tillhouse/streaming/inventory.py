@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.parsing import typed, where_parsed
-from tillhouse.functions.times import utc_day_sql
+from tillhouse.functions.times import month_of, utc_day, utc_day_sql
+from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.scratch import materialize
+from tillhouse.lake.table import Table
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import latest, union_all, union_labelled
 from tillhouse.operators.timelines import Timeline, along_timelines
@@ -34,7 +37,8 @@ def raise_reorder_alerts(lake: Lakehouse, inventory: DataFrame) -> DataFrame:
     """Keep one alert for each time that a stock fell to its reorder threshold, and return the table.
 
     Whether a reading is an alert depends on the one before it in event time, which may arrive later. The readings
-    are therefore stored too, and a batch has its shelves judged anew from its earliest reading of each.
+    are therefore stored too, and a batch has its shelves judged anew from its earliest reading of each. Of the
+    months before the batch begins, it reads only each shelf's closing reading.
     """
     readings = lake.table("silver_alert_readings")
     alerts = lake.table("gold_reorder_alerts")
@@ -44,18 +48,31 @@ def raise_reorder_alerts(lake: Lakehouse, inventory: DataFrame) -> DataFrame:
         return latest(rows, [*SHELF, "alert_at"], ["is_alert"]).where("is_alert IS NOT FALSE").drop("is_alert")
 
     def store(batch: DataFrame, load: str) -> None:
-        readings.append(load, batch)
-        if alerts.exists():
-            earliest = readings.read_load(load).groupBy(*SHELF).agg(F.min("event_timestamp").alias("since"))
-            verdicts = materialize(_judge(lookup(readings.read(), earliest, SHELF, "inner")))
-        else:
-            verdicts = _judge(readings.read().withColumn("since", F.col("event_timestamp")))
-        alerts.merge(load, verdicts, apply_verdicts, lake.by_period(utc_day_sql("alert_at")))
-
-    for_each_load(usable_readings(inventory), alerts, store)
+        first_month = readings.append(load, batch, first_month=F.unix_date(F.min("month")))["first_month"]
+        new, layout = readings.read_load(load), lake.by_period(utc_day_sql("alert_at"))
+        if not alerts.exists():
+            verdicts = _judge(new.withColumn("since", F.col("event_timestamp")))
+            alerts.replace(verdicts.where("is_alert").drop("is_alert"), layout, load)
+            return
+        is_recent = F.col("month") >= F.date_from_unix_date(F.lit(first_month))
+        closings = _closing_readings(lake, readings, alerts.applied_loads())
+        history = readings.read().where(is_recent).unionByName(closings.where(~is_recent))
+        earliest = new.groupBy(*SHELF).agg(F.min("event_timestamp").alias("since"))
+        alerts.merge(load, materialize(_judge(lookup(history, earliest, SHELF, "inner"))), apply_verdicts, layout)
+
+    for_each_load(usable_readings(inventory).withColumn("month", month_of(utc_day("event_timestamp"))), alerts, store)
     return alerts.read()
 
 
+def _closing_readings(lake: Lakehouse, readings: Table, loads: Sequence[str]) -> DataFrame:
+    """Return each shelf's last reading of every month, from a table that first catches up with the given loads."""
+    closings = lake.table("silver_closing_readings")
+    layout = Partitioning("closed_month", "month")
+    for load in sorted(set(loads) - set(closings.applied_loads())):
+        closings.merge(load, readings.read_load(load), lambda rows: last_reading(rows, "month"), layout)
+    return closings.read()
+
+
 def _judge(readings: DataFrame) -> DataFrame:
     """Tell for each reading from its shelf's ``since`` on whether it is an alert.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import shifted, span_start, utc_day_sql
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.scratch import materialize_measured
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.sales import REVENUE
 from tillhouse.schemas import ORDER_EVENT
@@ -78,11 +79,14 @@ def track_sessions(lake: Lakehouse, orders: DataFrame, gap: timedelta = timedelt
     """
 
     def within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-        reach = new.groupBy("customer_id").agg(
+        per_customer = new.groupBy("customer_id").agg(
             F.min(shifted("session_start", -gap)).alias("reach_start"),
             F.max(shifted("session_end", gap)).alias("reach_end"),
         )
-        near = stored.join(reach, "customer_id").where("session_end >= reach_start AND session_start <= reach_end")
+        reach, overall = materialize_measured(per_customer, start=F.unix_micros(F.min("reach_start")))
+        # As a constant, this bound lets the scan skip the files of sessions that ended earlier.
+        recent = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(overall["start"])))
+        near = recent.join(reach, "customer_id").where("session_end >= reach_start AND session_start <= reach_end")
         return near.select(*stored.columns)
 
     changes = _timed(orders.where("customer_id IS NOT NULL")).selectExpr(
