@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import Period
-from tillhouse.lake.scratch import materialize_measured
+from tillhouse.lake.scratch import materialize, materialize_measured
 from tillhouse.plans.sales import within
 from tillhouse.session import side_by_side
 
@@ -21,7 +21,8 @@ def segment_customers(purchases: DataFrame, period: Period, segments: int = 4, s
     """Assign each of a period's customers to a segment, on features scaled to mean 0 and variance 1.
 
     A constant feature tells no customers apart and is left out. K-means can settle in a poor optimum, so it is run
-    from several seeded ``starts`` and the tightest fit is kept.
+    from several seeded ``starts`` and the tightest fit is kept. It learns from the distinct habits, weighted by
+    their customers. Those are ratios of small counts, so their number grows far slower than that of the customers.
     """
     habits = (
         within(purchases.where("customer_id IS NOT NULL"), period)
@@ -45,10 +46,13 @@ def segment_customers(purchases: DataFrame, period: Period, segments: int = 4, s
     ]
     if not scaled:
         return customers.withColumn("segment", F.lit(0))
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    vector = array_to_vector(F.array(*scaled))
+    points = materialize(customers.groupBy(*customers.drop("customer_id").columns).count())
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count", predictionCol="segment")
+        return k_means.fit(points.withColumn("features", vector))
 
     fits = side_by_side(purchases.sparkSession, [partial(fit, seed) for seed in range(starts)])
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(customers.withColumn("features", vector)).drop("features")

@@ -10,13 +10,19 @@ from tillhouse.functions.parsing import typed
 from tillhouse.lake.audit import record_rule_counts
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.rules import pass_counters
+from tillhouse.schemas import TILL_LINE
 from tillhouse.streaming.runs import for_each_load
 
 # The datasets whose bronze table only grows.
 APPENDED_DATASETS = ("transactions", "orders", "inventory", "stores", "calendar")
 
 # The columns of a file feed come from its headers. These are there in silver even if no file has had them yet.
-_REQUIRED_COLUMNS = {"transactions": ["quantity"], "stores": ["store_id"], "calendar": ["calendar_date"]}
+# The price is not among them, because a feed without that column sells at zero and not at an unknown price.
+_REQUIRED_COLUMNS = {
+    "transactions": [name for name in TILL_LINE.names if name != "product_price"],
+    "stores": ["store_id"],
+    "calendar": ["calendar_date"],
+}
 
 
 def update_silver(lake: Lakehouse, dataset: str, bronze: DataFrame) -> int:

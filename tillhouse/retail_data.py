@@ -16,6 +16,7 @@ from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.history import opening_states
 from tillhouse.plans import dimensions, sales, stock
 from tillhouse.plans.histories import CollectionHistory
+from tillhouse.schemas import CALENDAR_DAY, INSTANT, STORE, TEXT, struct_of
 from tillhouse.sources.parquet import DECLARED, TableFolder
 from tillhouse.sources.topics import FolderBroker
 
@@ -35,6 +36,12 @@ RAW_TABLES = {
     "bronze_contacts": "customer_contacts",
 }
 _BRONZE_KEYS = {table: key for key, table in RAW_TABLES.items()}
+# What reports count on. A bronze table has whatever columns its files or documents happened to have.
+_EXPECTED_COLUMNS = {
+    **DECLARED,
+    "stores": struct_of(STORE, _source_file=TEXT, _ingested_at=INSTANT),
+    "calendar_days": struct_of(CALENDAR_DAY, _source_file=TEXT, _ingested_at=INSTANT),
+}
 
 
 def open_data(spark: SparkSession, source: Source) -> RetailData:
@@ -125,7 +132,7 @@ class LakeData(RetailData):
         if table.endswith("_snapshots"):
             return CollectionHistory(self.lake, key.removeprefix("bronze_")).snapshots()
         rows = archived_messages(self.lake) if table == "topic_messages" else typed(self.lake.read(key), ID_PARSERS)
-        return rows.select(*conformed(rows, DECLARED[table])) if table in DECLARED else rows
+        return rows.select(*conformed(rows, _EXPECTED_COLUMNS[table]))
 
     def events(self, dataset: str) -> DataFrame:
         return self.lake.read(f"silver_{dataset}")

@@ -107,7 +107,8 @@ def _follow(query: StreamingQuery, deadline: float) -> StreamRun:
 
 def _until_caught_up(stream: DataFrame, table: Table, flow: str) -> DataStreamWriter:
     checkpoint = table.state / "checkpoints" / flow
-    if not checkpoint.exists() and (table.holds(load_name(0, flow)) or (table.location / "_spark_metadata").exists()):
+    file_sink_log = table.location / "_spark_metadata"
+    if not checkpoint.exists() and (table.holds(load_name(0, flow)) or file_sink_log.child_names()):
         # Batches would be numbered from 0 again, and new rows be skipped as if they were replays.
         raise RuntimeError(f"{table.name} holds batches, but their checkpoint {checkpoint.uri} is missing")
     return stream.writeStream.option("checkpointLocation", checkpoint.uri).trigger(availableNow=True)
