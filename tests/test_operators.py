@@ -66,6 +66,14 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, ho
     assert largest_partition(joined) < 700
 
 
+def test_a_rows_salt_does_not_depend_on_the_last_bits_of_a_sum(spark, as_if_large):
+    def task_of_each_row(revenue):
+        rows = spark.range(500).select("id", F.lit(7).alias("k"), F.lit(revenue).alias("revenue"))
+        return rows_of(lookup(rows, spark.range(10).toDF("k"), ["k"]).select("id", F.spark_partition_id()))
+
+    assert task_of_each_row(0.1 + 0.2 + 0.3) == task_of_each_row(0.3 + 0.2 + 0.1)
+
+
 def test_a_table_is_broadcast_by_its_measured_bytes(spark):
     assert Lookup(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 10)), ["id"]).fits_broadcast
     assert not Lookup(spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1 << 20)), ["id"]).fits_broadcast

@@ -62,6 +62,18 @@ def test_late_snapshots_split_and_rejoin_versions(spark, lake):
     assert_rows(lake.read("audit_rule_metrics").agg(F.sum("failed")), [(1,)])
 
 
+def test_a_snapshot_without_changes_rewrites_nothing_but_is_remembered(spark, lake):
+    history = CollectionHistory(lake, "products")
+
+    def files_after(day, brand):
+        columns = "product_id bigint, _id string, brand string, _ingested_at timestamp"
+        history.merge(frame(spark, columns, [(1, "a", brand, at(f"2025-01-0{day}"))]), load=day)
+        return set(history.read().inputFiles())
+
+    assert files_after("1", None) == files_after("3", None) != files_after("2", "late")
+    assert_rows(history.read().select("brand"), [(None,), ("late",), (None,)])
+
+
 def test_documents_delivered_in_random_parts_give_the_history_of_all(spark, lake, odd_dir, tmp_path, as_if_large):
     documents = pq.read_table(f"{odd_dir}/customer_snapshots.parquet")
     order = random.Random(3).sample(range(len(documents)), len(documents))

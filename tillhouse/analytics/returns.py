@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import sum_or_zero
 from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import month_of
+from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.rows import union_all
 
 
@@ -30,7 +31,8 @@ def net_units(purchases: DataFrame, returns: DataFrame) -> DataFrame:
 def receipt_check(returns: DataFrame, transactions: DataFrame) -> DataFrame:
     """Judge the returns of each receipt and product against what that receipt sold.
 
-    Both sides are totalled on the join key first, so the join is one to one and needs no shuffle of its own.
+    Both sides are totalled on the join key first, so the join is one to one. Few lines are ever returned, and if
+    the returns are small enough to broadcast, the other lines are dropped before they are shuffled.
     """
     line = ["transaction_id", "product_id"]
 
@@ -38,7 +40,9 @@ def receipt_check(returns: DataFrame, transactions: DataFrame) -> DataFrame:
         positive = where_parsed(typed(rows), "quantity > 0")
         return positive.groupBy(*line).agg(F.sum("quantity").alias(units), F.min(day).alias(first_day))
 
-    returned = totals(returns, "units_returned", "return_date", "first_return_date")
+    returned = Lookup(totals(returns, "units_returned", "return_date", "first_return_date"), line)
+    if returned.fits_broadcast:
+        transactions = returned.attach(typed(transactions), "left_semi")
     sold = totals(transactions, "units_sold", "transaction_date", "sale_date")
     verdict = """
         CASE WHEN transaction_id IS NULL THEN 'no_receipt'
@@ -47,4 +51,4 @@ def receipt_check(returns: DataFrame, transactions: DataFrame) -> DataFrame:
              WHEN units_returned > units_sold THEN 'excess'
              ELSE 'ok' END
     """
-    return returned.join(sold, line, "left").fillna({"units_sold": 0}).withColumn("verdict", F.expr(verdict))
+    return returned.table.join(sold, line, "left").fillna({"units_sold": 0}).withColumn("verdict", F.expr(verdict))

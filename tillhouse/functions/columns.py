@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """Hash some columns to 64 bits. Spark's hash passes over nulls, so it is also told where they are."""
+    cells = [F.col(quoted(name)) for name in sorted(names)]
+    return F.xxhash64(*cells, *map(F.isnull, cells))
+
+
 def sum_or_zero(amount: str) -> Column:
     """Sum a SQL expression, giving 0 instead of null when there is nothing to add."""
     return F.expr(f"coalesce(sum({amount}), 0)")

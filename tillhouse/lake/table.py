@@ -27,6 +27,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Stands for the partition of null values, as it does in the names of Spark's folders.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Tasks that may share a partition of middling size, so that a load into a few partitions leaves fewer cores idle.
+_WRITERS = 4
 
 
 class Table:
@@ -193,6 +195,10 @@ class Table:
         self._publish_staged(definition)
         staged.remove()
 
+    def recover(self) -> None:
+        """Finish a rewrite that crashed while publishing. Needed only to read the table ahead of the next one."""
+        self._publish_staged(self.register())
+
     def holds(self, load: str) -> bool:
         """Tell whether a load has been appended, or merged since the table was last replaced."""
         if not self.exists():
@@ -252,8 +258,9 @@ class Table:
 
 
 def _partitioned(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """Add the partition column and cluster by it. Spark splits big partitions and packs small ones."""
-    return rows.withColumn(partitioning.column, F.expr(partitioning.expression)).hint("rebalance", partitioning.column)
+    """Add the partition column and cluster by it. Spark splits big partitions further and packs small ones."""
+    columns = {partitioning.column: F.expr(partitioning.expression), "_writer": F.spark_partition_id() % _WRITERS}
+    return rows.withColumns(columns).hint("rebalance", *columns).drop("_writer")
 
 
 def _partition_name(value: str) -> Column:

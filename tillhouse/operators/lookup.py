@@ -49,9 +49,7 @@ class Lookup:
         conditions = [f"({where})", *(f"{a} = {b}" for a, b in zip(row_keys, table_keys))]
 
         if not self.fits_broadcast and (hot := HotKeys(rows, row_keys)):
-            # Neither input of the hash changes when a lost task is run again, so a row keeps its salt.
-            row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
-            rows = rows.withColumn("_salt", F.pmod(row_hash, hot.splits(row_keys)))
+            rows = rows.withColumn("_salt", F.pmod(_stable_hash(rows), hot.splits(row_keys)))
             table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), hot.splits(table_keys) - 1)))
             conditions.append("_salt = _table_salt")
 
@@ -65,6 +63,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).attach(rows, how, where=where)
 
 
+def _stable_hash(rows: DataFrame) -> Column:
+    """Hash each row so that it gets the same value when a lost task is run again, or it could be lost or doubled.
+
+    Floating-point sums and collected lists are left out, as they vary with the order in which their parts arrive.
+    The partition number tells apart copies of one row that different tasks hold.
+    """
+    exact = [quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double") and "<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *exact)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """Measure a row in memory: a word per column, plus the contents of those that vary in length."""
     sizes = [str(8 * (len(table.columns) + 1))]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_present, names_where
+from tillhouse.functions.columns import all_present, names_where, row_hash
 from tillhouse.functions.lineage import INGESTED_AT, SOURCE
 from tillhouse.lake.audit import record_rule_counts
 from tillhouse.lake.lakehouse import Lakehouse
@@ -29,6 +27,7 @@ class CollectionHistory:
     Snapshots may be delivered in any order or twice. The versions alone could not take in a late one: a B that
     turns up between two snapshots of A must split their version into A, B, A, and the second A opened none. A
     narrow log of *sightings* therefore notes when each key was seen. With it, the versions give back any snapshot.
+    It also has a hash of each document, which picks out the few keys that a delivery changes.
     """
 
     def __init__(self, lake: Lakehouse, collection: str) -> None:
@@ -56,30 +55,57 @@ class CollectionHistory:
         Documents without a key cannot enter the history. They are counted like the failures of a quality rule.
         """
         has_key = {f"has_{self._key}": all_present(self._key)}
-        seen = bronze.select(self._key, F.unix_micros(INGESTED_AT).alias("micros"), F.lit(load).alias("load"))
+        documents = bronze.drop(SOURCE)
+        seen = documents.select(
+            self._key,
+            F.unix_micros(INGESTED_AT).alias("micros"),
+            row_hash(documents.drop(INGESTED_AT).columns).alias("state"),
+            F.lit(load).alias("load"),
+        )
         counts = self._sightings.append(load, seen, earliest=F.min("micros"), **pass_counters(has_key))
         earliest = counts.pop("earliest")
-
-        documents = history.without_hot_ties(bronze.drop(SOURCE), [self._key], INGESTED_AT, TIE_BREAK)
         if self._versions.exists():
-            keys = Lookup(self._sightings.read_load(load).select(self._key).dropna().distinct(), [self._key])
-            overtaken = self._sightings.read().where((F.col("micros") >= earliest) & (F.col("load") != load))
-            self._versions.rewrite(load, lambda _: keys.table, partial(self._rebuilt, documents, keys, overtaken))
+            self._apply(documents, load, earliest)
         else:
             self._versions.replace(self._to_versions(documents), self._lake.by_key(self._key), load)
         record_rule_counts(self._lake, self._collection, load, has_key, counts)
         return counts["rows"]
 
-    def _rebuilt(self, documents: DataFrame, keys: Lookup, overtaken: DataFrame, stored: DataFrame) -> DataFrame:
-        """Derive the delivered keys' versions anew and pass the others through.
-
-        ``overtaken`` are the earlier sightings that are not older than the delivery. If it is on time there are none.
+    def _apply(self, documents: DataFrame, load: str, earliest: int | None) -> None:
+        """Derive the changed keys' versions anew, and pass those of all other keys through as they are."""
+        self._versions.recover()
+        changed = Lookup(self._changed_keys(load), [self._key])
+        # The sightings that the delivery has to go in between. If it is on time there are none.
+        overtaken = self._sightings.read().where((F.col("micros") >= earliest) & (F.col("load") != load))
+
+        def rebuild(stored: DataFrame) -> DataFrame:
+            touched = changed.attach(stored, "left_semi")
+            known = history.opening_states(touched, INGESTED_AT), self._states_at(touched, overtaken)
+            rebuilt = self._to_versions(changed.attach(documents, "left_semi"), *known)
+            return changed.attach(stored, "left_anti").unionByName(rebuilt)
+
+        self._versions.rewrite(load, lambda _: changed.table, rebuild)
+
+    def _changed_keys(self, load: str) -> DataFrame:
+        """Return the keys with a document in a load that differs from the version valid at its time."""
+        versions = self.read()
+        stored = versions.select(
+            F.col(self._key).alias("stored_key"),
+            F.unix_micros(history.START_AT).alias("start"),
+            F.unix_micros(history.END_AT).alias("end"),
+            row_hash(versions.drop(history.START_AT, history.END_AT).columns).alias("state"),
+        )
+        # If a key's documents in one snapshot differ from each other, not both of these can match.
+        extremes = F.min("state").alias("least"), F.max("state").alias("greatest")
+        seen = self._sightings.read_load(load).dropna().groupBy(self._key, "micros").agg(*extremes)
+        is_known = f"""
+            {self._key} = stored_key AND state = least AND state = greatest
+            AND micros >= start AND (micros < end OR end IS NULL)
         """
-        touched = keys.attach(stored, "left_semi")
-        states = [history.opening_states(touched, INGESTED_AT), self._states_at(touched, overtaken), documents]
-        return keys.attach(stored, "left_anti").unionByName(self._to_versions(union_all(states)))
+        return seen.join(stored, F.expr(is_known), "left_anti").select(self._key).distinct()
 
-    def _to_versions(self, states: DataFrame) -> DataFrame:
+    def _to_versions(self, documents: DataFrame, *known: DataFrame) -> DataFrame:
+        states = union_all([history.without_hot_ties(documents, [self._key], INGESTED_AT, TIE_BREAK), *known])
         counted = history.counted_states(states, [self._key], INGESTED_AT, TIE_BREAK)
         return history.versions(counted, [self._key], INGESTED_AT)
 

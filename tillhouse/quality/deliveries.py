@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.columns import row_hash
 from tillhouse.functions.lineage import INGESTED_AT, SOURCE_FILE, without_lineage
 from tillhouse.functions.parsing import parse_date, typed, where_parsed
 from tillhouse.functions.times import Period
@@ -19,13 +19,10 @@ def duplicate_files(bronze: DataFrame, day: str) -> DataFrame:
     A load is compared by its row count and the sum of its rows' 64-bit hashes, so no row is shuffled.
     ``first_date`` and ``last_date`` span its valid values of ``day``, which is the period of the fact to repair.
     """
-    cells = [F.col(quoted(name)) for name in without_lineage(bronze).columns]
-    # The hash passes over nulls, so it is told separately where they are.
-    row_hash = F.xxhash64(*cells, *map(F.isnull, cells)).cast("decimal(20)")
     loads = materialize(
         bronze.groupBy(SOURCE_FILE, INGESTED_AT).agg(
             F.count("*").alias("row_count"),
-            F.sum(row_hash).alias("fingerprint"),
+            F.sum(row_hash(without_lineage(bronze).columns).cast("decimal(20)")).alias("fingerprint"),
             F.min(parse_date(day)).alias("first_date"),
             F.max(parse_date(day)).alias("last_date"),
         )
