@@ -57,9 +57,12 @@ def for_each_load(
     that the table exists all the same.
     """
     results: list[Result] = []
-    writer = _until_caught_up(stream, table, flow)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        results.append(store(batch, load_name(batch_id, flow)))
+
     with many_small_files(table.spark):
-        query = writer.foreachBatch(lambda batch, batch_id: results.append(store(batch, load_name(batch_id)))).start()
+        query = _until_caught_up(stream, table, flow).foreachBatch(store_batch).start()
         try:
             query.awaitTermination()
         finally:
