@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.odd_rows import write_empty_tables, write_odd_tables
+from tillhouse.lake import table
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators import lookup, skew
 from tillhouse.session import build_session
@@ -64,9 +65,10 @@ def session_conf(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, session_conf):
-    """Make small inputs take the paths of large ones: no broadcast, many hot keys and several partitions."""
+    """Make small inputs take the paths of large ones: no broadcast, many hot keys, clustered writes."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_SHARE", 0.06)
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 6)
+    monkeypatch.setattr(table, "MAX_UNCLUSTERED_TASKS", 0)
     session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -21,12 +21,15 @@ from tillhouse.lake.catalog import Definition, Partitioning
 from tillhouse.lake.listing import file_stream_options
 from tillhouse.lake.paths import OwnFolder, SharedPath
 from tillhouse.lake.scratch import named_metrics, observed
+from tillhouse.session import shuffle_tasks
 from tillhouse.settings import Settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Stands for the partition of null values, as it does in the names of Spark's folders.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this many tasks may each write a file to every partition, which is cheaper than another shuffle.
+MAX_UNCLUSTERED_TASKS = 16
 # Tasks that may share a partition of middling size, so that a load into a few partitions leaves fewer cores idle.
 _WRITERS = 4
 
@@ -258,9 +261,15 @@ class Table:
 
 
 def _partitioned(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """Add the partition column and cluster by it. Spark splits big partitions further and packs small ones."""
-    columns = {partitioning.column: F.expr(partitioning.expression), "_writer": F.spark_partition_id() % _WRITERS}
-    return rows.withColumns(columns).hint("rebalance", *columns).drop("_writer")
+    """Add the partition column and, unless few tasks hold the rows, cluster by it to avoid a flood of small files.
+
+    Spark splits big partitions further and packs small ones.
+    """
+    rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+    if shuffle_tasks(rows.sparkSession) <= MAX_UNCLUSTERED_TASKS:
+        return rows
+    spread = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS)
+    return spread.hint("rebalance", partitioning.column, "_writer").drop("_writer")
 
 
 def _partition_name(value: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.lake.scratch import materialize_measured
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.rows import union_all
-from tillhouse.operators.skew import shuffle_tasks
+from tillhouse.session import shuffle_tasks
 
 # A basket with more items than this is counted in several tasks.
 TILE_ITEMS = 256
@@ -105,5 +105,5 @@ def _pairs_of_wide(contents: DataFrame) -> DataFrame:
     visiting = tiled.selectExpr("basket", "item AS item_a", "explode(sequence(0, tiles - 1)) AS tile")
     resident = tiled.selectExpr("basket", "item AS item_b", "pmod(xxhash64(item), tiles) AS tile")
     # The input is small but the output is not, so the tiles must not be packed into few tasks by their size.
-    spread = visiting.repartition(shuffle_tasks(contents), "basket", "tile")
+    spread = visiting.repartition(shuffle_tasks(contents.sparkSession), "basket", "tile")
     return spread.join(resident.hint("merge"), ["basket", "tile"]).where("item_a < item_b").select("item_a", "item_b")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import map_of
+from tillhouse.session import shuffle_tasks
 
 # A key is hot if it alone would bring a task more than this share of the rows that an average task gets.
 HOT_SHARE = 0.5
@@ -18,11 +19,6 @@ MIN_TASK_ROWS = 20_000
 _SLOTS_PER_TASK = 32
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """Return the number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class HotKeys:
     """The keys of a table that would overload their task in a shuffle. Null is a key too.
 
@@ -34,7 +30,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        tasks = shuffle_tasks(rows)
+        tasks = shuffle_tasks(rows.sparkSession)
         self._key_types = dict(rows.select(*keys).dtypes)
         self._slot_count = tasks * _SLOTS_PER_TASK
         rows_by_slot = dict(rows.groupBy(self._slot(keys)).count().collect())

@@ -37,6 +37,11 @@ def build_session(name: str, master: str | None = None, conf: Mapping[str, str]
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return the number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def preferring(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Use a performance setting within the block, unless the session's owner has chosen a value.
