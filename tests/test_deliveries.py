@@ -21,7 +21,8 @@ def test_a_copy_is_found_under_any_name_and_in_any_order(spark):
     rows = [(*line, name, at(f"2025-08-0{day}")) for (name, day), lines in loads.items() for line in lines]
     bronze = frame(spark, "day string, a string, b string, _source_file string, _ingested_at timestamp", rows)
     found = deliveries.duplicate_files(bronze, "day").drop("loaded_at", "original_loaded_at")
-    assert_rows(found, [(name, "a.csv", 2, date(2025, 7, 1), date(2025, 7, 3)) for name in ("a.csv", "renamed.csv")])
+    copies = {"a.csv": 2, "renamed.csv": 2, "doubled line.csv": 3}
+    assert_rows(found, [(name, "a.csv", size, date(2025, 7, 1), date(2025, 7, 3)) for name, size in copies.items()])
 
 
 def test_silence_is_a_gap_only_for_a_store_that_is_rarely_silent(spark):

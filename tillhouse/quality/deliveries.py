@@ -16,18 +16,22 @@ from tillhouse.operators.lookup import lookup
 def duplicate_files(bronze: DataFrame, day: str) -> DataFrame:
     """Find the loads of a file that brought the same rows as an earlier one, under whatever name and in any order.
 
-    A load is compared by its row count and the sum of its rows' 64-bit hashes, so no row is shuffled.
-    ``first_date`` and ``last_date`` span its valid values of ``day``, which is the period of the fact to repair.
+    Lines that one copy has twice make no difference: a load is compared by the number and the sum of its distinct
+    rows' 64-bit hashes. ``first_date`` and ``last_date`` span its valid values of ``day``, the period to repair.
     """
     loads = materialize(
-        bronze.groupBy(SOURCE_FILE, INGESTED_AT).agg(
-            F.count("*").alias("row_count"),
-            F.sum(row_hash(without_lineage(bronze).columns).cast("decimal(20)")).alias("fingerprint"),
-            F.min(parse_date(day)).alias("first_date"),
-            F.max(parse_date(day)).alias("last_date"),
+        bronze.groupBy(SOURCE_FILE, INGESTED_AT, row_hash(without_lineage(bronze).columns).alias("hash"))
+        .agg(F.count("*").alias("copies"), F.min(parse_date(day)).alias("date"))
+        .groupBy(SOURCE_FILE, INGESTED_AT)
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.sum(F.col("hash").cast("decimal(20)")).alias("fingerprint"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
         )
     )
-    content, load = ["row_count", "fingerprint"], f"struct({INGESTED_AT}, {SOURCE_FILE})"
+    content, load = ["distinct_rows", "fingerprint"], f"struct({INGESTED_AT}, {SOURCE_FILE})"
     repeated = loads.groupBy(*content).agg(F.expr(f"min({load}) AS original"), F.count("*").alias("loads"))
     return lookup(loads, repeated.where("loads > 1"), content, "inner", where=f"{load} > original").selectExpr(
         f"{SOURCE_FILE} AS source_file",

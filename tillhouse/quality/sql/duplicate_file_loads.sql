@@ -1,7 +1,7 @@
 WITH loads AS (
     SELECT _source_file, _ingested_at, count(*) AS row_count,
         min(transaction_date) AS first_date, max(transaction_date) AS last_date,
-        list_sort(list([
+        list_sort(list(DISTINCT [
             transaction_id, raw.transaction_date, store_id::VARCHAR, product_id::VARCHAR, customer_id::VARCHAR,
             raw.quantity, raw.product_price
         ])) AS content
