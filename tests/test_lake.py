@@ -151,6 +151,15 @@ def test_a_new_catalog_finds_the_stored_tables(spark, lake):
     assert_rows(with_empty_catalog(lake).row_counts(list(sizes)), sizes.items())
 
 
+def test_another_deployments_table_of_the_same_name_is_left_alone(spark, lake, tmp_path):
+    other = Lakehouse(spark, replace(lake.settings, root=str(tmp_path / "other lake é")))
+    for _ in range(2):
+        other.table("gold_dim_stores").replace(amounts(spark, (1, 1)))
+    with pytest.raises(ValueError, match="is taken"):
+        lake.table("gold_dim_stores").replace(amounts(spark, (2, 2)))
+    assert_rows(other.read("gold_dim_stores"), [(1, 1)])
+
+
 def test_the_audit_log_records_outcomes_and_errors_pass_on(lake):
     with audited(lake, "good") as run:
         run.records_processed = 150

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -41,8 +43,23 @@ class Definition:
         return {"schema": schema, "partitioning": self.partitioning, "generation": self.generation}
 
 
+def is_registered(spark: SparkSession, name: str, location: str) -> bool:
+    """Tell whether the catalog has the table at a location.
+
+    Raises:
+        ValueError: If the name belongs to a table elsewhere, which must be neither read nor replaced by mistake.
+    """
+    if not spark.catalog.tableExists(name):
+        return False
+    registered = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0]).get("location", "")
+    if _folder(registered) != _folder(location):
+        raise ValueError(f"the name {name} is taken by a table at {registered}; give this deployment its own schemas")
+    return True
+
+
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+    """Create a schema of the catalog unless it exists."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_sql_text(location)}")
 
 
 def create_table(spark: SparkSession, name: str, definition: Definition, location: str, description: str) -> None:
@@ -51,7 +68,7 @@ def create_table(spark: SparkSession, name: str, definition: Definition, locatio
     layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else "OPTIONS (recursiveFileLookup true)"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({definition.schema.toDDL()}) USING parquet {layout}"
-        f" LOCATION {sql_text(location)} COMMENT {sql_text(description)}"
+        f" LOCATION {_sql_text(location)} COMMENT {_sql_text(description)}"
     )
     if partitioning:
         spark.catalog.recoverPartitions(name)
@@ -66,9 +83,15 @@ def refresh_table(spark: SparkSession, name: str, schema: StructType) -> None:
 
 
 def describe_table(spark: SparkSession, name: str, description: str) -> None:
-    spark.sql(f"COMMENT ON TABLE {name} IS {sql_text(description)}")
+    """Store the text that the catalog shows for a table."""
+    spark.sql(f"COMMENT ON TABLE {name} IS {_sql_text(description)}")
+
+
+def _folder(location: str) -> str:
+    """Leave out the scheme, host and escapes, which catalogs spell in their own ways."""
+    return urlsplit(unquote(location)).path.rstrip("/")
 
 
-def sql_text(text: str) -> str:
+def _sql_text(text: str) -> str:
     """Spell text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

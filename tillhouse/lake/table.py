@@ -62,7 +62,7 @@ class Table:
         """Bring the catalog in line with storage and return the table's definition."""
         with self._catalog_lock:
             definition = self._definition()
-            if self.spark.catalog.tableExists(self.name):
+            if catalog.is_registered(self.spark, self.name, self.location.uri):
                 catalog.refresh_table(self.spark, self.name, definition.schema)
             else:
                 self._create_schema()
@@ -216,7 +216,8 @@ class Table:
         return [unquote(name).removeprefix("load-") for name in applied.child_names()]
 
     def _overwrite(self, rows: DataFrame, partitioning: Partitioning | None) -> None:
-        self._create_schema()
+        if not catalog.is_registered(self.spark, self.name, self.location.uri):
+            self._create_schema()
         rows.write.saveAsTable(
             self.name,
             format="parquet",
