@@ -2,16 +2,19 @@
 
 import random
 from datetime import date
+from unittest import mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import GrowingData, frame
 from tests.comparing import assert_rows, at, rows_of, run_sql
 from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.table import Table
 from tillhouse.plans import fact, medallion, products, queries, sales
 from tillhouse.plans.histories import CollectionHistory
 from tillhouse.quality.queries import expectation_metrics
@@ -74,6 +77,21 @@ def test_a_snapshot_without_changes_rewrites_nothing_but_is_remembered(spark, la
     assert_rows(history.read().select("brand"), [(None,), ("late",), (None,)])
 
 
+def test_a_crashed_merge_does_not_block_the_history_once_its_snapshot_is_replaced(spark, lake):
+    history, bronze = CollectionHistory(lake, "customers"), lake.table("bronze_customers")
+
+    def load_and_merge(card, day):
+        columns = "customer_id bigint, _id string, card string, _ingested_at timestamp"
+        bronze.replace(frame(spark, columns, [(1, "a", card, at(f"2025-01-0{day}"))]))
+        history.update(bronze.stream())
+
+    load_and_merge("first", 1)
+    with mock.patch.object(Table, "rewrite", side_effect=OSError("crash")), pytest.raises(StreamingQueryException):
+        load_and_merge("never merged", 2)
+    load_and_merge("third", 3)
+    assert_rows(history.read().select("card", "__start_at"), [("first", at("2025-01-01")), ("third", at("2025-01-03"))])
+
+
 def test_documents_delivered_in_random_parts_give_the_history_of_all(spark, lake, odd_dir, tmp_path, as_if_large):
     documents = pq.read_table(f"{odd_dir}/customer_snapshots.parquet")
     order = random.Random(3).sample(range(len(documents)), len(documents))
