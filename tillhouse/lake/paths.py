@@ -105,6 +105,7 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Let the folder last until the Spark application ends."""

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +15,18 @@ from pyspark.sql import functions as F
 from tillhouse.lake.paths import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Narrow rows are not worth another task and file until there are this many.
+ROWS_PER_TASK = 250_000
 
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch scope")
 
-def scratch_folder(spark: SparkSession) -> SharedPath:
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """Make a new folder under the cluster's checkpoint folder. It is removed when the application ends."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     folder = OwnFolder(SharedPath(spark, shared).qualified(), "tillhouse")
@@ -25,6 +34,28 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free everything that this thread materializes within the block when the block ends.
+
+    Yields a function that lets one materialized table outlive the block, by handing it to the enclosing one.
+    """
+    enclosing, made = _scope.get([]), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_folders[stored])
+        enclosing.append(_folders[stored])
+        return stored
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next write of ``rows`` also count them, as ``rows``, and compute the named aggregates."""
     observation = Observation()
@@ -40,13 +71,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage and gives the optimizer the real size instead of an estimate, which matters in loops.
+    The files last until they are released, the current ``scratch_scope`` ends, or the application does.
     """
-    location = (scratch_folder(rows.sparkSession) / "rows").uri
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(rows.sparkSession)
+    _scope.get([]).append(folder)
+    rows.write.parquet((folder / "rows").uri)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").uri)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and, from the same pass, return their count and the named aggregates."""
     rows, observation = observed(rows, **metrics)
     return materialize(rows), observation.get
+
+
+def release(*stored: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again."""
+    for rows in stored:
+        _folders.pop(rows).remove()
+
+
+def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Give about ``count`` narrow rows no more tasks than they are worth. Within one task nothing is shuffled."""
+    return rows.coalesce(count // ROWS_PER_TASK + 1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.lake.scratch import materialize, materialize_measured
+from tillhouse.lake.scratch import in_few_tasks, materialize_measured, release, scratch_scope
 from tillhouse.operators.lookup import Lookup
 
 
@@ -19,19 +19,24 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     which halves every chain, and each other edge moves to the parents of its ends, which joins their trees. The
     edges never multiply, and they stop moving when every component is a star.
     """
-    edges = materialize(_edges(links, a, b).distinct())
-    while True:
-        parents = Lookup(edges.groupBy("high").agg(F.min("low").alias("parent")), ["high"])
-        with_high = parents.attach(edges).withColumnRenamed("parent", "high_parent")
-        moved = parents.attach(with_high, on=["low"]).selectExpr(
-            "IF(low = high_parent, high, high_parent) AS a",
-            "coalesce(parent, low) AS b",
-            "low <> high_parent OR parent IS NOT NULL AS moved",
-        )
-        merged = _edges(moved, "a", "b", "moved").groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, counts = materialize_measured(merged, moved=F.count_if("moved"))
-        if counts["moved"] == 0:
-            return edges.selectExpr("high AS node", "low AS root")
+    edges, counts = materialize_measured(_edges(links, a, b).distinct())
+    while counts["rows"] and counts.get("moved", True):
+        with scratch_scope() as keep:
+            moved, counts = materialize_measured(_moved(in_few_tasks(edges, counts["rows"])), moved=F.count_if("moved"))
+            release(edges)
+            edges = keep(moved)
+    return edges.selectExpr("high AS node", "low AS root")
+
+
+def _moved(edges: DataFrame) -> DataFrame:
+    parents = Lookup(edges.groupBy("high").agg(F.min("low").alias("parent")), ["high"])
+    with_high = parents.attach(edges).withColumnRenamed("parent", "high_parent")
+    moved = parents.attach(with_high, on=["low"]).selectExpr(
+        "IF(low = high_parent, high, high_parent) AS a",
+        "coalesce(parent, low) AS b",
+        "low <> high_parent OR parent IS NOT NULL AS moved",
+    )
+    return _edges(moved, "a", "b", "moved").groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
 def _edges(links: DataFrame, a: str, b: str, *others: str) -> DataFrame:

@@ -26,15 +26,15 @@ class HotKeys:
     shuffled and collected depends on the number of shuffle partitions but not on the data. The few ordinary keys
     that share a slot with a hot one are treated as hot, which changes no result.
 
-    The object is false if no key is hot.
+    The object is false if no key is hot. ``min_rows`` replaces ``MIN_TASK_ROWS`` for rows that are costly to handle.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> None:
         tasks = shuffle_tasks(rows.sparkSession)
         self._key_types = dict(rows.select(*keys).dtypes)
         self._slot_count = tasks * _SLOTS_PER_TASK
         rows_by_slot = dict(rows.groupBy(self._slot(keys)).count().collect())
-        share = max(HOT_SHARE * sum(rows_by_slot.values()) / tasks, MIN_TASK_ROWS)
+        share = max(HOT_SHARE * sum(rows_by_slot.values()) / tasks, min_rows or MIN_TASK_ROWS)
         self._splits = {slot: math.ceil(count / share) for slot, count in rows_by_slot.items() if count > share}
 
     def __bool__(self) -> bool:
