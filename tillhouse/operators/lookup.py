@@ -79,6 +79,8 @@ def _row_bytes(table: DataFrame) -> Column:
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind in ("array<int>", "array<bigint>", "array<double>"):
+            sizes.append(f"8L * (2 + coalesce(array_size({quoted(name)}), 0))")
         elif "<" in kind:
             # The densest JSON, a list of single digits, takes two bytes for each word in memory.
             sizes.append(f"4L * coalesce(octet_length(to_json({quoted(name)})), 0)")
