@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
+from tillhouse.lake import scratch
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.skew import HotKeys
 from tillhouse.session import preferring
@@ -40,6 +41,11 @@ def draw(seed: str, *names: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(quoted, names)), 11) / float(1 << 53)
 
 
+def given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it. Spark would repeat it inside a lambda."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 class Carried:
     """A caller's table on its way through an operator. Its columns go by position, so that no name can clash.
 
@@ -59,14 +65,15 @@ class Carried:
         return rows.select(*kept, *(column.alias(name) for name, column in results.items()))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], at_most: int | None = None, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window, but without sending a hot group to one task.
 
     Ordinary groups are sorted together. Hot ones are aggregated where their rows lie, and looked up. Keys must not
-    be null, and ``rows`` is read more than once.
+    be null. ``rows`` is read more than once, unless it is known to have ``at_most`` as many as one task can take.
     """
     over_group = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
-    if not (hot := HotKeys(rows, keys, MIN_SPLIT_ROWS)):
+    few = at_most is not None and at_most < scratch.ROWS_PER_TASK
+    if few or not (hot := HotKeys(rows, keys, MIN_SPLIT_ROWS)):
         return rows.withColumns(over_group)
     ordinary, crowded = hot.separate(rows)
     per_group = crowded.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

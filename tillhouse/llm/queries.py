@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bag_minhash import near_duplicates
 from tillhouse.llm.decontamination import with_contamination
 from tillhouse.llm.html_text import with_visible_text
+from tillhouse.llm.language import fit_languages, identify_languages
 from tillhouse.llm.mixing import Tempered, with_mixture_sample, with_tokens_and_topic
 from tillhouse.llm.quality import fit_quality, with_quality
+from tillhouse.llm.repeats import with_repeats_removed
 from tillhouse.llm.sharding import with_shards
+from tillhouse.llm.spot_signatures import similar_texts
 from tillhouse.llm.toxicity import fit_toxicity, with_toxicity
 from tillhouse.llm.training import labelled
 from tillhouse.sources.parquet import TableFolder
@@ -50,6 +54,35 @@ def raked_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify every page's language from its text, markup and address, with a model of all the documents."""
+    tables = TableFolder(spark, folder)
+    return identify_languages(tables.read("pages"), fit_languages(tables.read("documents")))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class of texts linked by a weighted Jaccard similarity of 0.8 in five-word shingles."""
+    docs = TableFolder(spark, folder).read("documents")
+    return near_duplicates(docs).mark(docs).select("doc_id", "class_id", "class_size", "duplicate")
+
+
+def spot_signature_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class of texts linked by a Jaccard similarity of 0.8 in spot signatures."""
+    docs = TableFolder(spark, folder).read("documents")
+    return similar_texts(docs).mark(docs).select("doc_id", "class_id", "class_size", "duplicate")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all repeats of 400 bytes or more, and tell for every document what went and the digest of the rest."""
+    return with_repeats_removed(TableFolder(spark, folder).read("documents")).selectExpr(
+        "doc_id",
+        "CAST(coalesce(octet_length(text), 0) AS BIGINT) AS n_bytes",
+        "aggregate(removed_spans, 0L, (bytes, span) -> bytes + span.end - span.start) AS n_removed",
+        "CAST(size(removed_spans) AS BIGINT) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Render every page as its title and visible text."""
     return with_visible_text(TableFolder(spark, folder).read("pages")).select("page_id", "url", "title", "text")
