@@ -17,12 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.lake.scratch import scratch_scope
-from tillhouse.llm.classes import DuplicateClasses, classes_of, distinct_texts, linked_roots, shared_buckets
+from tillhouse.lake.scratch import materialize_measured, scratch_scope
+from tillhouse.llm.classes import (
+    DuplicateClasses,
+    classes_of,
+    distinct_texts,
+    linked_roots,
+    prefix_entries,
+    shared_buckets,
+)
 from tillhouse.llm.frames import digest_of, freeing_shuffles, text_of
 from tillhouse.llm.texts import GOLDEN, SparseRows, Texts, Words, lists, mixed, ngrams, per_text, ranges
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup
 
+# More texts than this under one band are a family of copies or share boilerplate, and few of their pairs may be links.
+CROWDED_BUCKET = 8
 # What is left of a 64-bit sort key beside the number of a text within its slice.
 _SHINGLE_BITS = 52
 
@@ -75,24 +84,33 @@ def near_duplicates(docs: DataFrame, method: BagMinHash = BagMinHash()) -> Dupli
     and so are repeated rows. A null text is empty, and a text without words matches only its exact copies. Ids may be
     null or repeated, other columns are ignored, and an empty table has no classes.
 
-    Copies are merged before banding, and only the texts of candidates are ever shuffled for verification.
+    Copies are merged before banding, and only the texts of candidates are ever shuffled for verification. The
+    texts of crowded buckets are dealt anew by their rarest shingles, which loses no link among them.
     """
     with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
         texts = distinct_texts(docs, per_text(method.sketches, "size int, bands array<bigint>", text_of()))
-        worded = texts.where("sketch.size > 0")
-        entries = shared_buckets(worded.selectExpr("explode(sketch.bands) AS bucket", "node", "sketch.size"))
-
-        candidates = texts.select("node", "digest").join(entries.select("node").distinct().hint("merge"), "node")
-        corpus = docs.select(digest_of().alias("digest"), text_of().alias("text"))
-        wanted = lookup(corpus, candidates, ["digest"], "inner")
-        elements = per_text(method.numbered_shingles, "array<bigint>", F.col("text"))
-        sets = wanted.dropDuplicates(["node"]).select("node", elements.alias("elements"))
-
+        sized = texts.where("sketch.size > 0").selectExpr("node", "sketch.*")
+        bands = sized.selectExpr("explode(bands) AS bucket", "node", "size", "size AS reach")
+        entries, fills = materialize_measured(shared_buckets(bands, method.threshold), fullest=F.max("fill"))
+        sets = _multisets(docs, lookup(texts, entries.select("node").distinct(), ["node"], "left_semi"), method)
+
+        if (fills["fullest"] or 0) > CROWDED_BUCKET:
+            is_crowded = F.col("fill") > CROWDED_BUCKET
+            crowd = lookup(sets.table, entries.where(is_crowded).select("node").distinct(), ["node"], "left_semi")
+            entries = entries.where(~is_crowded).unionByName(prefix_entries(crowd, method.threshold))
         classes = classes_of(texts, linked_roots(entries, sets, method.threshold))
         keep(classes.table)
     return DuplicateClasses(classes)
 
 
+def _multisets(docs: DataFrame, candidates: DataFrame, method: BagMinHash) -> Lookup:
+    """Read the candidates' texts again, and return the numbered shingles of each ``node``."""
+    corpus = docs.select(digest_of().alias("digest"), text_of().alias("text"))
+    wanted = lookup(corpus, candidates.select("node", "digest"), ["digest"], "inner").dropDuplicates(["node"])
+    elements = per_text(method.numbered_shingles, "array<bigint>", F.col("text"))
+    return Lookup(wanted.select("node", elements.alias("elements")), ["node"])
+
+
 def signatures(bags: SparseRows, size: int) -> np.ndarray:
     """Return ``size`` components for each bag, infinite for an empty one.
 

@@ -8,6 +8,7 @@ huge group of near copies costs a few comparisons per text, and yet no link that
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -24,6 +25,8 @@ from tillhouse.operators.lookup import Lookup, lookup
 OPENING_PASSES = ((1, True), (16, True))
 CLOSING_PASS = (512, False)
 
+_ENTRY = ("node", "size", "reach")
+
 
 @dataclass(frozen=True)
 class DuplicateClasses:
@@ -60,20 +63,44 @@ def distinct_texts(docs: DataFrame, sketch: Column) -> DataFrame:
     return materialize(rows.groupBy("digest").agg(*summary).withColumn("node", F.monotonically_increasing_id()))
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
-    """Store those rows of ``bucket``, ``node`` and ``size`` whose bucket holds another."""
-    return materialize(with_group_totals(entries, ["bucket"], fill=F.count("*")).where("fill > 1").drop("fill"))
+def shared_buckets(entries: DataFrame, threshold: float) -> DataFrame:
+    """Keep the entries that could have a link within their bucket, and add the bucket's ``fill``.
+
+    An entry has a ``bucket``, a ``node``, the ``size`` of its set, and its ``reach``: the most elements that it can
+    share with a text which it first meets in this bucket.
+    """
+    entries = with_group_totals(entries, ["bucket"], fill=F.count("*"), least_size=F.min("size"))
+    return entries.where(f"fill > 1 AND {_enough('reach', 'size + least_size', threshold)}").drop("least_size")
+
 
+def prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
+    """Return entries such that any two sets of ``elements`` with a link share a bucket, and few others do.
 
-def linked_roots(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    Sets are partitioned by length, so that a set can only match in its own partition and the next. There it is
+    entered under its rarest elements, just so many that the rest alone could not reach the threshold (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008). What many texts share thus brings none together.
+    """
+    postings = materialize(sets.selectExpr("node", "size(elements) AS size", "explode(elements) AS element"))
+    shared = with_group_totals(postings, ["element"], frequency=F.count("*")).where("frequency > 1")
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "element"))
+    rarest = shared.withColumn("reach", from_here_on).where(f"reach >= {threshold} * size")
+    partition = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
+    buckets = F.array(F.xxhash64("element", partition), F.xxhash64("element", partition + 1))
+    entries = materialize(rarest.select(F.explode(buckets).alias("bucket"), *_ENTRY))
+    release(postings)
+    return shared_buckets(entries, threshold)
+
+
+def linked_roots(entries: DataFrame, sets: Lookup, threshold: float) -> DataFrame:
     """Return ``node`` and ``root``, the least node of its class, for every node that is not itself a root.
 
     Args:
-        entries: What ``shared_buckets`` returned. It is released.
-        sets: The ``elements`` of each ``node`` among the entries, as many distinct ones as its ``size``.
+        entries: What ``shared_buckets`` kept.
+        sets: The distinct ``elements`` of each ``node`` among the entries.
         threshold: The least Jaccard similarity of a link.
     """
-    sets, count = Lookup(sets, ["node"]), entries.count()
+    entries, left = materialize_measured(entries.select("bucket", *_ENTRY))
+    count = left["rows"]
     roots = materialize(entries.selectExpr("node", "node AS root").limit(0))
     members = entries.selectExpr("*", "node AS root", "1L AS class_texts")
     for pivot_count, largest_first in chain(OPENING_PASSES, repeat(CLOSING_PASS)):
@@ -86,7 +113,7 @@ def linked_roots(entries: DataFrame, sets: DataFrame, threshold: float) -> DataF
                 links = in_few_tasks(links.union(roots), found["rows"] + roots.count())
                 earlier, roots = roots, keep(materialize(component_roots(links, "node", "root")))
                 release(earlier)
-            rest = pivots.attach(in_few_tasks(members, count), "left_anti", where="node = pivot")
+            rest = pivots.attach(in_few_tasks(members, count), "left_anti", where="node = pivot_node")
             members, left = materialize_measured(_in_mixed_buckets(rest, roots, count))
             release(entries)
             entries, count = keep(members), left["rows"]
@@ -104,25 +131,32 @@ def classes_of(texts: DataFrame, roots: DataFrame) -> Lookup:
 
 
 def _pivots(members: DataFrame, count: int, largest_first: bool) -> DataFrame:
+    """Within a class, prefer the texts with the fewest rarer elements, which lie nearest to its middle."""
     by_class = F.desc("class_texts") if largest_first else F.asc("class_texts")
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(by_class, F.xxhash64("node"), "node"))
+    order = by_class, F.col("size") - F.col("reach"), F.xxhash64("node"), "node"
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
     chosen = members.withColumn("turn", turn).where(f"turn <= {count}")
-    return chosen.selectExpr("bucket", "node AS pivot", "size AS pivot_size", "root AS pivot_root")
+    return chosen.selectExpr("bucket", *(f"{name} AS pivot_{name}" for name in (*_ENTRY, "root")))
 
 
 def _links(members: DataFrame, pivots: Lookup, sets: Lookup, threshold: float) -> DataFrame:
-    """Compare the pivots with the members of other classes whose size does not already rule out a link."""
-    could_link = f"root <> pivot_root AND least(size, pivot_size) >= {threshold} * greatest(size, pivot_size)"
+    """Compare the pivots with the members of other classes whose sizes do not already rule out a link."""
+    could_link = "root <> pivot_root AND " + _enough("least(reach, pivot_reach)", "size + pivot_size", threshold)
     pairs = pivots.attach(members, "inner", where=could_link)
-    pairs = materialize(pairs.selectExpr("greatest(node, pivot) AS node", "least(node, pivot) AS root").distinct())
+    pairs = pairs.selectExpr("greatest(node, pivot_node) AS node", "least(node, pivot_node) AS root").distinct()
     both = sets.attach(sets.attach(pairs).withColumnRenamed("elements", "own"), on=["root"])
-    similar = f"size(array_intersect(own, elements)) * (1 + {threshold}) >= {threshold} * (size(own) + size(elements))"
+    similar = _enough("size(array_intersect(own, elements))", "size(own) + size(elements)", threshold)
     return both.where(similar).select("node", "root")
 
 
+def _enough(overlap: str, both_sizes: str, threshold: float) -> str:
+    """Return the SQL condition that an overlap reaches the threshold. It is in decimals, so a tie is exact."""
+    return f"{overlap} * (1 + {threshold}) >= {threshold} * ({both_sizes})"
+
+
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame, at_most: int) -> DataFrame:
     """Bring the members' classes up to date, and keep the buckets that still hold more than one."""
-    members = lookup(members.select("bucket", "node", "size"), roots, ["node"])
+    members = lookup(members.select("bucket", *_ENTRY), roots, ["node"])
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("class_texts"))
     members = lookup(members.withColumn("root", F.coalesce("root", "node")), sizes, ["root"]).fillna({"class_texts": 1})
     members = with_group_totals(members, ["bucket"], at_most, lowest=F.min("root"), highest=F.max("root"))

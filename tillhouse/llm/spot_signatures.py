@@ -6,15 +6,15 @@ prose and are rare in menus and banners, so the signatures describe what a page
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.lake.scratch import scratch_scope
-from tillhouse.llm.classes import DuplicateClasses, classes_of, distinct_texts, linked_roots, shared_buckets
-from tillhouse.llm.frames import Carried, freeing_shuffles, given, text_of, with_group_totals
+from tillhouse.lake.scratch import materialize, scratch_scope
+from tillhouse.llm.classes import DuplicateClasses, classes_of, distinct_texts, linked_roots, prefix_entries
+from tillhouse.llm.frames import Carried, freeing_shuffles, given, text_of
+from tillhouse.operators.lookup import Lookup, lookup
 
 # Articles and the commonest auxiliary verbs of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -100,9 +100,8 @@ def likeness(one: Column | str, other: Column | str, at_least: float = 0.0) -> C
 def similar_texts(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DuplicateClasses:
     """Find the classes of rows of ``doc_id`` and ``text`` that are linked by a likeness of at least ``threshold``.
 
-    The result is exact. Texts are partitioned by the length of their sets, so that a text can only match in its own
-    partition and the next. There, two texts are compared only if they share one of their rarest signatures, taking
-    just so many that the rest could not reach the threshold.
+    The result is exact. The sets are partitioned by length, and a comparison is pruned when the signatures that two
+    sets could still share fall short of the threshold; see ``prefix_entries``.
 
     A null text is empty, and equal texts and repeated rows are in one class. Ids may be null or repeated, other
     columns are ignored, and an empty table has no classes.
@@ -111,18 +110,10 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(
         raise ValueError("the threshold must be above 0 and at most 1")
     with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
         texts = distinct_texts(docs, spots.signatures(text_of()))
-        postings = texts.selectExpr("explode(sketch) AS signature", "node", "size(sketch) AS size")
-        shared = with_group_totals(postings, ["signature"], frequency=F.count("*")).where("frequency > 1")
-        commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "signature"))
-        rarest = shared.withColumn("commonness", commonness).where(f"commonness >= {threshold} * size")
-
-        partition = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
-        buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
-        entries = shared_buckets(rarest.select(F.explode(buckets).alias("bucket"), "node", "size"))
-        candidates = entries.select("node").distinct()
-        sets = lookup(texts.selectExpr("node", "sketch AS elements"), candidates, ["node"], "inner")
-
-        classes = classes_of(texts, linked_roots(entries, sets, threshold))
+        sets = texts.selectExpr("node", "sketch AS elements")
+        entries = materialize(prefix_entries(sets, threshold))
+        candidates = Lookup(lookup(sets, entries.select("node").distinct(), ["node"], "inner"), ["node"])
+        classes = classes_of(texts, linked_roots(entries, candidates, threshold))
         keep(classes.table)
     return DuplicateClasses(classes)
 
