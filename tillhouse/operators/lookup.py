@@ -18,19 +18,20 @@ BROADCAST_BYTES = 64 << 20
 class Lookup:
     """A table that is computed and measured once and can then be joined any number of times.
 
-    If it proves small it is broadcast. Otherwise the join shuffles, with the hot keys salted.
+    If it proves small it is broadcast. Otherwise the join shuffles, with the hot keys salted. A table that is
+    known to outgrow any broadcast can be shuffled at every size, with ``may_broadcast=False``.
 
     Attributes:
         table: The stored rows.
         row_count: Their number.
-        fits_broadcast: Whether their measured size is within ``BROADCAST_BYTES``.
+        fits_broadcast: Whether they may be broadcast and their measured size is within ``BROADCAST_BYTES``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], may_broadcast: bool = True) -> None:
         self.keys = list(keys)
         self.table, size = materialize_measured(table, bytes=F.sum(_row_bytes(table)))
         self.row_count: int = size["rows"]
-        self.fits_broadcast = (size["bytes"] or 0) <= BROADCAST_BYTES
+        self.fits_broadcast = may_broadcast and (size["bytes"] or 0) <= BROADCAST_BYTES
 
     def attach(
         self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None, where: str = "true"
