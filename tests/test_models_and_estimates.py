@@ -105,7 +105,34 @@ def test_segments_are_tighter_than_quartiles_of_any_feature(spark, data_dir):
         assert spread(customers.segment) < spread(pd.qcut(features[name].rank(method="first"), 4, labels=False))
 
 
+def orders_folder(spark, path, orders):
+    """Store web orders of store 1, each given as day, customer and quantity."""
+    rows = [{"transaction_date": str(day), "customer_id": who, "store_id": 1, "quantity": n} for day, who, n in orders]
+    return GrowingData(spark, str(path)).deliver("order_events", rows).deliver("pos_transactions", []).folder
+
+
+def test_the_forecast_follows_a_late_rise(spark, tmp_path):
+    days = pd.date_range("2025-01-01", "2025-10-31").date
+    folder = orders_folder(spark, tmp_path, [(day, 1, 10 if str(day) >= "2025-10-03" else 1) for day in days])
+    assert list(result(models.store_demand_forecast, spark, folder).forecast_units) == pytest.approx([10] * 28, rel=0.1)
+
+
+def test_churn_is_learned_where_nearly_everybody_shops_on_saturdays(spark, data_dir, tmp_path):
+    rng, days, orders = np.random.default_rng(1), pd.date_range("2025-01-01", "2025-12-31"), []
+    for customer in range(1200):
+        last_day = rng.integers(30, 270) if customer % 3 == 0 else len(days)
+        visits = rng.random(len(days)) < np.where(days.weekday == 5, 0.7, 0.01)
+        orders += [(day, customer, 1) for day in days[:last_day][visits[:last_day]].date]
+    for table in ("store_returns", "calendar_days", "inventory_events"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir}/{table}.parquet")
+    assert_churn_is_predicted(spark, orders_folder(spark, tmp_path, orders))
+
+
 def test_churn_scores_rank_like_recency_and_are_calibrated(spark, sales_dir):
+    assert_churn_is_predicted(spark, sales_dir)
+
+
+def assert_churn_is_predicted(spark, sales_dir):
     truth = frame_of(
         sales_dir,
         f"""SELECT customer_id, DATE '2025-09-30' - max(transaction_date) AS recency_days,

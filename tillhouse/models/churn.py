@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import statistics
-from datetime import date, timedelta
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -11,73 +12,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import Period
-from tillhouse.lake.scratch import materialize, materialize_measured
+from tillhouse.lake.scratch import materialize_measured
 from tillhouse.plans.sales import within
 
+# The horizon is cut into this many stretches, and history into stretches of the same length.
+_STRETCHES = 4
 # Visits per day while the customer was active. The added days keep a single visit from looking like a daily habit.
-_RATE = "purchase_days / (active_days + 60)"
+_RATE = "size(ages) / (array_max(ages) - ages[0] + 60)"
 # How long the customer has been away, how often they used to come, and how many visits they have thus missed.
 # None of them grows with the length of the history, which is shorter in training than in scoring.
-_FEATURES = ("sqrt(recency_days)", f"ln({_RATE})", f"log1p(recency_days * {_RATE})")
-# A day with this many times the customers of the median day is a giveaway or a backlog booked under one date.
-_CROWD_FACTOR = 5
+_FEATURES = ("sqrt({away})", f"ln({_RATE})", f"({{away}}) * {_RATE}", f"log1p(({{away}}) * {_RATE})")
 
 
 def churn_scores(purchases: DataFrame, period: Period, horizon_days: int = 92) -> DataFrame:
     """Score the customers who bought in a period by their chance to stay away for ``horizon_days``.
 
-    A logistic regression learns from how the customers looked one horizon before the period's end and whether they
-    came back by then. It is applied to how they look at the end. Where history shows only one outcome, there is
-    nothing to learn, and all get its smoothed rate.
+    This is a discrete-time survival model. A logistic regression learns, from every stretch of the history, the
+    chance that a customer stays away for that stretch, and churn is staying away for all those of the horizon. Each
+    stretch has an intercept of its own and the future gets the median one. Every visit thus counts, yet one giveaway
+    that brought everybody in does not teach the model that nobody leaves.
 
-    A visit on a day when nearly everybody came is no sign of loyalty, so it counts only for those without any other.
+    Where history shows only one outcome there is nothing to learn, and all get the smoothed churn rate.
     """
-    history = within(purchases.where("customer_id IS NOT NULL"), period)
-    visits = materialize(history.selectExpr("customer_id", "transaction_date AS day").distinct())
-    ordinary_day = F.when(~F.col("day").isin(_crowded_days(visits)), F.col("day"))
-    profiles = visits.groupBy("customer_id").agg(
-        _profile(ordinary_day, period.last - timedelta(days=horizon_days)).alias("earlier"),
-        _profile(ordinary_day, period.last).alias("now"),
-        _profile(F.col("day"), period.last).alias("on_all_days"),
-    )
-    label = F.expr(f"IF(earlier.purchase_days > 0, INT(now.recency_days >= {horizon_days}), NULL)")
+    length = math.ceil(horizon_days / _STRETCHES)
+    stretches = max(period.days // length, 1)
+    ages = F.sort_array(F.collect_set(F.datediff(F.lit(period.last), "transaction_date"))).alias("ages")
     customers, seen = materialize_measured(
-        profiles.withColumn("label", label), labelled=F.count("label"), churned=F.expr("count_if(label = 1)")
+        within(purchases.where("customer_id IS NOT NULL"), period).groupBy("customer_id").agg(ages),
+        labelled=F.expr(f"count_if(array_max(ages) >= {horizon_days})"),
+        churned=F.expr(f"count_if(ages[0] >= {horizon_days})"),
+    )
+    past = customers.withColumn("start", F.explode(F.lit([length * (n + 1) for n in range(stretches)]))).selectExpr(
+        "start",
+        "filter(ages, age -> age >= start) AS ages",
+        f"INT(NOT exists(ages, age -> age < start AND age >= start - {length})) AS label",
     )
+    past = past.where("size(ages) > 0")
 
-    if 0 < seen["churned"] < seen["labelled"]:
-        probability = _fit(customers.where("label IS NOT NULL").select("label", "earlier.*"))
+    if past.select("label").distinct().count() == 2:
+        stays_away = _fit(past)
+        probability = math.prod(stays_away(f"ages[0] + {n * length}") for n in range(_STRETCHES))
     else:
         probability = F.lit((seen["churned"] + 1) / (seen["labelled"] + 2))
-    return (
-        customers.withColumn("judged", F.expr("IF(now.purchase_days > 0, now, on_all_days)"))
-        .select("customer_id", "on_all_days", "judged.*")
-        .withColumn("churn_probability", probability)
-        .select("customer_id", "on_all_days.recency_days", "on_all_days.purchase_days", "churn_probability")
-    )
+    counts = F.expr("ages[0] AS recency_days"), F.size("ages").cast("long").alias("purchase_days")
+    return customers.select("customer_id", *counts, probability.alias("churn_probability"))
 
 
-def _crowded_days(visits: DataFrame) -> list[date]:
-    """Return the days with far more customers than usual. One count per day of the period is collected."""
-    customers = dict(visits.groupBy("day").count().collect())
-    usual = statistics.median(customers.values()) if customers else 0
-    return [day for day, count in customers.items() if count > _CROWD_FACTOR * usual]
-
-
-def _profile(visit: Column, until: date) -> Column:
-    """Aggregate the days of a customer's visits into what was known of them at the end of a day."""
-    known = F.when(visit <= until, visit)
-    return F.struct(
-        F.datediff(F.lit(until), F.max(known)).alias("recency_days"),
-        F.count(known).alias("purchase_days"),
-        F.datediff(F.max(known), F.min(known)).alias("active_days"),
-    )
+def _fit(past: DataFrame) -> Callable[[str], Column]:
+    """Fit the regression. Return its probability, given SQL for the days away, as an expression in generated code."""
+    starts = sorted(row["start"] for row in past.select("start").distinct().collect())
+    inputs = [*(feature.format(away="ages[0] - start") for feature in _FEATURES), *(f"start = {n}" for n in starts)]
+    features = array_to_vector(F.array(*(F.expr(sql).cast("double") for sql in inputs))).alias("features")
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(past.select("label", features))
+    weights = model.coefficients.toArray().tolist()
+    intercept = model.intercept + statistics.median(weights[len(_FEATURES) :])
 
+    def probability(away: str) -> Column:
+        terms = (weight * F.expr(feature.format(away=away)) for weight, feature in zip(weights, _FEATURES))
+        return 1 / (1 + F.exp(-intercept - sum(terms)))
 
-def _fit(labelled: DataFrame) -> Column:
-    """Fit the regression and return it as an expression over a profile, which runs in generated code."""
-    features = [F.expr(feature) for feature in _FEATURES]
-    training = labelled.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-    log_odds = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-log_odds))
+    return probability

@@ -4,49 +4,61 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import where_parsed
 from tillhouse.functions.times import Period
-from tillhouse.lake.scratch import materialize_measured
+from tillhouse.lake.scratch import materialize, materialize_measured
 from tillhouse.plans.sales import within
 
 _WEEKDAYS = range(7)
-# In training, a day counts for at most this multiple of the store's 90th percentile. Anything beyond that is a
-# one-off, such as a bulk order or a backlog booked under one date, and says nothing about the coming weeks.
-_PEAK_FACTOR = 3
+# The half-lives, in weeks, among which a backtest chooses, and the last weeks that it has each of them predict.
+_HALF_LIVES = (16, 8, 4, 2, 1, 0.5)
+_TESTED_WEEKS = 8
 
 
 def forecast_store_demand(
-    purchases: DataFrame, period: Period, horizon_days: int = 28, half_life_days: float = 35, prior_units: float = 2000
+    purchases: DataFrame, period: Period, horizon_days: int = 28, prior_units: float = 2000
 ) -> DataFrame:
     """Learn from a period and forecast each store's units on the days that follow.
 
-    A forecast is the store's level times its weekday factor. The level is an exponentially weighted mean, so it
-    follows a trend. The factors are the store's own, mixed with ``prior_units`` of the chain's weekly pattern, so a
-    small store borrows what it cannot tell from its own sales. ``baseline_units`` repeats the last week.
+    A forecast is the chain's level times the store's share times its weekday factor. Level and share are
+    exponentially weighted means over weeks, each with the half-life that would have predicted the last weeks best, so
+    they follow a late change and smooth over noise. Shares and factors are measured relative to the chain's volume in
+    each week, so a huge week weighs no more than another. The factors are mixed with ``prior_units`` of the chain's
+    pattern, so a small store borrows what it cannot tell alone. ``baseline_units`` repeats the last week.
     """
-    stores, chain = materialize_measured(
-        _store_summaries(purchases, period, half_life_days), units=_per_weekday("coalesce(sum(by_weekday[{day}]), 0)")
+    sold = within(purchases.where("store_id IS NOT NULL"), period)
+    daily = sold.groupBy("store_id", "transaction_date").agg(F.sum("quantity").alias("units"))
+    week = (F.datediff(F.lit(period.last), "transaction_date") / 7).cast("int")
+    daily = materialize(daily.withColumns({"week": week, "weekday": F.weekday("transaction_date")}))
+
+    totals = dict(daily.groupBy("week").sum("units").collect())
+    chain = np.array([totals.get(n, 0) / min(period.days - 7 * n, 7) for n in range(max(totals, default=0) + 1)])
+    misses = [[chain[n] - chain @ _weights(chain, life, n + 1) for n in _tested(chain)] for life in _HALF_LIVES]
+    level = chain @ _weights(chain, _HALF_LIVES[np.square(misses).sum(axis=1).argmin()])
+
+    stores, overall = materialize_measured(
+        _store_summaries(daily, chain, period),
+        pattern=_per_weekday("coalesce(sum(by_weekday[{day}]), 0)"),
+        errors=F.array(*(_share_error(chain, life) for life in _HALF_LIVES)),
     )
-    factors, weighted_days = [], F.lit(0)
+    factors = []
     for day in _WEEKDAYS:
-        ages = range((period.last.weekday() - day) % 7, period.days, 7)
-        borrowed_units = prior_units * chain["units"][day] / max(sum(chain["units"]), 1)
-        factors.append((F.col("by_weekday")[day] + borrowed_units) / max(len(ages), 1))
-        weighted_days += factors[day] * sum(0.5 ** (age / half_life_days) for age in ages)
+        borrowed = prior_units / (level or 1) * overall["pattern"][day] / (sum(overall["pattern"]) or 1)
+        times = len(range((period.last.weekday() - day) % 7, period.days, 7))
+        factors.append((F.col("by_weekday")[day] + float(borrowed)) / max(times, 1))
+    share = F.expr(_mean_share(chain, _HALF_LIVES[np.argmin(overall["errors"])]))
+    stores = stores.withColumns({"factors": F.array(*factors), "scale": 7 * float(level) * share / sum(factors)})
 
     horizon = Period(period.last + timedelta(days=1), period.last + timedelta(days=horizon_days))
-    return (
-        stores.withColumns({"factors": F.array(*factors), "level": F.col("weighted_units") / weighted_days})
-        .withColumn("forecast_date", horizon.each_day())
-        .selectExpr(
-            "store_id",
-            "forecast_date",
-            "level * factors[weekday(forecast_date)] AS forecast_units",
-            "last_week[weekday(forecast_date)] AS baseline_units",
-        )
+    return stores.withColumn("forecast_date", horizon.each_day()).selectExpr(
+        "store_id",
+        "forecast_date",
+        "scale * factors[weekday(forecast_date)] AS forecast_units",
+        "last_week[weekday(forecast_date)] AS baseline_units",
     )
 
 
@@ -70,24 +82,41 @@ def brand_elasticity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _store_summaries(purchases: DataFrame, period: Period, half_life_days: float) -> DataFrame:
-    """Reduce each store to its units per weekday, overall and in the last week, and its units weighted by age."""
-    busy_day = F.percentile_approx("units", 0.9).over(Window.partitionBy("store_id"))
-    daily = (
-        within(purchases.where("store_id IS NOT NULL"), period)
-        .groupBy("store_id", "transaction_date")
-        .agg(F.sum("quantity").alias("units"))
-        .withColumn("usual_units", F.least("units", _PEAK_FACTOR * busy_day))
-        .withColumn("weekday", F.weekday("transaction_date"))
-        .withColumn("age", F.datediff(F.lit(period.last), "transaction_date"))
-    )
-    return daily.groupBy("store_id").agg(
-        _per_weekday("sum(IF(weekday = {day}, usual_units, 0))").alias("by_weekday"),
-        _per_weekday("sum(IF(weekday = {day} AND age < 7, units, 0))").alias("last_week"),
-        F.expr(f"sum(usual_units * pow(0.5, age / {half_life_days})) AS weighted_units"),
+def _store_summaries(daily: DataFrame, chain: np.ndarray, period: Period) -> DataFrame:
+    """Reduce each store to its share of every week, its relative units per weekday, and its units in the last week."""
+    relative = daily.withColumn("relative", F.col("units") / F.get(F.lit(chain), "week"))
+    shares = (f"sum(IF(week = {n}, relative, 0)) / {min(period.days - 7 * n, 7)}" for n in range(len(chain)))
+    return relative.groupBy("store_id").agg(
+        F.expr(f"array({', '.join(shares)}) AS shares"),
+        _per_weekday("sum(IF(weekday = {day}, relative, 0))").alias("by_weekday"),
+        _per_weekday("sum(IF(weekday = {day} AND week = 0, units, 0))").alias("last_week"),
     )
 
 
+def _tested(chain: np.ndarray) -> range:
+    """Return the weeks of the backtest. ``chain`` has the daily units of each week, from the last one backwards."""
+    return range(min(_TESTED_WEEKS, len(chain) - 1))
+
+
+def _weights(chain: np.ndarray, half_life: float, newest: int = 0) -> np.ndarray:
+    """Weigh the weeks from ``newest`` backwards, so that the weights add up to 1."""
+    ages = np.arange(len(chain))
+    weights = 0.5 ** (ages / half_life) * (ages >= newest)
+    return weights / weights.sum()
+
+
+def _mean_share(chain: np.ndarray, half_life: float, newest: int = 0) -> str:
+    """Return SQL for a store's weighted share of the weeks in which the chain sold anything."""
+    weights = _weights(chain, half_life, newest) * (chain > 0)
+    listed = ", ".join(f"{weight}D" for weight in weights / (weights.sum() or 1))
+    return f"aggregate(zip_with(shares, array({listed}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
+
+
+def _share_error(chain: np.ndarray, half_life: float) -> Column:
+    squares = (f"pow(shares[{n}] - {_mean_share(chain, half_life, n + 1)}, 2)" for n in _tested(chain) if chain[n])
+    return F.expr(f"coalesce(sum({' + '.join(squares) or '0D'}), 0)")
+
+
 def _per_weekday(aggregate: str) -> Column:
     """Return an array of a SQL aggregate for each ``{day}``, from Monday as 0."""
     return F.array(*(F.expr(aggregate.format(day=day)) for day in _WEEKDAYS))
