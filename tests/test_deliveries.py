@@ -40,3 +40,18 @@ def test_silence_is_a_gap_only_for_a_store_that_is_rarely_silent(spark):
     assert_rows(
         gaps.select("store_id", "first_missing", "missing_days"), [(1, date(2025, 2, 3), 1), (4, date(2025, 3, 27), 5)]
     )
+
+
+def test_silence_from_the_start_of_the_period_is_judged_by_the_days_before_it(spark):
+    july = Period(date(2025, 7, 1), date(2025, 7, 31))
+    days = [date(2025, 3, 1) + timedelta(days=n) for n in range(153)]
+    trading_days = {
+        1: [day for day in days if day < july.first],
+        2: [day for day in days if not july.first <= day <= date(2025, 7, 10)],
+        3: [date(2025, 7, 2)],
+        4: [day for day in days if day.month != 5],
+    }
+    lines = [(store, str(day)) for store, own_days in trading_days.items() for day in own_days]
+    gaps = deliveries.feed_gaps(frame(spark, "store_id bigint, transaction_date string", lines), july)
+    assert_rows(gaps.select("store_id", "first_missing", "missing_days"), [(1, july.first, 31), (2, july.first, 10)])
+    assert gaps.where("chance <= 0").isEmpty()

@@ -2,9 +2,12 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from tests.building import frame
 from tests.comparing import assert_rows, at
 from tillhouse.analytics import customers, inventory, lost_sales, products
+from tillhouse.analytics.shrinkage import shrinkage
 from tillhouse.functions.times import Period
 from tillhouse.plans import sales, stock
 from tillhouse.sources.parquet import DECLARED
@@ -40,10 +43,31 @@ def test_a_steady_seller_loses_its_daily_sales_for_every_empty_day(spark):
     readings = readings_of(spark, {"2025-01-01": 50, "2025-01-11": 0, "2025-01-16": 50, "2025-01-31": 9})
     days = (date(2025, 1, 1) + timedelta(days=n) for n in range(31))
     purchases = purchases_of(spark, [(day, 3, 2.0) for day in days if not 11 <= day.day < 16])
-    lost = lost_sales.lost_sales(readings, purchases)
+    lost = lost_sales.lost_sales(readings, purchases, as_of=date(2025, 1, 31))
     assert_rows(lost.select("stockout_days", "daily_demand", "lost_units", "lost_revenue"), [(5.0, 3.0, 15.0, 30.0)])
 
 
+def test_a_shelf_that_is_never_refilled_keeps_losing_sales(spark):
+    readings = readings_of(spark, {"2025-06-01": 90, "2025-07-01": 0, "2026-02-01": 90})
+    purchases = purchases_of(spark, [(date(2025, 6, day), 3, 2.0) for day in range(1, 31)])
+    lost = lost_sales.lost_sales(readings, purchases, as_of=date(2025, 12, 31))
+    assert_rows(lost.select("stockout_days", "lost_units", "still_empty"), [(184.0, 552.0, True)])
+
+
+def test_a_reading_without_a_threshold_is_no_refill(spark):
+    readings = readings_of(spark, {"2025-01-01": 3, "2025-01-02": 0})
+    unstated = readings.withColumn("reorder_threshold", F.expr("IF(stock_level = 0, NULL, reorder_threshold)"))
+    assert_rows(inventory.restock_times(unstated).select("alerts", "restocked", "ran_out"), [(1, 0, 1)])
+
+
+def test_shrinkage_is_the_fall_in_stock_that_sales_do_not_explain(spark):
+    levels = {"2025-01-01": 20, "2025-01-03": 14, "2025-01-05": 30, "2025-01-07": 29, "2025-01-09": 25}
+    events = readings_of(spark, levels).withColumn("restock_flag", F.col("stock_level") == 29)
+    purchases = purchases_of(spark, [(date(2025, 1, day), 2, 1.0) for day in range(1, 12)])
+    costs = frame(spark, "product_id bigint, product_cost double", [(1, 1.5)])
+    assert_rows(shrinkage(events, purchases, costs), [(1, 1, date(2025, 1, 1), 2, 10, 8, 2, 3.0)])
+
+
 def test_restocking_is_timed_from_the_first_low_reading(spark):
     levels = {"2025-01-01": 5, "2025-01-02": 0, "2025-01-04": 9, "2025-01-10": 3, "2025-01-11": 6, "2025-01-20": 1}
     assert_rows(inventory.restock_times(readings_of(spark, levels)), [(1, date(2025, 1, 1), 3, 2, 1, 48.0, 72.0)])

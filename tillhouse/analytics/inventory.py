@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import sum_or_zero
 from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import Period, month_of, months_apart, seconds_between, utc_day
+from tillhouse.lake.scratch import materialize
 from tillhouse.operators.as_of import as_of_day, as_of_time
 from tillhouse.operators.timelines import Timeline, along_timelines
 from tillhouse.plans.sales import within
@@ -47,9 +48,14 @@ def stockout_episodes(readings: DataFrame) -> DataFrame:
 def restock_times(readings: DataFrame) -> DataFrame:
     """Tell per store and month how long stock stayed at or below its reorder threshold, and how often it ran out.
 
-    An episode counts in the month in which it began. One that has not ended has no duration yet.
+    An episode counts in the month in which it began. One that has not ended has no duration yet. A reading without
+    a threshold is judged by the last one known for its shelf.
     """
-    episodes = _episodes(readings, IS_LOW)
+
+    def with_thresholds(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.fill_forward(last_reading(rows, "event_timestamp"), "reorder_threshold")
+
+    episodes = _episodes(materialize(along_timelines(readings, SHELF, "event_timestamp", with_thresholds)), IS_LOW)
     return episodes.groupBy("store_id", month_of(utc_day("started_at")).alias("alert_month")).agg(
         F.count("*").alias("alerts"),
         F.count("ended_at").alias("restocked"),

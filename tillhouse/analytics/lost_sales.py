@@ -1,16 +1,19 @@
 """What empty shelves cost.
 
-A shelf is *watched* from the start of the day of its first reading to the end of the day of its last, and is empty
+A shelf is *watched* from the start of the day of its first reading to the end of a stated day, and is empty
 from a reading without stock until the next reading with stock.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
-from tillhouse.functions.times import utc_day_sql
+from tillhouse.functions.parsing import where_parsed
+from tillhouse.functions.times import utc_day, utc_day_sql
 from tillhouse.lake.scratch import materialize
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import union_all
@@ -21,14 +24,16 @@ from tillhouse.plans.stock import SHELF, last_reading
 _DAY_SECONDS = 86_400
 
 
-def lost_sales(readings: DataFrame, purchases: DataFrame, prior_days: float = 28) -> DataFrame:
-    """Estimate the units and revenue that each shelf lost while it was empty.
+def lost_sales(readings: DataFrame, purchases: DataFrame, as_of: date, prior_days: float = 28) -> DataFrame:
+    """Estimate the units and revenue that each shelf lost while it was empty, up to the end of the day ``as_of``.
 
     A shelf's demand is the rate at which it sold while in stock. Few shelves sell enough to tell that alone, so
     ``prior_days`` at the product's rate over all stores are mixed in. The loss is that demand over the time out of
     stock, less what was sold anyway on days without any recorded stock, at the product's average price paid.
+    ``still_empty`` flags the shelves that were not seen refilled by then, and whose loss may thus go on.
     """
-    shelves = materialize(_exposure(_shelf_days(readings, purchases)))
+    readings = where_parsed(readings, utc_day("event_timestamp") <= as_of)
+    shelves = materialize(_exposure(_shelf_days(readings, purchases), as_of))
     products = shelves.groupBy("product_id").agg(
         F.expr("sum(units_in_stock) / greatest(sum(days_in_stock), 1) AS product_rate"),
         F.expr("try_divide(sum(revenue), sum(priced_units)) AS average_price"),
@@ -39,7 +44,7 @@ def lost_sales(readings: DataFrame, purchases: DataFrame, prior_days: float = 28
         .withColumn("daily_demand", F.expr(demand))
         .withColumn("lost_units", F.expr("greatest(daily_demand * stockout_days - units_out_of_stock, 0)"))
         .withColumn("lost_revenue", F.expr("IF(lost_units = 0, 0, lost_units * average_price)"))
-        .select(*SHELF, "stockouts", "stockout_days", "daily_demand", "lost_units", "lost_revenue")
+        .select(*SHELF, "stockouts", "stockout_days", "daily_demand", "lost_units", "lost_revenue", "still_empty")
     )
 
 
@@ -74,14 +79,14 @@ def _shelf_days(readings: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def _exposure(days: DataFrame) -> DataFrame:
+def _exposure(days: DataFrame, as_of: date) -> DataFrame:
     """Split each shelf's watched time and sales into those with stock and those without."""
     shelf = Window.partitionBy(*SHELF)
     earlier_days = shelf.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     read_day = F.expr("IF(step IS NULL, NULL, day)")
     watched = (
         days.withColumn("starts_empty", F.coalesce(F.sum("step").over(earlier_days), F.lit(0)))
-        .withColumns({"first_day": F.min(read_day).over(shelf), "last_day": F.max(read_day).over(shelf)})
+        .withColumns({"first_day": F.min(read_day).over(shelf), "last_day": F.lit(as_of)})
         .where("day BETWEEN first_day AND last_day")
         .withColumn("empty_all_day", F.expr(f"starts_empty * {_DAY_SECONDS} + stepped_seconds = {_DAY_SECONDS}"))
     )
@@ -89,8 +94,9 @@ def _exposure(days: DataFrame) -> DataFrame:
     days_out = f"sum(stepped_seconds + coalesce(step, 0) * {_DAY_SECONDS} * datediff(last_day, day)) / {_DAY_SECONDS}"
     return watched.groupBy(*SHELF).agg(
         F.sum("stockouts").alias("stockouts"),
+        F.expr("sum(step) = 1 AS still_empty"),
         F.expr(f"{days_out} AS stockout_days"),
-        F.expr(f"datediff(max(day), min(day)) + 1 - {days_out} AS days_in_stock"),
+        F.expr(f"datediff(max(last_day), min(day)) + 1 - {days_out} AS days_in_stock"),
         F.expr("sum(IF(empty_all_day, 0, units)) AS units_in_stock"),
         F.expr("sum(IF(empty_all_day, units, 0)) AS units_out_of_stock"),
         F.sum("revenue").alias("revenue"),

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, distributions, inventory, lost_sales, products, returns, stores
+from tillhouse.analytics.shrinkage import shrinkage
 from tillhouse.functions.times import Period
 from tillhouse.retail_data import Source, open_data
 
@@ -112,10 +113,16 @@ def orders_stock_at_order_time(spark: SparkSession, source: Source) -> DataFrame
     return inventory.stock_at_order_time(data.events("orders"), data.stock_readings())
 
 
-def lost_sales_estimate(spark: SparkSession, source: Source) -> DataFrame:
-    """The units and revenue that each store lost on a product while it was out of stock."""
+def lost_sales_estimate(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
+    """The units and revenue that each store lost on a product while it was out of stock, up to a period's end."""
     data = open_data(spark, source)
-    return lost_sales.lost_sales(data.stock_readings(), data.purchases())
+    return lost_sales.lost_sales(data.stock_readings(), data.purchases(), as_of=period.last)
+
+
+def stock_shrinkage(spark: SparkSession, source: Source) -> DataFrame:
+    """The units and cost that left each store's shelves without a sale, per product and month."""
+    data = open_data(spark, source)
+    return shrinkage(data.events("inventory"), data.purchases(), data.latest_products("product_cost"))
 
 
 def net_units_after_returns(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,11 +1,16 @@
-WITH watched AS (
-    SELECT store_id, product_id, min(read_on) AS first_day, max(read_on) AS last_day FROM stock_readings GROUP BY ALL
+WITH readings AS (
+    SELECT * FROM stock_readings WHERE read_on <= DATE '2025-12-31'
+), watched AS (
+    SELECT store_id, product_id, min(read_on) AS first_day, DATE '2025-12-31' AS last_day,
+        arg_max(stock_level, event_timestamp) <= 0 AS still_empty
+    FROM readings
+    GROUP BY store_id, product_id
 ), outages AS (
     -- The seconds from each empty reading to the next reading, or to the end of the watch.
     SELECT store_id, product_id, floor(epoch(event_timestamp)) AS since,
-        floor(coalesce(epoch(lead(event_timestamp) OVER shelf), epoch(read_on + 1))) AS until,
+        floor(coalesce(epoch(lead(event_timestamp) OVER shelf), epoch(DATE '2026-01-01'))) AS until,
         lag(stock_level, 1, 1) OVER shelf > 0 AS is_new
-    FROM stock_readings
+    FROM readings
     WINDOW shelf AS (PARTITION BY store_id, product_id ORDER BY event_timestamp)
     QUALIFY stock_level <= 0
 ), sold AS (
@@ -42,7 +47,8 @@ SELECT store_id, product_id, stockouts, stockout_days,
         + 28 * coalesce(sum(units_in) OVER product, 0) / greatest(sum(days_in_stock) OVER product, 1)
     ) / (days_in_stock + 28) AS daily_demand,
     greatest(daily_demand * stockout_days - coalesce(units_out, 0), 0) AS lost_units,
-    IF(lost_units = 0, 0, lost_units * sum(paid) OVER product / sum(paid_units) OVER product) AS lost_revenue
+    IF(lost_units = 0, 0, lost_units * sum(paid) OVER product / sum(paid_units) OVER product) AS lost_revenue,
+    still_empty
 FROM shelves
 WINDOW product AS (PARTITION BY product_id)
 QUALIFY stockout_days > 0

@@ -1,7 +1,11 @@
-WITH runs AS (
-    SELECT *, count(*) FILTER (WHERE NOT is_low) OVER shelf AS run, lead(event_timestamp) OVER shelf AS next_at
+WITH judged AS (
+    SELECT * REPLACE (coalesce(stock_level <= last_value(reorder_threshold IGNORE NULLS) OVER shelf, false) AS is_low)
     FROM stock_readings
     WINDOW shelf AS (PARTITION BY store_id, product_id ORDER BY event_timestamp)
+), runs AS (
+    SELECT *, count(*) FILTER (WHERE NOT is_low) OVER shelf AS run, lead(event_timestamp) OVER shelf AS next_at
+    FROM judged
+    WINDOW shelf AS (PARTITION BY store_id, product_id ORDER BY event_timestamp)
 ), episodes AS (
     SELECT store_id, min(read_on) AS began_on, min(stock_level) AS lowest_level,
         (epoch_us(last(next_at ORDER BY event_timestamp)) - epoch_us(min(event_timestamp))) / 3.6e9 AS hours

@@ -51,18 +51,12 @@ def daily_trend(purchases: DataFrame, stores: DataFrame, calendar: DataFrame) ->
 
 
 def _store_days(stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """List each store's calendar days. Only the calendar's years are collected, and a year has four digits."""
+    """List each store's calendar days. Only the distinct dates are gathered, which four-digit years keep bounded."""
     dated = calendar.withColumn("calendar_date", parse_date("calendar_date")).where("calendar_date IS NOT NULL")
-    years = [row[0] for row in dated.select(F.year("calendar_date")).distinct().collect()]
-    store_years = (
-        stores.where("store_id IS NOT NULL")
-        .select("store_id")
-        .distinct()
-        .withColumn("year", F.explode(F.lit(years).cast("array<int>")))
-    )
-    every_day = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS calendar_date"
+    every_day = F.explode(dated.select(F.collect_set("calendar_date")).scalar())
+    grid = stores.where("store_id IS NOT NULL").select("store_id").distinct().withColumn("calendar_date", every_day)
     days = dated.groupBy("calendar_date").agg(F.max("fiscal_period").alias("fiscal_period"))
-    return store_years.selectExpr("store_id", every_day).join(days, "calendar_date")
+    return grid.join(days, "calendar_date")
 
 
 def sales_anomalies(purchases: DataFrame, min_peers: int = 8, deviations: float = 5) -> DataFrame:

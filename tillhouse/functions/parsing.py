@@ -85,6 +85,11 @@ def where_parsed(rows: DataFrame, condition: str | Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(keep, F.expr("array(true)")))).drop("_kept")
 
 
+def typed_where(rows: DataFrame, condition: str | Column, parsers: Mapping[str, Parser] = PARSERS) -> DataFrame:
+    """Type the rows and filter them. If they are typed already, the filter is a plain one that reaches the scan."""
+    return where_parsed(typed(rows, parsers), condition) if parsers_for(rows, parsers) else rows.where(condition)
+
+
 def _spelled(column: str, pattern: str) -> str:
     return rf"{quoted(column)} RLIKE r'\A{pattern}\z'"
 

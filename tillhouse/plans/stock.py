@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import all_present
-from tillhouse.functions.parsing import typed, where_parsed
+from tillhouse.functions.parsing import typed_where
 from tillhouse.operators.rows import latest
 
 SHELF = ("store_id", "product_id")
 IS_LOW = "(stock_level <= reorder_threshold) IS TRUE"
+# Of a shelf's readings, the greatest in these columns is the newest.
+PRECEDENCE = ("event_timestamp", "event_id", "stock_level", "reorder_threshold")
 
 
 def usable_readings(inventory: DataFrame) -> DataFrame:
     """Keep the inventory events that have a shelf, a level and a valid time. Resent ones are still among them."""
-    readings = where_parsed(typed(inventory.where(all_present(*SHELF, "stock_level"))), "event_timestamp IS NOT NULL")
+    readings = typed_where(inventory.where(all_present(*SHELF, "stock_level")), "event_timestamp IS NOT NULL")
     return readings.select(*SHELF, "event_id", "stock_level", "reorder_threshold", "event_timestamp")
 
 
 def last_reading(readings: DataFrame, *per: str) -> DataFrame:
     """Keep each shelf's newest reading, overall or for each value of the ``per`` columns."""
-    precedence = ("event_timestamp", "event_id", "stock_level", "reorder_threshold")
-    return latest(readings, [*SHELF, *per], [name for name in precedence if name not in per])
+    return latest(readings, [*SHELF, *per], [name for name in PRECEDENCE if name not in per])

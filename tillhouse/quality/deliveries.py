@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import row_hash
 from tillhouse.functions.lineage import INGESTED_AT, SOURCE_FILE, without_lineage
-from tillhouse.functions.parsing import parse_date, typed, where_parsed
+from tillhouse.functions.parsing import parse_date, typed_where
 from tillhouse.functions.times import Period
 from tillhouse.lake.scratch import materialize
 from tillhouse.operators.lookup import lookup
 
+# Before any evidence a store counts as having had this many trading days, and as many silent ones.
+_PRIOR_DAYS = 0.05
+
 
 def duplicate_files(bronze: DataFrame, day: str) -> DataFrame:
     """Find the loads of a file that brought the same rows as an earlier one, under whatever name and in any order.
@@ -44,13 +49,15 @@ def duplicate_files(bronze: DataFrame, day: str) -> DataFrame:
     )
 
 
-def feed_gaps(transactions: DataFrame, period: Period, max_chance: float = 0.001) -> DataFrame:
+def feed_gaps(transactions: DataFrame, period: Period, max_chance: float = 0.001, history_days: int = 182) -> DataFrame:
     """Find the runs of days without a till line from a store that are too long to be quiet trade.
 
-    The store's other days, from its first in the period on, tell how likely it is to be silent on any one. A run
-    is reported if that makes its ``chance`` lower than ``max_chance``. One that lasts to the period's end counts.
+    The store's other days after its first, in the period and the ``history_days`` before it, tell how likely it is to
+    be silent on any one. The fewer they are, the less sure that is, so a store that sold only once has no gaps. A run
+    that reaches into the period is reported whole, up to the period's end, if its ``chance`` is below ``max_chance``.
     """
-    dated = where_parsed(typed(transactions.where("store_id IS NOT NULL").where(period.contains())), period.contains())
+    known = Period(period.first - timedelta(days=history_days), period.last).contains()
+    dated = typed_where(transactions.where("store_id IS NOT NULL").where(known), known)
     store = Window.partitionBy("store_id")
     after_period = F.date_add(F.lit(period.last), 1)
     next_day = F.coalesce(F.lead("day").over(store.orderBy("day")), after_period)
@@ -66,6 +73,10 @@ def feed_gaps(transactions: DataFrame, period: Period, max_chance: float = 0.001
             F.datediff(after_period, F.min("day").over(store)).alias("days_open"),
         )
     )
-    chance = "pow(1 - days_with_lines / (days_open - missing_days), missing_days) AS chance"
-    rated = gaps.selectExpr("store_id", "first_missing", "last_missing", "missing_days", chance)
-    return rated.where(f"missing_days > 0 AND chance < {max_chance}")
+    # The beta-binomial chance: each silent day makes the next one a little likelier.
+    silent, days = "days_open - days_with_lines - unseen", "days_open - 1 - unseen"
+    step = f"(chance, unseen) -> chance * ({silent} + {_PRIOR_DAYS}D) / ({days} + {2 * _PRIOR_DAYS}D)"
+    chance = f"aggregate(sequence(1, missing_days), 1D, {step}) AS chance"
+    runs = gaps.where((F.col("missing_days") > 0) & (F.col("last_missing") >= period.first))
+    rated = runs.selectExpr("store_id", "first_missing", "last_missing", "missing_days", chance)
+    return rated.where(F.col("chance") < max_chance)
