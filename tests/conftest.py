@@ -5,12 +5,18 @@ import os
 import pytest
 
 from tests.odd_rows import write_empty_tables, write_odd_tables
-from tillhouse.lake import table
+from tillhouse.lake import scratch, table
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators import lookup, skew
 from tillhouse.session import build_session
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that retries a failed task once. Its zone is far from UTC, since no result may depend on it."""
@@ -35,18 +41,18 @@ def lake(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """The smallest tables, with hand-written awkward rows added."""
-    return write_odd_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("odd"))
+    return write_odd_tables(given_tables("sf0.001"), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_empty_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("empty"))
+    return write_empty_tables(given_tables("sf0.001"), tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
@@ -69,6 +75,7 @@ def as_if_large(monkeypatch, session_conf):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_SHARE", 0.06)
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 6)
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 100)
     monkeypatch.setattr(table, "MAX_UNCLUSTERED_TASKS", 0)
     session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     session_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

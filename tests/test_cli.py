@@ -17,6 +17,7 @@ from tillhouse.lake.lakehouse import LAYERS, Lakehouse
 from tillhouse.plans.sales import MissingPriceWarning
 from tillhouse.registry import QUERIES
 from tillhouse.settings import DEFAULT_RULES, Settings
+from tools.publish_samples import publish
 
 CONF = Path(__file__).parent.parent / "conf"
 
@@ -78,7 +79,7 @@ def test_a_lakehouse_from_empty_to_repaired(spark, tmp_path, monkeypatch):
         old_days = lake.read("gold_fact_sales").where("year(transaction_date) = 2020")
         return old_days.select("transaction_date", "total_quantity_sold", "total_revenue")
 
-    run("publish-samples", "--orders", "30", "--inventory", "20")
+    publish(spark, Deployment.load(tmp_path / "lake.toml"), orders=30, inventory=20, seed=1)
     with pytest.warns(MissingPriceWarning):
         run("load-and-refresh")
     assert_rows(till_fact(), [(date(2020, 1, 1), 4, 0.0)])
@@ -97,8 +98,9 @@ def test_a_lakehouse_from_empty_to_repaired(spark, tmp_path, monkeypatch):
     run("repair-fact", "2020-01-01..2020-01-01")
     assert_rows(till_fact(), [(date(2020, 1, 1), 2, None), (date(2020, 1, 2), 1, 3.5)])
 
-    for job in ("merge-products", "archive-topics", "dead-letters", "status"):
+    for job in ("merge-products", "archive-topics", "dead-letters", "replay-dead-letters", "refresh-returns", "status"):
         run(job)
+    run("live-orders", "--seconds", "1")
     run("stream", *STREAMS)
     sizes = {"silver_orders": 30, "silver_enriched_orders": 30, "bronze_inventory_raw": 20, "bronze_dead_letters": 0}
     assert_rows(lake.row_counts(list(sizes)), sizes.items())

@@ -10,7 +10,7 @@ from tests.comparing import assert_rows, at, rows_of
 from tillhouse import schemas
 from tillhouse.functions import lineage, messages, parsing, times
 from tillhouse.retail_data import RawData
-from tillhouse.sources import samples
+from tools import publish_samples as samples
 
 READINGS = {
     parsing.parse_date: {

@@ -1,5 +1,7 @@
 """The loads into bronze. The files and messages here, the broken ones too, are made up."""
 
+import json
+from itertools import islice, permutations
 from unittest import mock
 
 import pytest
@@ -10,10 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from tests.building import GrowingData, frame, write_files
 from tests.comparing import assert_rows, at
 from tillhouse import schemas
-from tillhouse.ingest import csv_landing, csv_strict, documents, topics
+from tillhouse.ingest import csv_landing, csv_strict, documents, replay, topics
 from tillhouse.lake.paths import SharedPath
 from tillhouse.plans import sales
 from tillhouse.sources import files
+from tillhouse.sources.csv_files import read_micro_batch
 from tillhouse.sources.documents import FolderStore, MongoStore
 from tillhouse.sources.topics import FolderBroker, KafkaBroker
 from tillhouse.streaming import runs
@@ -78,6 +81,22 @@ def test_a_crashed_file_load_is_logged_and_restarts_cleanly(lake, tmp_path, rows
     assert lake.read("audit_log").where("error_message LIKE '%disk gone%'").count() == 1
 
 
+def test_any_number_of_different_headers_loads(spark):
+    orders = list(islice(permutations("abcdefgh"), 10_001))
+    lines = [(",".join(order), f"{number}.csv", True) for number, order in enumerate(orders) for _ in range(2)]
+    batch = frame(spark, "line string, _source_file string, in_first_split boolean", lines)
+    names, records = read_micro_batch(batch, known_names=[])
+    assert names == list("abcdefgh")
+    assert_rows(records.groupBy(*names).count(), [(*names, 10_001)])
+
+
+def test_the_records_of_other_entities_are_counted_when_one_fails(lake, tmp_path):
+    landing = {"stores": write_files(tmp_path, {"a.csv": "id\n1\n2\n"}), "regions": f"{tmp_path}/misspelt"}
+    with pytest.raises(AnalysisException):
+        csv_landing.ingest_csv(lake, landing)
+    assert outcomes(lake) == [("SUCCESS", 2), ("FAILED", 0)]
+
+
 def test_a_missing_landing_folder_is_an_error_rather_than_an_empty_load(lake, tmp_path):
     with pytest.raises(AnalysisException, match="misspelt"):
         csv_landing.ingest_csv(lake, {"stores": f"{tmp_path}/misspelt"})
@@ -101,6 +120,42 @@ def test_the_strict_load_remembers_the_first_header(spark, lake, tmp_path):
     assert_rows(lake.read("bronze_held_files").select("file_name"), [("swap.csv",), ("new.csv",)])
 
 
+def test_the_strict_load_reads_a_big_file_in_several_tasks(spark, lake, tmp_path, session_conf):
+    session_conf("spark.sql.files.maxPartitionBytes", "500")
+    folder = write_files(tmp_path, {"big.csv": "a,b\n" + "".join(f"{n},x\n" for n in range(500)) + "a,b\n"})
+    lines = files.stream_landed_files(spark, "things", folder)
+    tasks = runs.for_each_load(lines, lake.table("bronze_probe"), lambda batch, _: batch.rdd.getNumPartitions())
+    assert tasks[0] > 4 and csv_strict.ingest_csv_strictly(lake, lines) == 501
+    assert_rows(lake.read("bronze_things").select("a"), [(str(n),) for n in ("a", *range(500))])
+
+
+def test_only_a_file_that_is_exactly_one_array_gives_rows_and_values_stay_exact(spark, tmp_path):
+    exports = {
+        "junk.json": '[{"quantity": 1}] junk',
+        "twice.json": '[{"quantity": 1}]\n[{"quantity": 1}]',
+        "bare.json": '{"quantity": 1}',
+        "quotes.json": "[{'quantity': 1}]",
+        "stray.json": '[{"Price": "x", "price": 2, "store_id": 9007199254740993}]',
+        "fractions.json": '\ufeff [{"store_id": 1.0, "quantity": 2.5}, {"quantity": 3}]\n',
+    }
+    lines = files.read_files(spark, write_files(tmp_path, exports), ".json", schemas.TILL_EXPORT)
+    expected = [(9007199254740993, None, 2.0), (1, None, None), (None, 3, None)]
+    assert_rows(lines.select("store_id", "quantity", "price"), expected)
+
+
+def test_inference_keeps_empty_text_empty_objects_and_names_that_differ_in_case(lake, tmp_path):
+    notes = [
+        {"n": 1, "flag": True, "nested": {"a": 1}, "empty": {}, "email": "x", "Email": 5, "list": [], "big": 10**20},
+        {"n": "", "flag": "", "nested": "", "empty": {}, "email": "y", "list": [1, {"b": 2}], "big": 1, "never": None},
+    ]
+    folder = write_files(tmp_path, {"notes/a.json": "\n\n".join(map(json.dumps, notes))})
+    assert documents.ingest_documents(lake, FolderStore(folder), ["notes"]) == 2
+    texts = [(name, "string", 2) for name in ("n", "flag", "nested", "email")]
+    others = [("empty", "object", 2), ("Email", "integer", 1), ("list", "array", 2), ("big", "integer", 2)]
+    assert_rows(documents.field_report(lake.read("bronze_notes")), texts + others)
+    assert_rows(lake.read("bronze_notes").select("n", "nested", "big"), [("1", '{"a":1}', 10**20), ("", "", 1)])
+
+
 def test_files_are_read_by_their_suffix(spark, tmp_path):
     export = """[{"store_id": 10, "quantity": 3, "price": 15.5},
                  {"store_id": 10, "quantity": 1, "price": 45}, {"store_id": 20, "quantity": 0, "price": 15.5}]"""
@@ -165,6 +220,34 @@ def test_runs_that_are_cut_short_still_archive_every_message_once(spark, lake, t
     assert_rows(lake.read("bronze_orders_raw").select("msg_offset"), [(offset,) for offset in range(4)])
 
 
+def test_a_slow_backlog_stops_near_its_deadline_with_default_settings(spark, lake, tmp_path):
+    class SlowBroker(FolderBroker):
+        def stream(self, *arguments):
+            return super().stream(*arguments).coalesce(1).where("reflect('java.lang.Thread', 'sleep', 2000L) <> ''")
+
+    data = GrowingData(spark, str(tmp_path))
+    for offset in range(12):
+        data.deliver("topic_messages", [message(offset)])
+    run = topics.archive_topics(lake, SlowBroker(data.path("topic_messages")), ["orders"], max_seconds=1)
+    assert 1 <= run.rows <= 3 and not run.caught_up
+
+    assert topics.archive_topics(lake, data.broker(), ["orders"]) == (12 - run.rows, True)
+    assert_rows(lake.read("bronze_orders_raw").select("msg_offset"), [(offset,) for offset in range(12)])
+
+
+def test_dead_letters_are_repaired_in_place_once(spark, lake, tmp_path):
+    payloads = [b'{"quantity":1}', b'{"quantity":"2","store_id":"S-7"}', b'{"quantity":1.5,"store_id":"8"}', b"{"]
+    data = GrowingData(spark, str(tmp_path)).deliver("topic_messages", list(map(message, range(4), payloads)))
+    topics.collect_dead_letters(lake, data.broker())
+    assert replay.replay_dead_letters(lake) == 3
+    replay.ingest_positioned(lake, data.broker())
+    assert replay.replay_dead_letters(lake) == 0
+    assert_rows(
+        replay.replayed_messages(lake).select("msg_offset", "quantity", "store_id", "replay_status"),
+        [(0, 1, None, "clean"), (1, 2, 7, "repaired"), (2, None, 8, "partial"), (3, None, None, "unrepaired")],
+    )
+
+
 def test_publishing_keeps_earlier_messages_and_can_be_ingested(spark, lake, tmp_path):
     broker = FolderBroker(str(tmp_path))
     for level in (1, 2):

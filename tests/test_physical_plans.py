@@ -7,9 +7,9 @@ from io import StringIO
 import pytest
 
 from tillhouse.functions.times import Period
-from tillhouse.plans import fact
+from tillhouse.plans import fact, medallion
 from tillhouse.registry import REPORTS
-from tillhouse.retail_data import RawData
+from tillhouse.retail_data import LakeData, RawData
 
 
 @pytest.fixture
@@ -58,3 +58,13 @@ def test_a_large_catalog_is_not_broadcast_even_if_its_files_are_small(spark, dat
 
 def test_only_each_tasks_leaders_are_shuffled_for_a_ranking(spark, data_dir):
     assert operators(REPORTS["top_products_by_store"](spark, data_dir)).count("WindowGroupLimit") == 2
+
+
+def test_a_period_prunes_the_stored_fact_and_filters_reach_silver(lake, data):
+    medallion.refresh(lake, data.bronze(), subjects=["sales"])
+    days = Period.parse("2025-07-10..2025-08-05")
+    assert re.search(r"PartitionFilters: .*>= 2025-07-01\).*<= 2025-08-05\)", plan_of(fact.read_fact(lake, days)))
+    assert fact.read_fact(lake, days).count() == lake.read(fact.FACT).where(days.contains()).count() > 0
+
+    purchases = LakeData(lake).purchases()
+    assert plan_of(purchases).count("GreaterThan(quantity,0)") == 2 and "Generate" not in operators(purchases)

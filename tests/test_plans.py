@@ -1,7 +1,9 @@
 """Silver and gold stay equal to a full build as bronze grows."""
 
+import json
 import random
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pyarrow.compute as pc
@@ -10,16 +12,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import GrowingData, frame
+from tests.building import GrowingData, frame, write_files
 from tests.comparing import assert_rows, at, rows_of, run_sql
+from tillhouse.deployment import Deployment
 from tillhouse.functions.times import Period
+from tillhouse.jobs import Jobs
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.table import Table
 from tillhouse.plans import fact, medallion, products, queries, sales
 from tillhouse.plans.histories import CollectionHistory
 from tillhouse.quality.queries import expectation_metrics
-from tillhouse.retail_data import RAW_TABLES
+from tillhouse.retail_data import RAW_TABLES, LakeData
+from tillhouse.sources.documents import FolderStore
 from tillhouse.sources.parquet import DECLARED
+from tillhouse.sources.topics import FolderBroker
 from tillhouse.sql import statement_for, with_shared_views
 
 
@@ -77,19 +83,49 @@ def test_a_snapshot_without_changes_rewrites_nothing_but_is_remembered(spark, la
     assert_rows(history.read().select("brand"), [(None,), ("late",), (None,)])
 
 
-def test_a_crashed_merge_does_not_block_the_history_once_its_snapshot_is_replaced(spark, lake):
-    history, bronze = CollectionHistory(lake, "customers"), lake.table("bronze_customers")
-
-    def load_and_merge(card, day):
-        columns = "customer_id bigint, _id string, card string, _ingested_at timestamp"
-        bronze.replace(frame(spark, columns, [(1, "a", card, at(f"2025-01-0{day}"))]))
-        history.update(bronze.stream())
-
-    load_and_merge("first", 1)
-    with mock.patch.object(Table, "rewrite", side_effect=OSError("crash")), pytest.raises(StreamingQueryException):
-        load_and_merge("never merged", 2)
-    load_and_merge("third", 3)
-    assert_rows(history.read().select("card", "__start_at"), [("first", at("2025-01-01")), ("third", at("2025-01-03"))])
+@pytest.mark.parametrize("crash", [False, True])
+def test_no_snapshot_is_lost_when_two_loads_precede_one_merge(spark, lake, tmp_path, crash):
+    jobs = Jobs(spark, Deployment(lake.settings, {"documents": {"folder": str(tmp_path)}}))
+    merges = [partial(jobs.refresh, subjects=["customers"]), jobs.merge_products]
+
+    def load(state):
+        documents = {"_id": "a", "customer_id": 1, "member_card": state, "product_id": 1, "product_brand": state}
+        only_now = {"_id": "b", "product_id": ord(state)}
+        write_files(tmp_path, {"customers/a.json": json.dumps(documents), "products/a.json": json.dumps(documents)})
+        write_files(tmp_path, {"products/b.json": json.dumps(only_now)})
+        jobs.ingest_documents()
+
+    for state in "ABC":
+        load(state)
+        for merge in merges:
+            if state != "B":
+                merge()
+            elif crash:
+                with mock.patch.object(Table, "rewrite", side_effect=OSError), pytest.raises(StreamingQueryException):
+                    merge()
+
+    assert [row.member_card for row in lake.read("silver_customers_scd2").sort("__start_at").collect()] == list("ABC")
+    brands = lake.read("silver_products_scd2").where("product_id = 1").sort("__start_at")
+    assert [row.product_brand for row in brands.collect()] == list("ABC")
+    assert_rows(lake.read(products.MASTER).select("product_id"), [(1,), (65,), (66,), (67,)])
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_feed_with_its_own_price_column_is_refreshed_in_either_format(spark, tmp_path, table_format):
+    lake = Lakehouse.temporary(spark, price_column="price", table_format=table_format)
+    sources = {"stores/a.csv": "store_id\n10\n", "calendar/.keep": "", "topics/.keep": ""}
+    write_files(tmp_path, {**sources, "customers/a.json": '{"customer_id": 1}', "products/a.json": '{"product_id": 1}'})
+    landing = {entity: f"{tmp_path}/{entity}" for entity in ("stores", "calendar")}
+    store, broker = FolderStore(str(tmp_path)), FolderBroker(f"{tmp_path}/topics")
+    for name, lines in {"a": [(10, 3, 15.5), (20, 1, 2e7)], "b": [(10, 1, 45), (10, 1, None)]}.items():
+        export = [dict(zip(["store_id", "quantity", "price"], line), transaction_date="2026-01-05") for line in lines]
+        write_files(tmp_path, {f"exports/{name}.json": json.dumps(export)})
+        medallion.load_and_refresh(lake, landing, store, broker, till_exports=f"{tmp_path}/exports")
+
+    assert_rows(lake.read(fact.FACT).select("store_id", "total_revenue"), [(10, 91.5), (20, 2e7)])
+    assert_rows(LakeData(lake).purchases().select("unit_price"), [(15.5,), (45.0,), (2e7,), (None,)])
+    keys = (*medallion.BRONZE_TABLES, *medallion.SILVER_TABLES, *medallion.GOLD_TABLES, "audit_log")
+    assert {file.rpartition(".")[2] for key in keys for file in lake.read(key).inputFiles()} == {table_format}
 
 
 def test_documents_delivered_in_random_parts_give_the_history_of_all(spark, lake, odd_dir, tmp_path, as_if_large):

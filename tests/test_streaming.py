@@ -1,10 +1,12 @@
 """The streaming tables are right after every delivery, however the rows are cut up and however late they come."""
 
 import random
+from unittest import mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.building import GrowingData
 from tests.comparing import assert_rows, at, rows_of, run_sql
@@ -15,6 +17,7 @@ from tillhouse.plans.silver import update_silver
 from tillhouse.registry import QUERIES
 from tillhouse.sql import statement_for
 from tillhouse.streaming import inventory, orders
+from tillhouse.streaming.live import live_orders
 from tillhouse.streaming.runs import load_name
 
 STREAMED_TABLES = ("order_events", "inventory_events", "pos_transactions")
@@ -92,3 +95,29 @@ def test_late_readings_move_and_restore_an_alert(lake, data):
     assert_rows(alerts_after("2025-02-01", 9), [(at("2025-01-01"), None), (at("2025-03-01"), 9)])
     assert alerts_after("2025-06-01", 8).count() == 2
     assert_rows(alerts_after("2025-09-01", 1).where("alert_at > '2025-08-01'"), [(at("2025-09-01"), 8)])
+
+
+def test_the_live_flow_takes_later_messages_stops_on_failure_and_resumes(spark, lake, data):
+    def publish(quantity):
+        data.deliver("topic_messages", [{"topic": "orders", "msg_value": b'{"quantity": %d}' % quantity}])
+
+    def units():
+        return [row.total_quantity_sold for row in lake.read("gold_fact_sales").collect()]
+
+    broker = data.deliver("topic_messages", []).broker()
+    with pytest.raises(StreamingQueryException, match="disk gone"), live_orders(lake, broker) as flow:
+        assert units() == []
+        publish(1)
+        flow.catch_up()
+        assert units() == [1]
+        with mock.patch.object(Table, "rewrite", side_effect=OSError("disk gone")):
+            publish(10)
+            flow.wait(120)
+    assert not spark.streams.active
+
+    with live_orders(lake, broker) as flow:
+        publish(100)
+        flow.catch_up()
+        assert units() == [111]
+    outcomes = lake.read("audit_log").where("status <> 'STARTED'").select("status", "records_processed")
+    assert_rows(outcomes, [("FAILED", 0), ("SUCCESS", 1)])

@@ -12,6 +12,7 @@ from tillhouse import registry
 from tillhouse.deployment import Deployment
 from tillhouse.functions.times import Period
 from tillhouse.jobs import STREAMS, Jobs
+from tillhouse.plans.medallion import SUBJECTS
 from tillhouse.session import build_session
 
 _PERIOD = {"type": Period.parse, "metavar": "FIRST..LAST", "help": "days to cover, such as 2025-07-01..2025-07-31"}
@@ -34,15 +35,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_job(Jobs.load_and_refresh)
     add_job(Jobs.ingest_csv).add_argument("--strict", action="store_true", help="hold back files whose header changed")
+    add_job(Jobs.ingest_till_exports)
     add_job(Jobs.ingest_documents)
     add_job(Jobs.ingest_topics)
     add_job(Jobs.dead_letters)
+    add_job(Jobs.replay_dead_letters)
+    add_job(Jobs.live_orders).add_argument("--seconds", type=float, help="time after which the flow stops")
 
     command = add_job(Jobs.archive_topics)
     command.add_argument("--topics", dest="names", nargs="+", help="by default, orders and inventory")
     command.add_argument("--seconds", type=float, help="time after which the run stops; by default, 60")
 
-    add_job(Jobs.refresh).add_argument("--record-sizes", action="store_true", help="log each table's size afterwards")
+    command = add_job(Jobs.refresh)
+    command.add_argument("--record-sizes", action="store_true", help="log each table's size afterwards")
+    command.add_argument("--subjects", nargs="+", choices=SUBJECTS, help="by default, all")
+
+    add_job(Jobs.refresh_returns)
     add_job(Jobs.merge_products)
     add_job(Jobs.repair_fact).add_argument("period", **_PERIOD)
     add_job(Jobs.stream).add_argument("names", nargs="+", choices=STREAMS)
@@ -51,11 +59,6 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("names", nargs="+", choices=registry.REPORTS, metavar="name", help="see the command 'queries'")
     command.add_argument("--period", **_PERIOD)
 
-    command = add_job(Jobs.publish_samples)
-    command.add_argument("--orders", dest="order_count", type=int, help="by default, 1000")
-    command.add_argument("--inventory", dest="inventory_count", type=int, help="by default, 500")
-    command.add_argument("--seed", type=int, help="the same seed gives the same ids and amounts")
-
     add_job(Jobs.status)
     command = add_job(Jobs.show)
     command.add_argument("table")

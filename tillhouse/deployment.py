@@ -16,7 +16,7 @@ from tillhouse.sources.documents import DocumentStore, FolderStore, MongoStore
 from tillhouse.sources.topics import Broker, FolderBroker, KafkaBroker
 
 # Everything else in the file belongs to ``Settings``.
-_SECTIONS = ("landing", "documents", "topics", "spark")
+_SECTIONS = ("landing", "till_exports", "documents", "topics", "spark")
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,10 @@ class Deployment:
         """Return each CSV entity's folder."""
         return self._all_filled(self._section("landing"))
 
+    def till_exports(self) -> str | None:
+        """Return the folder of the tills' JSON exports, if there is one."""
+        return self._all_filled(self.sections.get("till_exports", {})).get("folder")
+
     def collections(self) -> list[str]:
         """Return the names of the collections to snapshot."""
         return list(self._section("documents").get("collections", COLLECTION_SCHEMAS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,12 @@ def conformed(rows: DataFrame, schema: StructType) -> list[Column]:
     return [present.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return an empty table, without starting Python on the executors."""
+    nothing = spark.range(0)
+    return nothing.select(*conformed(nothing, schema))
+
+
 def all_present(*names: str) -> str:
     """Return the SQL condition that none of the columns is null."""
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)

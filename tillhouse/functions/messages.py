@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import names_where
-from tillhouse.functions.parsing import where_parsed
+from tillhouse.functions.parsing import parse_id, parse_price, parse_quantity, where_parsed
 from tillhouse.schemas import TEXT, struct_of
 
 # Turns off the extensions of JSON that Spark accepts by default.
@@ -25,15 +27,15 @@ def encode(events: DataFrame, schema: StructType, key: str) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Return one row of the schema's fields per message.
+def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Return one row per message, with the columns to ``keep`` and the schema's fields.
 
     A missing or wrongly typed field is null on its own. A value that is no complete JSON object gives all nulls.
     """
     return (
         messages.withColumn("_event", _parse(schema))
         .withColumn("_is_object", _is_plainly_sound(F.col("_event")) | _is_one_object())
-        .selectExpr(*(f"IF(_is_object, _event.{name}, NULL) AS {name}" for name in schema.names))
+        .selectExpr(*keep, *(f"IF(_is_object, _event.{name}, NULL) AS {name}" for name in schema.names))
     )
 
 
@@ -65,6 +67,41 @@ def faulty(messages: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def repaired(letters: DataFrame, schema: StructType) -> DataFrame:
+    """Add to ``faulty`` messages the schema's fields, with the bad ones read once more, and a ``replay_status``.
+
+    A number that was sent as text is read like the numbers in files, a store id may begin with ``S-``, and a flag may
+    be ``true``, ``yes``, ``false`` or ``no``. The status is ``repaired``, ``partial`` or ``unrepaired``, as all, some
+    or none of the bad fields gained a value.
+    """
+    readers = {"bigint": parse_id, "int": parse_quantity, "double": parse_price, "boolean": _parse_flag}
+    readable = {field.name: readers[field.dataType.simpleString()] for field in schema if field.dataType != TEXT}
+    bad = F.split("bad_fields", ",")
+    texts = {name: F.when(F.array_contains(bad, name), F.col("_sent")[name]) for name in readable}
+    texts["store_id"] = F.regexp_replace(texts["store_id"], "^S-", "")
+
+    rows = decode(letters, schema, keep=letters.columns)
+    rows = rows.withColumn("_sent", _parse(struct_of(**dict.fromkeys(readable, TEXT))))
+    rows = rows.withColumns({f"_{name}": text for name, text in texts.items()})
+    rows = rows.withColumns({f"_{name}": read(f"_{name}") for name, read in readable.items()})
+    gained = sum(F.isnotnull(f"_{name}").cast("int") for name in readable)
+    status = F.when(gained == 0, "unrepaired").when(gained < F.size(bad), "partial")
+    fields = (F.coalesce(name, f"_{name}").alias(name) if name in readable else name for name in schema.names)
+    return rows.select(*letters.columns, *fields, status.otherwise("repaired").alias("replay_status"))
+
+
+def is_one_value(json: str, opening: str) -> Column:
+    """Test that a SQL expression is one JSON value, beginning with the bracket ``opening``, and no more. Never null.
+
+    ``from_json`` stops where the value ends. Inside an array, any rest of the text becomes a syntax error.
+    """
+    return F.expr(rf"json_array_length(concat('[', {json}, ',0]')) <=> 2 AND {json} RLIKE r'\A\s*\{opening}'")
+
+
+def _parse_flag(column: str) -> Column:
+    return F.when(F.col(column).isin("true", "yes"), True).when(F.col(column).isin("false", "no"), False)
+
+
 def _parse(schema: StructType) -> Column:
     """Parse the value. An extra field holds its text if anything in it could not be read."""
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": _UNPARSED}
@@ -79,9 +116,4 @@ def _is_plainly_sound(parsed: Column) -> Column:
 
 
 def _is_one_object() -> Column:
-    """Test that the value is a JSON object with nothing after it. Never null.
-
-    ``from_json`` stops where the object ends. Inside an array, any rest of the text becomes a syntax error.
-    """
-    is_one_value = f"json_array_length(concat('[', {_PAYLOAD}, ',0]')) <=> 2"
-    return F.expr(rf"{is_one_value} AND {_PAYLOAD} RLIKE r'\A\s*\{{'")
+    return is_one_value(_PAYLOAD, "{")

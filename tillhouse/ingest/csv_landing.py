@@ -30,10 +30,20 @@ def landing_folders(root: str, entities: Iterable[str] = ENTITIES) -> dict[str,
 
 
 def ingest_csv(lake: Lakehouse, landing: Mapping[str, str]) -> int:
-    """Append the new ``*.csv`` files of each entity's folder to ``bronze_<entity>``. Return the records added."""
+    """Append the new ``*.csv`` files of each entity's folder to ``bronze_<entity>``. Return the records added.
+
+    If one entity fails the others are still loaded, and the audit log counts their records before the failure.
+    """
+    added: list[int] = []
+
+    def load(entity: str) -> None:
+        added.append(_ingest_entity(lake, entity, landing[entity]))
+
     with audited(lake, JOB_NAME) as run:
-        loads = [partial(_ingest_entity, lake, entity, folder) for entity, folder in landing.items()]
-        run.records_processed = sum(side_by_side(lake.spark, loads))
+        try:
+            side_by_side(lake.spark, [partial(load, entity) for entity in landing])
+        finally:
+            run.records_processed = run.records_settled = sum(added)
     return run.records_processed
 
 

@@ -13,33 +13,25 @@ from tillhouse.functions.lineage import SOURCE_FILE, with_load_time
 from tillhouse.ingest.csv_landing import stored_header
 from tillhouse.lake.audit import audited
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.scratch import materialize
 from tillhouse.lake.table import Table
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import column_names, is_record, split_cells
 from tillhouse.streaming.runs import for_each_load
 
 CHECKS = "audit_file_checks"
+_FILE = ("entity", "file_name")
 
 
-def ingest_csv_strictly(lake: Lakehouse, files: DataFrame) -> int:
+def ingest_csv_strictly(lake: Lakehouse, lines: DataFrame) -> int:
     """Load the files whose header equals their entity's schema, hold back the rest, and return the records added.
 
-    ``files`` is a stream with the columns of ``schemas.LANDED_FILE``. An entity's first file sets its schema.
+    ``lines`` is a stream such as ``sources.files.stream_landed_files`` gives. An entity's first file sets its schema.
     """
-
-    def store(batch: DataFrame, load: str) -> int:
-        batch.persist()
-        try:
-            return _store(lake, batch, load)
-        finally:
-            batch.unpersist()
-
-    first_line = F.regexp_extract("file_text", r"\A[^\r\n]*", 0)
-    header = F.when(first_line == "", F.array()).otherwise(F.split(first_line, ","))
     with audited(lake, "strict_csv_ingestion") as run:
-        csv_files = files.where("endswith(file_name, '.csv')").withColumn("header", header)
-        run.records_processed = sum(for_each_load(csv_files, lake.table(CHECKS), store))
+        run.records_processed = sum(for_each_load(lines, lake.table(CHECKS), partial(_store, lake)))
     return run.records_processed
 
 
@@ -55,7 +47,10 @@ def header_report(lake: Lakehouse) -> DataFrame:
     return checks.join(loaded, ["file_name", "entity"], "left").fillna({"loaded_rows": 0})
 
 
-def _store(lake: Lakehouse, files: DataFrame, load: str) -> int:
+def _store(lake: Lakehouse, batch: DataFrame, load: str) -> int:
+    # A micro-batch has fixed partitions, so its lines get the same numbers in both passes.
+    lines = batch.withColumn("line_no", F.monotonically_increasing_id())
+    files = materialize(_headers(lines))
     first_headers = files.groupBy("entity").agg(F.min_by("header", F.struct("landed_at", "file_name")))
     schemas = {}
     for entity, first_header in first_headers.collect():
@@ -66,7 +61,9 @@ def _store(lake: Lakehouse, files: DataFrame, load: str) -> int:
     by_entity = map_of({entity: _names(names) for entity, names in schemas.items()}, "map<string,array<string>>")
     compared = files.withColumn("schema", by_entity[F.col("entity")])
     verdicts = _verdicts(compared)
-    matching = compared.where("header = schema")
+    accepted = compared.where("header = schema").select(*_FILE, "header_no")
+    matching = lookup(lines.where(is_record("line")), accepted, _FILE, "inner", where="line_no <> header_no")
+    matching = materialize(matching.select(*_FILE, "line"))
     writes = [
         partial(lake.table(CHECKS).append, load, verdicts),
         partial(lake.table("bronze_held_files").append, load, verdicts.where("verdict <> 'same'")),
@@ -78,6 +75,15 @@ def _store(lake: Lakehouse, files: DataFrame, load: str) -> int:
     return sum(counts["rows"] for counts in loaded)
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Return one row per file, with the names in its first line."""
+    first = F.min_by("line", "line_no")
+    return lines.where("in_first_split").groupBy(*_FILE, "landed_at").agg(
+        F.min("line_no").alias("header_no"),
+        F.when(first == "", F.array()).otherwise(F.split(first, ",")).alias("header"),
+    )
+
+
 def _verdicts(files: DataFrame) -> DataFrame:
     differences = {"added": F.array_except("header", "schema"), "missing": F.array_except("schema", "header")}
     return files.withColumns(differences).selectExpr(
@@ -91,10 +97,7 @@ def _verdicts(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame, names: list[str]) -> DataFrame:
-    lines = files.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("line_no", "line"))
-    # A file arrives in one row. Its lines are spread out, so that a huge one is not parsed by a single task.
-    records = lines.where(F.expr("line_no > 0") & is_record("line")).hint("rebalance")
+def _records(records: DataFrame, names: list[str]) -> DataFrame:
     parsed = records.select(split_cells("line", max(len(names), 1)).alias("cells"), "file_name")
     cells = [F.col(f"cells.c{names.index(name)}").alias(column) for name, column in column_names(names).items()]
     return with_load_time(parsed.select(*cells, F.col("file_name").alias(SOURCE_FILE)))

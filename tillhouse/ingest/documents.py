@@ -13,20 +13,28 @@ from tillhouse.functions.columns import quoted
 from tillhouse.functions.lineage import with_source_lineage, without_lineage
 from tillhouse.lake.audit import audited
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.schemas import COLLECTION_SCHEMAS
+from tillhouse.schemas import COLLECTION_KEYS, COLLECTION_SCHEMAS
 from tillhouse.session import side_by_side
 from tillhouse.sources.documents import DocumentStore
+from tillhouse.sources.json_members import MEMBER_NAME
 
 
 def ingest_documents(lake: Lakehouse, store: DocumentStore, collections: Iterable[str] = COLLECTION_SCHEMAS) -> int:
     """Replace the rows and schema of ``bronze_<collection>`` for each collection. Return the documents stored.
 
-    Customers and products are read under their declared schemas. The schema of any other collection is inferred.
+    Customers and products are read under their declared schemas, and first appended to ``bronze_<collection>_log``.
+    The histories stream from there, so no snapshot is lost however many loads pass between two merges. The schema of
+    any other collection is inferred.
     """
 
     def snapshot(collection: str) -> int:
         documents = store.read(lake.spark, collection, COLLECTION_SCHEMAS.get(collection))
-        return lake.table(f"bronze_{collection}").replace(with_source_lineage(documents, f"mongodb_{collection}"))
+        documents = with_source_lineage(documents, f"mongodb_{collection}")
+        if collection in COLLECTION_KEYS:
+            log = lake.table(f"bronze_{collection}_log")
+            log.append(run.run_id, documents)
+            documents = log.read_load(run.run_id)
+        return lake.table(f"bronze_{collection}").replace(documents)
 
     with audited(lake, "document_ingestion") as run:
         run.records_processed = sum(side_by_side(lake.spark, [partial(snapshot, name) for name in collections]))
@@ -36,7 +44,11 @@ def ingest_documents(lake: Lakehouse, store: DocumentStore, collections: Iterabl
 def field_report(documents: DataFrame) -> DataFrame:
     """List the top-level fields that some stored document fills, with their JSON type and how many do."""
     entries = [
-        F.struct(F.lit(field.name), F.lit(_json_type(field.dataType)), F.count(quoted(field.name)))
+        F.struct(
+            F.lit(field.metadata.get(MEMBER_NAME, field.name)),
+            F.lit(_json_type(field.dataType)),
+            F.count(quoted(field.name)),
+        )
         for field in without_lineage(documents).schema
     ]
     listing = F.array(*entries).cast("array<struct<field_name:string,field_type:string,filled_count:bigint>>")

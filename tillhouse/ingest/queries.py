@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import SOURCE, without_lineage
-from tillhouse.ingest import csv_strict, topics
+from tillhouse.ingest import csv_strict, replay, topics
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.scratch import scratch_folder
 from tillhouse.operators.rows import union_all
 from tillhouse.retail_data import RawData
+from tillhouse.sources.files import lines_of_stored_files
 from tillhouse.sources.topics import FolderBroker
 
 
@@ -41,6 +42,16 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message after the faulty ones were repaired in place, with its outcome. A second replay changes nothing."""
+    lake, broker = Lakehouse.temporary(spark), RawData(spark, data_dir).broker()
+    replay.ingest_positioned(lake, broker)
+    topics.collect_dead_letters(lake, broker)
+    for _ in range(2):
+        replay.replay_dead_letters(lake)
+    return replay.replayed_messages(lake)
+
+
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and inventory events as messages, read back from the topics to which they were published."""
     data, broker = RawData(spark, data_dir), FolderBroker(scratch_folder(spark).uri)
@@ -52,5 +63,5 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each landed CSV file's header, and the records loaded from it."""
     lake = Lakehouse.temporary(spark)
-    csv_strict.ingest_csv_strictly(lake, RawData(spark, data_dir).stream("landing_files"))
+    csv_strict.ingest_csv_strictly(lake, lines_of_stored_files(RawData(spark, data_dir).stream("landing_files")))
     return csv_strict.header_report(lake)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import partial
 
@@ -30,20 +31,30 @@ def ingest_topics(lake: Lakehouse, broker: Broker) -> int:
     """Decode the waiting messages of both topics into ``bronze_<topic>``. Return how many they were."""
 
     def ingest(topic: str) -> int:
-        events = messages.decode(broker.stream(lake.spark, topic), EVENT_SCHEMAS[topic])
-        return append_stream(with_source_lineage(events, f"kafka_{topic}"), lake.table(f"bronze_{topic}")).rows
+        return append_stream(decoded_events(lake, broker, topic), lake.table(f"bronze_{topic}")).rows
 
     with audited(lake, f"topic_ingestion_{lake.settings.environment}") as run:
         run.records_processed = sum(side_by_side(lake.spark, [partial(ingest, topic) for topic in EVENT_SCHEMAS]))
     return run.records_processed
 
 
+def decoded_events(lake: Lakehouse, broker: Broker, topic: str) -> DataFrame:
+    """Stream a topic as bronze rows."""
+    events = messages.decode(broker.stream(lake.spark, topic), EVENT_SCHEMAS[topic])
+    return with_source_lineage(events, f"kafka_{topic}")
+
+
 def archive_topics(lake: Lakehouse, broker: Broker, topics: Iterable[str], max_seconds: float = 60) -> StreamRun:
-    """Append unparsed messages to ``bronze_<topic>_raw``, until none are waiting or the time is up."""
+    """Append unparsed messages to ``bronze_<topic>_raw``, until none are waiting or the time is up.
+
+    A batch gets one task per core for each minute allowed, so little work is under way when the time runs out.
+    """
+    cores = lake.spark.sparkContext.defaultParallelism
+    batch_tasks = max(int(cores * max_seconds / 60), 1) if math.isfinite(max_seconds) else None
     with audited(lake, "raw_topic_ingestion") as run:
 
         def archive(topic: str) -> StreamRun:
-            raw = messages.unparsed(broker.stream(lake.spark, topic), _key_column(topic))
+            raw = messages.unparsed(broker.stream(lake.spark, topic, batch_tasks), _key_column(topic))
             rows = with_source_lineage(raw, ARCHIVE_SOURCE).withColumn("_run_id", F.lit(run.run_id))
             return append_stream(rows, lake.table(f"bronze_{topic}_raw"), max_seconds)
 

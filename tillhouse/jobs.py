@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -12,19 +11,19 @@ from pyspark.sql import SparkSession
 from tillhouse import registry
 from tillhouse.deployment import Deployment
 from tillhouse.functions.times import Period
-from tillhouse.ingest import csv_landing, csv_strict, documents, topics
+from tillhouse.ingest import csv_landing, csv_strict, documents, replay, till_exports, topics
 from tillhouse.lake.audit import audited
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.scratch import scratch_scope
 from tillhouse.operators.rows import union_all
-from tillhouse.plans import fact, medallion, products
+from tillhouse.plans import fact, medallion, products, returns
 from tillhouse.plans.histories import CollectionHistory
 from tillhouse.quality import expectations
 from tillhouse.retail_data import LakeData
 from tillhouse.schemas import EVENT_SCHEMAS
 from tillhouse.session import side_by_side
-from tillhouse.sources import samples
 from tillhouse.sources.files import stream_landed_files
-from tillhouse.streaming import inventory, orders, rule_monitor
+from tillhouse.streaming import inventory, live, orders, rule_monitor
 
 # The streaming tables by name, each as a function that lets it catch up with bronze.
 STREAMS: dict[str, Callable[[Lakehouse], object]] = {
@@ -67,6 +66,12 @@ class Jobs:
         else:
             csv_landing.ingest_csv(self.lake, landing)
 
+    def ingest_till_exports(self) -> None:
+        """Load the new JSON till exports into bronze."""
+        if not (folder := self.deployment.till_exports()):
+            raise ValueError("the configuration has no folder in a [till_exports] section")
+        till_exports.ingest_till_exports(self.lake, folder)
+
     def ingest_documents(self) -> None:
         """Snapshot the document collections into bronze."""
         documents.ingest_documents(self.lake, self.deployment.documents(), self.deployment.collections())
@@ -83,20 +88,37 @@ class Jobs:
         """Set aside the messages that cannot be decoded in full."""
         topics.collect_dead_letters(self.lake, self.deployment.broker())
 
-    def refresh(self, record_sizes: bool = False) -> None:
+    def replay_dead_letters(self) -> None:
+        """Keep a copy of each topic by position, in which the faulty messages are repaired where they can be."""
+        replay.ingest_positioned(self.lake, self.deployment.broker())
+        self.dead_letters()
+        replay.replay_dead_letters(self.lake)
+
+    def refresh(self, record_sizes: bool = False, subjects: Iterable[str] = medallion.SUBJECTS) -> None:
         """Bring silver and gold up to date."""
-        medallion.refresh(self.lake, record_sizes=record_sizes)
+        medallion.refresh(self.lake, record_sizes=record_sizes, subjects=subjects)
+
+    def refresh_returns(self) -> None:
+        """Bring the silver returns and the returns fact up to date."""
+        returns.refresh_returns(self.lake, self.lake.stream("bronze_returns"), self.lake.read("silver_transactions"))
 
     def load_and_refresh(self) -> None:
         """Load files, collections and topics into bronze, then bring silver and gold up to date."""
         where = self.deployment
-        medallion.load_and_refresh(self.lake, where.landing(), where.documents(), where.broker(), where.collections())
+        sources = where.landing(), where.documents(), where.broker(), where.collections(), where.till_exports()
+        medallion.load_and_refresh(self.lake, *sources)
+
+    def live_orders(self, seconds: float | None = None) -> None:
+        """Carry orders from the topic to the sales fact as they arrive, until interrupted."""
+        with live.live_orders(self.lake, self.deployment.broker()) as streams, suppress(KeyboardInterrupt):
+            streams.wait(seconds)
 
     def merge_products(self) -> None:
-        """Merge the product snapshot in bronze into the product master and the product history."""
+        """Merge the new product snapshots into the product master and the product history."""
+        snapshots = partial(self.lake.stream, "bronze_products_log")
         with audited(self.lake, "product_merge") as run:
-            products.update_master(self.lake, self.lake.stream("bronze_products"))
-            run.records_processed = CollectionHistory(self.lake, "products").update(self.lake.stream("bronze_products"))
+            products.update_master(self.lake, snapshots())
+            run.records_processed = CollectionHistory(self.lake, "products").update(snapshots())
 
     def repair_fact(self, period: Period) -> None:
         """Rebuild a period of the sales fact without duplicate deliveries."""
@@ -119,19 +141,9 @@ class Jobs:
         reports = {name: registry.for_period(name, period) for name in names}
         for name, report in reports.items():
             table = self.lake.table(f"gold_{name}", description=registry.REPORTS[name].__doc__)
-            with audited(self.lake, f"report_{name}") as run:
+            with audited(self.lake, f"report_{name}") as run, scratch_scope():
                 run.records_processed = table.replace(report(self.spark, self.lake))
 
-    def publish_samples(self, order_count: int = 1000, inventory_count: int = 500, seed: int | None = None) -> None:
-        """Publish made-up orders and stock events, to try out a deployment."""
-        now = datetime.now(UTC)
-        seed = secrets.randbits(31) if seed is None else seed
-        events = {
-            "orders": samples.sample_orders(self.spark, order_count, seed, now),
-            "inventory": samples.sample_inventory(self.spark, inventory_count, seed, now),
-        }
-        topics.publish_events(self.lake, self.deployment.broker(), events)
-
     def status(self) -> None:
         """Show the size, rule failures and totals of the silver and gold tables."""
         medallion.table_report(self.lake).show(truncate=False)

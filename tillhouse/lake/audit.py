@@ -21,22 +21,31 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Run:
-    """One run of a job. The job adds the rows that it stores to ``records_processed``."""
+    """One run of a job. The job adds the rows that it stores to ``records_processed``.
+
+    ``records_settled`` is for those that a restart would not count again, should the run fail.
+    """
 
     job_name: str
     run_id: str
     records_processed: int = 0
+    records_settled: int = 0
 
 
 @contextmanager
 def audited(lake: Lakehouse, job_name: str) -> Iterator[Run]:
-    """Log STARTED, then SUCCESS with the run's row count or FAILED with the trace. Errors pass on."""
+    """Log STARTED, then SUCCESS with the run's row count or FAILED with the trace. Errors pass on.
+
+    A run that fails after some of its rows were settled logs a SUCCESS for those first.
+    """
     run = Run(job_name, uuid.uuid4().hex)
     _log_status(lake, run, "STARTED")
     try:
         yield run
     except Exception:
         try:
+            if run.records_settled:
+                _log_status(lake, run, "SUCCESS", records=run.records_settled)
             _log_status(lake, run, "FAILED", error=traceback.format_exc())
         except Exception:
             log.exception("could not record the failure of %s", job_name)

@@ -11,12 +11,25 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import Period
+
 
 class Partitioning(NamedTuple):
-    """A partition column that a table adds to its rows, and the SQL expression that computes it."""
+    """A partition column that a table adds to its rows, and the SQL expression that computes it.
+
+    If the column is the first day of a period, ``span`` tells of which: a day, week or month.
+    """
 
     column: str
     expression: str
+    span: str | None = None
+
+    def overlapping(self, period: Period) -> str:
+        """Return the SQL condition on the partition column that keeps the partitions with a day in a period."""
+        if self.span is None:
+            raise ValueError(f"partitions by {self.column} are not periods")
+        first = f"DATE '{period.first}'" if self.span == "day" else f"trunc(DATE '{period.first}', '{self.span}')"
+        return f"{self.column} >= {first} AND {self.column} <= DATE '{period.last}'"
 
 
 @dataclass(frozen=True)
@@ -25,22 +38,25 @@ class Definition:
 
     Attributes:
         schema: The columns, with the partition column last.
+        format: The format of the files.
         partitioning: The layout of a table that is merged into. Other tables have one folder per load instead.
         generation: Changes when the table is replaced, which makes it forget the loads merged before.
     """
 
     schema: StructType
+    format: str
     partitioning: Partitioning | None = None
     generation: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def from_json(cls, stored: dict[str, Any]) -> Definition:
         partitioning = Partitioning(*stored["partitioning"]) if stored["partitioning"] else None
-        return cls(StructType.fromJson(stored["schema"]), partitioning, stored["generation"])
+        schema = StructType.fromJson(stored["schema"])
+        return cls(schema, stored.get("format", "parquet"), partitioning, stored["generation"])
 
     def to_json(self) -> dict[str, Any]:
         schema = self.schema.toNullable().jsonValue()
-        return {"schema": schema, "partitioning": self.partitioning, "generation": self.generation}
+        return {**vars(self), "schema": schema}
 
 
 def is_registered(spark: SparkSession, name: str, location: str) -> bool:
@@ -63,11 +79,11 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, definition: Definition, location: str, description: str) -> None:
-    """Register the Parquet files at a location as an external table."""
+    """Register the files at a location as an external table."""
     partitioning = definition.partitioning
     layout = f"PARTITIONED BY ({partitioning.column})" if partitioning else "OPTIONS (recursiveFileLookup true)"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({definition.schema.toDDL()}) USING parquet {layout}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({definition.schema.toDDL()}) USING {definition.format} {layout}"
         f" LOCATION {_sql_text(location)} COMMENT {_sql_text(description)}"
     )
     if partitioning:

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import Period
 from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.scratch import scratch_folder
 from tillhouse.lake.table import Table
@@ -27,6 +28,8 @@ DESCRIPTIONS = {
     "bronze_calendar": "Calendar days as they landed, all text, with file lineage.",
     "bronze_customers": "The customer collection at its last load.",
     "bronze_products": "The product collection at its last load.",
+    "bronze_customers_log": "Every snapshot of the customer collection, told apart by its load time.",
+    "bronze_products_log": "Every snapshot of the product collection, told apart by its load time.",
     "bronze_orders": "One decoded row per message of the orders topic.",
     "bronze_inventory": "One decoded row per message of the inventory topic.",
     "bronze_orders_raw": "Unparsed messages of the orders topic, with their positions.",
@@ -36,6 +39,7 @@ DESCRIPTIONS = {
     "silver_transactions": "Typed till lines. Rows that fail a quality rule are counted, not dropped.",
     "silver_orders": "Typed web order events. Rows that fail a quality rule are counted, not dropped.",
     "silver_inventory": "Typed stock events. Rows that fail a quality rule are counted, not dropped.",
+    "silver_returns": "Typed returns. Rows that fail a quality rule are counted, not dropped.",
     "silver_stores": "Every delivered store row, without lineage.",
     "silver_calendar": "Every delivered calendar row, without lineage.",
     "silver_products": "The newest product snapshot, without lineage.",
@@ -49,12 +53,13 @@ DESCRIPTIONS = {
     "silver_current_orders": "The newest event of each web order.",
     "silver_enriched_orders": "Order events with the brand, region and loyalty tier current at their load.",
     "silver_alert_readings": "The stock readings from which reorder alerts are derived.",
-    "silver_closing_readings": "The last stock reading of each store, product and month, without the newest batch.",
+    "silver_edge_readings": "The first and last stock reading of each store, product and month, a batch behind.",
     "silver_low_stock_events": "The orders and low-stock reports that later arrivals may still match.",
     "gold_dim_customers": "The open version of each customer.",
     "gold_dim_products": "The products of the newest snapshot.",
     "gold_dim_stores": "The stores, as delivered.",
     "gold_fact_sales": "Units, revenue and lines per day, store and product, over tills and web shop.",
+    "gold_fact_returns": "Units, refunds and returns per day, store and product.",
     "gold_hourly_store_sales": "Web orders, units and revenue per store and hour of event time.",
     "gold_inventory_position": "The current stock of each store and product.",
     "gold_reorder_alerts": "The readings at which a stock fell to its reorder threshold.",
@@ -92,9 +97,9 @@ class Lakehouse:
                 self._tables[key] = Table(self.spark, self.settings, key, description)
             return self._tables[key]
 
-    def read(self, key: str) -> DataFrame:
-        """Return a table's current rows."""
-        return self.table(key).read()
+    def read(self, key: str, partitions: Period | str | None = None) -> DataFrame:
+        """Return a table's current rows, or those of some partitions. See ``Table.read``."""
+        return self.table(key).read(partitions)
 
     def stream(self, key: str) -> DataFrame:
         """Return a table's rows as a stream."""
@@ -113,4 +118,4 @@ class Lakehouse:
     def by_period(self, day: str) -> Partitioning:
         """Layout for a table that grows with time, whose updates hit few periods. ``day`` is SQL for a date."""
         period = self.settings.partition_period
-        return Partitioning("period_start", day if period == "day" else f"trunc({day}, '{period}')")
+        return Partitioning("period_start", day if period == "day" else f"trunc({day}, '{period}')", period)

@@ -11,9 +11,10 @@ from tillhouse.session import preferring
 from tillhouse.settings import Settings
 
 
-def file_stream_options(batch_bytes: int = Settings.batch_bytes) -> dict[str, str]:
-    """Options for a stream over files: bounded batches, and no file is passed over for being old."""
-    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}
+def file_stream_options(batch_bytes: int = Settings.batch_bytes, batch_files: int | None = None) -> dict[str, str]:
+    """Options for a stream over files: batches bounded in files or else bytes, and no file is skipped for its age."""
+    bound = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {"maxBytesPerTrigger": str(batch_bytes)}
+    return {**bound, "maxFileAge": "36500d"}
 
 
 @contextmanager

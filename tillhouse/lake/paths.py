@@ -35,6 +35,10 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def glob(self, pattern: str) -> list[str]:
+        """List the paths below this folder that match a Hadoop pattern."""
+        return [entry.getPath().toString() for entry in self._file_system.globStatus((self / pattern)._path) or []]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

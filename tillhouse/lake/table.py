@@ -1,4 +1,4 @@
-"""One named Parquet table, and writes to it that are safe to repeat.
+"""One named table, and writes to it that are safe to repeat.
 
 A job that is restarted offers its last input again. Each write therefore carries the name of its *load*, and a
 load that the table already holds is skipped.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import no_rows
+from tillhouse.functions.times import Period
 from tillhouse.lake import catalog
 from tillhouse.lake.catalog import Definition, Partitioning
 from tillhouse.lake.listing import file_stream_options
@@ -32,10 +34,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_UNCLUSTERED_TASKS = 16
 # Tasks that may share a partition of middling size, so that a load into a few partitions leaves fewer cores idle.
 _WRITERS = 4
+# Names the subfolders of a load that is appended in sections.
+_SECTION = "section"
 
 
 class Table:
-    """An external Parquet table in the catalog. Any number of jobs may ``append``; other writes expect just one.
+    """An external table in the catalog. Any number of jobs may ``append``; other writes expect just one.
 
     Attributes:
         name: The full name in the catalog.
@@ -69,11 +73,18 @@ class Table:
                 catalog.create_table(self.spark, self.name, definition, self.location.uri, self.description)
             return definition
 
-    def read(self) -> DataFrame:
-        """Return the current rows, without the partition column."""
+    def read(self, partitions: Period | str | None = None) -> DataFrame:
+        """Return the current rows, without the partition column.
+
+        ``partitions`` limits the files that are opened: to the partitions that overlap a period, or that satisfy a
+        SQL condition on the partition column. Those partitions are returned whole.
+        """
         partitioning = self.register().partitioning
         rows = self.spark.table(self.name)
-        return rows.drop(partitioning.column) if partitioning else rows
+        if not partitioning:
+            return rows
+        chosen = partitioning.overlapping(partitions) if isinstance(partitions, Period) else partitions
+        return (rows.where(chosen) if chosen else rows).drop(partitioning.column)
 
     def stream(self) -> DataFrame:
         """Return the rows as a stream that delivers each stored file once."""
@@ -83,30 +94,37 @@ class Table:
     def ensure_columns(self, schema: StructType) -> None:
         """Create the table if it is missing, and add the columns that it lacks. Older rows read as null."""
         with self._catalog_lock:
-            stored = self._definition().schema if self.exists() else StructType()
-            if added := [column for column in schema if column.name not in stored.names]:
+            stored = self._definition() if self.exists() else Definition(StructType(), self._settings.table_format)
+            if added := [column for column in schema if column.name not in stored.schema.names]:
                 self.location.make_folder()
-                self._definition_file.write_json(Definition(StructType([*stored, *added])).to_json())
+                extended = Definition(StructType([*stored.schema, *added]), stored.format)
+                self._definition_file.write_json(extended.to_json())
                 self.register()
 
-    def append(self, load: str, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    def append(self, load: str, rows: DataFrame, section: str | None = None, **metrics: Column) -> dict[str, Any]:
         """Add a load's rows, unless it is already there. Return its count, as ``rows``, and the named aggregates.
 
         The files are written aside and moved in as one folder, so readers see all of a load or none of it.
+        ``section`` is SQL for a whole number by which the load is split into subfolders, for ``read_sections``.
         """
         self.ensure_columns(rows.schema)
         folder = self.location / _file_name(load)
         if folder.exists():
             return self.read_load(load).agg(*named_metrics(**metrics)).first().asDict()
+        rows = _partitioned(rows, Partitioning(_SECTION, section)) if section else rows
         rows, observation = observed(rows, **metrics)
         with OwnFolder(self.state, "incoming") as incoming:
-            rows.write.parquet((incoming / "rows").uri)
+            rows.write.save((incoming / "rows").uri, self._definition().format, partitionBy=section and _SECTION)
             (incoming / "rows").move_to(folder)
         return observation.get
 
     def read_load(self, load: str) -> DataFrame:
         """Return the rows that one ``append`` added."""
-        return self.spark.read.schema(self._definition().schema).parquet((self.location / _file_name(load)).uri)
+        return self._read_folders([(self.location / _file_name(load)).uri])
+
+    def read_sections(self, sections: Iterable[int]) -> DataFrame:
+        """Return some sections of all loads, without opening the files of any other."""
+        return self._read_folders(self.location.glob(f"*/{_SECTION}={{{','.join(map(str, sections))}}}"))
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None, load: str | None = None) -> int:
         """Replace both the rows and the schema, and return the new row count. ``load`` then counts as merged.
@@ -120,7 +138,7 @@ class Table:
                 self._overwrite(self.spark.read.schema(rows.schema).parquet(staged.uri), partitioning)
         else:
             self._overwrite(rows, partitioning)
-        definition = Definition(rows.schema, partitioning)
+        definition = Definition(rows.schema, self._settings.table_format, partitioning)
         if load is not None:
             self._applied_marker(definition, load).touch()
         self._definition_file.write_json(definition.to_json())
@@ -176,7 +194,7 @@ class Table:
         self._publish_staged(definition)
         if self._applied_marker(definition, load).exists():
             return
-        column, expression = definition.partitioning
+        column, expression, _ = definition.partitioning
         stored = self.spark.table(self.name)
         partitions = touched(stored.drop(column)).select(_partition_name(expression)).distinct()
         replaced = {row[0] for row in partitions.collect()}
@@ -215,12 +233,18 @@ class Table:
         applied = self.state / self._definition().generation / "applied"
         return [unquote(name).removeprefix("load-") for name in applied.child_names()]
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        definition = self._definition()
+        if not folders:
+            return no_rows(self.spark, definition.schema)
+        return self.spark.read.load(folders, definition.format, definition.schema, recursiveFileLookup=True)
+
     def _overwrite(self, rows: DataFrame, partitioning: Partitioning | None) -> None:
         if not catalog.is_registered(self.spark, self.name, self.location.uri):
             self._create_schema()
         rows.write.saveAsTable(
             self.name,
-            format="parquet",
+            format=self._settings.table_format,
             mode="overwrite",
             partitionBy=partitioning.column if partitioning else None,
             path=self.location.uri,
@@ -237,10 +261,11 @@ class Table:
         column = definition.partitioning.column
         rows = self.spark.read.schema(definition.schema).parquet((self.state / staged["folder"]).uri)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, mode="overwrite", partitionBy=column)
+        writer.save(self.location.uri, definition.format, mode="overwrite", partitionBy=column)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for name in staged["emptied"]:
-            rows.drop(column).limit(0).write.parquet((self.location / f"{column}={name}").uri, mode="overwrite")
+            partition = self.location / f"{column}={name}"
+            rows.drop(column).limit(0).write.save(partition.uri, definition.format, mode="overwrite")
         self.spark.catalog.recoverPartitions(self.name)
         applied.touch()
 

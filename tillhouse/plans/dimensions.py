@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.history import open_versions
 from tillhouse.operators.rows import latest
+from tillhouse.plans.histories import OPEN_PARTITIONS
 
 CUSTOMER_HISTORY = "silver_customers_scd2"
 
 
 def publish_customers(lake: Lakehouse) -> None:
     """Replace the customer dimension by the open versions of the stored history, if that has changed."""
-    lake.table("gold_dim_customers").derive(lake.read(CUSTOMER_HISTORY), open_versions)
+    lake.table("gold_dim_customers").derive(lake.read(CUSTOMER_HISTORY, OPEN_PARTITIONS), open_versions)
 
 
 def publish_products(lake: Lakehouse) -> None:

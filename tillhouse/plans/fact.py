@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillhouse.functions.parsing import where_parsed
 from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.as_of import as_of_day
-from tillhouse.plans.sales import REVENUE, sale_lines
+from tillhouse.plans.sales import REVENUE, order_lines, sale_lines
 from tillhouse.streaming.runs import for_each_load, load_name
 
 FACT = "gold_fact_sales"
@@ -50,21 +51,30 @@ def merge_into_fact(lake: Lakehouse, lines: DataFrame, load: str) -> None:
     lake.table(FACT).merge(load, _as_fact_rows(lines), _add_up, lake.by_period("transaction_date"))
 
 
-def update_fact(lake: Lakehouse) -> None:
-    """Merge the silver rows that the fact has not seen yet.
+def read_fact(lake: Lakehouse, period: Period) -> DataFrame:
+    """Return the stored fact of a period. The files of other periods are not opened."""
+    return lake.read(FACT, period).where(period.contains())
 
-    When the till feed first gains a price column, its older lines change from a price of zero to none. The stream
-    then starts over under another checkpoint, and its first batch replaces the table.
-    """
-    transactions = lake.stream("silver_transactions")
-    flow = "priced" if "product_price" in transactions.columns else "unpriced"
 
-    def store(lines: DataFrame, load: str) -> None:
+def update_fact(lake: Lakehouse, run: Callable = for_each_load) -> None:
+    """Merge the silver rows that the fact has not seen yet. ``run`` drives the stream, as in ``update_silver``.
+
+    When the till feed first appears the stream gains a source, and when it first gains a price column its older lines
+    change from a price of zero to none. The stream then starts over under another checkpoint, and its first batch
+    replaces the table.
+    """
+    orders, price = lake.stream("silver_orders"), lake.settings.price_column
+    if lake.table("silver_transactions").exists():
+        transactions = lake.stream("silver_transactions")
+        lines, flow = sale_lines(transactions, orders, price), "priced" if price in transactions.columns else "unpriced"
+    else:
+        lines, flow = order_lines(orders), "online"
+
+    def store(batch: DataFrame, load: str) -> None:
         write = replace_fact if load == load_name(0, flow) else merge_into_fact
-        write(lake, lines, load)
+        write(lake, batch, load)
 
-    lines = sale_lines(transactions, lake.stream("silver_orders")).select(*GRAIN, "quantity", "unit_price")
-    for_each_load(lines, lake.table(FACT), store, flow)
+    run(lines.select(*GRAIN, "quantity", "unit_price"), lake.table(FACT), store, flow)
 
 
 def repair_fact(lake: Lakehouse, transactions: DataFrame, orders: DataFrame, period: Period) -> None:
@@ -73,7 +83,7 @@ def repair_fact(lake: Lakehouse, transactions: DataFrame, orders: DataFrame, per
     def delivered_once(bronze: DataFrame) -> DataFrame:
         return without_lineage(bronze.where(period.contains())).distinct()
 
-    lines = sale_lines(delivered_once(transactions), delivered_once(orders))
+    lines = sale_lines(delivered_once(transactions), delivered_once(orders), lake.settings.price_column)
     rebuilt = fact_sales(where_parsed(lines, period.contains()))
 
     def with_period_replaced(stored: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present, names_where, row_hash
 from tillhouse.functions.lineage import INGESTED_AT, SOURCE
+from tillhouse.functions.times import utc_day_sql
 from tillhouse.lake.audit import record_rule_counts
+from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.lake.scratch import materialize, scratch_scope
 from tillhouse.operators import history
 from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.rows import union_all
@@ -19,6 +22,8 @@ from tillhouse.streaming.runs import for_each_load
 
 # Of a key's documents in one snapshot, the greatest in these columns counts.
 TIE_BREAK = ("_id",)
+# A history's partitions are named closed-<day> or open-<bucket>, so they sort by when their versions ended.
+OPEN_PARTITIONS = "validity >= 'open'"
 
 
 class CollectionHistory:
@@ -28,6 +33,9 @@ class CollectionHistory:
     turns up between two snapshots of A must split their version into A, B, A, and the second A opened none. A
     narrow log of *sightings* therefore notes when each key was seen. With it, the versions give back any snapshot.
     It also has a hash of each document, which picks out the few keys that a delivery changes.
+
+    Closed versions lie apart from the open ones, by the day on which they ended. A delivery reads and rewrites only
+    versions that were still valid at its time, so one that is on time never touches the past.
     """
 
     def __init__(self, lake: Lakehouse, collection: str) -> None:
@@ -64,31 +72,39 @@ class CollectionHistory:
         )
         counts = self._sightings.append(load, seen, earliest=F.min("micros"), **pass_counters(has_key))
         earliest = counts.pop("earliest")
-        if self._versions.exists():
-            self._apply(documents, load, earliest)
-        else:
-            self._versions.replace(self._to_versions(documents), self._lake.by_key(self._key), load)
+        if not self._versions.exists():
+            self._versions.replace(self._to_versions(documents), self._layout(), load)
+        elif earliest is not None:
+            with scratch_scope():
+                self._apply(documents, load, earliest)
         record_rule_counts(self._lake, self._collection, load, has_key, counts)
         return counts["rows"]
 
-    def _apply(self, documents: DataFrame, load: str, earliest: int | None) -> None:
-        """Derive the changed keys' versions anew, and pass those of all other keys through as they are."""
+    def _layout(self) -> Partitioning:
+        closed, bucket = _closed_partition(history.END_AT), self._lake.by_key(self._key).expression
+        return Partitioning("validity", f"coalesce({closed}, concat('open-', {bucket}))")
+
+    def _apply(self, documents: DataFrame, load: str, earliest: int) -> None:
+        """Derive the changed keys' versions anew from the delivery's time on, and leave all others as they are."""
         self._versions.recover()
-        changed = Lookup(self._changed_keys(load), [self._key])
+        since = f"timestamp_micros({earliest})"
+        in_reach = f"({history.END_AT} IS NULL OR {history.END_AT} >= {since})"
+        reachable = self._versions.read(f"validity >= {_closed_partition(since)}").where(in_reach)
+        changed = Lookup(self._changed_keys(reachable, load), [self._key])
         # The sightings that the delivery has to go in between. If it is on time there are none.
         overtaken = self._sightings.read().where((F.col("micros") >= earliest) & (F.col("load") != load))
 
-        def rebuild(stored: DataFrame) -> DataFrame:
-            touched = changed.attach(stored, "left_semi")
-            known = history.opening_states(touched, INGESTED_AT), self._states_at(touched, overtaken)
-            rebuilt = self._to_versions(changed.attach(documents, "left_semi"), *known)
-            return changed.attach(stored, "left_anti").unionByName(rebuilt)
+        outdated = changed.attach(reachable, "left_semi")
+        known = history.opening_states(outdated, INGESTED_AT), self._states_at(outdated, overtaken)
+        rebuilt = materialize(self._to_versions(changed.attach(documents, "left_semi"), *known))
+
+        def with_rebuilt(stored: DataFrame) -> DataFrame:
+            return changed.attach(stored, "left_anti", where=in_reach).unionByName(rebuilt)
 
-        self._versions.rewrite(load, lambda _: changed.table, rebuild)
+        self._versions.rewrite(load, lambda _: outdated.unionByName(rebuilt), with_rebuilt)
 
-    def _changed_keys(self, load: str) -> DataFrame:
+    def _changed_keys(self, versions: DataFrame, load: str) -> DataFrame:
         """Return the keys with a document in a load that differs from the version valid at its time."""
-        versions = self.read()
         stored = versions.select(
             F.col(self._key).alias("stored_key"),
             F.unix_micros(history.START_AT).alias("start"),
@@ -114,6 +130,10 @@ class CollectionHistory:
         return history.states_at(versions, instants, [self._key], INGESTED_AT)
 
 
+def _closed_partition(end: str) -> str:
+    return f"concat('closed-', {utc_day_sql(end)})"
+
+
 def change_feed(snapshots: DataFrame, key: str = "customer_id") -> DataFrame:
     """Derive inserts, updates and deletes from consecutive full snapshots, naming the fields that an update changes.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest.csv_landing import ingest_csv
 from tillhouse.ingest.documents import ingest_documents
+from tillhouse.ingest.till_exports import ingest_till_exports
 from tillhouse.ingest.topics import ingest_topics
 from tillhouse.lake.audit import audited, with_run_numbers
 from tillhouse.lake.lakehouse import Lakehouse
@@ -28,10 +29,12 @@ from tillhouse.sources.topics import Broker
 BRONZE_TABLES = tuple(f"bronze_{dataset}" for dataset in (*APPENDED_DATASETS, "products", "customers"))
 SILVER_TABLES = (*(f"silver_{dataset}" for dataset in (*APPENDED_DATASETS, "products")), dimensions.CUSTOMER_HISTORY)
 GOLD_TABLES = ("gold_dim_customers", "gold_dim_products", "gold_dim_stores", FACT)
+# The parts of a refresh that do not depend on each other.
+SUBJECTS = ("sales", "customers", "products", "stores", "inventory", "calendar")
 
 # The units and the revenue in one row of the tables that have any.
 _AMOUNTS = {
-    "silver_transactions": ("quantity", "quantity * product_price"),
+    "silver_transactions": ("quantity", "quantity * {till_price}"),
     "silver_orders": ("quantity", "quantity * unit_price"),
     "silver_inventory": ("stock_level", "NULL"),
     FACT: ("total_quantity_sold", "total_revenue"),
@@ -46,11 +49,14 @@ class Bronze(Protocol):
     def stream(self, key: str) -> DataFrame: ...
 
 
-def refresh(lake: Lakehouse, bronze: Bronze | None = None, record_sizes: bool = False) -> None:
+def refresh(
+    lake: Lakehouse, bronze: Bronze | None = None, record_sizes: bool = False, subjects: Iterable[str] = SUBJECTS
+) -> None:
     """Bring silver and gold up to date. Only bronze rows that no earlier refresh has seen are processed.
 
-    Table names, catalog and rules come from the lakehouse's settings. Bronze is its own, unless given.
-    With ``record_sizes``, the tables are counted afterwards for ``growth_report``.
+    Table names, format, rules and the price column come from the lakehouse's settings. Bronze is its own, unless
+    given. ``subjects`` limits the run to some of the tables. With ``record_sizes``, all tables are counted afterwards
+    for ``growth_report``.
     """
     bronze = bronze or lake
 
@@ -72,12 +78,13 @@ def refresh(lake: Lakehouse, bronze: Bronze | None = None, record_sizes: bool =
         dimensions.publish_products(lake)
 
     def customers() -> None:
-        CollectionHistory(lake, "customers").update(bronze.stream("bronze_customers"))
+        CollectionHistory(lake, "customers").update(bronze.stream("bronze_customers_log"))
         dimensions.publish_customers(lake)
 
+    branches = {"sales": sales, "customers": customers, "products": products, "stores": stores}
     with audited(lake, "medallion_refresh") as run:
-        branches = [sales, customers, products, stores, partial(append, "inventory"), partial(append, "calendar")]
-        run.records_processed = sum(added or 0 for added in side_by_side(lake.spark, branches))
+        chosen = [branches.get(subject, partial(append, subject)) for subject in subjects]
+        run.records_processed = sum(added or 0 for added in side_by_side(lake.spark, chosen))
         if record_sizes:
             sizes = lake.row_counts([*SILVER_TABLES, *GOLD_TABLES]).withColumn("run_id", F.lit(run.run_id))
             lake.table("audit_table_sizes").append(run.run_id, sizes)
@@ -89,12 +96,17 @@ def load_and_refresh(
     documents: DocumentStore,
     broker: Broker,
     collections: Iterable[str] = COLLECTION_SCHEMAS,
+    till_exports: str | None = None,
 ) -> None:
-    """Load the landing folders, the collections and the topics into bronze, then refresh silver and gold."""
+    """Load the landing folders, the collections and the topics into bronze, then refresh silver and gold.
+
+    ``till_exports`` is a folder of till lines in JSON, beside or instead of a CSV feed of transactions.
+    """
     loads = [
         partial(ingest_csv, lake, landing),
         partial(ingest_documents, lake, documents, collections),
         partial(ingest_topics, lake, broker),
+        *([partial(ingest_till_exports, lake, till_exports)] if till_exports else []),
     ]
     side_by_side(lake.spark, loads)
     refresh(lake)
@@ -108,8 +120,8 @@ def table_report(lake: Lakehouse) -> DataFrame:
         dataset = key.removeprefix("silver_")
         rules = lake.settings.rules_for(dataset) if dataset in APPENDED_DATASETS else {}
         units, revenue = _AMOUNTS.get(key, ("NULL", "NULL"))
-        if dataset == "transactions" and "product_price" not in rows.columns:
-            revenue = "quantity * 0"
+        price = lake.settings.price_column
+        revenue = revenue.format(till_price=price if price in rows.columns else 0)
         return rows.agg(
             F.count("*").alias("row_count"),
             F.count_if(~passes_all(rules)).alias("failed_rows"),

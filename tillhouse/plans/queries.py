@@ -14,7 +14,7 @@ from tillhouse.functions.lineage import without_lineage
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.times import Period
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.plans import dimensions, fact, histories, medallion, products, sales, silver
+from tillhouse.plans import dimensions, fact, histories, medallion, products, returns, sales, silver
 from tillhouse.retail_data import RawData, Source, open_data
 
 JULY_2025 = Period(date(2025, 7, 1), date(2025, 7, 31))
@@ -81,6 +81,13 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(fact.FACT)
 
 
+def gold_fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns fact: units and refunds per day, store and product, at the price paid on the receipt."""
+    bronze, lake = RawData(spark, data_dir).bronze(), Lakehouse.temporary(spark)
+    returns.refresh_returns(lake, bronze.stream("bronze_returns"), bronze.read("bronze_transactions"))
+    return lake.read(returns.RETURNS_FACT)
+
+
 def fact_sales_backfill(spark: SparkSession, data_dir: str, period: Period = JULY_2025) -> DataFrame:
     """The sales fact after a range of days was rebuilt without duplicate deliveries."""
     data, lake = RawData(spark, data_dir), Lakehouse.temporary(spark)

@@ -14,6 +14,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rows import union_labelled
 
 REVENUE = "quantity * unit_price"
+IS_PURCHASE = "quantity > 0 AND transaction_date IS NOT NULL"
 
 _COMMON_COLUMNS = {
     "transaction_date": "DATE",
@@ -40,11 +41,13 @@ def sale_lines(
         message = f"the till feed has no column {price_column}, so its revenue falls back to zero"
         warnings.warn(message, MissingPriceWarning, stacklevel=2)
         transactions = transactions.withColumn(price_column, F.lit(0.0))
-    channels = {
-        "store": _channel(transactions, "transaction_id", price_column, keep),
-        "online": _channel(orders, "order_id", "unit_price", keep),
-    }
-    return union_labelled("channel", channels)
+    till_lines = _channel(transactions, "transaction_id", price_column, keep)
+    return union_labelled("channel", {"store": till_lines, "online": order_lines(orders, keep)})
+
+
+def order_lines(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Return the web orders alone, in the columns of sale lines."""
+    return _channel(orders, "order_id", "unit_price", keep)
 
 
 def _channel(rows: DataFrame, id_column: str, price_column: str, keep: Sequence[str]) -> DataFrame:
@@ -61,7 +64,7 @@ def _channel(rows: DataFrame, id_column: str, price_column: str, keep: Sequence[
 
 def purchases(lines: DataFrame) -> DataFrame:
     """Keep the sale lines on which something was bought on a known day."""
-    return where_parsed(lines, "quantity > 0 AND transaction_date IS NOT NULL")
+    return where_parsed(lines, IS_PURCHASE)
 
 
 def within(lines: DataFrame, period: Period) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import INGESTED_AT, without_lineage
-from tillhouse.functions.parsing import typed
+from tillhouse.functions.parsing import PARSERS, parse_price, typed
 from tillhouse.lake.audit import record_rule_counts
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.operators.rules import pass_counters
-from tillhouse.schemas import TILL_LINE
+from tillhouse.schemas import RETURN_LINE, TILL_LINE
 from tillhouse.streaming.runs import for_each_load
 
 # The datasets whose bronze table only grows.
@@ -20,15 +22,17 @@ APPENDED_DATASETS = ("transactions", "orders", "inventory", "stores", "calendar"
 # The price is not among them, because a feed without that column sells at zero and not at an unknown price.
 _REQUIRED_COLUMNS = {
     "transactions": [name for name in TILL_LINE.names if name != "product_price"],
+    "returns": RETURN_LINE.names,
     "stores": ["store_id"],
     "calendar": ["calendar_date"],
 }
 
 
-def update_silver(lake: Lakehouse, dataset: str, bronze: DataFrame) -> int:
+def update_silver(lake: Lakehouse, dataset: str, bronze: DataFrame, run: Callable = for_each_load) -> int:
     """Append a stream's new bronze rows to ``silver_<dataset>`` and return how many they were.
 
     The dataset's rules drop nothing. They are counted during the write, at no extra pass, and recorded per load.
+    ``run`` drives the stream: until it has caught up, unless that of some ``LiveStreams`` is given.
     """
     table = lake.table(f"silver_{dataset}")
     rules = lake.settings.rules_for(dataset)
@@ -38,14 +42,14 @@ def update_silver(lake: Lakehouse, dataset: str, bronze: DataFrame) -> int:
         record_rule_counts(lake, dataset, load, rules, counts)
         return counts["rows"]
 
-    return sum(for_each_load(clean(bronze, dataset), table, store))
+    return sum(run(clean(bronze, dataset, lake.settings.price_column), table, store))
 
 
-def clean(bronze: DataFrame, dataset: str) -> DataFrame:
+def clean(bronze: DataFrame, dataset: str, price_column: str = "product_price") -> DataFrame:
     """Drop lineage and type the known columns. The calendar's columns are not declared, so they stay as they are."""
     missing = [name for name in _REQUIRED_COLUMNS.get(dataset, []) if name not in map(str.lower, bronze.columns)]
     rows = without_lineage(bronze).withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
-    return rows if dataset == "calendar" else typed(rows)
+    return rows if dataset == "calendar" else typed(rows, {**PARSERS, price_column: parse_price})
 
 
 def replace_silver_products(lake: Lakehouse, bronze: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.columns import conformed
 from tillhouse.functions.lineage import INGESTED_AT
-from tillhouse.functions.parsing import ID_PARSERS, typed
+from tillhouse.functions.parsing import ID_PARSERS, parsers_for, typed
 from tillhouse.functions.times import Period
 from tillhouse.ingest.topics import archived_messages
 from tillhouse.lake.lakehouse import Lakehouse
@@ -77,7 +77,8 @@ class RetailData(ABC):
         channels = [self.events("transactions"), self.events("orders")]
         if period:
             channels = [rows.where(period.contains()) for rows in channels]
-        return sales.purchases(sales.sale_lines(*channels))
+        lines = sales.sale_lines(*channels)
+        return sales.purchases(lines) if any(map(parsers_for, channels)) else lines.where(sales.IS_PURCHASE)
 
     def stock_readings(self) -> DataFrame:
         """Return the inventory events that say how much of a product a store had at a known time."""
@@ -118,7 +119,7 @@ class RawBronze:
         return self.folder.read(RAW_TABLES[key]).withColumnRenamed("snapshot_at", INGESTED_AT)
 
     def stream(self, key: str) -> DataFrame:
-        return self.folder.stream(RAW_TABLES[key]).withColumnRenamed("snapshot_at", INGESTED_AT)
+        return self.folder.stream(RAW_TABLES[key.removesuffix("_log")]).withColumnRenamed("snapshot_at", INGESTED_AT)
 
 
 @dataclass(frozen=True)
@@ -131,11 +132,17 @@ class LakeData(RetailData):
         key = _BRONZE_KEYS.get(table, table)
         if table.endswith("_snapshots"):
             return CollectionHistory(self.lake, key.removeprefix("bronze_")).snapshots()
-        rows = archived_messages(self.lake) if table == "topic_messages" else typed(self.lake.read(key), ID_PARSERS)
+        rows = archived_messages(self.lake) if table == "topic_messages" else typed(self._stored(key), ID_PARSERS)
         return rows.select(*conformed(rows, _EXPECTED_COLUMNS[table]))
 
     def events(self, dataset: str) -> DataFrame:
-        return self.lake.read(f"silver_{dataset}")
+        return self._stored(f"silver_{dataset}")
 
     def states(self, collection: str) -> DataFrame:
         return opening_states(CollectionHistory(self.lake, collection).read(), "snapshot_at")
+
+    def _stored(self, key: str) -> DataFrame:
+        """Read a table. Reports know the till price as ``product_price``, whatever the feed calls it."""
+        rows, price = self.lake.read(key), self.lake.settings.price_column
+        has_price = key.endswith("_transactions") and price in rows.columns
+        return rows.withColumn("product_price", rows[price]) if has_price else rows

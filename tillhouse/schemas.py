@@ -108,7 +108,6 @@ STORE = struct_of(store_id=LONG, store_name=TEXT, store_region=TEXT, country=TEX
 
 CALENDAR_DAY = struct_of(calendar_date=TEXT, fiscal_period=TEXT, holiday_name=TEXT)
 
-# The topic comes last because that is where Spark puts a column that it reads from folder names.
 MESSAGE = struct_of(
     msg_partition=INT, msg_offset=LONG, msg_timestamp=INSTANT, msg_key=BYTES, msg_value=BYTES, topic=TEXT
 )

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_JOBS_AT_ONCE = 12
+
 # How many running jobs rely on each setting that ``preferring`` has made.
 _preferences: Counter[tuple[SparkSession, str]] = Counter()
 _preferences_lock = threading.Lock()
@@ -70,8 +73,8 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     A failure is raised only after every job has ended, so that no stream is left running behind it.
     """
     jobs = list(jobs)
-    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        running = [pool.submit(_with_job_group(spark, job)) for job in jobs]
+    with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(copy_context().run, _with_job_group(spark, job)) for job in jobs]
     return [job.result() for job in running]
 
 

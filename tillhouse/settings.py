@@ -14,6 +14,7 @@ DEFAULT_RULES: Mapping[str, Rules] = {
     "transactions": {"valid_quantity": "quantity > 0"},
     "orders": {"valid_order_id": "order_id IS NOT NULL", "valid_quantity": "quantity > 0"},
     "inventory": {"valid_stock": "stock_level >= 0"},
+    "returns": {"valid_quantity": "quantity > 0"},
     "customers": {"valid_email": "email LIKE '%@%'"},
 }
 
@@ -34,6 +35,8 @@ class Settings:
         key_buckets: Number of partitions given to new tables that are updated by key.
         partition_period: Span of one partition of new tables that are updated by date: day, week or month.
         batch_bytes: Input size at which a stream over files ends one micro-batch and begins the next.
+        table_format: File format of new tables: parquet or orc.
+        price_column: The till feed's column that holds the price paid per unit.
     """
 
     root: str
@@ -45,10 +48,14 @@ class Settings:
     key_buckets: int = 8
     partition_period: str = "month"
     batch_bytes: int = 1 << 40
+    table_format: str = "parquet"
+    price_column: str = "product_price"
 
     def __post_init__(self) -> None:
         if self.partition_period not in ("day", "week", "month"):
             raise ValueError(f"partition_period must be day, week or month, not {self.partition_period!r}")
+        if self.table_format not in ("parquet", "orc"):
+            raise ValueError(f"table_format must be parquet or orc, not {self.table_format!r}")
 
     def table_name(self, key: str) -> str:
         """Return a table's full name, with ``${catalog}`` and ``${environment}`` filled in."""

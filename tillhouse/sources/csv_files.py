@@ -7,19 +7,15 @@ Big files stay splittable, since no cell may span lines.
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import LINEAGE, SOURCE_FILE
-from tillhouse.lake.scratch import materialize
+from tillhouse.lake.scratch import materialize_measured
 from tillhouse.operators.lookup import lookup
 
-# More different first lines than this in one read mean that the files have no headers at all.
-MAX_HEADERS = 10_000
-
 # A quote inside a quoted cell is doubled.
 _DIALECT = {"escape": '"'}
 _FILE = f"_metadata.file_path AS {SOURCE_FILE}"
@@ -29,23 +25,22 @@ class CsvHeaders:
     """The header of each of some files, found among their ``numbered_lines``.
 
     Attributes:
-        width: The number of cells in the longest header.
+        width: A number of cells that no header exceeds.
     """
 
     def __init__(self, lines: DataFrame) -> None:
         first_lines = lines.where("in_first_split").groupBy(SOURCE_FILE)
-        self._by_file = materialize(
-            first_lines.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
-        )
-        distinct = self._by_file.select("header").distinct().take(MAX_HEADERS + 1)
-        if len(distinct) > MAX_HEADERS:
-            raise ValueError(f"the files have over {MAX_HEADERS} different first lines; are their headers missing?")
-        self._layouts = sorted(csv.reader(row["header"] for row in distinct), key=lambda names: (-len(names), names))
-        self.width = max([1, *map(len, self._layouts)])
+        headers = first_lines.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
+        self._by_file, size = materialize_measured(headers, width=F.max(_cell_bound("header")))
+        self.width = size["width"] or 1
 
     def names(self, known: Iterable[str] = ()) -> list[str]:
-        """Return the ``known`` names, followed by the others that occur in any header."""
-        return list(dict.fromkeys([*known, *(name for names in self._layouts for name in names if name)]))
+        """Return the ``known`` names, followed by the others that occur in any header, those of the longest first."""
+        headers = self._by_file.select("header").distinct().withColumn("cells", split_cells("header", self.width))
+        cells = headers.select("header", F.posexplode(F.array("cells.*")).alias("place", "name")).dropna()
+        first_seen = F.min(F.struct(-_cell_bound("header"), "header", "place"))
+        found = sorted(cells.groupBy("name").agg(first_seen).collect(), key=lambda row: row[1])
+        return list(dict.fromkeys([*known, *(name for name, _ in found if name)]))
 
     def bind(self, records: DataFrame, names: Sequence[str], where: str = "true") -> DataFrame:
         """Turn each record's struct of ``cells`` into columns of the given header names, beside ``_source_file``.
@@ -118,5 +113,10 @@ def column_names(header_names: Iterable[str]) -> dict[str, str]:
     return columns
 
 
+def _cell_bound(line: str) -> Column:
+    """Count a line's cells as if no comma were quoted."""
+    return F.regexp_count(line, F.lit(",")) + 1
+
+
 def _positional(width: int) -> str:
     return ", ".join(f"c{index} STRING" for index in range(width))

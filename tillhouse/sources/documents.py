@@ -9,6 +9,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.csv_files import is_record
+from tillhouse.sources.json_members import inferred_schema, member_columns, one_object
+
 # Documents from which MongoDB's connector infers the schema of a collection that declares none.
 SAMPLE_DOCUMENTS = 10_000
 
@@ -38,4 +41,8 @@ class FolderStore:
     path: str
 
     def read(self, spark: SparkSession, collection: str, schema: StructType | None) -> DataFrame:
-        return spark.read.json(f"{self.path}/{collection}", schema=schema)
+        folder = f"{self.path}/{collection}"
+        if schema is not None:
+            return spark.read.json(folder, schema=schema)
+        objects = spark.read.text(folder).where(is_record("value")).select(*one_object("value"))
+        return objects.select(*member_columns(inferred_schema(objects)))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from pathlib import PurePosixPath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import conformed
 from tillhouse.functions.lineage import SOURCE_FILE, file_name
-from tillhouse.functions.messages import STRICT_JSON
+from tillhouse.functions.messages import is_one_value
 from tillhouse.lake.listing import file_stream_options, many_small_files
+from tillhouse.schemas import DOUBLE, LONG
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.json_members import each_object, inferred_schema, member_columns
 
-_JSON_FILES = {**STRICT_JSON, "mode": "DROPMALFORMED", "pathGlobFilter": "*.[jJ][sS][oO][nN]"}
+log = logging.getLogger(__name__)
+
+# The options with which the text reader gives one row per JSON file.
+JSON_FILES = {"wholetext": True, "pathGlobFilter": "*.[jJ][sS][oO][nN]"}
 
 
 def read_files(
@@ -27,7 +31,8 @@ def read_files(
         spark: The session.
         path: A file, a pattern such as ``exports/*.json``, or a folder.
         suffix: The files to take, in any letter case, which also names their format. By default, that of ``path``.
-        columns: The columns to return, null where the files lack them. By default, all that any file has.
+        columns: The columns to return, null where the files lack them. By default, all that any file has. For JSON
+            their types overrule the inferred ones, and a conflict is logged.
 
     Raises:
         ValueError: If the suffix is neither ``.csv`` nor ``.json``.
@@ -42,28 +47,34 @@ def read_files(
 
 
 def stream_landed_files(spark: SparkSession, entity: str, folder: str) -> DataFrame:
-    """Stream an entity's ``.csv`` files with one row per file, as the strict load takes them."""
-    files = spark.readStream.options(**file_stream_options()).text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return files.select(
+    """Stream the lines of an entity's ``.csv`` files as the strict load takes them. Big files are split over tasks."""
+    return spark.readStream.options(**file_stream_options()).text(folder, pathGlobFilter="*.csv").select(
         file_name("_metadata.file_path"),
         F.lit(entity).alias("entity"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("file_text"),
+        F.col("value").alias("line"),
+        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
     )
 
 
+def lines_of_stored_files(files: DataFrame) -> DataFrame:
+    """Turn a table with the columns of ``schemas.LANDED_FILE`` into lines like those of ``stream_landed_files``."""
+    numbered = F.posexplode(F.split("file_text", r"\r?\n")).alias("place", "line")
+    lines = files.where("endswith(file_name, '.csv')").select("file_name", "entity", "landed_at", numbered)
+    return lines.withColumn("in_first_split", F.col("place") == 0).drop("place")
+
+
+def array_objects(files: DataFrame) -> DataFrame:
+    """Parse the objects in a scan of ``JSON_FILES``. A file that is not exactly one valid array gives no rows."""
+    texts = files.selectExpr(r"trim(LEADING '\uFEFF' FROM value) AS json", f"_metadata.file_path AS {SOURCE_FILE}")
+    return texts.where(is_one_value("json", "[")).select(each_object("json"), SOURCE_FILE).where("texts IS NOT NULL")
+
+
 def _read_json_arrays(spark: SparkSession, path: str, columns: StructType | None) -> DataFrame:
-    """A file that is not valid JSON gives no rows."""
-    objects = spark.read.options(multiLine=True, **_JSON_FILES).json(path, _inferred_schema(spark, path))
-    members = ["*"] if columns is None else conformed(objects, columns)
-    return objects.select(*members, F.col("_metadata.file_path").alias(SOURCE_FILE))
-
-
-def _inferred_schema(spark: SparkSession, path: str) -> StructType:
-    """Infer from whole texts, which spreads the files over all cores. With ``multiLine`` Spark uses very few."""
-    try:
-        return spark.read.options(wholetext=True, **_JSON_FILES).json(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return StructType()
+    objects = array_objects(spark.read.text(path, **JSON_FILES))
+    inferred = inferred_schema(objects)
+    for field in columns or []:
+        found = inferred[field.name].dataType if field.name in inferred.names else field.dataType
+        if found != field.dataType and (found, field.dataType) != (LONG, DOUBLE):
+            log.warning("%s is %s in the files at %s, not %s", field.name, found, path, field.dataType)
+    return objects.select(*member_columns(inferred if columns is None else columns), SOURCE_FILE)

@@ -11,7 +11,6 @@ from tillhouse import schemas
 from tillhouse.lake.listing import file_stream_options
 from tillhouse.lake.paths import SharedPath
 from tillhouse.schemas import INSTANT, TEXT, struct_of
-from tillhouse.settings import Settings
 
 # Declaring these spares a job that reads file footers. Other tables are taken with whatever columns they have.
 DECLARED = {
@@ -47,11 +46,9 @@ class TableFolder:
         return stream_parquet(self.spark, self.path(table), DECLARED.get(table) or self.read(table).schema)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = Settings.batch_bytes
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream a Parquet folder or a single file. Spark accepts the latter only if it is written as a pattern."""
     if SharedPath(spark, path).is_file():
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**file_stream_options(batch_bytes)).parquet(path)
+    return spark.readStream.schema(schema).options(**options or file_stream_options()).parquet(path)

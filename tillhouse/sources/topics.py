@@ -9,23 +9,25 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.lake.listing import file_stream_options
 from tillhouse.schemas import MESSAGE
 from tillhouse.settings import Settings
 from tillhouse.sources.parquet import stream_parquet
 
+_MESSAGES_PER_TASK = 1_000_000
 KAFKA_DEFAULTS = {
     "startingOffsets": "earliest",
     "maxOffsetsPerTrigger": "100000000",
     # A hot message key fills one partition of its topic. This has that partition read by many tasks.
-    "maxRecordsPerPartition": "1000000",
+    "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
 }
 
 
 class Broker(Protocol):
     """Where the topic jobs find and put messages."""
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        """Stream a topic from its earliest message."""
+    def stream(self, spark: SparkSession, topic: str, batch_tasks: int | None = None) -> DataFrame:
+        """Stream a topic from its earliest message. ``batch_tasks`` limits a micro-batch to that many tasks' work."""
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Add rows of ``msg_key`` and ``msg_value`` to a topic, keeping the messages that it holds."""
@@ -43,8 +45,11 @@ class KafkaBroker:
     options: Mapping[str, str] = field(repr=False)
     names: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+    def stream(self, spark: SparkSession, topic: str, batch_tasks: int | None = None) -> DataFrame:
         options = {**KAFKA_DEFAULTS, **self.options, "subscribe": self.names.get(topic, topic)}
+        if batch_tasks:
+            configured = int(options["maxOffsetsPerTrigger"])
+            options["maxOffsetsPerTrigger"] = str(min(batch_tasks * _MESSAGES_PER_TASK, configured))
         records = spark.readStream.load(format="kafka", **options)
         return records.select(*(F.col(name.removeprefix("msg_")).alias(name) for name in MESSAGE.names))
 
@@ -65,11 +70,12 @@ class FolderBroker:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return all messages of all topics."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, self.batch_bytes).where(F.col("topic") == topic)
+    def stream(self, spark: SparkSession, topic: str, batch_tasks: int | None = None) -> DataFrame:
+        options = {**file_stream_options(self.batch_bytes, batch_tasks), "recursiveFileLookup": "true"}
+        return stream_parquet(spark, self.path, MESSAGE, **options).where(F.col("topic") == topic)
 
     def publish(self, topic: str, messages: DataFrame) -> None:
-        stamped = messages.withColumn("msg_timestamp", F.current_timestamp())
-        stamped.write.parquet(f"{self.path}/topic={topic}", mode="append")
+        stamped = messages.withColumns({"topic": F.lit(topic), "msg_timestamp": F.current_timestamp()})
+        stamped.write.parquet(f"{self.path}/{topic}", mode="append")

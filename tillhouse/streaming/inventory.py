@@ -15,21 +15,37 @@ from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.lakehouse import Lakehouse
 from tillhouse.lake.scratch import materialize
 from tillhouse.lake.table import Table
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.rows import latest, union_all, union_labelled
 from tillhouse.operators.timelines import Timeline, along_timelines
-from tillhouse.plans.stock import IS_LOW, SHELF, last_reading, usable_readings
-from tillhouse.streaming.runs import for_each_load, load_name, merge_stream
+from tillhouse.plans.stock import IS_LOW, PRECEDENCE, SHELF, last_reading, usable_readings
+from tillhouse.streaming.runs import for_each_load, load_name
 
 
 def track_positions(lake: Lakehouse, inventory: DataFrame) -> DataFrame:
-    """Keep the newest reading of each store and product, marked if it calls for a reorder. Return the table."""
+    """Keep the newest reading of each store and product, marked if it calls for a reorder. Return the table.
+
+    A shelf lies in the period of that reading. Late and resent readings are set aside before the merge, so a batch
+    rewrites only the periods that its shelves enter and leave, and idle shelves stay untouched.
+    """
+    table, layout = lake.table("gold_inventory_position"), lake.by_period(utc_day_sql("event_timestamp"))
 
     def newest(readings: DataFrame) -> DataFrame:
         return last_reading(readings.drop("needs_reorder")).withColumn("needs_reorder", F.expr(IS_LOW))
 
-    table = lake.table("gold_inventory_position")
-    merge_stream(usable_readings(inventory), table, newest, lake.by_key(*SHELF))
+    def store(batch: DataFrame, load: str) -> None:
+        if not table.exists():
+            table.replace(newest(batch), layout, load)
+            return
+        table.recover()
+        arrived, reading = Lookup(last_reading(batch), SHELF), F.struct(*PRECEDENCE)
+        stored = arrived.attach(table.read(), "left_semi").select(*SHELF, reading.alias("stored"))
+        newer = arrived.table.join(stored, list(SHELF), "left").where(F.isnull("stored") | (reading > F.col("stored")))
+        newer = materialize(newer)
+        replaced = newer.where("stored IS NOT NULL").select("stored.event_timestamp")
+        table.merge(load, newer.drop("stored"), newest, layout, lambda *_: replaced)
+
+    for_each_load(usable_readings(inventory), table, store)
     return table.read()
 
 
@@ -37,61 +53,65 @@ def raise_reorder_alerts(lake: Lakehouse, inventory: DataFrame) -> DataFrame:
     """Keep one alert for each time that a stock fell to its reorder threshold, and return the table.
 
     Whether a reading is an alert depends on the one before it in event time, which may arrive later. The readings
-    are therefore stored too, and a batch has its shelves judged anew from its earliest reading of each. Of the
-    months before the batch begins, it reads only each shelf's closing reading.
+    are therefore stored too, and a batch has its own readings judged, and the one that follows each. For that it
+    reads just the months in which it has readings, and of any other month each shelf's first and last reading.
     """
     readings = lake.table("silver_alert_readings")
-    alerts = lake.table("gold_reorder_alerts")
+    alerts, layout = lake.table("gold_reorder_alerts"), lake.by_period(utc_day_sql("alert_at"))
 
     def apply_verdicts(rows: DataFrame) -> DataFrame:
         # A stored alert has no verdict, so a new one takes its place or withdraws it.
         return latest(rows, [*SHELF, "alert_at"], ["is_alert"]).where("is_alert IS NOT FALSE").drop("is_alert")
 
     def store(batch: DataFrame, load: str) -> None:
-        first_month = readings.append(load, batch, first_month=F.unix_date(F.min("month")))["first_month"]
-        new, layout = readings.read_load(load), lake.by_period(utc_day_sql("alert_at"))
+        months = list(readings.append(load, batch, "month", months=F.collect_set("month"))["months"])
+        new = readings.read_load(load).withColumn("is_new", F.lit(True))
         if not alerts.exists():
-            verdicts = _judge(new.withColumn("since", F.col("event_timestamp")))
-            alerts.replace(verdicts.where("is_alert").drop("is_alert"), layout, load)
+            alerts.replace(_judge(new).where("is_alert").drop("is_alert"), layout, load)
             return
-        is_recent = F.col("month") >= F.date_from_unix_date(F.lit(first_month))
-        closings = _closing_readings(lake, readings, alerts.applied_loads())
-        history = readings.read().where(is_recent).unionByName(closings.where(~is_recent))
-        earliest = new.groupBy(*SHELF).agg(F.min("event_timestamp").alias("since"))
-        alerts.merge(load, materialize(_judge(lookup(history, earliest, SHELF, "inner"))), apply_verdicts, layout)
+        known = readings.read_sections(months).unionByName(_edge_readings(lake, readings, alerts.applied_loads()))
+        around = lookup(known, new.select(*SHELF).distinct(), SHELF, "left_semi")
+        alerts.merge(load, materialize(_judge(union_all([new, around]))), apply_verdicts, layout)
 
-    for_each_load(usable_readings(inventory).withColumn("month", month_of(utc_day("event_timestamp"))), alerts, store)
+    month = F.unix_date(month_of(utc_day("event_timestamp")))
+    for_each_load(usable_readings(inventory).withColumn("month", month), alerts, store)
     return alerts.read()
 
 
-def _closing_readings(lake: Lakehouse, readings: Table, loads: Sequence[str]) -> DataFrame:
-    """Return each shelf's last reading of every month, from a table that first catches up with the given loads."""
-    closings = lake.table("silver_closing_readings")
-    layout = Partitioning("closed_month", "month")
-    for load in sorted(set(loads) - set(closings.applied_loads())):
-        closings.merge(load, readings.read_load(load), lambda rows: last_reading(rows, "month"), layout)
-    return closings.read()
+def _edge_readings(lake: Lakehouse, readings: Table, loads: Sequence[str]) -> DataFrame:
+    """Return each shelf's first and last reading of every month, from a table that first catches up with some loads."""
 
+    def first_and_last(rows: DataFrame) -> DataFrame:
+        reading = F.struct(*PRECEDENCE)
+        first = F.max_by(reading, F.struct(-F.unix_micros("event_timestamp"), reading))
+        both = rows.groupBy(*SHELF, "month").agg(F.array_distinct(F.array(first, F.max(reading))).alias("both"))
+        return both.select(*SHELF, "month", F.inline("both"))
 
-def _judge(readings: DataFrame) -> DataFrame:
-    """Tell for each reading from its shelf's ``since`` on whether it is an alert.
+    edges = lake.table("silver_edge_readings")
+    for load in sorted(set(loads) - set(edges.applied_loads())):
+        edges.merge(load, readings.read_load(load), first_and_last, Partitioning("month_no", "month"))
+    return edges.read()
 
-    One aggregation both settles readings of equal time and reduces all before ``since`` to the last of them.
-    """
+
+def _judge(readings: DataFrame) -> DataFrame:
+    """Tell for each reading that ``is_new``, and for the one after it, whether it is an alert."""
 
     def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        counted = last_reading(rows, "alert_at").withColumn("is_low", F.expr(IS_LOW))
-        return timeline.with_previous(counted, ["stock_level", "is_low"], where="alert_at IS NOT NULL").selectExpr(
+        instants = rows.groupBy(*SHELF, "event_timestamp").agg(
+            F.max(F.struct(*PRECEDENCE[1:])).alias("counted"), F.bool_or("is_new").alias("is_new")
+        )
+        counted = instants.select("*", "counted.*").withColumn("is_low", F.expr(IS_LOW))
+        affected = timeline.with_previous(counted, ["stock_level", "is_low", "is_new"], "is_new OR previous.is_new")
+        return affected.selectExpr(
             *SHELF,
-            "alert_at",
+            "event_timestamp AS alert_at",
             "stock_level",
             "reorder_threshold",
             "previous.stock_level AS previous_level",
             "is_low AND previous.is_low IS NOT TRUE AS is_alert",
         )
 
-    timed = readings.withColumn("alert_at", F.expr("IF(event_timestamp >= since, event_timestamp, NULL)"))
-    return along_timelines(timed.drop("since"), SHELF, "event_timestamp", judge)
+    return along_timelines(readings, SHELF, "event_timestamp", judge)
 
 
 def match_low_stock(
@@ -100,15 +120,23 @@ def match_low_stock(
     """Pair each order with the low-stock reports on its shelf that follow ``within`` a span. Return the table.
 
     Either side may be late by any amount, so both are kept in a table. A pair is written by the batch that brings
-    its second half, and that batch reads only the stored events that are near its own in time.
+    its second half, and that batch opens only the periods that lie within reach of one of its events.
     """
     events = lake.table("silver_low_stock_events")
     matches = lake.table("gold_low_stock_orders")
     reach = within // timedelta(microseconds=1)
 
+    def section(shift: int) -> str:
+        return f"unix_date({lake.by_period(utc_day_sql(f'timestamp_micros(micros + {shift})')).expression})"
+
+    shifts = [*range(-reach, reach, timedelta(days=1) // timedelta(microseconds=1)), reach]
+    in_reach = F.array_distinct(F.concat(*(F.collect_set(F.expr(section(shift))) for shift in shifts)))
+
     def store(batch: DataFrame, load: str) -> None:
-        span = events.append(load, batch.withColumn("load", F.lit(load)), first=F.min("micros"), last=F.max("micros"))
-        near = events.read().where(F.col("micros").between((span["first"] or 0) - reach, (span["last"] or 0) + reach))
+        stored = events.append(load, batch.withColumn("load", F.lit(load)), section(0), sections=in_reach)
+        near = events.read_sections(stored["sections"])
+        if load != load_name(0):
+            near = materialize(lookup(near, events.read_load(load).select(*SHELF).distinct(), SHELF, "left_semi"))
         new, old = near.where(F.col("load") == load), near.where(F.col("load") != load)
         pairs = [_pairs(new, near, reach)]
         if load != load_name(0):

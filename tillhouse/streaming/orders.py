@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import typed, where_parsed
 from tillhouse.functions.times import shifted, span_start, utc_day_sql
 from tillhouse.lake.lakehouse import Lakehouse
-from tillhouse.lake.scratch import materialize_measured
+from tillhouse.lake.scratch import materialize, materialize_measured
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.rows import union_all
 from tillhouse.plans.sales import REVENUE
 from tillhouse.schemas import ORDER_EVENT
 from tillhouse.session import side_by_side
@@ -38,8 +39,11 @@ def upsert_orders(lake: Lakehouse, orders: DataFrame) -> DataFrame:
     """Keep one current row per order, however its events are resent, amended or delayed, and return the table.
 
     An order lies in the period in which it was first loaded. A batch therefore rewrites the current period and
-    those of the orders it amends, where buckets of random order ids would all be rewritten every time.
+    those of the orders it amends, where buckets of random order ids would all be rewritten every time. To find those
+    without searching the table, the stream's state keeps the days on which each order id was loaded, and no more.
     """
+    table = lake.table("silver_current_orders")
+    layout = lake.by_period(utc_day_sql("first_ingested_at"))
 
     def newest(events: DataFrame) -> DataFrame:
         per_order = events.groupBy("order_id").agg(
@@ -47,13 +51,16 @@ def upsert_orders(lake: Lakehouse, orders: DataFrame) -> DataFrame:
         )
         return per_order.select("order_id", "newest.*", "first_ingested_at")
 
-    def amended(stored: DataFrame, events: DataFrame) -> DataFrame:
-        return stored.join(events.select("order_id").distinct(), "order_id", "left_semi")
+    def store(batch: DataFrame, load: str) -> None:
+        # Reading a batch advances the state, so it is read just once.
+        batch = materialize(batch)
+        homes = batch.select(F.explode("load_days").alias("first_ingested_at"))
+        table.merge(load, batch.where("load_days IS NULL").drop("load_days"), newest, layout, lambda *_: homes)
 
     events = typed(orders).where("order_id IS NOT NULL")
     changes = events.selectExpr("order_id", *_PRECEDENCE, "_ingested_at AS first_ingested_at")
-    table = lake.table("silver_current_orders")
-    merge_stream(changes, table, newest, lake.by_period(utc_day_sql("first_ingested_at")), amended)
+    load_days = F.collect_set(span_start("_ingested_at", timedelta(days=1))).alias("load_days")
+    for_each_load(union_all([changes, events.groupBy("order_id").agg(load_days)]), table, store)
     return table.read().select(*ORDER_EVENT.names, "first_ingested_at")
 
 

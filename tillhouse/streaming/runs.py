@@ -1,7 +1,8 @@
-"""Running a stream into a table until it has caught up. The next run resumes from the table's checkpoint."""
+"""Running a stream into a table until it has caught up or is stopped. The next run resumes from its checkpoint."""
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable
 from typing import NamedTuple, TypeVar
@@ -10,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.functions.columns import conformed
+from tillhouse.functions.columns import no_rows
 from tillhouse.lake.catalog import Partitioning
 from tillhouse.lake.listing import many_small_files
+from tillhouse.lake.scratch import scratch_scope
 from tillhouse.lake.table import Table, Transform
 
 Result = TypeVar("Result")
 
 # Spark remembers the progress of the last hundred micro-batches, far more than can finish in this time.
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.25
 # Each stream into a table has a name, its *flow*, and a checkpoint under that name. Most tables have just one.
 _MAIN_FLOW = "stream"
 
@@ -38,14 +40,19 @@ def load_name(batch_id: int, flow: str = _MAIN_FLOW) -> str:
 def append_stream(stream: DataFrame, table: Table, max_seconds: float = float("inf")) -> StreamRun:
     """Append the waiting rows through Spark's file sink, which stores a replayed batch only once.
 
-    When ``max_seconds`` are up the stream is stopped, though not before it has stored one batch, so that a series
-    of runs always gets to the end.
+    When ``max_seconds`` are up the stream is stopped, even within a batch. Only the first batch is always finished,
+    so that a series of runs gets to the end. A timed run's source should therefore deliver small batches.
     """
-    table.ensure_columns(stream.schema)
-    table.register()
-    writer = _until_caught_up(stream.observe("stored", F.count("*").alias("rows")), table, _MAIN_FLOW)
+    deadline = time.monotonic() + max_seconds
     with many_small_files(table.spark):
-        return _follow(writer.format("parquet").toTable(table.name), time.monotonic() + max_seconds)
+        appending = _Appending(stream, table, live=False)
+        try:
+            while not (caught_up := appending.query.awaitTermination(_POLL_SECONDS)):
+                if appending.stored() and time.monotonic() >= deadline:
+                    break
+        finally:
+            appending.query.stop()
+    return StreamRun(sum(appending.stored()), caught_up)
 
 
 def for_each_load(
@@ -54,22 +61,16 @@ def for_each_load(
     """Call ``store`` with each waiting micro-batch and its load name, and return what the calls return.
 
     A replayed batch has the same name as before. If no rows have ever arrived, ``store`` gets an empty load, so
-    that the table exists all the same.
+    that the table exists all the same. What ``store`` materializes is freed after each batch.
     """
-    results: list[Result] = []
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        results.append(store(batch, load_name(batch_id, flow)))
-
     with many_small_files(table.spark):
-        query = _until_caught_up(stream, table, flow).foreachBatch(store_batch).start()
+        query, results = _start_loads(stream, table, store, flow, live=False)
         try:
             query.awaitTermination()
         finally:
             query.stop()
     if not table.exists():
-        nothing = table.spark.range(0)
-        results.append(store(nothing.select(*conformed(nothing, stream.schema)), "empty"))
+        results.append(store(no_rows(table.spark, stream.schema), "empty"))
     return results
 
 
@@ -88,30 +89,111 @@ def merge_stream(
     for_each_load(changes, table, lambda batch, load: table.merge(load, batch, combine, partitioning, affected))
 
 
-def _follow(query: StreamingQuery, deadline: float) -> StreamRun:
-    """Add up the rows that a query stores, and stop it once it has stored a batch and the deadline has passed."""
-    rows_by_batch: dict[int, int] = {}
+class LiveStreams:
+    """Streams on Spark's default trigger that run, and stop, together. Used in a ``with`` statement.
+
+    If one fails the others are stopped, and its error is raised by ``catch_up``, ``wait`` or the end of the block.
+    """
+
+    def __init__(self) -> None:
+        self._queries: list[StreamingQuery] = []
+        self._appending: list[_Appending] = []
+        self._stopping = threading.Event()
+        self._watcher = threading.Thread(target=self._watch, daemon=True)
+
+    def __enter__(self) -> LiveStreams:
+        self._watcher.start()
+        return self
+
+    def __exit__(self, kind: type | None, *_: object) -> None:
+        self._stopping.set()
+        self._watcher.join()
+        self._stop_all()
+        if kind is None:
+            self._raise_failure()
+
+    @property
+    def appended_rows(self) -> int:
+        """The rows that the streams started by ``append`` have stored."""
+        return sum(sum(appending.stored()) for appending in self._appending)
+
+    def append(self, stream: DataFrame, table: Table) -> None:
+        """Start what ``append_stream`` runs."""
+        self._appending.append(_Appending(stream, table, live=True))
+        self._queries.append(self._appending[-1].query)
+
+    def for_each_load(
+        self, stream: DataFrame, table: Table, store: Callable[[DataFrame, str], Result], flow: str = _MAIN_FLOW
+    ) -> list[Result]:
+        """Start what the function of this name runs. The table exists on return, and the results come in later."""
+        if not table.exists():
+            store(no_rows(table.spark, stream.schema), "empty")
+        query, results = _start_loads(stream, table, store, flow, live=True)
+        self._queries.append(query)
+        return results
+
+    def catch_up(self) -> None:
+        """Wait until what is waiting now has passed through the streams, in the order in which they were started."""
+        for query in self._queries:
+            query.processAllAvailable()
+        self._raise_failure()
+
+    def wait(self, seconds: float | None = None) -> None:
+        """Let the streams run for some time, or until one fails."""
+        self._watcher.join(seconds)
+        self._raise_failure()
+
+    def _watch(self) -> None:
+        while not self._stopping.wait(4 * _POLL_SECONDS) and all(query.isActive for query in self._queries):
+            for appending in self._appending:
+                appending.stored()
+        self._stop_all()
+
+    def _stop_all(self) -> None:
+        for query in self._queries:
+            query.stop()
 
-    def note_progress() -> None:
-        for progress in query.recentProgress:
+    def _raise_failure(self) -> None:
+        for query in self._queries:
+            if error := query.exception():
+                raise error
+
+
+class _Appending:
+    """A running stream into a table's file sink."""
+
+    def __init__(self, stream: DataFrame, table: Table, live: bool) -> None:
+        table.ensure_columns(stream.schema)
+        writer = _writer(stream.observe("stored", F.count("*").alias("rows")), table, _MAIN_FLOW, live)
+        self.query = writer.format(table.register().format).toTable(table.name)
+        self._rows_by_batch: dict[int, int] = {}
+
+    def stored(self) -> list[int]:
+        """Return the rows of each batch stored so far. This must be asked before Spark forgets a batch."""
+        last = self.query.lastProgress
+        for progress in self.query.recentProgress if last and last.batchId not in self._rows_by_batch else []:
             if "stored" in progress.observedMetrics:
-                rows_by_batch[progress.batchId] = progress.observedMetrics["stored"]["rows"]
+                self._rows_by_batch[progress.batchId] = progress.observedMetrics["stored"]["rows"]
+        return list(self._rows_by_batch.values())
+
+
+def _start_loads(
+    stream: DataFrame, table: Table, store: Callable[[DataFrame, str], Result], flow: str, live: bool
+) -> tuple[StreamingQuery, list[Result]]:
+    results: list[Result] = []
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            results.append(store(batch, load_name(batch_id, flow)))
 
-    try:
-        while not (caught_up := query.awaitTermination(_POLL_SECONDS)):
-            note_progress()
-            if rows_by_batch and time.monotonic() >= deadline:
-                break
-    finally:
-        query.stop()
-    note_progress()
-    return StreamRun(sum(rows_by_batch.values()), caught_up)
+    return _writer(stream, table, flow, live).outputMode("update").foreachBatch(store_batch).start(), results
 
 
-def _until_caught_up(stream: DataFrame, table: Table, flow: str) -> DataStreamWriter:
+def _writer(stream: DataFrame, table: Table, flow: str, live: bool) -> DataStreamWriter:
     checkpoint = table.state / "checkpoints" / flow
     file_sink_log = table.location / "_spark_metadata"
     if not checkpoint.exists() and (table.holds(load_name(0, flow)) or file_sink_log.child_names()):
         # Batches would be numbered from 0 again, and new rows be skipped as if they were replays.
         raise RuntimeError(f"{table.name} holds batches, but their checkpoint {checkpoint.uri} is missing")
-    return stream.writeStream.option("checkpointLocation", checkpoint.uri).trigger(availableNow=True)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.uri)
+    return writer if live else writer.trigger(availableNow=True)

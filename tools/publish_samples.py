@@ -1,4 +1,6 @@
-"""Made-up order and stock events, for trying out or load-testing a deployment.
+"""Publish made-up order and stock events, to try out or load-test a deployment.
+
+    python -m tools.publish_samples --config conf/local.toml
 
 Every value is a hash of the seed, the field and the row number. The rows are therefore the same however they are
 partitioned and however often a task is retried, which ``rand`` and ``uuid`` would not give.
@@ -6,11 +8,18 @@ partitioned and however often a task is retried, which ``rand`` and ``uuid`` wou
 
 from __future__ import annotations
 
+import argparse
+import secrets
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.deployment import Deployment
+from tillhouse.ingest.topics import publish_events
+from tillhouse.lake.lakehouse import Lakehouse
+from tillhouse.session import build_session
+
 # The least and greatest value of each whole-number field.
 RANGES = {
     "product_id": (1, 1559),
@@ -25,6 +34,16 @@ RANGES = {
 PRICE_LIMIT = 100.0
 
 
+def publish(spark: SparkSession, deployment: Deployment, orders: int, inventory: int, seed: int) -> None:
+    """Publish that many events of each kind to the deployment's topics."""
+    now = datetime.now(UTC)
+    events = {
+        "orders": sample_orders(spark, orders, seed, now),
+        "inventory": sample_inventory(spark, inventory, seed, now),
+    }
+    publish_events(Lakehouse(spark, deployment.settings), deployment.broker(), events)
+
+
 def sample_orders(spark: SparkSession, count: int, seed: int, now: datetime) -> DataFrame:
     """Return ``count`` order events placed at ``now``."""
     today = F.lit(now.astimezone(UTC).date())
@@ -70,3 +89,14 @@ def _identifier(field: str, seed: int) -> Column:
 
 def _event_time(now: datetime) -> Column:
     return F.lit(now.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).alias("event_timestamp")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--config", required=True, help="the deployment's TOML file")
+    parser.add_argument("--orders", type=int, default=1000)
+    parser.add_argument("--inventory", type=int, default=500)
+    parser.add_argument("--seed", type=int, default=secrets.randbits(31), help="the same seed gives the same events")
+    args = parser.parse_args()
+    target = Deployment.load(args.config)
+    publish(build_session("sample events", conf=target.spark_conf()), target, args.orders, args.inventory, args.seed)
