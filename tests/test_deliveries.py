@@ -16,12 +16,13 @@ def test_a_copy_is_found_under_any_name_and_in_any_order(spark):
         ("renamed.csv", 3): [second, first],
         ("part.csv", 4): [first],
         ("doubled line.csv", 5): [first, second, second],
+        ("corrected.csv", 7): [first, second, ("2025-07-02", "3", None)],
         ("null elsewhere.csv", 6): [("2025-07-01", None, "1"), second],
     }
     rows = [(*line, name, at(f"2025-08-0{day}")) for (name, day), lines in loads.items() for line in lines]
     bronze = frame(spark, "day string, a string, b string, _source_file string, _ingested_at timestamp", rows)
     found = deliveries.duplicate_files(bronze, "day").drop("loaded_at", "original_loaded_at")
-    copies = {"a.csv": 2, "renamed.csv": 2, "doubled line.csv": 3}
+    copies = {"a.csv": 2, "renamed.csv": 2, "doubled line.csv": 3, "corrected.csv": 3}
     assert_rows(found, [(name, "a.csv", size, date(2025, 7, 1), date(2025, 7, 3)) for name, size in copies.items()])
 
 

@@ -21,26 +21,31 @@ _PRIOR_DAYS = 0.05
 def duplicate_files(bronze: DataFrame, day: str) -> DataFrame:
     """Find the loads of a file that brought the same rows as an earlier one, under whatever name and in any order.
 
-    Lines that one copy has twice make no difference: a load is compared by the number and the sum of its distinct
-    rows' 64-bit hashes. ``first_date`` and ``last_date`` span its valid values of ``day``, the period to repair.
+    Loads are compared by their distinct rows' 64-bit hashes, so lines that one has twice make no difference. A file
+    that was corrected before it was resent is found too, if over half the rows of both first came with the original.
+    ``first_date`` and ``last_date`` span its valid values of ``day``, the period to repair.
     """
+    load, row = F.struct(INGESTED_AT, SOURCE_FILE), row_hash(without_lineage(bronze).columns)
+    distinct = bronze.groupBy(load.alias("load"), row.alias("hash"))
+    rows = materialize(distinct.agg(F.count("*").alias("copies"), F.min(parse_date(day)).alias("date")))
     loads = materialize(
-        bronze.groupBy(SOURCE_FILE, INGESTED_AT, row_hash(without_lineage(bronze).columns).alias("hash"))
-        .agg(F.count("*").alias("copies"), F.min(parse_date(day)).alias("date"))
-        .groupBy(SOURCE_FILE, INGESTED_AT)
-        .agg(
+        rows.groupBy("load").agg(
             F.sum("copies").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+            F.count("*").alias("size"),
             F.sum(F.col("hash").cast("decimal(20)")).alias("fingerprint"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
     )
-    content, load = ["distinct_rows", "fingerprint"], f"struct({INGESTED_AT}, {SOURCE_FILE})"
-    repeated = loads.groupBy(*content).agg(F.expr(f"min({load}) AS original"), F.count("*").alias("loads"))
-    return lookup(loads, repeated.where("loads > 1"), content, "inner", where=f"{load} > original").selectExpr(
-        f"{SOURCE_FILE} AS source_file",
-        f"{INGESTED_AT} AS loaded_at",
+    overlaps = _with_original(rows, "hash").groupBy("load", "original").agg(F.count("*").alias("shared"))
+    overlaps = overlaps.join(loads.select("load", "size"), "load").where("2 * shared > size")
+    sizes = loads.selectExpr("load AS original", "size AS original_size")
+    corrected = lookup(overlaps, sizes, ["original"], "inner", where="2 * shared > original_size")
+    exact = _with_original(loads, "size", "fingerprint")
+    originals = exact.select("load", "original").union(corrected.join(exact, "load", "anti").select("load", "original"))
+    return loads.join(originals, "load").selectExpr(
+        f"load.{SOURCE_FILE} AS source_file",
+        f"load.{INGESTED_AT} AS loaded_at",
         f"original.{SOURCE_FILE} AS original_file",
         f"original.{INGESTED_AT} AS original_loaded_at",
         "row_count",
@@ -49,6 +54,12 @@ def duplicate_files(bronze: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _with_original(rows: DataFrame, *content: str) -> DataFrame:
+    """Keep the rows whose content also came with an earlier load, and add the first such as ``original``."""
+    repeated = rows.groupBy(*content).agg(F.min("load").alias("original"), F.count("*").alias("loads"))
+    return lookup(rows, repeated.where("loads > 1"), content, "inner", where="load > original")
+
+
 def feed_gaps(transactions: DataFrame, period: Period, max_chance: float = 0.001, history_days: int = 182) -> DataFrame:
     """Find the runs of days without a till line from a store that are too long to be quiet trade.
 
