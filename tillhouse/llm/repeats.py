@@ -31,8 +31,9 @@ from tillhouse.llm.frames import Carried, digest_of, freeing_shuffles, with_grou
 from tillhouse.llm.phrases import Phrasing, repeated_offsets
 from tillhouse.operators.lookup import Lookup
 
-# Up to this many equal cores are compared within one task. The windows of more are dealt out one by one.
+# Up to this many equal cores are compared within one task. The windows of more are cut into about so many parts.
 CORES_PER_TASK = 2_000
+_PARTS = 5
 # Each task numbers its texts' bytes within its own range of addresses.
 _ADDRESS_BITS_PER_TASK = 40
 
@@ -90,7 +91,7 @@ def _spans_by_text(rows: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     whole = texts.where("copied").selectExpr("base", "0 AS start", "length(bytes) AS end")
     settled = examined.selectExpr("base", "inline(spans)")
-    at_edges = _repeated_windows(examined.selectExpr("base", "inline(cores)"), phrasing.window)
+    at_edges = _repeated_windows(examined.selectExpr("base", "inline(cores)"), phrasing)
     merged = _merged(whole.union(settled).union(at_edges))
     return texts.select("base", "digest").join(merged.hint("merge"), "base").drop("base")
 
@@ -132,22 +133,52 @@ def _reranked(positions: DataFrame, keys: list[str], at_most: int | None = None)
     return ranked.where("times > 1")
 
 
-def _repeated_windows(cores: DataFrame, window: int) -> DataFrame:
-    """Return the ``base``, ``start`` and ``end`` of the open windows that equal another."""
-    name = list(_CORE_NAME)
-    cores = with_group_totals(cores, name, times=F.count("*"), contested=F.bool_or("open"))
-    cores, size = materialize_measured(cores.where("times > 1 AND contested"), crowd=F.max("times"))
+def _repeated_windows(cores: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """Return the ``base``, ``start`` and ``end`` of the open windows that equal another.
+
+    A group of equal cores is compared in one task if it is small. A crowded one is narrowed until its parts are small
+    or their members are all alike, which they are at the latest when each stands for a single window.
+    """
+    name, offsets, spans = [*_CORE_NAME], phrasing.stretch, []
+    totals, alike = {"times": F.count("*"), "contested": F.bool_or("open")}, F.lit(False)
     members = F.collect_list(F.struct("base", "anchor", "near", "far", "open", "flanks")).alias("members")
-    groups = cores.where(F.col("times") <= CORES_PER_TASK).groupBy(*name).agg(members).select("members")
-    spans = groups.mapInArrow(partial(_compare_flanks, window), "base bigint, start int, end int")
-    if (size["crowd"] or 0) <= CORES_PER_TASK:
-        return spans
-
-    windows = cores.where(F.col("times") > CORES_PER_TASK).withColumn("offset", F.explode(F.sequence("near", "far")))
-    own_flanks = "substring(flanks, far - offset + 1, length(flanks) - far + near) AS flanks"
-    windows = windows.selectExpr(*name, "offset", own_flanks, "base", "anchor - offset AS start", "open")
-    repeated = _reranked(windows, [*name, "offset", "flanks"]).where("open")
-    return spans.union(repeated.selectExpr("base", "start", f"start + {window} AS end"))
+    crowded = F.col("times") > CORES_PER_TASK
+    all_windows = "anchor - far AS start", f"anchor - near + {phrasing.window} AS end"
+    while True:
+        contested = with_group_totals(cores, name, **totals).where("times > 1 AND contested")
+        contested = contested.select(*cores.columns, "times", alike.alias("alike"))
+        cores, left = materialize_measured(contested, crowded=F.count_if(crowded & ~F.col("alike")))
+        spans.append(cores.where("alike AND open").selectExpr("base", *all_windows))
+        groups = cores.where(~crowded & ~F.col("alike")).groupBy(*name).agg(members).select("members")
+        spans.append(groups.mapInArrow(partial(_compare_flanks, phrasing.window), "base bigint, start int, end int"))
+        if not left["crowded"]:
+            return reduce(DataFrame.union, spans)
+
+        name, offsets = [*_CORE_NAME, "part", "shared"], max(offsets // _PARTS, 1)
+        cores = materialize(_narrowed(in_few_tasks(cores.where(crowded & ~F.col("alike")), left["crowded"]), offsets))
+        windows = F.struct("near", "far", "flanks")
+        totals, alike = {**totals, "least": F.min(windows), "greatest": F.max(windows)}, F.expr("least = greatest")
+
+
+def _narrowed(cores: DataFrame, offsets: int) -> DataFrame:
+    """Cut each core's windows into parts of so many ``offsets``, with the bytes ``shared`` by all windows of a part."""
+    parts = cores.drop("part", "shared").selectExpr(
+        "*",
+        "length(flanks) - far + near AS outside",
+        f"explode(sequence(INT(near / {offsets}), INT(far / {offsets}))) AS part",
+    )
+    parts = parts.selectExpr("*", f"part * {offsets} AS low", f"(part + 1) * {offsets} - 1 AS high")
+    return parts.selectExpr(
+        *_CORE_NAME,
+        "part",
+        "substring(flanks, far - low + 1, low + greatest(outside - high, 0)) AS shared",
+        "substring(flanks, greatest(far - high, 0) + 1, outside + least(far, high) - greatest(near, low)) AS flanks",
+        "greatest(near, low) AS near",
+        "least(far, high) AS far",
+        "base",
+        "anchor",
+        "open",
+    )
 
 
 def _merged(spans: DataFrame) -> DataFrame:
