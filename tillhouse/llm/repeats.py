@@ -107,9 +107,10 @@ def _repeated_runs(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     single_phrases, levels = runs, []
     while size["rows"] or not levels:
-        pairs = _paired(in_few_tasks(runs, size["rows"]), 1 << len(levels), phrasing)
-        ranked = _reranked(pairs, ["front", "back"], at_most=size["rows"])
+        pairs, size = materialize_measured(_paired(in_few_tasks(runs, size["rows"]), 1 << len(levels), phrasing))
+        ranked = _reranked(in_few_tasks(pairs, size["rows"]), ["front", "back"], at_most=size["rows"])
         runs, size = materialize_measured(ranked.select("base", "start", "length", "rank"))
+        release(pairs)
         levels.append(runs.withColumn("level", F.lit(len(levels) + 1)))
     release(single_phrases)
     return reduce(DataFrame.union, levels)
