@@ -26,7 +26,7 @@ from tillhouse.llm.classes import (
     prefix_entries,
     shared_buckets,
 )
-from tillhouse.llm.frames import digest_of, freeing_shuffles, text_of
+from tillhouse.llm.frames import digest_of, frugally, text_of
 from tillhouse.llm.texts import GOLDEN, SparseRows, Texts, Words, lists, mixed, ngrams, per_text, ranges
 from tillhouse.operators.lookup import Lookup, lookup
 
@@ -87,7 +87,7 @@ def near_duplicates(docs: DataFrame, method: BagMinHash = BagMinHash()) -> Dupli
     Copies are merged before banding, and only the texts of candidates are ever shuffled for verification. The
     texts of crowded buckets are dealt anew by their rarest shingles, which loses no link among them.
     """
-    with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
+    with scratch_scope() as keep, frugally(docs.sparkSession):
         texts = distinct_texts(docs, per_text(method.sketches, "size int, bands array<bigint>", text_of()))
         sized = texts.where("sketch.size > 0").selectExpr("node", "sketch.*")
         bands = sized.selectExpr("explode(bands) AS bucket", "node", "size", "size AS reach")

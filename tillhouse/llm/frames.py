@@ -16,6 +16,8 @@ from tillhouse.session import preferring
 
 # A group of fewer rows is never worth splitting, however little the other tasks have to do.
 MIN_SPLIT_ROWS = 500
+# A batch is held several times over, outside the heap, on its way to Python and back.
+_ARROW_BATCH_BYTES = 4 << 20
 
 
 def text_of(name: str = "text") -> Column:
@@ -81,7 +83,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], at_most: int | None
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each job's shuffle files when it ends. This suits steps whose results are all stored."""
-    with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run steps whose results are all stored: drop each job's shuffle files when it ends, and feed Python sparingly."""
+    with (
+        preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        preferring(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES),
+    ):
         yield

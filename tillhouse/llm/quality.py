@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lake.scratch import materialize, scratch_scope
-from tillhouse.llm.frames import freeing_shuffles, text_of
+from tillhouse.llm.frames import frugally, text_of
 from tillhouse.llm.texts import LETTER, SparseRows, Texts, Words, kind_of, mixed, ngrams, per_text, sigmoid, slices
 from tillhouse.llm.training import bounded_sample, distinct_examples
 
@@ -72,7 +72,7 @@ def fit_quality(examples: DataFrame, learner: Ftrl = Ftrl(), max_bytes: int = 4
     def learn(shard: pa.Table) -> pa.Table:
         return _learn_shard(shard, learner)
 
-    with scratch_scope(), freeing_shuffles(examples.sparkSession):
+    with scratch_scope(), frugally(examples.sparkSession):
         sized = distinct_examples(examples).withColumn("size", F.octet_length("text") + _BYTES_PER_EXAMPLE)
         sample, size = bounded_sample(materialize(sized), F.col("size"), max_bytes)
         shards = size // SHARD_BYTES + 1

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.lake.scratch import in_few_tasks, materialize, materialize_measured, release, scratch_scope
-from tillhouse.llm.frames import Carried, digest_of, freeing_shuffles, with_group_totals
+from tillhouse.llm.frames import Carried, digest_of, frugally, with_group_totals
 from tillhouse.llm.phrases import Phrasing, repeated_offsets
 from tillhouse.operators.lookup import Lookup
 
@@ -58,7 +58,7 @@ def with_repeats_removed(docs: DataFrame, window: int = 400) -> DataFrame:
     if window < 4:
         raise ValueError("the window must be at least 4 bytes long")
     carried = Carried(docs, digest=digest_of(), bytes=F.expr("CAST(coalesce(CAST(text AS STRING), '') AS BINARY)"))
-    with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
+    with scratch_scope() as keep, frugally(docs.sparkSession):
         spans = Lookup(_spans_by_text(carried.rows.select("digest", "bytes"), Phrasing(window)), ["digest"])
         keep(spans.table)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.lake.scratch import materialize, scratch_scope
 from tillhouse.llm.classes import DuplicateClasses, classes_of, distinct_texts, linked_roots, prefix_entries
-from tillhouse.llm.frames import Carried, freeing_shuffles, given, text_of
+from tillhouse.llm.frames import Carried, frugally, given, text_of
 from tillhouse.operators.lookup import Lookup, lookup
 
 # Articles and the commonest auxiliary verbs of English, German, French and Spanish.
@@ -108,7 +108,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
+    with scratch_scope() as keep, frugally(docs.sparkSession):
         texts = distinct_texts(docs, spots.signatures(text_of()))
         sets = texts.selectExpr("node", "sketch AS elements")
         entries = materialize(prefix_entries(sets, threshold))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lake.scratch import materialize, materialize_measured, scratch_scope
-from tillhouse.llm.frames import Carried, freeing_shuffles, text_of
+from tillhouse.llm.frames import Carried, frugally, text_of
 from tillhouse.llm.ordinal import fit_ordinal
 from tillhouse.llm.texts import GOLDEN, SparseRows, Texts, Words, lists, per_text, slices
 from tillhouse.llm.training import bounded_sample, distinct_examples
@@ -73,7 +73,7 @@ def fit_toxicity(
         max_entries: The bound on the sample that the weights are fitted on, in rows plus markers found in them.
         l2: The penalty on the weights.
     """
-    with scratch_scope(), freeing_shuffles(examples.sparkSession):
+    with scratch_scope(), frugally(examples.sparkSession):
         examples, seen = materialize_measured(
             distinct_examples(examples), toxic=F.count_if(F.col("label") > 0), highest=F.max("label")
         )
