@@ -144,7 +144,7 @@ def _links(members: DataFrame, pivots: Lookup, sets: Lookup, threshold: float) -
     could_link = "root <> pivot_root AND " + _enough("least(reach, pivot_reach)", "size + pivot_size", threshold)
     pairs = pivots.attach(members, "inner", where=could_link)
     pairs = pairs.selectExpr("greatest(node, pivot_node) AS node", "least(node, pivot_node) AS root").distinct()
-    both = sets.attach(sets.attach(pairs).withColumnRenamed("elements", "own"), on=["root"])
+    both = sets.attach(sets.attach(materialize(pairs)).withColumnRenamed("elements", "own"), on=["root"])
     similar = _enough("size(array_intersect(own, elements))", "size(own) + size(elements)", threshold)
     return both.where(similar).select("node", "root")
 
