@@ -108,7 +108,7 @@ def _multisets(docs: DataFrame, candidates: DataFrame, method: BagMinHash) -> Lo
     corpus = docs.select(digest_of().alias("digest"), text_of().alias("text"))
     wanted = lookup(corpus, candidates.select("node", "digest"), ["digest"], "inner").dropDuplicates(["node"])
     elements = per_text(method.numbered_shingles, "array<bigint>", F.col("text"))
-    return Lookup(wanted.select("node", elements.alias("elements")), ["node"])
+    return Lookup(wanted.select("node", elements.alias("elements")), ["node"], may_broadcast=False)
 
 
 def signatures(bags: SparseRows, size: int) -> np.ndarray:

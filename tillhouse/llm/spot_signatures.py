@@ -112,7 +112,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(
         texts = distinct_texts(docs, spots.signatures(text_of()))
         sets = texts.selectExpr("node", "sketch AS elements")
         entries = materialize(prefix_entries(sets, threshold))
-        candidates = Lookup(lookup(sets, entries.select("node").distinct(), ["node"], "inner"), ["node"])
+        candidates = lookup(sets, entries.select("node").distinct(), ["node"], "inner")
+        candidates = Lookup(candidates, ["node"], may_broadcast=False)
         classes = classes_of(texts, linked_roots(entries, candidates, threshold))
         keep(classes.table)
     return DuplicateClasses(classes)
