@@ -115,7 +115,7 @@ class Jobs:
 
     def merge_products(self) -> None:
         """Merge the new product snapshots into the product master and the product history."""
-        snapshots = partial(self.lake.stream, "bronze_products_log")
+        snapshots = partial(self.lake.stream_snapshots, "products")
         with audited(self.lake, "product_merge") as run:
             products.update_master(self.lake, snapshots())
             run.records_processed = CollectionHistory(self.lake, "products").update(snapshots())

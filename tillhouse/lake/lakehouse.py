@@ -105,6 +105,11 @@ class Lakehouse:
         """Return a table's rows as a stream."""
         return self.table(key).stream()
 
+    def stream_snapshots(self, collection: str) -> DataFrame:
+        """Stream every snapshot of a collection: its log, or its bronze table where another loader appends to that."""
+        log = self.table(f"bronze_{collection}_log")
+        return log.stream() if log.exists() else self.stream(f"bronze_{collection}")
+
     def row_counts(self, keys: Sequence[str]) -> DataFrame:
         """Return each table's ``table_name`` and ``row_count``, in one job that reads no column."""
         rows = [self.read(key).selectExpr(f"'{key}' AS table_name", "1 AS weight") for key in keys]

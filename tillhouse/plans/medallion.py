@@ -48,6 +48,8 @@ class Bronze(Protocol):
 
     def stream(self, key: str) -> DataFrame: ...
 
+    def stream_snapshots(self, collection: str) -> DataFrame: ...
+
 
 def refresh(
     lake: Lakehouse, bronze: Bronze | None = None, record_sizes: bool = False, subjects: Iterable[str] = SUBJECTS
@@ -78,7 +80,7 @@ def refresh(
         dimensions.publish_products(lake)
 
     def customers() -> None:
-        CollectionHistory(lake, "customers").update(bronze.stream("bronze_customers_log"))
+        CollectionHistory(lake, "customers").update(bronze.stream_snapshots("customers"))
         dimensions.publish_customers(lake)
 
     branches = {"sales": sales, "customers": customers, "products": products, "stores": stores}

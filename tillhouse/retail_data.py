@@ -119,7 +119,10 @@ class RawBronze:
         return self.folder.read(RAW_TABLES[key]).withColumnRenamed("snapshot_at", INGESTED_AT)
 
     def stream(self, key: str) -> DataFrame:
-        return self.folder.stream(RAW_TABLES[key.removesuffix("_log")]).withColumnRenamed("snapshot_at", INGESTED_AT)
+        return self.folder.stream(RAW_TABLES[key]).withColumnRenamed("snapshot_at", INGESTED_AT)
+
+    def stream_snapshots(self, collection: str) -> DataFrame:
+        return self.stream(f"bronze_{collection}")
 
 
 @dataclass(frozen=True)
