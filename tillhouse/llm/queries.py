@@ -7,7 +7,6 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.bag_minhash import near_duplicates
 from tillhouse.llm.decontamination import with_contamination
