@@ -98,6 +98,7 @@ class LiveStreams:
     def __init__(self) -> None:
         self._queries: list[StreamingQuery] = []
         self._appending: list[_Appending] = []
+        self._failure: Exception | None = None
         self._stopping = threading.Event()
         self._watcher = threading.Thread(target=self._watch, daemon=True)
 
@@ -147,6 +148,8 @@ class LiveStreams:
         while not self._stopping.wait(4 * _POLL_SECONDS) and all(query.isActive for query in self._queries):
             for appending in self._appending:
                 appending.stored()
+        # Noted first, because a stream that is interrupted by the stop may report that as an error of its own.
+        self._failure = next(filter(None, (query.exception() for query in self._queries)), None)
         self._stop_all()
 
     def _stop_all(self) -> None:
@@ -154,9 +157,8 @@ class LiveStreams:
             query.stop()
 
     def _raise_failure(self) -> None:
-        for query in self._queries:
-            if error := query.exception():
-                raise error
+        if self._failure:
+            raise self._failure
 
 
 class _Appending:
