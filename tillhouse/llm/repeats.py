@@ -140,25 +140,25 @@ def _repeated_windows(cores: DataFrame, phrasing: Phrasing) -> DataFrame:
     A group of equal cores is compared in one task if it is small. A crowded one is narrowed until its parts are small
     or their members are all alike, which they are at the latest when each stands for a single window.
     """
-    name, offsets, spans = [*_CORE_NAME], phrasing.stretch, []
-    totals, alike = {"times": F.count("*"), "contested": F.bool_or("open")}, F.lit(False)
+    windows = F.struct("near", "far", "flanks")
+    totals = {"times": F.count("*"), "contested": F.bool_or("open"), "least": F.min(windows), "most": F.max(windows)}
     members = F.collect_list(F.struct("base", "anchor", "near", "far", "open", "flanks")).alias("members")
-    crowded = F.col("times") > CORES_PER_TASK
     all_windows = "anchor - far AS start", f"anchor - near + {phrasing.window} AS end"
+    kinds = "least = most AS alike", f"least < most AND times > {CORES_PER_TASK} AS crowded"
+
+    name, offsets, at_most, spans = [*_CORE_NAME], phrasing.stretch, None, []
     while True:
-        contested = with_group_totals(cores, name, **totals).where("times > 1 AND contested")
-        contested = contested.select(*cores.columns, "times", alike.alias("alike"))
-        cores, left = materialize_measured(contested, crowded=F.count_if(crowded & ~F.col("alike")))
+        contested = with_group_totals(cores, name, at_most, **totals).where("times > 1 AND contested")
+        cores, left = materialize_measured(contested.selectExpr(*cores.columns, *kinds), crowded=F.count_if("crowded"))
         spans.append(cores.where("alike AND open").selectExpr("base", *all_windows))
-        groups = cores.where(~crowded & ~F.col("alike")).groupBy(*name).agg(members).select("members")
+        groups = cores.where("NOT alike AND NOT crowded").groupBy(*name).agg(members).select("members")
         spans.append(groups.mapInArrow(partial(_compare_flanks, phrasing.window), "base bigint, start int, end int"))
         if not left["crowded"]:
             return reduce(DataFrame.union, spans)
 
         name, offsets = [*_CORE_NAME, "part", "shared"], max(offsets // _PARTS, 1)
-        cores = materialize(_narrowed(in_few_tasks(cores.where(crowded & ~F.col("alike")), left["crowded"]), offsets))
-        windows = F.struct("near", "far", "flanks")
-        totals, alike = {**totals, "least": F.min(windows), "greatest": F.max(windows)}, F.expr("least = greatest")
+        cores, size = materialize_measured(_narrowed(cores.where("crowded"), offsets))
+        cores, at_most = in_few_tasks(cores, size["rows"]), size["rows"]
 
 
 def _narrowed(cores: DataFrame, offsets: int) -> DataFrame:
