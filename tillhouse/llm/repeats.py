@@ -102,14 +102,15 @@ def _repeated_runs(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     phrases = texts.selectExpr("base", "bytes", f"inline({bounds}) AS (start, stop)")
     phrases = phrases.selectExpr("base", "start", "substring(bytes, start + 1, stop - start) AS phrase")
     # Many phrases begin alike, so a hash in front spares the sort most comparisons of bytes.
-    ranked = _reranked(phrases.withColumn("hashed", F.hash("phrase")), ["hashed", "phrase"])
+    ranked = _reranked(phrases.withColumn("hashed", F.hash("phrase")), ["hashed", "phrase"], F.count("*"))
     runs, size = materialize_measured(ranked.select("base", "start", F.length("phrase").alias("length"), "rank"))
 
     single_phrases, levels = runs, []
     while size["rows"] or not levels:
-        pairs, size = materialize_measured(_paired(in_few_tasks(runs, size["rows"]), 1 << len(levels), phrasing))
-        ranked = _reranked(in_few_tasks(pairs, size["rows"]), ["front", "back"], at_most=size["rows"])
-        runs, size = materialize_measured(ranked.select("base", "start", "length", "rank"))
+        pairs, distinct = materialize_measured(_paired(in_few_tasks(runs, size["rows"]), 1 << len(levels), phrasing))
+        times = F.sum(F.size("starts"))
+        ranked = _reranked(in_few_tasks(pairs, size["rows"]), ["front", "back"], times, distinct["rows"])
+        runs, size = materialize_measured(ranked.selectExpr("base", "explode(starts) AS start", "length", "rank"))
         release(pairs)
         levels.append(runs.withColumn("level", F.lit(len(levels) + 1)))
     release(single_phrases)
@@ -120,17 +121,20 @@ def _paired(runs: DataFrame, offset: int, phrasing: Phrasing) -> DataFrame:
     """Pair the rank of each run of ``offset`` phrases with that of the run after it.
 
     If a run in between is missing, it was unique, and so is the pair. A run stops growing once it holds every window
-    that starts in its first phrase.
+    that starts in its first phrase. Equal pairs within a text, of which periodic text has very many, travel as one row
+    with all their ``starts``.
     """
     following = F.lead(F.struct("start", "length", "rank"), offset).over(Window.partitionBy("base").orderBy("start"))
     growing = f"next.start = start + length AND length < {phrasing.window + phrasing.stretch}"
     pairs = runs.withColumn("next", following).where(growing)
-    return pairs.selectExpr("base", "start", "length + next.length AS length", "rank AS front", "next.rank AS back")
+    pairs = pairs.selectExpr("base", "start", "length + next.length AS length", "rank AS front", "next.rank AS back")
+    places = F.min("start").alias("start"), F.collect_list("start").alias("starts")
+    return pairs.groupBy("base", "front", "back", "length").agg(*places)
 
 
-def _reranked(positions: DataFrame, keys: list[str], at_most: int | None = None) -> DataFrame:
-    """Give positions with equal keys one ``rank``, and discard those that are unique."""
-    ranked = with_group_totals(positions, keys, at_most, rank=F.min(F.col("base") + F.col("start")), times=F.count("*"))
+def _reranked(positions: DataFrame, keys: list[str], times: Column, at_most: int | None = None) -> DataFrame:
+    """Give positions with equal keys one ``rank``, and discard those that are unique by the aggregate ``times``."""
+    ranked = with_group_totals(positions, keys, at_most, rank=F.min(F.col("base") + F.col("start")), times=times)
     return ranked.where("times > 1")
 
 
