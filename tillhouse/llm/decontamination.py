@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lake.scratch import materialize, materialize_measured, scratch_scope
-from tillhouse.llm.frames import Carried, digest_of, text_of
+from tillhouse.llm.frames import Carried, digest_of, text_of, use_small_batches
 from tillhouse.llm.texts import Texts, per_text, ranges, slices
 from tillhouse.operators.lookup import Lookup, lookup
 
@@ -66,6 +66,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     item without an id contaminates but is not listed. Every row is kept, and repeated rows get equal results. With an
     empty benchmark all rows are clean, an empty corpus stays empty, and columns named like the results are replaced.
     """
+    use_small_batches(docs.sparkSession)
     with scratch_scope() as keep:
         found = [F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")]
         leaks = Lookup(_leaks(docs, benchmark, matching).groupBy("digest").agg(*found), ["digest"])

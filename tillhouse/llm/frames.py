@@ -18,6 +18,7 @@ from tillhouse.session import preferring
 MIN_SPLIT_ROWS = 500
 # A batch is held several times over, outside the heap, on its way to Python and back.
 _ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str = "text") -> Column:
@@ -82,11 +83,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], at_most: int | None
     return ordinary.withColumns(over_group).unionByName(lookup(crowded, per_group, keys))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python few bytes at a time, unless the session's owner has chosen a size.
+
+    The setting stays, because an operator's result is computed only after the operator has returned.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
     """Run steps whose results are all stored: drop each job's shuffle files when it ends, and feed Python sparingly."""
-    with (
-        preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        preferring(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES),
-    ):
+    use_small_batches(spark)
+    with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         yield

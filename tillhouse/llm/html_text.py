@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Carried, text_of
+from tillhouse.llm.frames import Carried, text_of, use_small_batches
 from tillhouse.llm.html_tree import BLOCKS, CELLS, LISTS, ROW_GROUPS, SPACED_BLOCKS, Element, parse
 
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
@@ -33,6 +33,7 @@ def with_visible_text(pages: DataFrame, html: str = "html") -> DataFrame:
     empty text, and a page without a title a null one. Every row is kept, repeated ones too, so an empty table stays
     empty. Columns named like the results are replaced.
     """
+    use_small_batches(pages.sparkSession)
     carried = Carried(pages, page=rendered(text_of(html)))
     return carried.restore(carried.rows, title=F.col("page.title"), text=F.col("page.text"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import map_of
 from tillhouse.lake.scratch import materialize
-from tillhouse.llm.frames import given, text_of
+from tillhouse.llm.frames import given, text_of, use_small_batches
 from tillhouse.llm.html_text import rendered
 from tillhouse.llm.texts import Texts, lists, per_text, ranges, slices
 from tillhouse.operators.lookup import lookup
@@ -79,6 +79,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
 
     Rows without a language or a text are ignored. If none is left, the only language is ``und``, for undetermined.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.lower(F.col("lang").cast("string")).alias("lang"), text_of().alias("text")).dropna()
     commonest = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     known = docs.where(F.col("lang").isin([row.lang for row in commonest.collect()]))
@@ -103,6 +104,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
 
     ``smoothing`` is the number of pages that the prior of the level above is worth.
     """
+    use_small_batches(pages.sparkSession)
     evidence = materialize(_evidence(pages, model))
     overall, right = _crawl_statistics(evidence, len(model.languages), smoothing)
     wrong = (1 - right) / max(len(right) - 1, 1)

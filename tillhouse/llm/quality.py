@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lake.scratch import materialize, scratch_scope
-from tillhouse.llm.frames import frugally, text_of
+from tillhouse.llm.frames import frugally, text_of, use_small_batches
 from tillhouse.llm.texts import LETTER, SparseRows, Texts, Words, kind_of, mixed, ngrams, per_text, sigmoid, slices
 from tillhouse.llm.training import bounded_sample, distinct_examples
 
@@ -89,6 +89,7 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text is looked at, so equal texts score alike, and a null text scores as the empty one. Every row is
     kept, an empty table stays empty, and a column named ``score`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", per_text(lambda texts: pa.array(model.scores(texts)), "double", text_of()))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lake.scratch import materialize, materialize_measured, scratch_scope
-from tillhouse.llm.frames import Carried, frugally, text_of
+from tillhouse.llm.frames import Carried, frugally, text_of, use_small_batches
 from tillhouse.llm.ordinal import fit_ordinal
 from tillhouse.llm.texts import GOLDEN, SparseRows, Texts, Words, lists, per_text, slices
 from tillhouse.llm.training import bounded_sample, distinct_examples
@@ -97,6 +97,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     null text as the empty one. Every row is kept, an empty table stays empty, and columns named like the results are
     replaced.
     """
+    use_small_batches(docs.sparkSession)
     score = per_text(lambda texts: pa.array(model.markers.found_in(texts).dot(model.weights)), "double", text_of())
     carried = Carried(docs, score=score)
     beyond = [1 / (1 + F.exp(float(threshold) - F.col("score"))) for threshold in model.thresholds]
