@@ -62,6 +62,19 @@ def test_only_the_seed_changes_the_order(docs, session_conf, as_if_large):
     assert places(with_shards(docs.repartition(5, "text"), 5)) == expected != places(with_shards(docs, 5, seed=1))
 
 
+@pytest.mark.parametrize("lang", ["'en'", "STRING(id)"])
+def test_rows_of_one_id_and_text_are_shuffled_like_any_others(spark, session_conf, as_if_large, lang):
+    columns = "IF(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text", f"{lang} AS lang", "'web' AS source"
+    docs = spark.range(6000).selectExpr(*columns)
+    rows = records(with_shards(docs, 4).orderBy("shard", "slot"))
+    assert_evenly_cut(rows, 4)
+    assert Counter((row["doc_id"], row["lang"]) for row in rows) == Counter(docs.select("doc_id", "lang").collect())
+    per_shard = Counter(row["shard"] for row in rows if row["doc_id"] is None)
+    assert all(420 < per_shard[shard] < 580 for shard in range(4))
+    session_conf("spark.sql.shuffle.partitions", "3")
+    assert records(with_shards(docs.repartition(5, "lang", "doc_id"), 4).orderBy("shard", "slot")) == rows
+
+
 @pytest.mark.parametrize("shards", [2, 24])
 def test_odd_rows_each_get_a_place(spark, shards):
     rows = records(with_shards(with_clashing_columns(documents(spark, odd_rows())), shards))

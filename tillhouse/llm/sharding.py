@@ -12,12 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.lake.scratch import materialize
 from tillhouse.llm.frames import Carried, draw, level_of
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.session import shuffle_tasks
 
 # With this many cells for each task, hashing them deals the rows out evenly.
 _CELLS_PER_TASK = 16
+# The copies of a repeated row are dealt to the tasks in lots of this many.
+_COPIES_PER_LOT = 1_000
 
 
 def with_shards(
@@ -25,12 +28,12 @@ def with_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's gapless place in it. Row counts differ by at most one.
 
-    Every row is placed once, repeated rows too, and the result does not depend on partitioning. Rows with a null
-    stratum form one stratum; other nulls and the texts' lengths play no part. With fewer rows than shards some
-    shards stay empty, and an empty table stays empty. Columns named like the results are replaced.
+    Every row is placed once, and the result does not depend on partitioning. Repeated rows are shuffled apart like any
+    others. Rows with a null stratum form one stratum; other nulls and the texts' lengths play no part. With fewer rows
+    than shards some shards stay empty, and an empty table stays empty. Columns named like the results are replaced.
 
     Args:
-        docs: The corpus. It is scanned three times and must give the same rows each time.
+        docs: The corpus. It is scanned several times and must give the same rows each time.
         shards: How many shards to cut.
         stratum: The column whose mixture every shard should have.
         identity: The columns that decide a row's place in the shuffle.
@@ -42,7 +45,7 @@ def with_shards(
     # Rows that tie in the shuffle must keep their order when a task is run again.
     rows = carried.rows.withColumn("content", F.xxhash64(F.struct(*carried.columns).cast("string")))
 
-    rows = _ranked(rows, ["stratum"], "shuffled", ties=["content"])
+    rows = _ranked(_with_ties_redrawn(rows, seed), ["stratum"], "shuffled", ties=["content"])
     fraction = (F.col("rank") + draw(f"phase {seed}", "stratum")) / F.col("total")
     rows = _ranked(rows.select(*carried.columns, "stratum", fraction.alias("fraction")), [], "fraction", ["stratum"])
 
@@ -57,6 +60,22 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _with_ties_redrawn(rows: DataFrame, seed: int) -> DataFrame:
+    """Give rows of one identity draws of their own, or they would all be sorted by one task and land side by side.
+
+    Equal rows are counted where they lie and then multiplied out again, which numbers them without gathering them.
+    """
+    ties = Lookup(rows.groupBy("shuffled").count().where("count > 1").drop("count"), ["shuffled"])
+    if not ties.row_count:
+        return rows
+    counted = materialize(ties.attach(rows, "left_semi").groupBy(rows.columns).count())
+    lots = counted.selectExpr("*", f"explode(sequence(1, count, {_COPIES_PER_LOT})) AS lot")
+    lots = lots.repartition(shuffle_tasks(rows.sparkSession), "content", "lot")
+    copies = lots.selectExpr("*", f"explode(sequence(lot, least(lot + {_COPIES_PER_LOT - 1}, count))) AS copy")
+    redrawn = copies.withColumn("shuffled", draw(f"copy {seed}", "content", "copy")).select(rows.columns)
+    return ties.attach(rows, "left_anti").union(redrawn)
+
+
 def _ranked(rows: DataFrame, groups: list[str], position: str, ties: list[str]) -> DataFrame:
     """Add ``rank``, from 0 in the order of ``position`` within each group, and the group's ``total`` of rows.
 
