@@ -35,7 +35,10 @@ def chains(text, spots):
         return found
 
     words = words_of(text)
-    return from_anchors(spots.anchors, spots.anchors | spots.stop_words) or from_anchors(set(words), ()) or {text}
+    found = from_anchors(spots.anchors, spots.anchors | spots.stop_words)
+    if sum(word in spots.anchors for word in words) < max(spots.min_anchors, len(words) / spots.words_per_anchor):
+        found |= from_anchors(set(words), ())
+    return found or {text}
 
 
 def jaccard(one, other, spots=Spots()):
@@ -62,6 +65,14 @@ def test_menus_around_an_article_do_not_change_its_fingerprint(spark):
     assert len(fingerprint.split()) == 2 and not runs_python(fingerprinted)
 
 
+def test_a_few_stray_anchors_do_not_stand_for_a_whole_text(spark):
+    rng, opening = random.Random(8), "The list of new parts, a small price guide"
+    one, other = (prose(rng, 300, common="iz na po") for _ in range(2))
+    texts = [f"{opening} {one}", f"{opening} {other}", one]
+    docs = documents(spark, enumerate(texts))
+    assert classes_in(records(similar_texts(docs).mark(docs))) == {frozenset(texts[::2]), frozenset(texts[1:2])}
+
+
 def test_sets_of_too_different_length_are_not_compared(spark):
     sets = frame(spark, "a array<bigint>, b array<bigint>", [([1, 2, 3, 4], [1, 2, 3, 4, 5]), ([1], [1, 2])])
     assert [row[0] for row in sets.select(likeness("a", "b", at_least=0.8)).collect()] == [0.8, 0.0]

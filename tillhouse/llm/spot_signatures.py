@@ -42,18 +42,21 @@ class Spots:
         stop_words: Further words that chains pass over.
         chain_length: The content words in a chain. It is shorter where the text ends.
         distance: The step between them: 1 takes every content word, 2 every second.
+        min_anchors, words_per_anchor: A text with fewer anchors, or more words for each, is too thinly anchored.
     """
 
     anchors: frozenset[str] = ANCHORS
     stop_words: frozenset[str] = STOP_WORDS
     chain_length: int = 3
     distance: int = 1
+    min_anchors: int = 2
+    words_per_anchor: int = 30
 
     def signatures(self, text: Column) -> Column:
         """Return the sorted set of a text's hashed signatures, which is never empty.
 
-        In a text without anchors, such as a list or another language, every word serves as one. A text without words
-        is its own single signature.
+        In a thinly anchored text, such as a list or another language, every word serves as a further anchor, so that a
+        stray one does not stand for the whole. A text without words is its own single signature.
         """
 
         def of_words(words: Column) -> Column:
@@ -61,7 +64,8 @@ class Spots:
             anchored = given(content, lambda content: self._anchored_chains(words, content))
             everywhere = F.transform(words, lambda word, place: self._chain(word, words, place + 1))
             fallback = F.when(F.size(words) > 0, everywhere).otherwise(F.array(_shortened(F.xxhash64(text))))
-            return given(anchored, lambda chains: F.when(F.size(chains) > 0, chains).otherwise(fallback))
+            enough = F.greatest(F.lit(self.min_anchors), F.size(words) / self.words_per_anchor)
+            return given(anchored, lambda own: F.when(F.size(own) >= enough, own).otherwise(F.concat(own, fallback)))
 
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.sort_array(F.array_distinct(given(words, of_words)))
