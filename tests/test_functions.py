@@ -72,6 +72,22 @@ def test_decoding_undoes_encoding(spark, data_dir, table, topic):
     assert rows_of(messages.decode(messages.encode(events, schema, "product_id"), schema)) == rows_of(events)
 
 
+def test_a_number_sent_for_a_text_field_keeps_its_spelling(spark):
+    # The payloads are made up for this test.
+    cases = {
+        b'{"n": 1, "s": 1.50}': "1.50",
+        b'{"n": 2, "s" : 12345678901.2345678901}': "12345678901.2345678901",
+        b'{"n": 3, "other": {"s": 1000.0}, "s": 1e3}': "1e3",
+        b'{"n": 4, "s": "1.5", "other": {"s": 1.50}}': "1.5",
+        b'{"n": 5, "note": "\\"s\\": 2.0", "s": -2.00}': "-2.00",
+        b'{"n": 6, "s": 1e999}': "1e999",
+        b'{"n": 7, "s": -0}': "-0",
+    }
+    values = frame(spark, "msg_value binary", [(value,) for value in cases])
+    decoded = messages.decode(values, schemas.struct_of(n=schemas.INT, s=schemas.TEXT))
+    assert_rows(decoded, list(enumerate(cases.values(), 1)))
+
+
 def test_a_message_is_faulty_exactly_when_decoding_loses_something(spark):
     # The broken payloads are made up for this test.
     cases = {

@@ -17,6 +17,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _UNPARSED = "_unparsed_text"
 _PAYLOAD = "CAST(msg_value AS STRING)"
+# How the parser spells the numbers that it may have changed: fractions and exponents, minus zero, and overflows.
+_RESPELLED = r'\A(?:-?[0-9]+\.[0-9]|0\z|"?-?Infinity)'
 
 
 def encode(events: DataFrame, schema: StructType, key: str) -> DataFrame:
@@ -31,11 +33,14 @@ def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     """Return one row per message, with the columns to ``keep`` and the schema's fields.
 
     A missing or wrongly typed field is null on its own. A value that is no complete JSON object gives all nulls.
+    A number that is sent for a text field keeps its spelling.
     """
+    fields = {name: F.col("_event")[name] for name in schema.names}
+    fields |= {field.name: _as_sent(field.name, fields[field.name]) for field in schema if field.dataType == TEXT}
     return (
         messages.withColumn("_event", _parse(schema))
         .withColumn("_is_object", _is_plainly_sound(F.col("_event")) | _is_one_object())
-        .selectExpr(*keep, *(f"IF(_is_object, _event.{name}, NULL) AS {name}" for name in schema.names))
+        .select(*map(F.expr, keep), *(F.when(F.col("_is_object"), value).alias(name) for name, value in fields.items()))
     )
 
 
@@ -108,6 +113,12 @@ def _parse(schema: StructType) -> Column:
     return F.from_json(F.expr(_PAYLOAD), struct_of(schema, **{_UNPARSED: TEXT}), options)
 
 
+def _as_sent(name: str, parsed: Column) -> Column:
+    """Return a text field. If it may be a respelled number, the message is read again with that number in quotes."""
+    quoted = F.regexp_replace(F.expr(_PAYLOAD), rf'("{name}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.when(parsed.rlike(_RESPELLED), F.from_json(quoted, struct_of(**{name: TEXT}))[name]).otherwise(parsed)
+
+
 def _is_plainly_sound(parsed: Column) -> Column:
     """Recognise the usual message without a second parse: a flat object that was read in full. Never null."""
     all_but_last_byte = "CAST(substr(msg_value, 1, length(msg_value) - 1) AS STRING)"
