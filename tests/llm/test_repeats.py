@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter
@@ -8,6 +9,7 @@ import pytest
 from tests.llm.corpus import assert_carried, documents, odd_rows, prose, records, with_clashing_columns
 from tillhouse.lake import scratch
 from tillhouse.llm import frames, repeats
+from tillhouse.llm.queries import repeated_passages
 from tillhouse.llm.repeats import with_repeats_removed
 
 
@@ -79,3 +81,18 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert records(with_repeats_removed(documents(spark, []))) == []
+
+
+def test_the_report_flags_exactly_the_documents_that_lose_bytes(spark, tmp_path):
+    # The texts are made up. One shared passage just fills the window, and the other is a byte short.
+    rng = random.Random(6)
+    long, short, unique = prose(rng, 200)[:400], prose(rng, 200)[:399], prose(rng, 2000)
+    cut = [(f"é{long}1", "é1", 1), (f"2{long}3{long}4", "234", 2)]
+    whole = [(text, text or "", 0) for text in (f"5{short}6", f"7{short}8", unique, "", None)]
+    documents(spark, enumerate(text for text, _, _ in cut + whole)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = repeated_passages(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    for row, (text, kept, spans) in zip(sorted(report.collect()), cut + whole, strict=True):
+        digest = hashlib.sha256(kept.encode()).hexdigest()
+        assert row[1:] == (len((text or "").encode()), 400 * spans, spans, digest, spans > 0)
